@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def quoted(name: str) -> Column:
-    """The column of exactly this name, which may hold dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """How to refer to the column of exactly this name, which may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -25,8 +25,9 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a projected expression into every filter that reads it. It cannot do so with the
     output of a generator, so a parsed document is parsed once however many conditions look at it.
     """
-    record = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(record)))
+    drafts = {f"_draft_{name}": value for name, value in columns.items()}
+    passed_on = F.inline_outer(F.array(F.struct(*drafts))).alias(*columns)
+    return rows.withColumns(drafts).select("*", passed_on).drop(*drafts)
 
 
 def literal_map(entries: Mapping[Any, Any]) -> Column:

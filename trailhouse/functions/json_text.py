@@ -24,7 +24,6 @@ _STRICT = {
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _READS_AS_NON_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.E-]*)\z)'
 _STRING_MARK = "s"
-_BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 
 
 def parse_whole(text: Column, object_type: str, string_key: str) -> Column:
@@ -134,9 +133,19 @@ def encode_base64(text: Column) -> Column:
 
 
 def decode_base64(payload: Column) -> Column:
-    """The text in a payload, or null unless it is standard, padded base64 of valid UTF-8."""
-    is_base64 = (F.octet_length(payload) % 4 == 0) & payload.rlike(_BASE64)
-    return F.try_validate_utf8(F.unbase64(F.when(is_base64, payload)).cast("string"))
+    """The text in a payload, or null unless it is standard, padded base64 of valid UTF-8.
+
+    Spark's decoder overlooks white space and missing padding. Both show in the payload's length and end.
+    """
+
+    def checked(decoded: Column) -> Column:
+        size = F.length(decoded)
+        padding = F.pmod(-size, F.lit(3))
+        has_exact_length = F.octet_length(payload) / 4 == (size + padding) / 3
+        is_standard = has_exact_length & payload.endswith(F.repeat(F.lit("="), padding))
+        return F.when(is_standard, decoded.cast("string"))
+
+    return F.try_validate_utf8(let(F.try_to_binary(payload, F.lit("base64")), checked))
 
 
 def _quote(text: Column) -> Column:

@@ -109,7 +109,9 @@ def parse_iso_time(text: Column) -> Column:
     sign = F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1)
     minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
     offset = F.when(has_offset, sign * minutes * micros(MINUTE)).otherwise(0)
-    return F.when(text.rlike(_ISO_TIME), F.timestamp_micros(F.unix_micros(as_utc) - offset))
+    is_complete_utc = text.endswith("Z") & (F.octet_length(text) > len(_ISO_MIDNIGHT))
+    instant = F.when(is_complete_utc, text.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_TIME), instant.otherwise(F.timestamp_micros(F.unix_micros(as_utc) - offset)))
 
 
 def parse_access_log_time(text: Column) -> Column:

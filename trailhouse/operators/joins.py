@@ -81,11 +81,14 @@ def salted_join(
     return rows.withColumn(_SALT, row_salt).join(repeated, [*on, _SALT], how).drop(_SALT)
 
 
-def with_group_total(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over the rows with the same non-null keys, keeping large groups spread."""
-    salted = rows.withColumn(_SALT, _row_salt(rows.drop(amount), _shuffle_partitions(rows)))
-    subtotals = salted.groupBy(*keys, _SALT).agg(F.sum(amount).alias(name))
-    totals = subtotals.withColumn(name, F.sum(name).over(Window.partitionBy(*keys)))
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **amounts: str) -> DataFrame:
+    """Add, under each given name, the sum of a column over all rows with the same non-null keys.
+
+    Unlike a window, this leaves a large group spread over the tasks.
+    """
+    salted = rows.withColumn(_SALT, _row_salt(rows, _shuffle_partitions(rows)))
+    subtotals = salted.groupBy(*keys, _SALT).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    totals = subtotals.withColumns({name: F.sum(name).over(Window.partitionBy(*keys)) for name in amounts})
     return salted.join(totals, [*keys, _SALT]).drop(_SALT)
 
 

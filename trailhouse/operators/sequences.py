@@ -11,18 +11,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.functions.times import slot_number
-from trailhouse.operators.joins import lookup_join
+from trailhouse.operators.joins import Lookup, lookup_join
 from trailhouse.operators.ordering import SLICE_WIDTH
-from trailhouse.session import checkpointed_with_metrics
+from trailhouse.session import checkpointed, checkpointed_with_metrics
+
+# Histories of up to this many rows are mined as they are.
+SHORT_HISTORY = 200
+
+# The most items that PrefixSpan may gather in one task to finish a prefix there.
+LOCAL_ITEMS = 2_000_000
 
 
 def frequent_sequences(
-    rows: DataFrame, key: str, time: str, item: str, min_support: float, max_length: int
+    rows: DataFrame,
+    key: str,
+    time: str,
+    item: str,
+    min_support: float,
+    max_length: int,
+    short_history: int = SHORT_HISTORY,
 ) -> DataFrame:
     """Each ``pattern`` of items, at strictly rising times, that ``min_support`` of the keys contain.
 
     The result also has the number of such ``keys`` and their share, ``support``. No column of ``rows``
-    may be null. PrefixSpan wants each history as one array, so histories are first shortened, without
+    may be null. PrefixSpan wants each history as one array, so long ones are first shortened, without
     changing which patterns they contain, to a length that depends only on the number of frequent items.
     """
     rows = rows.select(
@@ -31,13 +43,21 @@ def frequent_sequences(
         F.unix_micros(time).alias("at"),
         slot_number(time, SLICE_WIDTH).alias("slice"),
     )
-    all_keys = max(1, rows.select("key").distinct().count())
+    usage = checkpointed(rows.groupBy("key", "item").count())
+    lengths, counted = checkpointed_with_metrics(
+        usage.groupBy("key").agg(F.sum("count").alias("rows")), keys=F.count("*")
+    )
+    all_keys = max(1, counted["keys"])
     min_keys = max(1, ceil(Fraction(str(min_support)) * all_keys))
-    frequent = rows.groupBy("item").agg(F.count_distinct("key").alias("keys")).where(F.col("keys") >= min_keys)
+    frequent = usage.groupBy("item").count().where(F.col("count") >= min_keys).select("item")
+    rows = lookup_join(rows, frequent, ["item"], "left_semi")
 
-    rows = lookup_join(rows, frequent.select("item"), ["item"], "left_semi")
-    rows = essential_rows(essential_rows(rows, ["key", "slice"], max_length), ["key"], max_length)
-    moments = rows.groupBy("key", "at").agg(F.collect_list("item").alias("items"))
+    long_histories = Lookup.of(lengths.where(F.col("rows") > short_history).select("key"))
+    shortened = long_histories.join_to(rows, ["key"], "left_semi")
+    for group in (["key", "slice"], ["key"]):
+        shortened = essential_rows(shortened, group, max_length)
+    bounded = long_histories.join_to(rows, ["key"], "left_anti").unionByName(shortened)
+    moments = bounded.repartition("key").groupBy("key", "at").agg(F.collect_set("item").alias("items"))
     in_order = F.sort_array(F.collect_list(F.struct("at", "items")))["items"]
     histories, kept = checkpointed_with_metrics(
         moments.groupBy("key").agg(in_order.alias("sequence")).drop("key"), keys=F.count("*")
@@ -45,7 +65,8 @@ def frequent_sequences(
 
     # PrefixSpan rounds its share up to a count; half a key less keeps that clear of floating-point error.
     share = min(1.0, (min_keys - 0.5) / max(1, kept["keys"]))
-    found = PrefixSpan(minSupport=share, maxPatternLength=max_length).findFrequentSequentialPatterns(histories)
+    miner = PrefixSpan(minSupport=share, maxPatternLength=max_length, maxLocalProjDBSize=LOCAL_ITEMS)
+    found = miner.findFrequentSequentialPatterns(histories)
     pattern = F.flatten("sequence")
     return found.where(F.size(pattern) == F.size("sequence")).select(
         pattern.alias("pattern"), F.col("freq").alias("keys"), (F.col("freq") / all_keys).alias("support")
@@ -61,7 +82,8 @@ def essential_rows(rows: DataFrame, group: Sequence[str], max_length: int) -> Da
     """
     columns = rows.columns
     at, last_occurred = F.col("at"), F.col("last_occurred")
-    rows = rows.withColumn("last_occurred", F.lag(at).over(Window.partitionBy(*group, "item").orderBy(at)))
+    same_item = Window.partitionBy(*group, "item").orderBy(at)
+    rows = rows.repartition(*group).withColumn("last_occurred", F.lag(at).over(same_item))
     is_first = last_occurred.isNull()
     earlier = Window.partitionBy(*group).orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("ends_match", is_first)

@@ -78,7 +78,7 @@ def stored_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 def append_as_widened(events: DataFrame, table: EventTable) -> None:
     """Store an export as daily loads would have: a day's files have only the properties used by then."""
     names = schemas.property_columns(events)
-    first_uses = (F.min(F.when(quoted(name).isNotNull(), F.col("event_time"))) for name in names)
+    first_uses = (F.min(F.when(F.isnotnull(quoted(name)), F.col("event_time"))) for name in names)
     first_day, *first_days = events.agg(*map(utc_day, (F.min("event_time"), *first_uses))).first()
     used_since: dict[str, date] = {name: day for name, day in zip(names, first_days) if day}
 

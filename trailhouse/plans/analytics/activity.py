@@ -119,4 +119,5 @@ def _active_periods(events: DataFrame, period: Column) -> DataFrame:
 
 def _fill_periods(counts: DataFrame, periods: Column, name: str) -> DataFrame:
     """One row for each generated period, with zeros where ``counts`` has none."""
-    return counts.sparkSession.range(1, numPartitions=1).select(periods.alias(name)).join(counts, name, "left").fillna(0)
+    calendar = counts.sparkSession.range(1, numPartitions=1).select(periods.alias(name))
+    return calendar.join(counts, name, "left").fillna(0)

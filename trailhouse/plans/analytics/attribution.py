@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions.times import floor_div, shift_time
-from trailhouse.operators.joins import lookup_join, with_group_total
+from trailhouse.operators.joins import lookup_join, with_group_totals
 from trailhouse.operators.ordering import Ordering
 from trailhouse.operators.random_walks import expected_visits
 from trailhouse.plans.analytics.revenue import orders
@@ -72,7 +72,7 @@ def markov_attribution(events: DataFrame) -> DataFrame:
     the expected number of visits to it from the start, over that number from the campaign itself.
     """
     steps = checkpointed(_journey_steps(events))
-    chances = with_group_total(steps, ["source"], "count", "total").select(
+    chances = with_group_totals(steps, ["source"], total="count").select(
         "source", "target", (F.col("count") / F.col("total")).alias("chance")
     )
     walk, state = F.col("walk"), F.col("state")
@@ -92,7 +92,8 @@ def markov_attribution(events: DataFrame) -> DataFrame:
     )
     base = F.col("base_chance")
     effect = F.least(F.lit(1.0), F.coalesce(F.try_divide("won_through", base), F.lit(0.0)))
-    return won_through.withColumn("base_chance", visits.agg(visits_where(from_start & (state == _WON))).scalar()).select(
+    won_at_all = visits.agg(visits_where(from_start & (state == _WON))).scalar()
+    return won_through.withColumn("base_chance", won_at_all).select(
         "campaign",
         base,
         (base * (1 - effect)).alias("chance_without"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions.times import SECOND, micros, micros_between
-from trailhouse.operators.joins import with_group_total
+from trailhouse.operators.joins import with_group_totals
 from trailhouse.operators.ordering import Ordering
 from trailhouse.operators.random_walks import expected_visits
 from trailhouse.operators.ranking import top_rows
@@ -72,7 +72,7 @@ def page_transitions(events: DataFrame) -> DataFrame:
         .groupBy(F.col("page").alias("from_page"), F.col("following").alias("to_page"))
         .agg(F.count("*").alias("moves"), F.count_distinct("session_id").alias("sessions"))
     )
-    with_totals = with_group_total(transitions, ["from_page"], "moves", "total")
+    with_totals = with_group_totals(transitions, ["from_page"], total="moves")
     return with_totals.withColumn("share", F.col("moves") / F.col("total")).drop("total")
 
 
@@ -86,7 +86,7 @@ def page_importance(events: DataFrame, damping: float = 0.85) -> DataFrame:
         raise ValueError("The damping factor must be at least 0 and below 1.")
     links = checkpointed(moves(page_views(events)).groupBy("page", "following").count())
     onward = links.where(F.col("following").isNotNull())
-    chances = with_group_total(onward, ["page"], "count", "total").select(
+    chances = with_group_totals(onward, ["page"], total="count").select(
         F.col("page").alias("source"),
         F.col("following").alias("target"),
         (damping * F.col("count") / F.col("total")).alias("chance"),

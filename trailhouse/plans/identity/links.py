@@ -82,7 +82,7 @@ def shared_identity_audit(
         .groupBy("user_id", "partner")
         .agg(F.bool_or(~F.col("out")).alias("came_from"), F.bool_or("out").alias("became"))
         .groupBy("user_id")
-        .agg(F.count_if("came_from").alias("came_from"), F.count_if("became").alias("became"), F.count("*").alias("partners"))
+        .agg(*(F.count_if(name).alias(name) for name in ("came_from", "became")), F.count("*").alias("partners"))
         .where((F.col("became") >= min_became) | (F.col("partners") >= min_partners))
     )
     traffic = (

@@ -6,6 +6,8 @@ stream.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,6 +115,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     return judged.withColumn("partition_key", F.when(F.col("reason") == ACCEPTED, key))
 
 
+@cache
 def routing_verdict() -> Column:
     """Why a request is answered without a look at its body; null for a POST to one of the two routes."""
     method = F.col("method")
@@ -129,6 +132,7 @@ def record_type() -> Column:
     return F.when(F.col("route") == TRACK_ROUTE, EVENT_RECORD).otherwise(IDENTIFY_RECORD)
 
 
+@cache
 def enriched_body() -> Column:
     """A judged body with the server's time and the caller's address, in place of any that it claims.
 

@@ -5,6 +5,8 @@ Every step is a projection or a filter, so the same functions serve a batch and
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,13 +36,9 @@ def decode_records(records: DataFrame) -> DataFrame:
     Anything else names what is wrong with the record.
     """
     envelope, data = F.col("envelope"), F.col("data")
-    rows = with_computed(records, envelope=let(decode_base64(F.col("payload")), _parse_envelope))
+    rows = with_computed(records.withColumn("json_text", decode_base64(F.col("payload"))), envelope=_envelope())
     rows = rows.withColumns({"record_type": envelope["type"], "data": envelope["data"]})
-    rows = with_computed(
-        rows,
-        server_event_time=parse_iso_time(data["server_event_time"]),
-        client_event_time=parse_iso_time(data["client_event_time"]),
-    )
+    rows = with_computed(rows, **{key: _sent_time(key) for key in ("server_event_time", "client_event_time")})
     verdict = (
         F.when(envelope.isNull(), "undecodable")
         .when(~envelope["has_type"], "no_type")
@@ -50,7 +48,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         .when(F.col("client_event_time").isNull(), BAD_CLIENT_TIME)
         .otherwise(F.col("record_type"))
     )
-    return rows.withColumn("verdict", verdict).drop("envelope")
+    return rows.withColumn("verdict", verdict).drop("json_text", "envelope")
 
 
 def is_bad() -> Column:
@@ -90,11 +88,18 @@ def _table_columns(schema: StructType) -> list[Column]:
     return [times.get(name, F.col("data")[name]).alias(name) for name in schema.names]
 
 
-def _parse_envelope(text: Column) -> Column:
-    """A struct of ``has_type``, ``type`` and ``data``; null unless the text is one JSON object.
+@cache
+def _sent_time(key: str) -> Column:
+    return parse_iso_time(F.col("data")[key])
+
+
+@cache
+def _envelope() -> Column:
+    """A struct of ``has_type``, ``type`` and ``data``; null unless ``json_text`` is one JSON object.
 
     A well-formed envelope takes one parse. Only the others are taken apart to see what they lack.
     """
+    text = F.col("json_text")
 
     def envelope(has_type: Column, record_type: Column, data: Column) -> Column:
         return F.struct(has_type.alias("has_type"), record_type.alias("type"), data.alias("data"))

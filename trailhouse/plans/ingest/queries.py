@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhouse.functions.expressions import quoted, with_computed
+from trailhouse.functions.expressions import with_computed
 from trailhouse.functions.json_text import STRING_MAP, join_pairs, without_keys
 from trailhouse.plans.ingest.capture import Capture, refused_activity
 from trailhouse.plans.ingest.collect import IDENTIFY_ROUTE, TRACK_ROUTE, Collector, answer_requests
@@ -163,7 +163,7 @@ def import_legacy_events(spark: SparkSession, data_dir: str) -> DataFrame:
     import_legacy(datasets.legacy_events(spark, data_dir), warehouse, DATASET_LOAD)
     events = warehouse.events
     return events.read().select(
-        quoted(events.property_columns()[LEGACY_ID]).alias(LEGACY_ID),
+        LEGACY_ID,
         "event_time",
         "event_type",
         "user_id",

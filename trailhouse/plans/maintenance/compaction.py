@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.functions.expressions import literal_map
-from trailhouse.sources.day_table import EVENT_DAY, Arrangement, DayTable, distinct_days
+from trailhouse.sources.day_table import EVENT_DAY, DayTable, distinct_days
 from trailhouse.sources.files import Note
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -42,9 +42,11 @@ def compact(table: DayTable, target_file_bytes: int = TARGET_FILE_BYTES) -> dict
     scattered = {day for day, files in changed.items() if files.count > files.needed(target_file_bytes)}
     days = scattered | _unsorted_days(table, changed.keys() - scattered)
 
-    file_counts = {day: before[day].needed(target_file_bytes) for day in sorted(days)}
-    table.replace_days(table.read_stored(days), days, _into_files(file_counts, table.time_column))
-    after = files_by_day(table) if days else before
+    after = before
+    if days:
+        file_counts = {day: before[day].needed(target_file_bytes) for day in sorted(days)}
+        table.replace_days(_one_task_per_file(table, file_counts), days, rebalance=False)
+        after = files_by_day(table)
     if changed:
         verified.write({day.isoformat(): files.signature for day, files in after.items()})
     return {day: (before[day].count, after[day].count) for day in before}
@@ -52,11 +54,7 @@ def compact(table: DayTable, target_file_bytes: int = TARGET_FILE_BYTES) -> dict
 
 def files_by_day(table: DayTable) -> dict[date, DayFiles]:
     """Each day's files, summed up by Spark from the listing; no file is opened."""
-    folders = [(table.location / partition.folder).path for partition in table.partitions()]
-    if not folders:
-        return {}
-    listing = table.spark.read.format("binaryFile").option("basePath", table.location.path).load(folders)
-    days = listing.groupBy(EVENT_DAY).agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path")))
+    days = table.data_files().groupBy(EVENT_DAY).agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path")))
     return {day: DayFiles(*files) for day, *files in days.collect()}
 
 
@@ -69,13 +67,9 @@ def _unsorted_days(table: DayTable, days: Collection[date]) -> set[date]:
     return set(distinct_days(out_of_order.where("is_out_of_order")))
 
 
-def _into_files(file_counts: Mapping[date, int], time_column: str) -> Arrangement:
-    """One task per file. A day's rows are dealt to its files by hash, so a surge cannot swell one."""
-
-    def arrange(rows: DataFrame) -> DataFrame:
-        day = F.col(EVENT_DAY)
-        first_tasks = dict(zip(file_counts, accumulate(file_counts.values(), initial=0)))
-        task = literal_map(first_tasks)[day] + F.pmod(F.hash(time_column), literal_map(file_counts)[day])
-        return rows.repartitionById(sum(file_counts.values()), task).sortWithinPartitions(day, time_column)
-
-    return arrange
+def _one_task_per_file(table: DayTable, file_counts: Mapping[date, int]) -> DataFrame:
+    """A day's rows are dealt to its files by a hash of their time, so a surge cannot swell one of them."""
+    day = F.col(EVENT_DAY)
+    first_tasks = dict(zip(file_counts, accumulate(file_counts.values(), initial=0)))
+    task = literal_map(first_tasks)[day] + F.pmod(F.hash(table.time_column), literal_map(file_counts)[day])
+    return table.read_stored(file_counts).repartitionById(sum(file_counts.values()), task)

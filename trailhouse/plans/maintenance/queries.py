@@ -29,7 +29,7 @@ def compact_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and files per day after compacting an events table that several unsorted appends left."""
     table = Warehouse.new(spark).events
     for load_id, load in split_into_loads(datasets.stored_events(spark, data_dir), "event_time").items():
-        table.append_columns(load, load_id, arrange=lambda rows: rows.hint("rebalance", EVENT_DAY))
+        table.append_columns(load, load_id, sort=False)
     file_counts = local_frame(
         spark,
         [(day, *counts) for day, counts in compact(table).items()],

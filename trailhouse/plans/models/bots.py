@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trailhouse.functions.expressions import non_empty
 from trailhouse.functions.times import MINUTE, slot_number
 from trailhouse.functions.web import declares_bot
-from trailhouse.operators.joins import with_group_total
+from trailhouse.operators.joins import with_group_totals
 from trailhouse.schemas import FORM_EVENTS, PAGEVIEW
 from trailhouse.session import checkpointed
 
@@ -26,12 +26,14 @@ def detect_bot_sessions(events: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Each session's measurements, its ``bot_score`` from 0 to 1, the verdict and the ``signs`` behind it."""
     views = F.col("page_views")
     never_looks_back = _rising(F.try_divide("pages", views), 0.5, 0.8) * (F.col("form_events") == 0).cast("int")
+    # An office or a mobile carrier has many one-page sessions too, but among longer ones.
+    keeps_no_cookies = _rising(F.col("swarm_sessions") / F.col("origin_sessions"), 0.7, 0.95)
     signs = {
         "declared": (0.99, F.col("declared_bot").cast("double")),
         "no_agent": (0.30, F.col("user_agent").isNull().cast("double")),
         "pace": (0.95, _rising(F.col("peak_pages_per_minute"), 12, 30)),
         "breadth": (0.90, _rising(F.col("pages"), 30, 100) * never_looks_back),
-        "swarm": (0.95, _rising(F.col("swarm_sessions"), 5, 20)),
+        "swarm": (0.95, _rising(F.col("swarm_sessions"), 5, 20) * keeps_no_cookies),
     }
     score = 1 - reduce(mul, (1 - reliability * strength for reliability, strength in signs.values()))
     shown = F.concat_ws(",", *(F.when(strength > 0, name) for name, (_, strength) in signs.items()))
@@ -73,8 +75,8 @@ def _with_swarms(sessions: DataFrame) -> DataFrame:
     """A crawler without cookies opens a session per page: count one-page sessions by address and agent."""
     is_lone = (F.col("pages") <= 1) & (F.col("form_events") == 0) & F.col("ip_address").isNotNull()
     origin = F.xxhash64("ip_address", "user_agent", slot_number("started_at", SWARM_SLOT))
-    marked = sessions.withColumns({"origin": origin, "lone": is_lone.cast("long")})
-    counted = with_group_total(marked, ["origin"], "lone", "swarm_sessions")
+    marked = sessions.withColumns({"origin": origin, "lone": is_lone.cast("long"), "one": F.lit(1)})
+    counted = with_group_totals(marked, ["origin"], swarm_sessions="lone", origin_sessions="one")
     return counted.withColumn("swarm_sessions", F.col("swarm_sessions") * F.col("lone"))
 
 

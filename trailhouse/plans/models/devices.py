@@ -15,7 +15,7 @@ from trailhouse.functions.expressions import non_empty
 from trailhouse.functions.times import DAY, micros, micros_between, slot_number
 from trailhouse.functions.web import browser_name, device_kind
 from trailhouse.operators.components import connected_components
-from trailhouse.operators.joins import Lookup, lookup_join, with_group_total
+from trailhouse.operators.joins import Lookup, lookup_join, with_group_totals
 from trailhouse.operators.ordering import Ordering
 from trailhouse.operators.ranking import top_rows
 from trailhouse.plans.identity.links import id_changes
@@ -143,7 +143,7 @@ def _habits(events: DataFrame) -> DataFrame:
 
 def _candidates(sightings: DataFrame) -> DataFrame:
     """Pairs of successive devices, with how many addresses join them and the least crowded of those."""
-    counted = checkpointed(with_group_total(sightings.withColumn("one", F.lit(1)), ["ip_address"], "one", "crowd"))
+    counted = checkpointed(with_group_totals(sightings.withColumn("one", F.lit(1)), ["ip_address"], crowd="one"))
     queues = counted.withColumn("queue", F.explode(F.array(F.lit(0), "agent")))
     successive = Ordering.by_time(["ip_address", "queue"], "since", "user_id").with_neighbours(queues, "user_id")
     return (

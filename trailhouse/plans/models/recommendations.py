@@ -92,9 +92,11 @@ def _ranked_lists(listed: DataFrame) -> DataFrame:
 
 
 def _hit_rate(recommendations: DataFrame, seen: DataFrame, later: DataFrame) -> dict[str, Any]:
-    """Of the users who went on to view a page that could be recommended, how many viewed one that was."""
+    """Of the known users who went on to view a page that could be recommended, how many viewed one that was."""
     pair = ["user_id", "path"]
-    discoveries = lookup_join(later.join(seen, pair, "left_anti"), seen.select("path").distinct(), ["path"], "left_semi")
+    known_pages = seen.select("path").distinct()
+    returning = later.join(seen.select("user_id").distinct(), "user_id", "left_semi")
+    discoveries = lookup_join(returning.join(seen, pair, "left_anti"), known_pages, ["path"], "left_semi")
     users = discoveries.join(recommendations, pair, "left").groupBy("user_id").agg(F.count("page_rank").alias("found"))
     judged, hits = users.agg(F.count("*"), F.count_if(F.col("found") > 0)).first()
     return {"judged_users": judged, "hits": hits, "hit_rate": hits / judged if judged else None}

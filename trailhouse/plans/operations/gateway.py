@@ -12,7 +12,7 @@ from trailhouse.functions.times import HOUR, floor_time, micros, parse_access_lo
 from trailhouse.plans.ingest.collect import IDENTIFY_ROUTE, TRACK_ROUTE
 from trailhouse.session import cached, checkpointed_with_metrics, run_concurrently
 from trailhouse.sources.batch_log import BatchLog
-from trailhouse.sources.day_table import DayTable
+from trailhouse.sources.day_table import LOAD_ID, DayTable, distinct_days
 from trailhouse.sources.loads import content_load_id
 from trailhouse.sources.warehouse import EVENTS, IDENTIFIES
 
@@ -33,15 +33,22 @@ class GatewayLog:
         self.quarantine = BatchLog(spark, f"{path}/quarantine/gateway", INVALID_LOG)
 
     def load(self, log: DataFrame, load_id: str | None = None) -> None:
-        """Load a batch of log lines, each request once. The same batch again changes nothing."""
+        """Load a batch of log lines, each request once even if an earlier batch had a copy of it."""
         load_id = load_id or content_load_id(log)
         with cached(log.dropDuplicates(["request_id"])) as lines:
             run_concurrently(
                 log.sparkSession,
-                lambda: self.requests.append(typed_requests(lines), load_id),
+                lambda: self.requests.append(self._unseen(typed_requests(lines), load_id), load_id),
                 lambda: self.quarantine.append(_checked(lines).where(F.col("reason").isNotNull()), load_id),
             )
 
+    def _unseen(self, requests: DataFrame, load_id: str) -> DataFrame:
+        """Copies share their time, so only the batch's own days are searched."""
+        if not self.requests.days():
+            return requests
+        stored = self.requests.read_stored(distinct_days(self.requests.with_layout(requests, load_id)))
+        return requests.join(stored.where(F.col(LOAD_ID) != load_id), "request_id", "left_anti")
+
 
 def typed_requests(log: DataFrame) -> DataFrame:
     """The lines with a real time and a three-digit status, typed, and with null for missing values."""

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampType
 
+from trailhouse.functions.expressions import quoted
+
 TEXT = StringType()
 TIME = TimestampType()
 LONG = LongType()
 
+# The entry of a property column's metadata that spells its key as it was sent.
+SENT_KEY = "key"
+
 
 def schema_of(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
@@ -102,6 +107,17 @@ def property_columns(events: DataFrame) -> list[str]:
     return [name for name in events.columns if name not in EVENTS.names]
 
 
-def ensure_properties(events: DataFrame, *names: str) -> DataFrame:
-    """``events`` with a null column for each of these properties that nobody has sent yet."""
-    return events.select("*", *(F.lit(None).cast(TEXT).alias(name) for name in names if name not in events.columns))
+def sent_key(field: StructField) -> str:
+    """The key, as it was sent, whose values a column holds."""
+    return field.metadata.get(SENT_KEY, field.name)
+
+
+def ensure_properties(events: DataFrame, *keys: str) -> DataFrame:
+    """``events`` with each of these properties under its own key as name; null if nobody has sent it.
+
+    A column that differs only by case is another property, and makes way.
+    """
+    stored = {sent_key(field): field.name for field in events.schema}
+    missing = [key for key in keys if stored.get(key) != key]
+    values = {key: F.col(quoted(stored[key])) if key in stored else F.lit(None).cast(TEXT) for key in missing}
+    return events.withColumns(values) if values else events

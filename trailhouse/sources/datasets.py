@@ -18,6 +18,15 @@ def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, before its rows are parsed.
+
+    Compressed JSON is many times more work than its size suggests. A large input is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def stream_files(
     spark: SparkSession,
     path: str,
@@ -41,12 +50,12 @@ def browser_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged HTTP requests: the input of the collector."""
-    return read_files(spark, f"{data_dir}/api_requests.parquet", schemas.REQUESTS)
+    return spread(read_files(spark, f"{data_dir}/api_requests.parquet", schemas.REQUESTS))
 
 
 def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records waiting on the stream: the input of the loader."""
-    return read_files(spark, f"{data_dir}/stream_records.parquet", schemas.RECORDS)
+    return spread(read_files(spark, f"{data_dir}/stream_records.parquet", schemas.RECORDS))
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +80,4 @@ def erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Another tracker's export, with ``event_id``, ``ts``, ``user_id``, ``event_type`` and ``props``."""
-    return spark.read.parquet(f"{data_dir}/events.parquet")
+    return spread(spark.read.parquet(f"{data_dir}/events.parquet"))

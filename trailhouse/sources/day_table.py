@@ -12,11 +12,11 @@ then switches to it in one step, so no data file is ever overwritten. A table ha
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Collection, Iterable
 from datetime import UTC, date, datetime, timedelta
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
@@ -32,8 +32,8 @@ GENERATION = "table_generation"
 EVENT_DAY = "event_day"
 LAYOUT_COLUMNS = {LOAD_ID: StringType(), GENERATION: IntegerType(), EVENT_DAY: DateType()}
 
-# Decides which task writes which rows, and in what order.
-Arrangement = Callable[[DataFrame], DataFrame]
+# Every day gets its own file in any case, so packing many small days into one task would only idle cores.
+_WRITE_SETTINGS = {**PARQUET_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}
 
 
 class Partition(NamedTuple):
@@ -138,6 +138,11 @@ class DayTable:
         wanted = None if days is None else set(days)
         return self._read([part for part in self.partitions() if wanted is None or part.day in wanted])
 
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that remain of one finished load, read from its days alone."""
+        rows = self.read_stored(self.days_of_load(load_id) or ())
+        return rows.where(F.col(LOAD_ID) == load_id).drop(*LAYOUT_COLUMNS)
+
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows from ``start``, inclusive, to ``end``, exclusive. No other day's files are listed."""
         if start.tzinfo is None or end.tzinfo is None:
@@ -148,11 +153,18 @@ class DayTable:
         in_range = F.col(EVENT_DAY).between(first, last) & (time >= start) & (time < end)
         return rows.where(in_range).drop(*LAYOUT_COLUMNS)
 
-    def append(self, rows: DataFrame, load_id: str, arrange: Arrangement | None = None) -> None:
+    def data_files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``event_day`` of every data file, from the listing alone."""
+        if not (partitions := self.partitions()):
+            return empty_frame(self.spark, f"path string, length bigint, {EVENT_DAY} date")
+        return self._load(self.spark.read.format("binaryFile"), partitions).select("path", "length", EVENT_DAY)
+
+    def append(self, rows: DataFrame, load_id: str, *, sort: bool = True) -> None:
         """Add rows that have some or all of the table's columns, exactly once per load id.
 
         A finished load is skipped, even if its rows were since compacted, erased or expired. A load
-        that was cut off adds only the rows that it had not stored yet.
+        that was cut off adds only the rows that it had not stored yet. Without ``sort``, putting the
+        files in time order is left to compaction.
         """
         if self.has_load(load_id):
             return
@@ -163,24 +175,25 @@ class DayTable:
             rows = rows.exceptAll(stored.select(*map(quoted, rows.columns)))
         else:
             marker.write_json(None)
-        days.update(self._write(rows, max(self._generations()["finished"]), arrange))
+        days.update(self._write(by_day(rows), max(self._generations()["finished"]), sort))
         marker.write_json(sorted(day.isoformat() for day in days))
 
     def with_layout(self, rows: DataFrame, load_id: str) -> DataFrame:
         """``rows`` with the ``load_id`` and ``event_day`` that the table stores beside them."""
         return rows.withColumns({LOAD_ID: F.lit(load_id), EVENT_DAY: utc_day(self.time_column)})
 
-    def replace_days(self, rows: DataFrame, days: Collection[date], arrange: Arrangement | None = None) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[date], *, rebalance: bool = True) -> None:
         """Make ``rows``, shaped like those of ``read_stored``, the whole content of ``days``.
 
         A day without rows leaves the table. The replaced folders are removed if this run made them,
-        and are otherwise reported by ``obsolete_folders``.
+        and are otherwise reported by ``obsolete_folders``. Without ``rebalance``, the caller's
+        partitioning decides which rows share a file.
         """
         if not days:
             return
         state, existing = self._generations(), self._all_partitions()
         generation = max([*state["finished"], *(partition.generation for partition in existing)]) + 1
-        if strays := set(self._write(rows, generation, arrange)).difference(days):
+        if strays := set(self._write(by_day(rows) if rebalance else rows, generation)).difference(days):
             raise ValueError(f"The new content has rows of days that are not being replaced: {sorted(strays)}")
 
         state["finished"].append(generation)
@@ -202,29 +215,36 @@ class DayTable:
     def _read(self, partitions: Collection[Partition]) -> DataFrame:
         if not partitions:
             return empty_frame(self.spark, self.stored_schema()).drop(GENERATION)
-        reader = self.spark.read.schema(self.stored_schema()).option("basePath", self.location.path)
-        return reader.parquet(*((self.location / part.folder).path for part in sorted(partitions))).drop(GENERATION)
+        return self._load(self.spark.read.format("parquet").schema(self.stored_schema()), partitions)
 
-    def _write(self, rows: DataFrame, generation: int, arrange: Arrangement | None) -> list[date]:
-        """Add files to a generation, and return the days that got any."""
+    def _load(self, reader: DataFrameReader, partitions: Collection[Partition]) -> DataFrame:
+        # Left alone, Spark starts a task for every folder that it lists.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        folders = [(self.location / partition.folder).path for partition in sorted(partitions)]
+        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            return reader.option("basePath", self.location.path).load(folders).drop(GENERATION)
+
+    def _write(self, rows: DataFrame, generation: int, sort: bool = True) -> list[date]:
+        """Add a file per task and day to a generation, and return the days that got any."""
         self.create()
         existing, observation = self._all_partitions(), Observation()
         rows = rows.observe(observation, F.collect_set(EVENT_DAY).alias("days"))
+        if sort:
+            rows = rows.sortWithinPartitions(EVENT_DAY, self.time_column)
         # Under an attempt number of its own, a job cannot commit task output that a killed job left.
-        writer = (arrange or self._in_time_order)(rows).write.option(
-            "mapreduce.job.application.attempt.id", secrets.randbits(31)
-        )
-        with session_settings(rows.sparkSession, PARQUET_SETTINGS):
-            writer.mode("append").partitionBy(EVENT_DAY).parquet(f"{self.location.path}/{GENERATION}={generation}")
+        writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+            writer.partitionBy(EVENT_DAY).parquet(f"{self.location.path}/{GENERATION}={generation}")
 
         days = observation.get["days"]
         for partition in {Partition(generation, day) for day in days} - existing:
             (self.location / partition.folder).note_as_made()
         return days
 
-    def _in_time_order(self, rows: DataFrame) -> DataFrame:
-        """Adaptive execution splits a large day over many tasks and lets small days share one."""
-        return rows.hint("rebalance", EVENT_DAY).sortWithinPartitions(EVENT_DAY, self.time_column)
+
+def by_day(rows: DataFrame) -> DataFrame:
+    """Bring each day's rows together. Adaptive execution splits a large day over many tasks."""
+    return rows.hint("rebalance", EVENT_DAY)
 
 
 def distinct_days(rows: DataFrame) -> list[date]:

@@ -12,15 +12,14 @@ from pyspark.sql.types import StringType, StructField
 from trailhouse import schemas
 from trailhouse.functions.expressions import quoted
 from trailhouse.functions.json_text import STRING_MAP, join_pairs, without_keys
-from trailhouse.sources.day_table import LAYOUT_COLUMNS, Arrangement, DayTable
+from trailhouse.sources.day_table import LAYOUT_COLUMNS, DayTable
 
 MAX_PROPERTY_COLUMNS = 1_000
 
 # Holds, as a JSON object, the properties that came after the table had reached its widest.
 OVERFLOW = "overflow_properties"
 
-# The entry of a column's metadata that spells the property's key as it was sent.
-_SENT_KEY = "key"
+_MASK_BITS = 30
 
 
 class EventTable(DayTable):
@@ -36,7 +35,7 @@ class EventTable(DayTable):
 
     def property_columns(self) -> dict[str, str]:
         """The name of each property's column, by its key as sent."""
-        return {field.metadata[_SENT_KEY]: field.name for field in self.schema() if _SENT_KEY in field.metadata}
+        return {schemas.sent_key(field): field.name for field in self.schema() if schemas.SENT_KEY in field.metadata}
 
     def widen(self, keys: Collection[str]) -> dict[str, str]:
         """Add a string column for each key that has none, and return the columns of all properties."""
@@ -47,16 +46,16 @@ class EventTable(DayTable):
         for key in sorted(set(keys) - set(columns), key=lambda key: (key.lower(), key.swapcase(), key)):
             columns[key] = _free_name(key, taken)
             taken.add(_folded(columns[key]))
-            added.append(StructField(columns[key], StringType(), metadata={_SENT_KEY: key}))
+            added.append(StructField(columns[key], StringType(), metadata={schemas.SENT_KEY: key}))
         self.add_columns(added)
         return columns
 
-    def append_columns(self, events: DataFrame, load_id: str, arrange: Arrangement | None = None) -> None:
+    def append_columns(self, events: DataFrame, load_id: str, *, sort: bool = True) -> None:
         """Append events whose properties are columns already, named by their keys."""
         keys = schemas.property_columns(events)
         columns = self.widen(keys)
-        properties = (quoted(key).cast("string").alias(columns[key]) for key in keys)
-        self.append(events.select(*schemas.EVENTS.names, *properties), load_id, arrange)
+        properties = (F.col(quoted(key)).cast("string").alias(columns[key]) for key in keys)
+        self.append(events.select(*schemas.EVENTS.names, *properties), load_id, sort=sort)
 
     def append_payloads(self, events: DataFrame, load_id: str) -> None:
         """Append events that have the base columns and a ``properties`` map. They are read twice."""
@@ -67,13 +66,13 @@ class EventTable(DayTable):
         """Widen the table for the keys in ``properties``, and spread that map over their columns."""
         keys, overflows = self._keys_with_room(events)
         columns = self.widen(keys)
-        values = [F.col("properties")[key].alias(columns[key]) for key in keys]
+        values = {columns[key]: F.try_element_at("properties", F.lit(key)) for key in keys}
         if overflows:
             if OVERFLOW not in self.schema().names:
                 self.add_columns([StructField(OVERFLOW, StringType())])
             rest = without_keys(F.col("properties"), keys)
-            values.append(F.when(F.size(rest) > 0, F.to_json(rest)).alias(OVERFLOW))
-        return events.select(*schemas.EVENTS.names, *values)
+            values[OVERFLOW] = F.when(F.size(rest) > 0, F.to_json(rest))
+        return events.select(*schemas.EVENTS.names, *values.values()).toDF(*schemas.EVENTS.names, *values)
 
     def props(self, leave_out: Collection[str] = ()) -> Column:
         """A stored row's non-null properties as ``key=value|key=value``, in code point order of key."""
@@ -90,17 +89,36 @@ class EventTable(DayTable):
         return rows.select(*schemas.EVENTS.names, self.props().alias("props"))
 
     def column_usage(self) -> DataFrame:
-        """For each column, under its key as sent: how many rows fill it, and since when. One scan."""
-        usage = (
-            F.struct(
-                F.lit(field.metadata.get(_SENT_KEY, field.name)).alias("column_name"),
-                F.count(quoted(field.name)).alias("filled_rows"),
-                (F.count("*") - F.count(quoted(field.name))).alias("null_rows"),
-                F.min(F.when(quoted(field.name).isNotNull(), F.col("event_time"))).alias("first_time"),
+        """For each column, under its key as sent: how many rows fill it, and since when.
+
+        Rows are first counted by the bit mask of the columns that they fill. There are few such masks,
+        and that is far cheaper than several aggregates for each column of a wide table.
+        """
+        fields = list(self.schema())
+        bits = [
+            F.nvl2(quoted(field.name), F.lit(1 << place % _MASK_BITS), F.lit(0)) for place, field in enumerate(fields)
+        ]
+        masks = {f"mask_{start}": sum(bits[start : start + _MASK_BITS]) for start in range(0, len(bits), _MASK_BITS)}
+        shapes = (
+            self.read()
+            .groupBy(*(mask.cast("long").alias(name) for name, mask in masks.items()))
+            .agg(F.count("*").alias("rows"), F.min("event_time").alias("first_time"))
+        )
+        # A shape without rows keeps the columns of an empty table in the report.
+        no_rows = self.spark.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
+        keys = F.lit([schemas.sent_key(field) for field in fields])
+        place = F.col("place")
+        is_filled = F.getbit(F.get(F.array(*masks), (place / _MASK_BITS).cast("int")), place % _MASK_BITS) == 1
+        return (
+            shapes.unionByName(no_rows, allowMissingColumns=True)
+            .select("*", F.posexplode(keys).alias("place", "column_name"))
+            .groupBy("column_name")
+            .agg(
+                F.sum(F.when(is_filled, F.col("rows")).otherwise(0)).alias("filled_rows"),
+                F.sum(F.when(is_filled, 0).otherwise(F.col("rows"))).alias("null_rows"),
+                F.min(F.when(is_filled, F.col("first_time"))).alias("first_time"),
             )
-            for field in self.schema()
         )
-        return self.read().agg(F.array(*usage).alias("usage")).select(F.inline_outer("usage"))
 
     def _keys_with_room(self, events: DataFrame) -> tuple[Sequence[str], bool]:
         """The batch's keys that have or can get a column, commonest first, and whether others remain."""

@@ -44,6 +44,14 @@ class Warehouse:
         """An empty warehouse in the shared work folder."""
         return cls(spark, new_work_folder(spark, "warehouse"))
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, database: str | None = None) -> Warehouse:
+        """An existing warehouse. A mistyped path is an error here, not a pair of empty tables."""
+        warehouse = cls(spark, path, database)
+        if not warehouse.events.location.exists():
+            raise FileNotFoundError(f"There is no warehouse at {path}.")
+        return warehouse
+
     def create_tables(self) -> None:
         """Create whichever of the two tables is absent."""
         for table in self.tables.values():

@@ -43,7 +43,9 @@ class AbandonedCheckouts(LiveTable):
         is_signal = F.col("session_id").isNotNull() & F.col("event_type").isin(CHECKOUT_STARTED, ORDER_COMPLETED)
         with cached(batch):
             reach, _ = run_concurrently(
-                batch.sparkSession, lambda: Reach.of(batch), lambda: self._signals.append(batch.where(is_signal), load_id)
+                batch.sparkSession,
+                lambda: Reach.of(batch),
+                lambda: self._signals.append(batch.where(is_signal), load_id),
             )
         if reach is None:
             return

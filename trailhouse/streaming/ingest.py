@@ -99,7 +99,7 @@ class Deployment:
         """Per day, the requests and what became of them, each counted from the table that holds it."""
 
         def entries(rows: DataFrame, time: str, fate: Column, is_request: bool = False) -> DataFrame:
-            return rows.select(utc_day(time).alias(EVENT_DAY), fate.alias("fate"), F.lit(is_request).alias("is_request"))
+            return rows.select(utc_day(time), fate, F.lit(is_request)).toDF(EVENT_DAY, "fate", "is_request")
 
         reason = F.col("reason")
         turned_away = F.when(reason == PREFLIGHT, "preflights").when(reason != ACCEPTED, "refused")
@@ -109,8 +109,6 @@ class Deployment:
             entries(self.warehouse.read_both("event_time"), "event_time", F.col("table_name")),
         ]
         fates = ("preflights", "refused", "quarantined", EVENTS, IDENTIFIES)
-        return (
-            reduce(DataFrame.union, sources)
-            .groupBy(EVENT_DAY)
-            .agg(F.count_if("is_request").alias("requests"), *(F.count_if(F.col("fate") == name).alias(name) for name in fates))
-        )
+        counts = (F.count_if(F.col("fate") == name).alias(name) for name in fates)
+        days = reduce(DataFrame.union, sources).groupBy(EVENT_DAY)
+        return days.agg(F.count_if("is_request").alias("requests"), *counts)

@@ -45,8 +45,11 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job: with a batch every ``interval``, or else until it has caught up."""
-        trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval // MILLISECOND} milliseconds"}
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
+        if interval is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{interval // MILLISECOND} milliseconds")
         with session_settings(stream.sparkSession, STREAM_SETTINGS):
             return writer.foreachBatch(self._on_batch).start(checkpointLocation=self.checkpoint.path)
 

@@ -44,12 +44,11 @@ def load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of both tables once the running loader has caught up with the records."""
     warehouse = Warehouse.new(spark)
     replay(LoaderStream(warehouse).start, _records(spark, data_dir))
-    events = warehouse.events.read().select(
-        F.lit(EVENTS).alias("table_name"), "event_time", "user_id", "session_id", warehouse.events.props().alias("props")
-    )
-    return events.union(
-        warehouse.identifies.read().select(F.lit(IDENTIFIES), "event_time", "prev_user_id", "session_id", F.lit(""))
+    events, identifies = warehouse.events.read(), warehouse.identifies.read()
+    rows = events.select(F.lit(EVENTS), "event_time", "user_id", "session_id", warehouse.events.props()).union(
+        identifies.select(F.lit(IDENTIFIES), "event_time", "prev_user_id", "session_id", F.lit(""))
     )
+    return rows.toDF("table_name", "event_time", "user_id", "session_id", "props")
 
 
 def ingest_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:

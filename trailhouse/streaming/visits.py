@@ -59,4 +59,5 @@ class UserVisits(LiveTable):
             .where("has_changed")
         )
         starts = F.explode(F.array_union(F.array("visit_start"), "stored_starts"))
-        return merged.withColumn("started_at", starts).withColumn(IS_DELETED, F.col("started_at") != F.col("visit_start"))
+        is_swallowed = F.col("started_at") != F.col("visit_start")
+        return merged.withColumn("started_at", starts).withColumn(IS_DELETED, is_swallowed)

@@ -252,7 +252,8 @@ def _requests(random: Random) -> list[Row]:
         route = random.choice(["/track"] * 12 + ["/identify"] * 4 + ["/track/", "", None])
         method = random.choice(["POST"] * 15 + ["OPTIONS", "post", "GET"])
         received_at = at(days=random.choice([6, 7]), microseconds=random.choice([-1, 0, 1500, 10**9]))
-        rows.append(samples.request(_body(random), route, method=method, received_at=received_at))
+        origin = random.choice([None, "null", "https://LAST", "http://a.test:81"])
+        rows.append(samples.request(_body(random), route, method=method, received_at=received_at, origin=origin))
     return rows
 
 

@@ -9,6 +9,9 @@ from trailhouse.operators.joins import BROADCAST_LIMIT
 from trailhouse.session import build_session, session_settings
 from trailhouse.sources.warehouse import Warehouse
 
+# One JVM compiles thousands of small plans in the course of the tests.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

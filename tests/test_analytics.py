@@ -95,8 +95,8 @@ def test_removal_effects_equal_those_of_a_chain_without_the_campaign(spark, data
 
 
 def test_without_orders_no_campaign_has_an_effect(spark):
-    effects = attribution.markov_attribution(events_frame(spark, [event(campaign="a"), event(at(days=1), campaign="a")]))
-    assert rows_of(effects) == [("a", 0.0, 0.0, 0.0)]
+    events = events_frame(spark, [event(campaign="a"), event(at(days=1), campaign="a")])
+    assert rows_of(attribution.markov_attribution(events)) == [("a", 0.0, 0.0, 0.0)]
 
 
 def test_unique_user_estimates(spark, tmp_path, sketched):

@@ -36,6 +36,9 @@ def test_from_requests_to_reports(spark, run, tmp_path, warehouse):
 
     assert "events=3, identifies=1, unknown=0, quarantined=1" in run("ingest", requests, warehouse.path)
     assert "soon" in run("replay", warehouse.path)
+    assert "claiming_other_host" in run("audit", "origins", requests)
+    run("export-users", erasures, warehouse.path, tmp_path / "export")
+    assert rows_of(spark.read.parquet(str(tmp_path / "export/events")).select("user_id")) == [("leaver",)]
     run("erase", erasures, warehouse.path)
     run("compact", warehouse.path)
     assert "kept" in run("expire", warehouse.path, "--keep-days", 7)
@@ -44,7 +47,8 @@ def test_from_requests_to_reports(spark, run, tmp_path, warehouse):
     assert "pro" in run("scan", warehouse.path, iso(at()), iso(at(days=1)))
 
     run("refresh", warehouse.path)
-    assert rows_of(UserProfiles(spark, f"{warehouse.path}/user_profiles").read().select("user_id", "events")) == [("u", 3)]
+    profiles = UserProfiles(spark, f"{warehouse.path}/user_profiles").read()
+    assert rows_of(profiles.select("user_id", "events")) == [("u", 3)]
     assert PersonTable(spark, f"{warehouse.path}/persons").read().count() == 2
     run("deduplicate", warehouse.path, tmp_path / "clean")
     run("report", "daily_activity", tmp_path / "clean", tmp_path / "report")
@@ -52,7 +56,8 @@ def test_from_requests_to_reports(spark, run, tmp_path, warehouse):
 
 
 def test_stage_by_stage(spark, run, tmp_path, warehouse):
-    activity = write_parquet(tmp_path / "activity.parquet", [action("track", properties='{"size":1}')], schemas.ACTIVITY)
+    log = [action("track", properties='{"size":1}')]
+    activity = write_parquet(tmp_path / "activity.parquet", log, schemas.ACTIVITY)
     run("capture", activity, tmp_path / "captured")
     run("collect", tmp_path / "captured/calls", tmp_path / "collected")
     run("publish", tmp_path / "captured/calls", tmp_path / "shards", "--shards", 2)

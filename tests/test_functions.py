@@ -63,7 +63,8 @@ def assert_read_like_python(spark, texts):
         expected = python_object(text)
         assert (reading is None) == (expected is None), text
         if reading is not None:
-            restored = {key: json.loads(value) if key in reading["typed"] else value for key, value in reading["fields"]}
+            typed = reading["typed"]
+            restored = {key: json.loads(value) if key in typed else value for key, value in reading["fields"]}
             assert restored == expected, text
             assert json.loads(reading["edited"]) == {**expected, "ip": '"set"'}, text
             assert len(json.loads(reading["edited"], object_pairs_hook=list)) == len({*expected, "ip"}), text
@@ -123,8 +124,8 @@ def test_iso_times(spark):
         "1969-12-31T23:59:59.5Z",
     ]
     invalid = [None, "", "2025", "2025-02-29", "2025-3-9", "20250309T023000", "2025-03-09T24:00", " 2025-03-09"]
-    expected = [datetime.fromisoformat(text) for text in valid]
-    assert evaluate(spark, valid, times.parse_iso_time) == [time.replace(tzinfo=time.tzinfo or UTC) for time in expected]
+    expected = [time.replace(tzinfo=time.tzinfo or UTC) for time in map(datetime.fromisoformat, valid)]
+    assert evaluate(spark, valid, times.parse_iso_time) == expected
     assert evaluate(spark, invalid, times.parse_iso_time) == [None] * len(invalid)
 
 

@@ -75,13 +75,15 @@ def test_sign_ins_chain_from_the_id_of_earlier_calls(spark):
     view, first, second, click = (json.loads(call.body) for call in calls)
     context = {"session_id": view["session_id"], "path": "/a", "host": "shop.test"}
     assert [call.route for call in calls] == ["/track", "/identify", "/identify", "/track"]
-    assert first == {"prev_user_id": view["user_id"], "new_user_id": "a", "client_event_time": iso(at(hours=1)), **context}
+    assert first.pop("client_event_time") == iso(at(hours=1))
+    assert first == {"prev_user_id": view["user_id"], "new_user_id": "a", **context}
     assert (second["prev_user_id"], click["user_id"], click["session_id"]) == ("a", "b", view["session_id"])
     assert (view["referrer"], click["n"], click["gone"], click["host"]) == ("", "1", None, "mine")
 
 
 def test_call_bodies_are_flat_objects_of_strings(spark, awkward_dir):
-    for step, spec in ((steps.build_track_events, "capture_track_calls"), (steps.build_identifies, "capture_identify_calls")):
+    specs = {steps.build_track_events: "capture_track_calls", steps.build_identifies: "capture_identify_calls"}
+    for step, spec in specs.items():
         bodies = {seq: json.loads(body) for seq, body in step(spark, awkward_dir).collect()}
         _, expected = run_sql(f"SELECT seq, host, path FROM ({spec_sql(spec)})", awkward_dir)
         assert_same_rows([(seq, body["host"], body["path"]) for seq, body in bodies.items()], expected)

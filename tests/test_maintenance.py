@@ -123,7 +123,8 @@ def test_erasure_leaves_no_trace_in_any_file(spark, warehouse, stop_before):
 
 def test_retention_touches_only_old_days_and_only_once(spark, warehouse):
     events = [event(at(days=number), ip_address=f"192.0.2.{number}") for number in range(4)]
-    warehouse.import_history(events_frame(spark, events), frame(spark, [identify("a", "b", at(days=4))], schemas.IDENTIFIES))
+    identifies = frame(spark, [identify("a", "b", at(days=4))], schemas.IDENTIFIES)
+    warehouse.import_history(events_frame(spark, events), identifies)
     policy, kept = RetentionPolicy(keep_days=4, keep_address_days=2), files_of_day(warehouse, 3)
     outcomes = rows_of(apply_retention(warehouse, policy).select("event_day", "outcome", "rows_after"))
     assert [row[1:] for row in outcomes] == [("dropped", 0), ("masked", 1), ("masked", 1), ("kept", 1), ("kept", 1)]

@@ -99,7 +99,8 @@ def test_recommendations_beat_the_most_popular_pages(traffic, table, tmp_path):
     assert all(sorted(ranks) == list(range(1, 11)) for _, ranks in result.groupby("user_id").page_rank)
     judged = [user for user in later.index.intersection(seen.index) if (later[user] - seen[user]) & set(popular)]
     hits = sum(bool(offered[user] & later[user]) for user in judged)
-    assert hits > sum(bool(later[user] & {*[page for page in popular if page not in seen[user]][:10]}) for user in judged)
+    by_popularity = {user: [page for page in popular if page not in seen[user]][:10] for user in judged}
+    assert hits > sum(bool(later[user].intersection(by_popularity[user])) for user in judged)
     quality = json.loads((tmp_path / "quality.json").read_text())
     assert (quality["judged_users"], quality["hits"]) == (len(judged), hits)
 
@@ -150,7 +151,8 @@ def test_a_strictly_weekly_pattern_is_forecast_exactly(spark, tmp_path):
 )
 def test_holdout_rows_change_no_prediction(spark, awkward_dir, tmp_path, model, holdout_days, outcome):
     start = at(days=45)
-    history = datasets.stored_events(spark, awkward_dir).where(F.col("event_time") < start).select(*schemas.EVENTS.names)
+    stored = datasets.stored_events(spark, awkward_dir).select(*schemas.EVENTS.names)
+    history = stored.where(F.col("event_time") < start)
     last = event(at(days=45 + holdout_days - 1))
     busy = [event(start, user_id=f"u{number}", host="a.test", path="/p/y/1") for number in range(12)]
     quiet_result, busy_result = (
@@ -183,8 +185,9 @@ def test_crawlers_are_found_even_when_they_pose_as_browsers(traffic, table):
 
 def test_repeated_rows_and_busy_offices_are_not_bots(spark):
     person = [event(at(seconds=20 * step), path=f"/{step}", user_agent="Fox/1") for step in range(5)] * 30
+    shared = {"ip_address": "192.0.2.1", "user_agent": "Fox/1"}
     office = [
-        event(at(seconds=10 * step), session_id=f"desk{desk}", path=f"/{step}", ip_address="192.0.2.1", user_agent="Fox/1")
+        event(at(seconds=10 * step), session_id=f"desk{desk}", path=f"/{step}", **shared)
         for desk in range(50)
         for step in range(1 + desk % 3)
     ]
@@ -200,8 +203,8 @@ def test_devices_of_one_household_are_matched_and_colleagues_are_not(spark, tmp_
         for device, agent in (("phone", "Fox/1 Mobile"), ("laptop", "Fox/1")):
             user = f"{person}-{device}"
             for address in (f"home{person}", "office"):
-                time = at(days=random.randrange(30), hours=person % 24)
-                events.append(event(time, user_id=user, ip_address=address, user_agent=agent, path=f"/p/{person % 9}/x"))
+                time, path = at(days=random.randrange(30), hours=person % 24), f"/p/{person % 9}/x"
+                events.append(event(time, user_id=user, ip_address=address, user_agent=agent, path=path))
             if person < 80 or (person < 100 and device == "laptop"):
                 links.append(identify(user, f"account{person}"))
     identifies = frame(spark, links, schemas.IDENTIFIES)

@@ -20,7 +20,7 @@ from trailhouse.operators import kernels
 from trailhouse.operators.chains import follow_chains
 from trailhouse.operators.components import connected_components
 from trailhouse.operators.funnel import fastest_runs
-from trailhouse.operators.joins import lookup_join, with_group_total
+from trailhouse.operators.joins import lookup_join, with_group_totals
 from trailhouse.operators.medians import exact_medians
 from trailhouse.operators.ordering import Ordering, join_next
 from trailhouse.operators.random_walks import expected_visits
@@ -65,7 +65,8 @@ def test_join_next_finds_the_earliest_candidate(spark, strictly_later):
 
     def match(key, time):
         offers = [(when, number) for other, when, number, _ in candidates if key and other == key]
-        return min((offer for offer in offers if (offer[0] > time if strictly_later else offer[0] >= time)), default=None)
+        in_time = [offer for offer in offers if (offer[0] > time if strictly_later else offer[0] >= time)]
+        return min(in_time, default=None)
 
     frames = (local_frame(spark, part, TIMELINE) for part in (rows, candidates))
     joined = join_next(*frames, ["key"], "event_time", strictly_later=strictly_later)
@@ -92,7 +93,7 @@ def test_salting_spreads_a_hot_key(spark, without_broadcasts):
 def test_group_totals(spark):
     rows = local_frame(spark, timeline(200), TIMELINE)
     expected = rows.select("*", F.sum("id").over(Window.partitionBy("key")))
-    assert_same_rows(with_group_total(rows, ["key"], "id", "total"), rows_of(expected))
+    assert_same_rows(with_group_totals(rows, ["key"], total="id"), rows_of(expected))
 
 
 @pytest.mark.parametrize("range_width", [1, 7, 10**6])
@@ -142,7 +143,7 @@ def test_frequent_sequences(spark, short_history):
 
 
 def test_an_endless_history_shrinks_to_a_few_rows(spark):
-    rows = spark.range(20_000).select(F.lit("kiosk").alias("key"), F.col("id").alias("at"), (F.col("id") % 3).alias("item"))
+    rows = spark.range(20_000).select(F.lit("kiosk"), "id", F.col("id") % 3).toDF("key", "at", "item")
     assert essential_rows(rows, ["key"], 4).count() == 12
 
 
@@ -164,7 +165,8 @@ def test_follow_chains(spark):
     random = Random(0)
     successors = {f"n{number}": f"n{random.randrange(210)}" for number in range(200)}
     successors |= {f"chain{number}": f"chain{number + 1}" for number in range(1100)}
-    successors |= {f"ring{size}-{place}": f"ring{size}-{(place + 1) % size}" for size in (2, 8, 37) for place in range(size)}
+    for size in (2, 8, 37):
+        successors |= {f"ring{size}-{place}": f"ring{size}-{(place + 1) % size}" for place in range(size)}
     successors |= {"a0": "a1", "a1": "a2", "a2": "ring8-5"}
 
     def walk(node):
@@ -179,16 +181,18 @@ def test_follow_chains(spark):
 
 
 @pytest.mark.parametrize(
-    ("states", "going_on", "block_size"), [(30, 0.999, 10**6), (30, 0.05, 40), (kernels.MAX_DENSE_STATES + 1, 0.85, 10**6)]
+    ("states", "going_on", "block_size"),
+    [(30, 0.999, 10**6), (30, 0.05, 40), (kernels.MAX_DENSE_STATES + 1, 0.85, 10**6)],
 )
 def test_expected_visits(spark, states, going_on, block_size):
     random, chances = Random(0), np.zeros((states, states))
     for source in range(states):
         chances[source, [0, *random.sample(range(1, states), 3)]] = going_on / 4
     moves = [(str(source), str(target), chances[source, target]) for source, target in zip(*chances.nonzero())]
+    starts = [(str(walk), str(walk), 1.0) for walk in range(3)]
     visits = expected_visits(
         local_frame(spark, moves, "source string, target string, chance double"),
-        local_frame(spark, [(str(walk), str(walk), 1.0) for walk in range(3)], "walk string, state string, mass double"),
+        local_frame(spark, starts, "walk string, state string, mass double"),
         block_size=block_size,
     )
     found = np.zeros((3, states))

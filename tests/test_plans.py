@@ -25,7 +25,8 @@ def plan_of(spark, capsys):
 
 
 def test_collecting_and_decoding_neither_shuffle_nor_leave_the_jvm(spark, awkward_dir, plan_of):
-    records = collect.accepted_records(collect.answer_requests(spark.read.parquet(f"{awkward_dir}/api_requests.parquet")))
+    requests = spark.read.parquet(f"{awkward_dir}/api_requests.parquet")
+    records = collect.accepted_records(collect.answer_requests(requests))
     assert not re.search("Exchange|Python|Arrow", plan_of(decode.event_rows(decode.decode_records(records))))
 
 

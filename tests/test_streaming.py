@@ -126,6 +126,7 @@ def test_either_side_of_a_pair_may_come_first(feed):
 
 def test_a_checkout_is_undecided_then_abandoned_then_settled(feed):
     checkouts, started = feed("abandoned_checkouts"), at(minutes=-30)
-    assert rows_of(checkouts.deliver([event(started, event_type="Checkout Started"), event(at(minutes=30))]).read()) == []
+    checkout = event(started, event_type="Checkout Started")
+    assert rows_of(checkouts.deliver([checkout, event(at(minutes=30))]).read()) == []
     assert rows_of(checkouts.deliver([event(at(days=5), session_id="someone else")]).read()) == [("s", started, "u")]
     assert rows_of(checkouts.deliver([event(at(minutes=30), event_type="Order Completed")]).read()) == []

@@ -148,6 +148,7 @@ def test_upserts_and_deletions_survive_folding(spark, tmp_path):
         assert dict(table.read().collect()) == expected
     table.upsert(local_frame(spark, [("a", -1)], "key string, value int"), "load-0")
     assert dict(table.read().collect()) == expected
+    assert len(list((tmp_path / "snapshots").iterdir())) == 2
 
 
 def test_a_torn_note_gives_way_to_the_previous_one(spark, tmp_path):

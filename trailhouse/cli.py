@@ -24,13 +24,13 @@ from trailhouse.plans.ingest.load import Loader, preview_new_columns
 from trailhouse.plans.ingest.shards import publish_shards
 from trailhouse.plans.maintenance import compaction
 from trailhouse.plans.maintenance.duplicates import COPIES, first_copies
-from trailhouse.plans.maintenance.erasure import erase_users
+from trailhouse.plans.maintenance.erasure import erase_users, personal_data
 from trailhouse.plans.maintenance.profiles import UserProfiles
 from trailhouse.plans.maintenance.replay import QuarantineReplay
 from trailhouse.plans.maintenance.retention import RetentionPolicy, apply_retention
 from trailhouse.plans.maintenance.rollup import DailyRollup
 from trailhouse.plans.operations import gateway
-from trailhouse.plans.reports import REPORTS
+from trailhouse.plans.reports import AUDITS, REPORTS
 from trailhouse.session import build_session
 from trailhouse.sources.datasets import BYTES_PER_BATCH, read_files, stream_files
 from trailhouse.sources.loads import content_load_id
@@ -45,7 +45,7 @@ Job = Callable[..., None]
 JOBS: dict[str, Job] = {}
 
 # The values that an argument of this name may take.
-_CHOICES = {"report_name": REPORTS, "live_job": LIVE_JOBS}
+_CHOICES = {"report_name": REPORTS, "audit_name": AUDITS, "live_job": LIVE_JOBS}
 
 
 def job(function: Job) -> Job:
@@ -162,6 +162,13 @@ def report(spark: SparkSession, report_name: str, warehouse: str, output: str) -
     _deliver(REPORTS[report_name](Warehouse.open(spark, warehouse), output), f"{output}/result")
 
 
+@job
+def audit(spark: SparkSession, audit_name: str, files: str, output: str = "") -> None:
+    """Report on logged requests or waiting records without loading them."""
+    function, schema = AUDITS[audit_name]
+    _deliver(function(read_files(spark, files, schema)), output)
+
+
 @job
 def gateway_health(spark: SparkSession, log: str, warehouse: str, load_id: str = "", output: str = "") -> None:
     """Load a gateway access log, and report traffic and failures per hour."""
@@ -212,6 +219,14 @@ def deduplicate(spark: SparkSession, warehouse: str, clean_warehouse: str) -> No
     clean.events.append(first_copies(source.events.read()).drop(COPIES), "deduplicated")
 
 
+@job
+def export_users(spark: SparkSession, requests: str, warehouse: str, output: str) -> None:
+    """Copy the rows that erasing the listed users would remove to OUTPUT/events and OUTPUT/identifies."""
+    tables = (table.read() for table in Warehouse.open(spark, warehouse).tables.values())
+    for name, rows in personal_data(read_files(spark, requests, schemas.ERASURE_REQUESTS), *tables).items():
+        _deliver(rows, f"{output}/{name}")
+
+
 @job
 def erase(spark: SparkSession, requests: str, warehouse: str, output: str = "") -> None:
     """Erase the data of the listed users from both tables."""

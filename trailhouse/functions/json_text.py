@@ -7,6 +7,7 @@ key with its first value and hide which values were strings; the functions here
 
 from __future__ import annotations
 
+import string
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -25,6 +26,9 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _READS_AS_NON_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.E-]*)\z)'
 _STRING_MARK = "s"
 
+# Java tests single characters against a table, which is faster than testing ranges.
+_BASE64 = rf"\A[{string.ascii_letters}{string.digits}+/]*={{0,2}}\z"
+
 
 def parse_whole(text: Column, object_type: str, string_key: str) -> Column:
     """``text`` as a map or struct type, or null unless all of it is one object of that type.
@@ -101,24 +105,24 @@ def string_map(**values: Column) -> Column:
 def set_members(text: Column, fields: Column, **values: Column) -> Column:
     """The JSON object ``text``, already parsed into ``fields``, with some string members set.
 
-    Usually the new members are spliced in before the closing brace. If that would leave a key twice,
+    Usually the new members are spliced in after the opening brace. If that would leave a key twice,
     the object is written out anew, so that readers agree on it whichever repeat they would prefer.
     """
-    kept = F.map_entries(without_keys(fields, values))
 
     def rewritten(strings: Column) -> Column:
         def member(entry: Column) -> Column:
             as_sent = F.when(F.array_contains(strings, entry["key"]), _quote(entry["value"]))
             value = F.coalesce(as_sent, entry["value"], F.lit("null"))
-            return F.concat(_quote(entry["key"]), F.lit(":"), value, F.lit(","))
+            return F.concat(F.lit(","), _quote(entry["key"]), F.lit(":"), value)
 
-        return F.concat(F.lit("{"), F.array_join(F.transform(kept, member), ""))
+        members = F.transform(F.map_entries(without_keys(fields, values)), member)
+        return F.concat(F.array_join(members, ""), F.lit("}"))
 
-    closed = F.rtrim(text, F.lit(" \t\r\n"))
-    spliced = F.concat(F.left(closed, F.length(closed) - 1), F.lit(","))
-    can_splice = (F.size(fields) > 0) & (F.size(F.json_object_keys(text)) == F.size(kept))
-    opening = F.when(can_splice, spliced).otherwise(let(string_keys(text), rewritten))
-    return F.concat(opening, F.substr(F.to_json(string_map(**values)), F.lit(2)))
+    spliced = F.concat(F.lit(","), F.substr(text, F.instr(text, "{") + 1))
+    has_repeats = F.size(F.json_object_keys(text)) > F.size(fields)
+    must_rewrite = (F.size(fields) == 0) | has_repeats | F.arrays_overlap(F.map_keys(fields), F.lit(list(values)))
+    opening = F.rtrim(F.to_json(string_map(**values)), F.lit("}"))
+    return F.concat(opening, F.when(must_rewrite, let(string_keys(text), rewritten)).otherwise(spliced))
 
 
 def join_pairs(fields: Column) -> Column:
@@ -133,19 +137,9 @@ def encode_base64(text: Column) -> Column:
 
 
 def decode_base64(payload: Column) -> Column:
-    """The text in a payload, or null unless it is standard, padded base64 of valid UTF-8.
-
-    Spark's decoder overlooks white space and missing padding. Both show in the payload's length and end.
-    """
-
-    def checked(decoded: Column) -> Column:
-        size = F.length(decoded)
-        padding = F.pmod(-size, F.lit(3))
-        has_exact_length = F.octet_length(payload) / 4 == (size + padding) / 3
-        is_standard = has_exact_length & payload.endswith(F.repeat(F.lit("="), padding))
-        return F.when(is_standard, decoded.cast("string"))
-
-    return F.try_validate_utf8(let(F.try_to_binary(payload, F.lit("base64")), checked))
+    """The text in a payload, or null unless it is standard, padded base64 of valid UTF-8."""
+    is_base64 = (F.octet_length(payload) % 4 == 0) & payload.rlike(_BASE64)
+    return F.try_validate_utf8(F.unbase64(F.when(is_base64, payload)).cast("string"))
 
 
 def _quote(text: Column) -> Column:

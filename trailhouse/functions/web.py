@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trailhouse.functions.expressions import non_empty
 
 # Logged addresses hold characters, such as "{" and "|", that Spark's parse_url refuses.
-_WEB_ADDRESS = r"\Ahttps?://(?:[^/?#]*@)?([^/?#]*)([^?#]*)"
+_WEB_ADDRESS = r"\Ahttps?://(?:[^/?#@]*+@)*+([^/?#]*)([^?#]*)"
 
 
 def ascii_lower(text: Column) -> Column:

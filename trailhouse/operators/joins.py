@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from trailhouse.functions.expressions import quoted
-from trailhouse.session import checkpointed_with_metrics
+from trailhouse.session import SHUFFLE_PARTITIONS, checkpointed_with_metrics
 
 BROADCAST_LIMIT = "spark.trailhouse.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -98,4 +98,4 @@ def _row_salt(rows: DataFrame, salts: int) -> Column:
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))

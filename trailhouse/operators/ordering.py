@@ -24,26 +24,19 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Ordering:
-    """An order of the rows of each key. Keys must not be null, and ``slice_number`` rises with ``order``."""
+    """An ascending order of the rows of each key. ``slice_number`` must not fall along that order.
+
+    Nothing is carried from slice to slice for rows with a null key.
+    """
 
     keys: Sequence[str]
-    order: Sequence[Column]
+    order: Sequence[str]
     slice_number: Column
 
     @classmethod
-    def by_time(
-        cls,
-        keys: Sequence[str],
-        time: str,
-        *ties: str,
-        backwards: bool = False,
-        slice_width: timedelta = SLICE_WIDTH,
-    ) -> Ordering:
-        """Order by a time column, latest first if ``backwards``, then by the ``ties`` ascending."""
-        position, slice_number = F.unix_micros(time), slot_number(time, slice_width)
-        if backwards:
-            position, slice_number = -position, -slice_number
-        return cls(keys, [position, *map(F.col, ties)], slice_number)
+    def by_time(cls, keys: Sequence[str], time: str, *ties: str, slice_width: timedelta = SLICE_WIDTH) -> Ordering:
+        """Order by a time column, then by the ``ties``."""
+        return cls(keys, [time, *ties], slot_number(time, slice_width))
 
     def with_neighbours(self, rows: DataFrame, value: str) -> DataFrame:
         """Add ``previous`` and ``following``: the non-null column ``value`` of the adjacent rows.
@@ -67,7 +60,7 @@ class Ordering:
             )
             .drop("_is_later_edge")
         )
-        return local.where(~at_edge).unionByName(edges).drop(_SLICE, *self._order_names)
+        return local.where(~at_edge).unionByName(edges).drop(_SLICE)
 
     def with_running_sums(self, rows: DataFrame, **amounts: Column) -> DataFrame:
         """Add, under each given name, the sum of a non-null amount up to and including the row."""
@@ -84,7 +77,7 @@ class Ordering:
     def with_earlier_values(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add, under each given name, the latest non-null value of an expression on an earlier row."""
         sliced = self._sliced(rows)
-        place = F.struct(*self._order_names)
+        place = F.struct(*self.order)
         latest = sliced.groupBy(*self.keys, _SLICE).agg(
             *(F.max_by(value, F.when(value.isNotNull(), place)).alias(name) for name, value in values.items())
         )
@@ -96,16 +89,12 @@ class Ordering:
         found = {name: F.coalesce(name, _carried(name)) for name in values}
         return joined.withColumns(found).drop(*map(_carried, values))
 
-    @property
-    def _order_names(self) -> list[str]:
-        return [f"_order_{index}" for index in range(len(self.order))]
-
     @property
     def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self._order_names)
+        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({_SLICE: self.slice_number, **dict(zip(self._order_names, self.order))})
+        return rows.withColumn(_SLICE, self.slice_number)
 
     def _join_carried(self, local: DataFrame, summaries: DataFrame, folds: dict[str, Column]) -> DataFrame:
         """Give each row what the ``folds`` make of the summaries of all earlier slices of its key."""
@@ -113,7 +102,7 @@ class Ordering:
         carried = summaries.select(
             *self.keys, _SLICE, *(fold.over(earlier).alias(_carried(name)) for name, fold in folds.items())
         ).dropna(how="all", subset=[_carried(name) for name in folds])
-        return local.join(carried, [*self.keys, _SLICE], "left").drop(_SLICE, *self._order_names)
+        return local.join(carried, [*self.keys, _SLICE], "left").drop(_SLICE)
 
 
 def join_next(
@@ -131,11 +120,11 @@ def join_next(
         .agg(F.min(F.struct(time, *others)).alias("_offer"))
     )
     is_row = F.col("_offer").isNull()
-    timeline = rows.unionByName(offers, allowMissingColumns=True).withColumn(
-        "_comes_second", ~is_row if strictly_later else is_row
+    timeline = rows.unionByName(offers, allowMissingColumns=True).withColumns(
+        {"_time_back": -F.unix_micros(time), "_comes_second": ~is_row if strictly_later else is_row}
     )
-    ordering = Ordering.by_time(keys, time, "_comes_second", backwards=True)
-    matched = ordering.with_earlier_values(timeline, next=F.col("_offer"))
+    backwards = Ordering(keys, ["_time_back", "_comes_second"], -slot_number(time, SLICE_WIDTH))
+    matched = backwards.with_earlier_values(timeline, next=F.col("_offer"))
     return matched.where(is_row).select(*rows.columns, "next")
 
 

@@ -131,7 +131,7 @@ def _credit_touches(numbered: DataFrame, ranges: DataFrame) -> DataFrame:
         .groupBy("user_id", "number")
         .agg(F.max("campaign").alias("campaign"), *(F.zeroifnull(F.sum(name)).alias(name) for name in amounts))
     )
-    by_number = Ordering(["user_id"], [F.col("number")], floor_div(F.col("number"), _TOUCHES_PER_SLICE))
+    by_number = Ordering(["user_id"], ["number"], floor_div(F.col("number"), _TOUCHES_PER_SLICE))
     running = by_number.with_running_sums(changes, credit=F.col("share"), covering=F.col("orders"))
     return running.where(F.col("covering") > 0).select("campaign", "first_of", "last_of", "credit")
 

@@ -16,6 +16,7 @@ from trailhouse.operators.ranking import top_rows
 from trailhouse.operators.sequences import frequent_sequences
 from trailhouse.plans.analytics.pages import moves, page_views
 from trailhouse.schemas import PURCHASE_STEPS, SIGNED_UP
+from trailhouse.session import checkpointed
 
 SEPARATOR = " > "
 
@@ -24,7 +25,8 @@ def conversion_funnel(
     events: DataFrame, steps: Sequence[str] = PURCHASE_STEPS, time_limit: timedelta = DAY
 ) -> DataFrame:
     """How many users reach each step within the time limit of a first step, and their median time."""
-    medians = exact_medians(steps_reached(events, "user_id", steps, time_limit), ["step"], "span_micros")
+    spans = checkpointed(steps_reached(events, "user_id", steps, time_limit).drop("user_id"))
+    medians = exact_medians(spans, ["step"], "span_micros")
     return funnel_table(medians, steps).select(
         "step",
         "event_type",

@@ -38,10 +38,8 @@ def top_pages(events: DataFrame, limit: int = 3) -> DataFrame:
     views = events.where(F.col("event_type") == PAGEVIEW).dropna(subset=["host", "path"])
     scope = F.when(F.col("host").isNull(), "total").when(F.col("path").isNull(), "host").otherwise("path")
     levels = (
-        views.groupBy("host", "path", "user_id")
-        .count()
-        .rollup("host", "path")
-        .agg(F.sum("count").alias("views"), F.count_distinct("user_id").alias("users"))
+        views.rollup("host", "path")
+        .agg(F.count("*").alias("views"), F.count_distinct("user_id").alias("users"))
         .withColumn("scope", scope)
     )
     top = top_rows(levels, ["scope", "host"], [F.desc("views"), F.asc("path")], limit, "place")

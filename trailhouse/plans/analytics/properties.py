@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trailhouse.functions.expressions import quoted
 from trailhouse.operators.ranking import top_rows
 from trailhouse.schemas import ensure_properties, property_columns
+from trailhouse.session import checkpointed
 from trailhouse.sources.frames import local_frame
 
 # A type is suggested if at least this share of a property's non-empty values has it.
@@ -55,12 +56,13 @@ def profile_properties(events: DataFrame) -> DataFrame:
 def top_property_values(events: DataFrame, limit: int = 10) -> DataFrame:
     """The most frequent values of each property of each event type, with their share of all its values."""
     group = ["event_type", "property"]
-    per_user = _property_values(events, "event_type", "user_id").groupBy(*group, "property_value", "user_id").count()
-    values = per_user.groupBy(*group, "property_value").agg(
-        F.sum("count").alias("events"), F.count("user_id").alias("users")
+    values = checkpointed(
+        _property_values(events, "event_type", "user_id")
+        .groupBy(*group, "property_value")
+        .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
     )
     top = top_rows(values, group, [F.desc("events"), F.asc("property_value")], limit, "value_rank").alias("top")
-    totals = per_user.groupBy(*group).agg(F.sum("count").alias("total")).alias("totals")
+    totals = values.groupBy(*group).agg(F.sum("events").alias("total")).alias("totals")
     same_group = [F.col(f"top.{name}").eqNullSafe(F.col(f"totals.{name}")) for name in group]
     return top.join(totals, same_group).select(
         "top.event_type",
@@ -77,16 +79,25 @@ def segment_cube(events: DataFrame, dimensions: Sequence[str] = ("event_type", "
     """Events and users for every subset of the dimensions.
 
     ``grouping_level`` has one bit per dimension, the first being the highest, set if it is rolled up.
-    Events are reduced per user first, so the cube multiplies those rows rather than the events.
+    Spark's cube would shuffle every user once per subset. Here a user's few combinations are brought
+    together first, and are then rolled up without leaving their task.
     """
-    columns = [quoted(name) for name in dimensions]
-    per_user = ensure_properties(events, *dimensions).groupBy(*columns, F.col("user_id").alias("_user"))
-    cube = per_user.agg(F.count("*").alias("_events")).cube(*columns)
-    return cube.agg(
-        F.grouping_id().cast("int").alias("grouping_level"),
-        F.sum("_events").alias("events"),
-        F.count_distinct("_user").alias("users"),
-    ).select("grouping_level", *columns, "events", "users")
+    level = F.col("grouping_level")
+    kept = [
+        F.when(F.getbit(level, F.lit(bit)) == 0, F.col(quoted(name))).alias(name)
+        for bit, name in zip(reversed(range(len(dimensions))), dimensions)
+    ]
+    return (
+        ensure_properties(events, *dimensions)
+        .groupBy(*map(quoted, dimensions), F.col("user_id").alias("_user"))
+        .agg(F.count("*").alias("_events"))
+        .repartition("_user")
+        .withColumn("grouping_level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1))))
+        .groupBy(level, *kept, "_user")
+        .agg(F.sum("_events").alias("_events"))
+        .groupBy(level, *map(quoted, dimensions))
+        .agg(F.sum("_events").alias("events"), F.count("_user").alias("users"))
+    )
 
 
 def _property_values(events: DataFrame, *kept: str) -> DataFrame:

@@ -66,8 +66,8 @@ def audience_overlap(events: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(F.theta_sketch_agg(F.xxhash64("user_id"), LOG_SKETCH_SIZE).alias("sketch"))
     )
-    scattered = Ordering([], [F.xxhash64("host"), F.col("host")], F.shiftright(F.xxhash64("host"), 56))
-    numbered = scattered.with_running_sums(sketches, number=F.lit(1))
+    grouped = sketches.withColumn("group", F.pmod(F.xxhash64("host"), F.lit(_MERGE_GROUPS)))
+    numbered = Ordering([], ["group", "host"], F.col("group")).with_running_sums(grouped, number=F.lit(1))
     one = numbered.where(F.col("number") > 1).select(
         F.struct("host", "sketch").alias("one"), F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number")
     )

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from trailhouse import schemas
 from trailhouse.functions.expressions import literal_map, with_computed
-from trailhouse.functions.json_text import encode_base64, parse_object, set_members, was_string
+from trailhouse.functions.json_text import (
+    encode_base64,
+    parse_object,
+    set_members,
+    string_map,
+    was_string,
+    without_keys,
+)
 from trailhouse.functions.times import format_iso_time
 from trailhouse.session import cached, run_concurrently
 from trailhouse.sources.batch_log import BatchLog
@@ -69,30 +76,35 @@ class Collector:
 
 def answer_requests(requests: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Each request's outcome, beside the columns of its record, which count only if it is accepted."""
+    return judge_requests(requests).select(*answer_columns(shards))
+
+
+def answer_columns(shards: int) -> list[Column]:
+    """The columns of ``answer_requests``, for judged requests. A record is numbered by its request's id."""
     reason, key = F.col("reason"), F.col("partition_key")
     statuses = literal_map({name: status for name, (status, _) in RESPONSES.items()})
     messages = literal_map({name: message for name, (_, message) in RESPONSES.items()})
-    return judge_requests(requests).select(
-        "request_id",
-        "received_at",
+    return [
+        F.col("request_id"),
+        F.col("received_at"),
         statuses[reason].alias("status"),
         messages[reason].alias("message"),
         reason,
+        F.col("request_id").alias("sequence_number"),
+        F.concat(F.lit("shard-"), shard_number(key, shards).cast("string")).alias("shard_id"),
         key,
-        shard_number(key, shards).alias("shard"),
-        F.when(reason == ACCEPTED, encode_base64(envelope())).alias("payload"),
-    )
+        F.col("received_at").alias("arrived_at"),
+        F.when(is_accepted(), encode_base64(envelope())).alias("payload"),
+    ]
 
 
 def accepted_records(answered: DataFrame) -> DataFrame:
-    """The records of the accepted requests. A request's id becomes its record's sequence number."""
-    return answered.where(F.col("reason") == ACCEPTED).select(
-        F.col("request_id").alias("sequence_number"),
-        F.concat(F.lit("shard-"), F.col("shard").cast("string")).alias("shard_id"),
-        "partition_key",
-        F.col("received_at").alias("arrived_at"),
-        "payload",
-    )
+    """The records of the accepted requests."""
+    return answered.where(is_accepted()).select(*schemas.RECORDS.names)
+
+
+def is_accepted() -> Column:
+    return F.col("reason") == ACCEPTED
 
 
 def judge_requests(requests: DataFrame) -> DataFrame:
@@ -112,7 +124,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     )
     parsed = with_computed(requests, fields=F.when(routing_verdict().isNull(), parse_object(body)))
     judged = with_computed(parsed, reason=F.coalesce(routing_verdict(), body_verdict))
-    return judged.withColumn("partition_key", F.when(F.col("reason") == ACCEPTED, key))
+    return judged.withColumn("partition_key", F.when(is_accepted(), key))
 
 
 @cache
@@ -132,23 +144,25 @@ def record_type() -> Column:
     return F.when(F.col("route") == TRACK_ROUTE, EVENT_RECORD).otherwise(IDENTIFY_RECORD)
 
 
-@cache
-def enriched_body() -> Column:
-    """A judged body with the server's time and the caller's address, in place of any that it claims.
+def server_fields() -> dict[str, Column]:
+    """What the server sets in a body, in place of anything that the caller claims.
 
     The time is that of the logged request, not of the job, so that a replay makes the same record.
     """
-    return set_members(
-        F.col("body"),
-        F.col("fields"),
-        server_event_time=format_iso_time("received_at"),
-        ip_address=F.col("source_ip"),
-    )
+    return {"server_event_time": format_iso_time("received_at"), "ip_address": F.col("source_ip")}
 
 
+def enriched_fields() -> Column:
+    """The parsed members of a judged body with the server's fields: the data of its record."""
+    added = server_fields()
+    return F.map_concat(string_map(**added), without_keys(F.col("fields"), added))
+
+
+@cache
 def envelope() -> Column:
     """The JSON text of an accepted request's record."""
-    return F.concat(F.lit('{"type":"'), record_type(), F.lit('","data":'), enriched_body(), F.lit("}"))
+    data = set_members(F.col("body"), F.col("fields"), **server_fields())
+    return F.concat(F.lit('{"type":"'), record_type(), F.lit('","data":'), data, F.lit("}"))
 
 
 def shard_number(partition_key: Column, shards: int) -> Column:

@@ -5,14 +5,14 @@ Every step is a projection or a filter, so the same functions serve a batch and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trailhouse import schemas
-from trailhouse.functions.expressions import let, with_computed
+from trailhouse.functions.expressions import let, literal_map, with_computed
 from trailhouse.functions.json_text import (
     STRING_MAP,
     decode_base64,
@@ -24,10 +24,14 @@ from trailhouse.functions.json_text import (
 )
 from trailhouse.functions.times import parse_iso_time
 from trailhouse.plans.ingest.collect import EVENT_RECORD, IDENTIFY_RECORD
+from trailhouse.sources.warehouse import EVENTS, IDENTIFIES
 
 UNKNOWN = "unknown"
 BAD_CLIENT_TIME = "bad_client_time"
 
+# What decoding adds to a record.
+DECODED_COLUMNS = ("record_type", "data", "server_event_time", "client_event_time", "verdict")
+
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add each record's ``record_type``, ``data``, two parsed times and ``verdict``.
@@ -35,8 +39,18 @@ def decode_records(records: DataFrame) -> DataFrame:
     The verdict is "event" or "identify" for a record that loads and "unknown" for one of another type.
     Anything else names what is wrong with the record.
     """
-    envelope, data = F.col("envelope"), F.col("data")
     rows = with_computed(records.withColumn("json_text", decode_base64(F.col("payload"))), envelope=_envelope())
+    return judge_envelopes(rows.drop("json_text"))
+
+
+def opened_envelope(record_type: Column, data: Column, has_type: Column | bool = True) -> Column:
+    """What the loader needs to know of a payload."""
+    return F.struct(F.lit(has_type).alias("has_type"), record_type.alias("type"), data.alias("data"))
+
+
+def judge_envelopes(rows: DataFrame) -> DataFrame:
+    """Like ``decode_records``, for rows that have their ``opened_envelope`` as ``envelope`` already."""
+    envelope, data = F.col("envelope"), F.col("data")
     rows = rows.withColumns({"record_type": envelope["type"], "data": envelope["data"]})
     rows = with_computed(rows, **{key: _sent_time(key) for key in ("server_event_time", "client_event_time")})
     verdict = (
@@ -48,7 +62,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         .when(F.col("client_event_time").isNull(), BAD_CLIENT_TIME)
         .otherwise(F.col("record_type"))
     )
-    return rows.withColumn("verdict", verdict).drop("json_text", "envelope")
+    return rows.withColumn("verdict", verdict).drop("envelope")
 
 
 def is_bad() -> Column:
@@ -64,12 +78,12 @@ def event_records(decoded: DataFrame) -> DataFrame:
 def event_rows(decoded: DataFrame) -> DataFrame:
     """The base columns of each event, and its other keys as the map ``properties``."""
     properties = without_keys(F.col("data"), schemas.EVENTS.names)
-    return event_records(decoded).select(*_table_columns(schemas.EVENTS), properties.alias("properties"))
+    return event_records(decoded).select(*table_columns(schemas.EVENTS.names), properties.alias("properties"))
 
 
 def identify_rows(decoded: DataFrame) -> DataFrame:
     """The row of each identify. Keys that the table has no column for are dropped."""
-    return decoded.where(F.col("verdict") == IDENTIFY_RECORD).select(*_table_columns(schemas.IDENTIFIES))
+    return decoded.where(F.col("verdict") == IDENTIFY_RECORD).select(*table_columns(schemas.IDENTIFIES.names))
 
 
 def data_text(payload: Column) -> Column:
@@ -77,15 +91,20 @@ def data_text(payload: Column) -> Column:
     return let(decode_base64(payload), parse_object)["data"]
 
 
-def _table_columns(schema: StructType) -> list[Column]:
-    """Browser clocks cannot be trusted, so ``event_time`` is the server's time whatever was sent."""
+def table_name() -> Column:
+    """The table that a decoded record loads into, else null."""
+    return literal_map({EVENT_RECORD: EVENTS, IDENTIFY_RECORD: IDENTIFIES})[F.col("verdict")]
+
+
+def table_columns(names: Sequence[str]) -> list[Column]:
+    """Base columns of a decoded record. Browser clocks are often wrong, so ``event_time`` is the server's."""
     server_time = F.col("server_event_time")
     times = {
         "event_time": server_time,
         "server_event_time": server_time,
         "client_event_time": F.col("client_event_time"),
     }
-    return [times.get(name, F.col("data")[name]).alias(name) for name in schema.names]
+    return [times.get(name, F.col("data")[name]).alias(name) for name in names]
 
 
 @cache
@@ -101,16 +120,13 @@ def _envelope() -> Column:
     """
     text = F.col("json_text")
 
-    def envelope(has_type: Column, record_type: Column, data: Column) -> Column:
-        return F.struct(has_type.alias("has_type"), record_type.alias("type"), data.alias("data"))
-
     def well_formed(parsed: Column) -> Column:
         is_complete = parsed["type"].isNotNull() & parsed["data"].isNotNull()
-        return F.when(is_complete, envelope(F.lit(True), parsed["type"], keep_last_values(parsed["data"])))
+        return F.when(is_complete, opened_envelope(parsed["type"], keep_last_values(parsed["data"])))
 
     def taken_apart(members: Column) -> Column:
         data = F.when(~was_string(text, F.lit("data"), members["data"]), parse_object(members["data"]))
-        return F.when(members.isNotNull(), envelope(F.map_contains_key(members, "type"), members["type"], data))
+        return F.when(members.isNotNull(), opened_envelope(members["type"], data, F.map_contains_key(members, "type")))
 
     at_once = parse_whole(text, f"struct<type:string,data:{STRING_MAP}>", "type")
     return F.coalesce(let(at_once, well_formed), let(parse_object(text), taken_apart))

@@ -1,20 +1,41 @@
-"""The stages chained into single batch jobs. Each stage's output is the durable input of the next."""
+"""The stages chained into single batch jobs. A rerun finishes whatever a stop left undone."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from trailhouse.functions.expressions import with_computed
 from trailhouse.plans.ingest.capture import Capture
-from trailhouse.plans.ingest.collect import Collector
-from trailhouse.plans.ingest.load import Loader, LoadReport
+from trailhouse.plans.ingest.collect import (
+    Collector,
+    answer_columns,
+    enriched_fields,
+    is_accepted,
+    judge_requests,
+    record_type,
+)
+from trailhouse.plans.ingest.decode import DECODED_COLUMNS, judge_envelopes, opened_envelope
+from trailhouse.plans.ingest.load import Loader, LoadReport, without_good_payloads
+from trailhouse.session import cached
+from trailhouse.sources.loads import content_load_id
 from trailhouse.sources.warehouse import Warehouse
 
 
 def ingest_requests(requests: DataFrame, warehouse: Warehouse, load_id: str | None = None) -> LoadReport:
-    """Collect and load logged requests. A rerun resumes at the stage that had not finished."""
-    collector = Collector(warehouse.spark, warehouse.path)
-    load_id = collector.run(requests, load_id)
-    return Loader(warehouse).run(collector.records.read([load_id]), load_id)
+    """Collect and load logged requests, and write the outcome of each.
+
+    With no stream between the stages, the loader takes each body as the collector parsed it. A payload
+    is only encoded for the few records that go to the quarantine.
+    """
+    load_id = load_id or content_load_id(requests)
+    collector, loader = Collector(warehouse.spark, warehouse.path), Loader(warehouse)
+    envelope = F.when(is_accepted(), opened_envelope(record_type(), enriched_fields()))
+    judged = judge_envelopes(with_computed(judge_requests(requests), envelope=envelope))
+    answered = judged.select(*answer_columns(collector.shards), *DECODED_COLUMNS)
+    with cached(without_good_payloads(answered)) as batch:
+        collector.outcomes.append(batch, load_id)
+        return loader.store_cached(batch.where(is_accepted()), load_id)
 
 
 def backfill_activity(activity: DataFrame, warehouse: Warehouse, load_id: str | None = None) -> LoadReport:

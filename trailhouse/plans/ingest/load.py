@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from trailhouse.plans.ingest.collect import EVENT_RECORD, IDENTIFY_RECORD
 from trailhouse.plans.ingest.decode import UNKNOWN, decode_records, event_records, event_rows, identify_rows, is_bad
 from trailhouse.session import cached, run_concurrently
 from trailhouse.sources.batch_log import BatchLog
-from trailhouse.sources.loads import content_load_id
+from trailhouse.sources.files import Location
+from trailhouse.sources.loads import checked_load_id, content_load_id
 from trailhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -41,35 +42,52 @@ class Loader:
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.quarantine = BatchLog(warehouse.spark, f"{warehouse.path}/quarantine/records", QUARANTINE)
+        self._reports = Location(warehouse.spark, f"{warehouse.path}/load_reports")
 
     def run(self, records: DataFrame, load_id: str | None = None) -> LoadReport:
         """Load a batch of records. The same batch again changes nothing."""
         return self.store(decode_records(records), load_id or content_load_id(records))
 
     def store(self, decoded: DataFrame, load_id: str) -> LoadReport:
-        """Write a batch of ``decode_records``, which is decoded once for all outputs.
+        """Write a batch of ``decode_records``, which is decoded once for all outputs."""
+        with cached(without_good_payloads(decoded)) as batch:
+            return self.store_cached(batch, load_id)
+
+    def store_cached(self, batch: DataFrame, load_id: str) -> LoadReport:
+        """Write decoded records that are cheap to read several times.
 
         Each output remembers the load id by itself, so a rerun finishes just what a stop left undone.
         """
-        warehouse = self.warehouse
+        if report := self.report(load_id):
+            return report
+        warehouse, report = self.warehouse, _count_verdicts(batch, load_id)
         warehouse.create_tables()
-        with cached(decoded.withColumn("payload", F.when(is_bad(), F.col("payload")))) as batch:
-            report = _count_verdicts(batch, load_id)
-            writes = [
-                (report.events, lambda: warehouse.events.append_payloads(event_rows(batch), load_id)),
-                (report.identifies, lambda: warehouse.identifies.append(identify_rows(batch), load_id)),
-                (report.quarantined, lambda: self.set_aside(batch, load_id)),
-            ]
-            run_concurrently(batch.sparkSession, *(write for rows, write in writes if rows))
+        writes = [
+            (report.events, lambda: warehouse.events.append_payloads(event_rows(batch), load_id)),
+            (report.identifies, lambda: warehouse.identifies.append(identify_rows(batch), load_id)),
+            (report.quarantined, lambda: self.set_aside(batch, load_id)),
+        ]
+        run_concurrently(batch.sparkSession, *(write for rows, write in writes if rows))
+        (self._reports / load_id).write_json(asdict(report))
         logger.log(logging.WARNING if report.unknown or report.quarantined else logging.INFO, "%s", report)
         return report
 
+    def report(self, load_id: str) -> LoadReport | None:
+        """The report of a finished load, else None."""
+        saved = (self._reports / checked_load_id(load_id)).read_json()
+        return LoadReport(**saved) if saved else None
+
     def set_aside(self, decoded: DataFrame, load_id: str) -> None:
         """Write the bad ones among decoded records to the quarantine, unchanged and with a reason."""
         bad = decoded.where(is_bad()).withColumns({"reason": F.col("verdict"), "load_id": F.lit(load_id)})
         self.quarantine.append(bad.hint("rebalance"), load_id)
 
 
+def without_good_payloads(decoded: DataFrame) -> DataFrame:
+    """Decoded records that keep their raw payload only where the quarantine will need it."""
+    return decoded.withColumn("payload", F.when(is_bad(), F.col("payload")))
+
+
 def unknown_record_types(records: DataFrame) -> DataFrame:
     """Which types of record the loader drops, how many of each, and when they came."""
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse import schemas
-from trailhouse.functions.json_text import STRING_MAP, join_pairs
+from trailhouse.functions.json_text import join_pairs
 from trailhouse.functions.times import utc_day
 from trailhouse.plans.ingest import capture, collect, decode
 from trailhouse.plans.ingest.load import Loader
@@ -20,7 +20,7 @@ from trailhouse.sources import datasets
 from trailhouse.sources.datasets import DATASET_LOAD
 from trailhouse.sources.day_table import EVENT_DAY
 from trailhouse.sources.frames import local_frame
-from trailhouse.sources.warehouse import EVENTS, IDENTIFIES, Warehouse
+from trailhouse.sources.warehouse import Warehouse
 
 
 def assign_visitor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +85,8 @@ def parse_event_body(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_server_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-null members of each accepted body once the server has set its time and the address."""
     judged = collect.judge_requests(datasets.api_requests(spark, data_dir))
-    members = join_pairs(F.from_json(collect.enriched_body(), STRING_MAP))
-    return judged.where(F.col("reason") == collect.ACCEPTED).select("request_id", members.alias("members"))
+    members = join_pairs(collect.enriched_fields())
+    return judged.where(collect.is_accepted()).select("request_id", members.alias("members"))
 
 
 def track_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,12 +124,11 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and day that each loadable record is filed under, beside the time its browser claims."""
-    decoded = _decoded(spark, data_dir)
-    events, identifies = (
-        rows.select(F.lit(name).alias("table_name"), "event_time", "client_event_time")
-        for name, rows in ((EVENTS, decode.event_rows(decoded)), (IDENTIFIES, decode.identify_rows(decoded)))
+    loadable = _decoded(spark, data_dir).where(decode.table_name().isNotNull())
+    times = decode.table_columns(["event_time", "client_event_time"])
+    return loadable.select(decode.table_name().alias("table_name"), *times).withColumn(
+        EVENT_DAY, utc_day("event_time")
     )
-    return events.union(identifies).withColumn(EVENT_DAY, utc_day("event_time"))
 
 
 def evolve_events_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +196,7 @@ def _call_bodies(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
 
 def _envelopes(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
     judged = collect.judge_requests(datasets.api_requests(spark, data_dir).where(F.col("route") == route))
-    accepted = judged.where(F.col("reason") == collect.ACCEPTED)
+    accepted = judged.where(collect.is_accepted())
     return accepted.select("request_id", "partition_key", collect.envelope().alias("envelope"))
 
 

@@ -1,4 +1,4 @@
-"""Erasure of the data of people who asked for it."""
+"""The data of people who asked for it: a copy for them, and its erasure."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailhouse.functions.expressions import quoted
 from trailhouse.operators.joins import Lookup
 from trailhouse.session import run_concurrently
 from trailhouse.sources.day_table import EVENT_DAY, DayTable
@@ -35,7 +36,7 @@ def erase_users(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     are rewritten. Events go first, because the identifies are what finds those sessions; a stopped run
     can therefore simply be run again, and then reports the whole erasure.
     """
-    markers = _markers(warehouse, requests)
+    markers = _markers(requests, warehouse.identifies.read())
     counted = run_concurrently(
         warehouse.spark, *(partial(_count, warehouse.tables[name], mark) for name, mark in markers.items())
     )
@@ -57,10 +58,19 @@ def erase_users(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     return _report(warehouse, totals)
 
 
-def _markers(warehouse: Warehouse, requests: DataFrame) -> dict[str, Marker]:
+def personal_data(requests: DataFrame, events: DataFrame, identifies: DataFrame) -> dict[str, DataFrame]:
+    """By table name, exactly the rows that erasing the requested ids would remove, with all their columns."""
+    markers = _markers(requests, identifies)
+    return {
+        name: markers[name](rows).where(_ERASE).select(*map(quoted, rows.columns))
+        for name, rows in ((EVENTS, events), (IDENTIFIES, identifies))
+    }
+
+
+def _markers(requests: DataFrame, identifies: DataFrame) -> dict[str, Marker]:
     """How to tell the rows to erase in each table, in the order in which the tables are rewritten."""
     listed = Lookup.of(requests.where(F.col("user_id") != "").select("user_id", F.lit(True).alias("hit")).distinct())
-    sign_ins = listed.renamed("new_user_id", "hit").join_to(warehouse.identifies.read(), ["new_user_id"], "inner")
+    sign_ins = listed.renamed("new_user_id", "hit").join_to(identifies, ["new_user_id"], "inner")
     before_sign_in = Lookup.of(sign_ins.select("session_id", "prev_user_id", "hit").distinct())
 
     def mark(rows: DataFrame, matches: list[tuple[Lookup, list[str]]]) -> DataFrame:

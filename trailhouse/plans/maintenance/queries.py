@@ -16,7 +16,7 @@ from trailhouse.plans.maintenance.profiles import UserProfiles
 from trailhouse.plans.maintenance.replay import QuarantineReplay
 from trailhouse.plans.maintenance.retention import RetentionPolicy, apply_retention
 from trailhouse.plans.maintenance.rollup import DailyRollup
-from trailhouse.session import checkpointed, new_work_folder
+from trailhouse.session import checkpointed, new_work_folder, written
 from trailhouse.sources import datasets
 from trailhouse.sources.datasets import DATASET_LOAD
 from trailhouse.sources.day_table import EVENT_DAY, LOAD_ID
@@ -63,6 +63,20 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return erasure.erase_users(stored_warehouse(spark, data_dir), datasets.erasure_requests(spark, data_dir))
 
 
+def export_user_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every row held on the people in the erasure requests, and list those rows."""
+    found = erasure.personal_data(
+        datasets.erasure_requests(spark, data_dir),
+        datasets.stored_events(spark, data_dir),
+        datasets.stored_identifies(spark, data_dir),
+    )
+    events, identifies = (written(rows, name).withColumn("_table", F.lit(name)) for name, rows in found.items())
+    listed = events.select("_table", "event_time", "user_id", "session_id").union(
+        identifies.select("_table", "event_time", "prev_user_id", "session_id")
+    )
+    return listed.withColumnRenamed("_table", "table_name")
+
+
 def expire_old_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """What keeping rows for 60 days and addresses for 30 does to each day of both tables."""
     return apply_retention(stored_warehouse(spark, data_dir), RetentionPolicy())

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.plans.ingest.collect import EVENT_RECORD
-from trailhouse.plans.ingest.decode import BAD_CLIENT_TIME, decode_records
+from trailhouse.plans.ingest.decode import BAD_CLIENT_TIME, decode_records, table_name
 from trailhouse.plans.ingest.load import QUARANTINE, Loader
 from trailhouse.sources.batch_log import BatchLog
-from trailhouse.sources.warehouse import EVENTS, IDENTIFIES, Warehouse
+from trailhouse.sources.warehouse import Warehouse
 
 _RECORD_KEY = ["load_id", "sequence_number"]
 
@@ -41,7 +41,7 @@ class QuarantineReplay:
         data, is_event = F.col("data"), F.col("record_type") == EVENT_RECORD
         return self._load(load_id).select(
             "sequence_number",
-            F.when(is_event, EVENTS).otherwise(IDENTIFIES).alias("table_name"),
+            table_name().alias("table_name"),
             F.col("server_event_time").alias("event_time"),
             F.when(is_event, data["user_id"]).otherwise(data["prev_user_id"]).alias("user_id"),
             data["client_event_time"].alias("sent_client_time"),

@@ -1,17 +1,5 @@
-WITH listed AS (
-    SELECT user_id FROM erasure_requests WHERE user_id <> ''
-), judged AS (
-    SELECT 'events' AS table_name, event_time,
-           user_id IN (FROM listed) OR EXISTS (
-               FROM stored_identifies i
-               WHERE i.session_id = e.session_id AND i.prev_user_id = e.user_id AND i.new_user_id IN (FROM listed)
-           ) AS is_erased
-    FROM stored_events e
-    UNION ALL
-    SELECT 'identifies', event_time, prev_user_id IN (FROM listed) OR new_user_id IN (FROM listed)
-    FROM stored_identifies
-)
+-- uses: requested_rows
 SELECT table_name, @utc_day(event_time) AS event_day, count(*) AS rows_before,
-       count(*) FILTER (is_erased) AS rows_erased, count(*) FILTER (is_erased IS NOT TRUE) AS rows_after
-FROM judged
+       count(*) FILTER (is_requested) AS rows_erased, count(*) FILTER (is_requested IS NOT TRUE) AS rows_after
+FROM requested_rows
 GROUP BY ALL

@@ -1,9 +1,9 @@
 """Proposals for which ids that never signed in belong to the same person.
 
-A device is an id that no identify leads to. At each address, and again among those there with the same
-agent, every device is compared with the one that turned up before it. That makes as many comparisons as
-there are sightings, even at an office or a mobile carrier, and accepted matches chain into groups.
-Devices that did sign in go through the same comparisons, and teach the model which ones hold.
+A device is an id that no identify leads to. At each address, every device is compared with the one that
+turned up before it, and with the one before it that has the same agent. That makes about as many
+comparisons as there are sightings, even at an office or a mobile carrier, and accepted matches chain into
+groups. Devices that did sign in are compared in the same way, and teach the model which matches hold.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trailhouse.functions.expressions import non_empty
 from trailhouse.functions.times import DAY, micros, micros_between, slot_number
-from trailhouse.functions.web import browser_name, device_kind
+from trailhouse.functions.web import browser_name, declares_bot, device_kind
 from trailhouse.operators.components import connected_components
 from trailhouse.operators.joins import Lookup, lookup_join, with_group_totals
 from trailhouse.operators.ordering import Ordering
@@ -25,7 +25,7 @@ from trailhouse.session import checkpointed
 
 # Habits are histograms: of the time of day, and of hashed site sections.
 DAY_PARTS = 8
-SECTION_BUCKETS = 24
+SECTION_BUCKETS = 16
 
 # One in this many known pairs is kept from training, to measure the model on.
 HOLDOUT_ONE_IN = 5
@@ -42,28 +42,25 @@ FEATURES = (
     "log_days_apart",
 )
 
+_SIDES = ("one", "other")
+
 
 def match_unlinked_devices(events: DataFrame, identifies: DataFrame, output: str, min_score: float = 0.5) -> DataFrame:
-    """For each never-linked id with a likely match: the best one, its evidence and a proposed person.
+    """For each never-linked id that shares an address: its likeliest match, with score and evidence.
 
-    The proposed person is named by the smallest id among the matched devices and their known persons.
-    The model is saved to ``output/model``, and its quality on held-out links to ``output/quality.json``.
+    If the score is above ``min_score``, ``proposed_person_id`` is the smallest id among the devices so
+    matched and their known persons; otherwise it is null. The model is saved to ``output/model``, and
+    its quality on held-out links to ``output/quality.json``.
     """
-    pairs = checkpointed(_compared_pairs(events, identifies))
-    known = pairs.where(F.col("same_person").isNotNull())
-    is_held_out = F.pmod(F.xxhash64("one.user_id", "other.user_id"), F.lit(HOLDOUT_ONE_IN)) == 0
-    model = Classifier.fit(known.where(~is_held_out), FEATURES, "same_person")
-    model.save(f"{output}/model")
-    quality = score_quality(model.score(known.where(is_held_out), "match_score"), "same_person", "match_score")
-    report_quality(events.sparkSession, output, quality)
-
-    def seen_from(own: str, partner: str) -> Column:
-        return F.struct(F.col(own).alias("own"), F.col(partner).alias("partner"))
+    known_ids = checkpointed(_known_ids(identifies))
+    browsing = events.where(F.col("user_id") != "")
+    pairs = checkpointed(_compared(checkpointed(_candidates(browsing, known_ids)), browsing, known_ids))
+    model = _learn(pairs.where(F.col("same_person").isNotNull()), output)
 
-    likely = (
+    views = (F.struct(F.col(own).alias("own"), F.col(other).alias("partner")) for own, other in (_SIDES, _SIDES[::-1]))
+    scored = (
         model.score(pairs.where(F.col("same_person").isNull()), "match_score")
-        .where(F.col("match_score") > min_score)
-        .select("*", F.inline(F.array(seen_from("one", "other"), seen_from("other", "one"))))
+        .select("*", F.inline(F.array(*views)))
         .where(F.col("own.person_id").isNull())
         .select(
             "own.user_id",
@@ -75,33 +72,66 @@ def match_unlinked_devices(events: DataFrame, identifies: DataFrame, output: str
             F.coalesce("partner.person_id", "partner.user_id").alias("anchor"),
         )
     )
-    best = checkpointed(top_rows(likely, ["user_id"], [F.desc("match_score"), F.asc("matched_user_id")], 1, "place"))
-    groups = connected_components(best.select("user_id", "anchor")).toDF("user_id", "proposed_person_id", "size")
-    return best.join(groups, "user_id").drop("anchor", "place", "size")
+    best = checkpointed(top_rows(scored, ["user_id"], [F.desc("match_score"), F.asc("matched_user_id")], 1, "place"))
+    is_match = F.col("match_score") > min_score
+    groups = connected_components(best.where(is_match).select("user_id", "anchor"))
+    proposals = groups.select(F.col("node").alias("user_id"), F.col("component").alias("proposed_person_id"))
+    return best.drop("anchor", "place").join(proposals, "user_id", "left")
 
 
-def _compared_pairs(events: DataFrame, identifies: DataFrame) -> DataFrame:
-    """Candidate pairs with ``FEATURES``, and ``same_person`` where both devices have signed in."""
+def _learn(known_pairs: DataFrame, output: str) -> Classifier:
+    is_held_out = F.pmod(F.xxhash64("one.user_id", "other.user_id"), F.lit(HOLDOUT_ONE_IN)) == 0
+    model = Classifier.fit(known_pairs.where(~is_held_out), FEATURES, "same_person")
+    model.save(f"{output}/model")
+    held_out = model.score(known_pairs.where(is_held_out), "match_score")
+    report_quality(known_pairs.sparkSession, output, score_quality(held_out, "same_person", "match_score"))
+    return model
+
+
+def _known_ids(identifies: DataFrame) -> DataFrame:
+    """Each linked id with its person, and whether it is an account rather than a device."""
     changes = id_changes(identifies)
-    accounts = changes.select(F.col("new_user_id").alias("user_id")).distinct()
-    browsing = events.where((F.col("user_id") != "") & (device_kind(F.col("user_agent")) != "bot"))
-    persons = resolve_persons(changes).select("user_id", "person_id")
-    devices = Lookup.of(
-        _habits(browsing)
-        .join(accounts, "user_id", "left_anti")
-        .join(persons, "user_id", "left")
-        .select("user_id", F.struct("*").alias("device"))
-    )
+    accounts = changes.select(F.col("new_user_id").alias("user_id"), F.lit(True).alias("is_account")).distinct()
+    return resolve_persons(changes).select("user_id", "person_id").join(accounts, "user_id", "left")
+
+
+def _candidates(events: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """Pairs of successive devices, with how many addresses join them and the least crowded of those."""
     sightings = (
-        browsing.where(F.col("ip_address") != "")
+        events.where(F.col("ip_address") != "")
+        .groupBy("user_id", "ip_address", "user_agent")
+        .agg(F.min("event_time").alias("since"))
         .groupBy("user_id", "ip_address")
-        .agg(F.min("event_time").alias("since"), F.xxhash64(F.max("user_agent")).alias("agent"))
+        .agg(F.min("since").alias("since"), F.max("user_agent").alias("user_agent"), F.lit(1).alias("devices"))
+        .where(~declares_bot(F.col("user_agent")))
+    )
+    of_devices = checkpointed(lookup_join(sightings, known_ids, ["user_id"]).where(F.col("is_account").isNull()))
+    queues = F.array(
+        F.lit("all"), F.concat(F.lit("agent "), "user_agent"), F.when(F.col("person_id").isNotNull(), "linked")
+    )
+    queued = (
+        with_group_totals(of_devices, ["ip_address"], crowd="devices")
+        .where(F.col("crowd") > 1)
+        .withColumn("queue", F.explode(F.array_compact(queues)))
     )
-    pairs = _candidates(checkpointed(lookup_join(sightings, accounts, ["user_id"], "left_anti")))
-    for side in ("one", "other"):
+    return (
+        Ordering.by_time(["ip_address", "queue"], "since", "user_id")
+        .with_neighbours(queued, "user_id")
+        .where(F.col("previous").isNotNull())
+        .groupBy(F.least("user_id", "previous").alias("one_id"), F.greatest("user_id", "previous").alias("other_id"))
+        .agg(F.min("crowd").alias("crowd"), F.count_distinct("ip_address").alias("shared_addresses"))
+    )
+
+
+def _compared(pairs: DataFrame, events: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """Candidate pairs with ``FEATURES``, and ``same_person`` where both devices have signed in."""
+    involved = pairs.select(F.explode(F.array("one_id", "other_id")).alias("user_id")).distinct()
+    habits = _habits(lookup_join(events, involved, ["user_id"], "left_semi")).join(known_ids, "user_id", "left")
+    devices = Lookup.of(habits.select("user_id", F.struct("*").alias("device")))
+    for side in _SIDES:
         pairs = devices.renamed(f"{side}_id", side).join_to(pairs, [f"{side}_id"], "inner")
 
-    one, other = F.col("one"), F.col("other")
+    one, other = map(F.col, _SIDES)
     features = {
         "log_crowd": F.log("crowd"),
         "is_private_address": F.col("crowd") <= 3,
@@ -114,7 +144,7 @@ def _compared_pairs(events: DataFrame, identifies: DataFrame) -> DataFrame:
         "log_days_apart": F.log1p(F.abs(micros_between(one["first_seen"], other["first_seen"])) / micros(DAY)),
     }
     return pairs.select(
-        *(F.struct(f"{side}.user_id", f"{side}.person_id").alias(side) for side in ("one", "other")),
+        *(F.struct(f"{side}.user_id", f"{side}.person_id").alias(side) for side in _SIDES),
         "crowd",
         "shared_addresses",
         (one["person_id"] == other["person_id"]).alias("same_person"),
@@ -124,7 +154,7 @@ def _compared_pairs(events: DataFrame, identifies: DataFrame) -> DataFrame:
 
 def _habits(events: DataFrame) -> DataFrame:
     def histogram(bucket: str, buckets: int) -> Column:
-        return F.array(*(F.count_if(F.col(bucket) == number) / F.count("*") for number in range(buckets)))
+        return F.array(*(F.avg((F.col(bucket) == number).cast("int")) for number in range(buckets)))
 
     section = F.xxhash64("host", F.substring_index("path", "/", 3))
     bucketed = events.withColumns(
@@ -141,18 +171,7 @@ def _habits(events: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(sightings: DataFrame) -> DataFrame:
-    """Pairs of successive devices, with how many addresses join them and the least crowded of those."""
-    counted = checkpointed(with_group_totals(sightings.withColumn("one", F.lit(1)), ["ip_address"], crowd="one"))
-    queues = counted.withColumn("queue", F.explode(F.array(F.lit(0), "agent")))
-    successive = Ordering.by_time(["ip_address", "queue"], "since", "user_id").with_neighbours(queues, "user_id")
-    return (
-        successive.where(F.col("previous").isNotNull())
-        .groupBy(F.least("user_id", "previous").alias("one_id"), F.greatest("user_id", "previous").alias("other_id"))
-        .agg(F.min("crowd").alias("crowd"), F.count_distinct("ip_address").alias("shared_addresses"))
-    )
-
-
 def _overlap(one: Column, other: Column) -> Column:
     """The share that two histograms have in common, from 0 to 1."""
-    return F.aggregate(F.zip_with(one, other, lambda a, b: F.least(a, b)), F.lit(0.0), lambda total, part: total + part)
+    in_common = F.zip_with(one, other, lambda a, b: F.least(a, b))
+    return F.aggregate(in_common, F.lit(0.0), lambda total, part: total + part)

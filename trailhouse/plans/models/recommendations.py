@@ -34,6 +34,8 @@ PRIOR_VIEWS = 1.0
 # The list of all pages. No section has this name, since those end in a slash or are empty.
 _WHOLE_SITE = "*"
 
+_TIE_GROUPS = 256
+
 
 def recommend_product_pages(
     events: DataFrame, output: str, prefix: str = PRODUCT_PREFIX, limit: int = 10
@@ -84,9 +86,8 @@ def _section(path: Column) -> Column:
 def _ranked_lists(listed: DataFrame) -> DataFrame:
     """Each list's pages with their ``place`` by viewers. A hash orders ties, and spreads the long tail."""
     pages = checkpointed(listed.groupBy("list", "path").agg(F.count("*").alias("viewers")))
-    tie_break = F.pmod(F.xxhash64("path"), F.lit(256))
-    position = -F.col("viewers") * 256 + tie_break
-    ranked = Ordering(["list"], [position, F.col("path")], position).with_running_sums(pages, place=F.lit(1))
+    tiers = pages.withColumn("tier", F.pmod(F.xxhash64("path"), F.lit(_TIE_GROUPS)) - F.col("viewers") * _TIE_GROUPS)
+    ranked = Ordering(["list"], ["tier", "path"], F.col("tier")).with_running_sums(tiers, place=F.lit(1))
     totals = pages.groupBy("list").agg(F.sum("viewers").alias("list_views"))
     return lookup_join(ranked, totals, ["list"], "inner")
 

@@ -46,6 +46,18 @@ def clock_skew_by_session(
     )
 
 
+def correct_client_times(events: DataFrame, min_skew: timedelta = MINUTE) -> DataFrame:
+    """Each event with a ``corrected_time``: its client time, moved by the offset of a wrong clock.
+
+    Unlike the server time, that keeps the order and spacing of events whose delivery was delayed.
+    """
+    shown = ["event_time", "event_type", "user_id", "session_id", "client_event_time"]
+    offset = F.round(F.col("median_offset_ms") * micros(MILLISECOND)).cast("long")
+    offsets = clock_skew_by_session(events, min_skew).select("session_id", offset.alias("offset"))
+    corrected = F.timestamp_micros(F.unix_micros("client_event_time") + F.zeroifnull("offset"))
+    return lookup_join(events.select(*shown), offsets, ["session_id"]).select(*shown, corrected.alias("corrected_time"))
+
+
 def delay_percentiles(events: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimated percentiles of each day's delays, from a mergeable summary of bounded size."""
     fractions = [percentile / 100 for percentile in percentiles]

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailhouse.plans.operations import clocks, gateway, traffic
+from trailhouse.plans.operations import clocks, gateway, intake, traffic
 from trailhouse.session import new_work_folder
-from trailhouse.sources.datasets import DATASET_LOAD, gateway_log, stored_events, stored_identifies, stream_records
+from trailhouse.sources.datasets import (
+    DATASET_LOAD,
+    api_requests,
+    gateway_log,
+    stored_events,
+    stored_identifies,
+    stream_records,
+)
 
 
 def gateway_hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +50,21 @@ def clock_skew_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
     return clocks.clock_skew_by_session(stored_events(spark, data_dir))
 
 
+def correct_client_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its client time corrected for a clock that is more than a minute off."""
+    return clocks.correct_client_times(stored_events(spark, data_dir))
+
+
+def origin_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sites call the collector, and whether their calls claim another host."""
+    return intake.origin_audit(api_requests(spark, data_dir))
+
+
+def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after each day its records were still arriving."""
+    return intake.late_records(stream_records(spark, data_dir))
+
+
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily percentiles of the time from browser to server."""
     return clocks.delay_percentiles(stored_events(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The reports and models that can be run on a warehouse by name."""
+"""The reports and models that can be run by name."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from trailhouse import schemas
 from trailhouse.plans.analytics import (
     activity,
     attribution,
@@ -20,8 +21,9 @@ from trailhouse.plans.analytics import (
     sketches,
 )
 from trailhouse.plans.identity import links, persons
+from trailhouse.plans.ingest.load import unknown_record_types
 from trailhouse.plans.models import bots, churn, conversion, devices, forecast, recommendations, segments
-from trailhouse.plans.operations import clocks, traffic
+from trailhouse.plans.operations import clocks, intake, traffic
 from trailhouse.sources.warehouse import Warehouse
 
 # Takes a warehouse and a folder for whatever it saves beside its result.
@@ -79,6 +81,7 @@ REPORTS: dict[str, Report] = {
         traffic.traffic_anomalies,
         traffic.address_bursts,
         clocks.clock_skew_by_session,
+        clocks.correct_client_times,
         clocks.delay_percentiles,
         bots.detect_bot_sessions,
     ),
@@ -95,3 +98,11 @@ REPORTS: dict[str, Report] = {
     ),
     **_reading(["events", "identifies", "output"], devices.match_unlinked_devices),
 }
+
+# Reports on raw input, each with the schema that it reads.
+AUDITS = {
+    "origins": (intake.origin_audit, schemas.REQUESTS),
+    "late_records": (intake.late_records, schemas.RECORDS),
+    "shard_load": (traffic.shard_load, schemas.RECORDS),
+    "unknown_records": (unknown_record_types, schemas.RECORDS),
+}

@@ -39,7 +39,9 @@ class BatchLog:
         draft = self.location / f"_draft-{uuid.uuid4().hex}"
         with session_settings(rows.sparkSession, PARQUET_SETTINGS):
             rows.select(*self.schema.names).write.parquet(draft.path)
-        draft.publish_as(self.location / load_id)
+        published = self.location / load_id
+        draft.publish_as(published)
+        published.note_as_made()
 
     def read(self, load_ids: Sequence[str] | None = None) -> DataFrame:
         """The given batches, or all that are published now."""

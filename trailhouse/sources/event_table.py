@@ -51,10 +51,10 @@ class EventTable(DayTable):
         return columns
 
     def append_columns(self, events: DataFrame, load_id: str, *, sort: bool = True) -> None:
-        """Append events whose properties are columns already, named by their keys."""
-        keys = schemas.property_columns(events)
-        columns = self.widen(keys)
-        properties = (F.col(quoted(key)).cast("string").alias(columns[key]) for key in keys)
+        """Append events whose properties are columns already."""
+        keys = {name: schemas.sent_key(events.schema[name]) for name in schemas.property_columns(events)}
+        columns = self.widen(keys.values())
+        properties = (F.col(quoted(name)).cast("string").alias(columns[key]) for name, key in keys.items())
         self.append(events.select(*schemas.EVENTS.names, *properties), load_id, sort=sort)
 
     def append_payloads(self, events: DataFrame, load_id: str) -> None:

@@ -59,9 +59,8 @@ class UpsertTable:
             return
         snapshot, pending = self._current()
         if len(pending) >= self._changes_per_snapshot:
-            folded = self.read().repartitionByRange(*self._cluster_by).sortWithinPartitions(*self._cluster_by)
             snapshot, pending = snapshot + 1, []
-            self._snapshots.append(folded, _label(snapshot))
+            self._write_snapshot(snapshot)
         if IS_DELETED not in changes.columns:
             changes = changes.withColumn(IS_DELETED, F.lit(False))
         numbered = changes.withColumn(_VERSION, F.lit(len(pending) + 1))
@@ -85,6 +84,12 @@ class UpsertTable:
             versions = versions.withColumn("is_latest", F.col(_VERSION) == latest).where("is_latest")
         return versions.where(~F.col(IS_DELETED)).select(*self.schema.names)
 
+    def _write_snapshot(self, number: int) -> None:
+        """The previous snapshot stays for readers that are under way; the one before it is of no more use."""
+        folded = self.read().repartitionByRange(*self._cluster_by).sortWithinPartitions(*self._cluster_by)
+        self._snapshots.append(folded, _label(number))
+        (self._snapshots.location / _label(number - 2)).remove_if_made_in_this_run()
+
     def _current(self) -> tuple[int, list[str]]:
         """The number of the latest snapshot, 0 before the first, and the batches of changes since."""
         snapshot = max(map(int, self._snapshots.load_ids()), default=0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trailhouse.session import new_work_folder
+from trailhouse.session import SHUFFLE_PARTITIONS, new_work_folder, session_settings
 from trailhouse.sources.datasets import stream_files
 from trailhouse.sources.files import Location
 from trailhouse.streaming.jobs import drain
@@ -24,12 +24,13 @@ class Replay:
     """
 
     def __init__(self, rows: DataFrame, parts: int = PARTS) -> None:
-        folder = Location(rows.sparkSession, new_work_folder(rows.sparkSession, "replay"))
+        self.spark = rows.sparkSession
+        folder = Location(self.spark, new_work_folder(self.spark, "replay"))
         self._waiting, self._inbox, self._schema = folder / "waiting", folder / "inbox", rows.schema
         dealt = rows.withColumn("part", F.monotonically_increasing_id() % parts)
         dealt.write.partitionBy("part").parquet(self._waiting.path)
         self._parts = self._waiting.names("part=*")
-        self._files_per_part = max((self._waiting.count(f"{part}/*.parquet") for part in self._parts), default=1)
+        self.files_per_part = max((self._waiting.count(f"{part}/*.parquet") for part in self._parts), default=1)
         self._inbox.make_folder()
 
     def deliver(self, hold_back: int = 0) -> DataFrame:
@@ -37,11 +38,16 @@ class Replay:
         while len(self._parts) > hold_back:
             part = self._parts.pop(0)
             (self._waiting / part).publish_as(self._inbox / part)
-        return stream_files(self._inbox.spark, self._inbox.path, self._schema, files_per_batch=self._files_per_part)
+        return stream_files(self.spark, self._inbox.path, self._schema, files_per_batch=self.files_per_part)
 
 
 def replay(start: Callable[..., StreamingQuery | Sequence[StreamingQuery]], *sources: Replay) -> None:
     """Run a job over all parts of its sources, with a stop and a restart before the last."""
+    spark = sources[0].spark
+    # Spark cannot adapt the number of state partitions, and each has a fixed cost in every batch.
+    enough = max(spark.sparkContext.defaultParallelism, *(source.files_per_part for source in sources))
+    partitions = min(enough, int(spark.conf.get(SHUFFLE_PARTITIONS)))
     for hold_back in (1, 0):
-        started = start(*(source.deliver(hold_back) for source in sources))
+        with session_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+            started = start(*(source.deliver(hold_back) for source in sources))
         drain(*([started] if isinstance(started, StreamingQuery) else started))

@@ -6,11 +6,18 @@ import re
 
 import pytest
 
+from trailhouse.operators.funnel import fastest_runs
 from trailhouse.plans.access import queries as access
 from trailhouse.plans.analytics import queries as analytics
 from trailhouse.plans.identity import queries as identity
 from trailhouse.plans.ingest import collect, decode, steps
+from trailhouse.schemas import PURCHASE_STEPS
 from trailhouse.session import session_settings
+from trailhouse.sources import datasets
+
+
+def purchase_runs(spark, data_dir):
+    return fastest_runs(datasets.stored_events(spark, data_dir), "user_id", PURCHASE_STEPS)
 
 
 @pytest.fixture
@@ -55,7 +62,7 @@ def test_a_report_reads_only_its_rows_and_columns(spark, awkward_dir, plan_of):
         steps.assign_visitor_ids,
         analytics.page_engagement,
         analytics.form_field_dwell,
-        analytics.conversion_funnel,
+        purchase_runs,
         identity.stitched_events,
         identity.lost_identifies,
     ],

@@ -1,4 +1,4 @@
-"""Ordered funnels in one scan and two shuffles, with no join between the steps."""
+"""Ordered funnels in one scan, with no join between the steps."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailhouse.functions.times import slot_number
+from trailhouse.functions.times import floor_div, micros
 from trailhouse.operators.ordering import SLICE_WIDTH
 
 # Lies before every instant. ``_OPEN - n`` stands for a start that is not known yet, because the run
@@ -26,14 +26,14 @@ def fastest_runs(
     each time slice of a key, then over the few rows that sum up each slice.
     """
     numbers = [F.when(F.col("event_type") == name, number) for number, name in enumerate(steps, start=1)]
-    rows = events.where(F.col(key).isNotNull() & F.col("event_type").isin(*steps)).select(
-        key,
-        slot_number("event_time", slice_width).alias("slice"),
-        F.unix_micros("event_time").alias("at"),
-        F.explode(F.array(*numbers)).alias("step"),
+    rows = (
+        events.where(F.col(key).isNotNull() & F.col("event_type").isin(*steps))
+        .select(key, F.unix_micros("event_time").alias("at"), F.explode(F.array(*numbers)).alias("step"))
+        .where(F.col("step").isNotNull())
+        .distinct()
+        .withColumn("slice", floor_div(F.col("at"), micros(slice_width)))
     )
-    within = _runs_within_slices(rows.where(F.col("step").isNotNull()), key, len(steps))
-    return _runs_across_slices(within, key, len(steps))
+    return _runs_across_slices(_runs_within_slices(rows, key, len(steps)), key, len(steps))
 
 
 def _runs_within_slices(rows: DataFrame, key: str, step_count: int) -> DataFrame:

@@ -53,7 +53,7 @@ def frequent_sequences(
     rows = lookup_join(rows, frequent, ["item"], "left_semi")
 
     long_histories = Lookup.of(lengths.where(F.col("rows") > short_history).select("key"))
-    shortened = long_histories.join_to(rows, ["key"], "left_semi")
+    shortened = long_histories.join_to(rows, ["key"], "left_semi").distinct()
     for group in (["key", "slice"], ["key"]):
         shortened = essential_rows(shortened, group, max_length)
     bounded = long_histories.join_to(rows, ["key"], "left_anti").unionByName(shortened)

@@ -18,9 +18,13 @@ from trailhouse.session import checkpointed
 
 
 def page_views(events: DataFrame) -> DataFrame:
-    """The ``session_id``, ``event_time`` and ``page`` of every page view that has all three."""
+    """Each distinct ``session_id``, ``event_time`` and ``page`` of a page view, and its number of ``copies``.
+
+    No order can tell copies apart, so they are merged, on the map side, before anything is sorted.
+    """
     views = events.where(F.col("event_type") == PAGEVIEW).dropna(subset=["session_id", "host", "path"])
-    return views.select("session_id", "event_time", F.concat("host", "path").alias("page"))
+    page = F.concat("host", "path").alias("page")
+    return views.groupBy("session_id", "event_time", page).agg(F.count("*").alias("copies"))
 
 
 def viewing_order() -> Ordering:
@@ -53,13 +57,15 @@ def page_engagement(events: DataFrame, longest_stay: timedelta = VISIT_GAP) -> D
     is_entry, is_exit = F.col("previous").isNull(), F.col("following").isNull()
     gap = micros_between("event_time", "following")
     stay = F.when(gap <= micros(longest_stay), gap)
+    # Each further copy of a view follows it at once, which makes a timed view of no length.
+    timed_views = F.count(stay) + F.sum(F.col("copies") - 1)
     return views.groupBy("page").agg(
-        F.count("*").alias("views"),
+        F.sum("copies").alias("views"),
         F.count_if(is_entry).alias("entries"),
         F.count_if(is_exit).alias("exits"),
-        F.count_if(is_entry & is_exit).alias("bounces"),
-        F.count(stay).alias("timed_views"),
-        (F.avg(stay) / micros(SECOND)).alias("mean_seconds"),
+        F.count_if(is_entry & is_exit & (F.col("copies") == 1)).alias("bounces"),
+        timed_views.alias("timed_views"),
+        F.try_divide(F.zeroifnull(F.sum(stay / micros(SECOND))), timed_views).alias("mean_seconds"),
     )
 
 
@@ -74,7 +80,7 @@ def page_transitions(events: DataFrame) -> DataFrame:
     return with_totals.withColumn("share", F.col("moves") / F.col("total")).drop("total")
 
 
-def page_importance(events: DataFrame, damping: float = 0.85) -> DataFrame:
+def page_importance(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The PageRank of each page in the graph of observed moves, and how many pages lead to it.
 
     Every jump starts the walker afresh on a uniformly chosen page. The long-run shares are therefore
@@ -90,7 +96,7 @@ def page_importance(events: DataFrame, damping: float = 0.85) -> DataFrame:
         (damping * F.col("count") / F.col("total")).alias("chance"),
     )
     jumps = links.select(F.lit("walker").alias("walk"), F.col("page").alias("state"), F.lit(1.0).alias("mass"))
-    visits = expected_visits(chances, jumps.distinct())
+    visits = expected_visits(chances, jumps.distinct(), tolerance)
     all_visits = visits.agg(F.sum("visits")).scalar()
     inbound = onward.groupBy(F.col("following").alias("page")).agg(F.count("*").alias("inbound_pages"))
     ranks = visits.select(F.col("state").alias("page"), (F.col("visits") / all_visits).alias("importance"))

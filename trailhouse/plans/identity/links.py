@@ -57,9 +57,10 @@ def lost_identifies(events: DataFrame, identifies: DataFrame) -> DataFrame:
     """
     link = ["session_id", "prev_user_id", "new_user_id"]
     rows = events.where((F.col("session_id") != "") & (F.col("user_id") != ""))
+    sightings = rows.select("session_id", "client_event_time", "user_id").distinct()
     in_order = Ordering.by_time(["session_id"], "client_event_time", "user_id")
     switches = (
-        in_order.with_neighbours(rows.select("session_id", "client_event_time", "user_id"), "user_id")
+        in_order.with_neighbours(sightings, "user_id")
         .where(F.col("previous") != F.col("user_id"))
         .groupBy("session_id", F.col("previous").alias("prev_user_id"), F.col("user_id").alias("new_user_id"))
         .agg(F.count("*").alias("switches"), F.min("client_event_time").alias("first_switch"))

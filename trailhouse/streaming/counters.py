@@ -13,7 +13,7 @@ from trailhouse.plans.identity.links import id_changes, latest_new_id
 from trailhouse.plans.ingest.decode import data_text, decode_records, event_records
 from trailhouse.plans.operations.gateway import is_server_error, typed_requests
 from trailhouse.sources.upsert_table import IS_DELETED
-from trailhouse.streaming.jobs import LiveAggregate, drop_copies
+from trailhouse.streaming.jobs import LiveAggregate, drop_copies, thin_out
 
 
 class EventCounts(LiveAggregate):
@@ -37,12 +37,17 @@ class ActiveUsers(LiveAggregate):
     slide = 10 * MINUTE
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        latest_start = floor_time("event_time", self.slide)
-        starts = (shift_time(latest_start, -back * self.slide) for back in range(self.length // self.slide))
-        present = stream.where(F.col("user_id").isNotNull()).select(
-            F.explode(F.array(*starts)).alias("window_start"), "host", "user_id"
+        seen = stream.where(F.col("user_id").isNotNull()).select(
+            floor_time("event_time", self.slide).alias("latest_start"), "host", "user_id"
+        )
+        starts = (shift_time("latest_start", -back * self.slide) for back in range(self.length // self.slide))
+        return (
+            thin_out(seen, seen.columns)
+            .select(F.explode(F.array(*starts)).alias("window_start"), "host", "user_id")
+            .dropDuplicates()
+            .groupBy(*self.keys)
+            .agg(F.count("*").alias("users"))
         )
-        return drop_copies(present, present.columns).groupBy(*self.keys).agg(F.count("*").alias("users"))
 
 
 class IdentityMap(LiveAggregate):

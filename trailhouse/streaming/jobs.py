@@ -92,14 +92,17 @@ def advance_state(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let one row of each key through, for as long as the checkpoint lives.
+def thin_out(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows that repeat a key within their Arrow batch, without a shuffle.
 
-    Streaming de-duplication has no map-side step, so a flood of one key would all go to one task.
-    Copies are therefore thinned out within each Arrow batch before the shuffle.
+    Streaming de-duplication has no such map-side step, so a flood of one key would all go to one task.
     """
-    thinned = stream.mapInArrow(partial(kernels.first_of_each_key, keys=list(keys)), stream.schema)
-    return thinned.dropDuplicates(list(keys))
+    return stream.mapInArrow(partial(kernels.first_of_each_key, keys=list(keys)), stream.schema)
+
+
+def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let one row of each key through, for as long as the checkpoint lives."""
+    return thin_out(stream, keys).dropDuplicates(list(keys))
 
 
 def drain(*queries: StreamingQuery) -> None:

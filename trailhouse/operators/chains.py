@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.operators.joins import Lookup, total_bytes
-from trailhouse.session import checkpointed_with_metrics, written
+from trailhouse.session import checkpointed, checkpointed_with_metrics, written
 
 # A checkpoint keeps the optimizer's size estimate, which every self-join squares. A written table
 # resets it before the number grows long enough to slow down planning.
@@ -19,31 +17,40 @@ def follow_chains(successors: DataFrame) -> DataFrame:
     """Where the walk from each ``node`` ends, given one ``successor`` per node.
 
     The result has ``node``, ``end``, ``hops`` and ``in_loop``. A walk that runs into a cycle ends at
-    the cycle's smallest node and has no number of hops.
-
-    Each pass doubles every open walk by appending the walk that starts at its end. A walk whose two
-    halves have the same smallest node has met that node twice, so it has been around a whole cycle.
+    the cycle's smallest node and has no number of hops. Most nodes are nobody's successor; they stay
+    out of the passes and take a single step at the end.
     """
-    walks = successors.select(
-        "node",
-        F.col("successor").alias("end"),
-        F.lit(1).cast("long").alias("hops"),
-        F.col("successor").alias("smallest"),
-        F.lit(True).alias("is_open"),
+    first_steps = checkpointed(
+        successors.select(
+            "node",
+            F.col("successor").alias("end"),
+            F.lit(1).cast("long").alias("hops"),
+            F.col("successor").alias("smallest"),
+            F.lit(True).alias("is_open"),
+        )
     )
-    for pass_number in count(1):
+    passed_through = first_steps.select(F.col("end").alias("node")).distinct()
+    walks = _extended(first_steps, _walked_to_the_end(first_steps.join(passed_through, "node", "left_semi")))
+    return walks.select("node", "end", "hops", F.col("hops").isNull().alias("in_loop"))
+
+
+def _walked_to_the_end(walks: DataFrame) -> Lookup:
+    """Double every open walk, by appending the walk that starts at its end, until none is open."""
+    passes = 0
+    while True:
         walks, state = checkpointed_with_metrics(walks, open=F.count_if("is_open"), size=total_bytes(walks))
+        measured = Lookup(walks, state["size"])
         if not state["open"]:
-            break
-        walks = _doubled(walks, state["size"])
-        if pass_number % _PASSES_PER_TABLE == 0:
+            return measured
+        walks, passes = _extended(walks, measured), passes + 1
+        if passes % _PASSES_PER_TABLE == 0:
             walks = written(walks, "chains")
-    return walks.select("node", "end", "hops", F.col("hops").isNull().alias("in_loop"))
 
 
-def _doubled(walks: DataFrame, size: int) -> DataFrame:
-    onward = Lookup(walks, size).renamed("joint", "next_end", "next_hops", "next_smallest", "next_is_open")
-    joined = onward.join_to(walks.withColumn("joint", F.when(F.col("is_open"), F.col("end"))), ["joint"])
+def _extended(walks: DataFrame, onward: Lookup) -> DataFrame:
+    """A walk whose two parts have the same smallest node has met it twice, so has been around a cycle."""
+    next_walks = onward.renamed("joint", "next_end", "next_hops", "next_smallest", "next_is_open")
+    joined = next_walks.join_to(walks.withColumn("joint", F.when(F.col("is_open"), F.col("end"))), ["joint"])
     goes_on = F.col("next_end").isNotNull()
     closes_loop = goes_on & (F.col("smallest") == F.col("next_smallest"))
     return joined.select(

@@ -17,6 +17,7 @@ from trailhouse import schemas
 from trailhouse.plans.ingest import queries, steps
 from trailhouse.plans.ingest.capture import Capture, captured_calls, with_visitor_ids
 from trailhouse.plans.ingest.collect import Collector, answer_requests, shard_number
+from trailhouse.plans.ingest.columns import column_usage
 from trailhouse.plans.ingest.end_to_end import backfill_activity, ingest_requests
 from trailhouse.plans.ingest.legacy import import_legacy, legacy_quarantine
 from trailhouse.plans.ingest.load import Loader
@@ -24,6 +25,7 @@ from trailhouse.plans.ingest.shards import publish_shards
 from trailhouse.sources import datasets
 from trailhouse.sources.batch_log import BatchLog
 from trailhouse.sources.day_table import DayTable
+from trailhouse.sources.event_table import MAX_PROPERTY_COLUMNS
 from trailhouse.sql_specs import spec_sql
 
 
@@ -170,6 +172,25 @@ def test_every_record_is_accounted_for_and_a_second_load_changes_nothing(spark,
     assert data_files(warehouse.path) == written
 
 
+def test_times_at_the_ends_of_the_calendar_do_not_stop_the_loader(spark, warehouse):
+    times = ["0001-01-01", "1582-10-10T12:00Z", "9999-12-31T23:59:59Z"]
+    times += ["0001-01-01T00:00+01:00", "9999-12-31T23:59-01:00"]
+    records = [record({"server_event_time": time, "client_event_time": time}) for time in times]
+    report = Loader(warehouse).run(frame(spark, records, schemas.RECORDS))
+    assert (report.events, report.quarantined) == (3, 2)
+    assert [day.isoformat() for day in warehouse.events.days()] == [time[:10] for time in times[:3]]
+    assert warehouse.events.read_load(report.load_id).count() == 3
+
+
+def test_a_flood_of_keys_loses_none(spark, warehouse):
+    records = [record({f"key{number}": number, "plan": None}) for number in range(MAX_PROPERTY_COLUMNS + 50)]
+    Loader(warehouse).run(frame(spark, records, schemas.RECORDS))
+    usage = {row.column_name: row.filled_rows for row in column_usage(warehouse.events.read()).collect()}
+    assert len(warehouse.events.property_columns()) == MAX_PROPERTY_COLUMNS
+    assert [usage[f"key{number}"] for number in range(len(records))] == [1] * len(records)
+    assert warehouse.events.read().select(warehouse.events.props()).distinct().count() == len(records)
+
+
 def test_an_empty_batch_creates_both_tables(spark, warehouse):
     Loader(warehouse).run(frame(spark, [], schemas.RECORDS))
     assert all(table.location.exists() and table.read().count() == 0 for table in warehouse.tables.values())

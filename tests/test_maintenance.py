@@ -73,6 +73,7 @@ def test_a_stopped_compaction_loses_and_repeats_nothing(scattered):
     with stopped_at(Location, "write_json", lambda location, _: "_generations" in location.path):
         compact(scattered)
     assert rows_of(scattered.read()) == rows
+    assert scattered.obsolete_folders() == []
     with stopped_at(DayTable, "remove_own_obsolete_folders"):
         compact(scattered)
     assert rows_of(scattered.read()) == rows

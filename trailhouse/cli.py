@@ -18,9 +18,10 @@ from trailhouse import schemas
 from trailhouse.plans.identity.persons import PersonTable
 from trailhouse.plans.ingest.capture import Capture
 from trailhouse.plans.ingest.collect import SHARDS, Collector
+from trailhouse.plans.ingest.columns import preview_new_columns
 from trailhouse.plans.ingest.end_to_end import backfill_activity, ingest_requests
 from trailhouse.plans.ingest.legacy import import_legacy
-from trailhouse.plans.ingest.load import Loader, preview_new_columns
+from trailhouse.plans.ingest.load import Loader
 from trailhouse.plans.ingest.shards import publish_shards
 from trailhouse.plans.maintenance import compaction
 from trailhouse.plans.maintenance.duplicates import COPIES, first_copies

@@ -109,8 +109,8 @@ def parse_iso_time(text: Column) -> Column:
     minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
     offset = F.when(has_offset, sign * minutes * micros(MINUTE)).otherwise(0)
     is_complete_utc = text.endswith("Z") & (F.octet_length(text) > len(_ISO_MIDNIGHT))
-    instant = F.when(is_complete_utc, text.try_cast("timestamp"))
-    return F.when(text.rlike(_ISO_TIME), instant.otherwise(F.timestamp_micros(F.unix_micros(as_utc) - offset)))
+    instant = F.when(is_complete_utc, text.try_cast("timestamp")).otherwise(_without_offset(as_utc, offset))
+    return F.when(text.rlike(_ISO_TIME), instant)
 
 
 def parse_access_log_time(text: Column) -> Column:
@@ -127,4 +127,11 @@ def parse_access_log_time(text: Column) -> Column:
     sign = F.when(F.substring(text, 22, 1) == "-", -1).otherwise(1)
     offset = (sign * (offset_hours * 60 + offset_minutes)).cast("long") * micros(MINUTE)
     in_range = (year > 0) & (second < 60) & (offset_hours < 24) & (offset_minutes < 60)
-    return F.when(text.rlike(_ACCESS_LOG_TIME) & in_range, F.timestamp_micros(F.unix_micros(as_utc) - offset))
+    return F.when(text.rlike(_ACCESS_LOG_TIME) & in_range, _without_offset(as_utc, offset))
+
+
+def _without_offset(local_time: Column, offset_micros: Column) -> Column:
+    """Null if the offset moves the time out of the years 1 to 9999, where no table could name its day."""
+    first, last = (micros(limit.replace(tzinfo=UTC) - EPOCH) for limit in (datetime.min, datetime.max))
+    elapsed = F.unix_micros(local_time) - offset_micros
+    return F.when(elapsed.between(first, last), F.timestamp_micros(elapsed))

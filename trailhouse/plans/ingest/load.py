@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailhouse import schemas
-from trailhouse.functions.web import ascii_lower
 from trailhouse.plans.ingest.collect import EVENT_RECORD, IDENTIFY_RECORD
-from trailhouse.plans.ingest.decode import UNKNOWN, decode_records, event_records, event_rows, identify_rows, is_bad
+from trailhouse.plans.ingest.decode import UNKNOWN, decode_records, event_rows, identify_rows, is_bad
 from trailhouse.session import cached, run_concurrently
 from trailhouse.sources.batch_log import BatchLog
 from trailhouse.sources.files import Location
@@ -103,28 +101,6 @@ def unknown_record_types(records: DataFrame) -> DataFrame:
     )
 
 
-def preview_new_columns(records: DataFrame, existing: Collection[str]) -> DataFrame:
-    """The keys that waiting events would add to a table with the ``existing`` columns, and their use.
-
-    ``case_clash`` marks a key that differs only by case from a column or from another new key.
-    """
-    name = F.col("column_name")
-    usage = (
-        event_records(decode_records(records))
-        .select("sequence_number", F.explode("data").alias("column_name", "value"))
-        .where(~name.isin(*existing))
-        .groupBy(name)
-        .agg(
-            F.count("*").alias("events"),
-            F.count("value").alias("filled"),
-            F.min("sequence_number").alias("first_sequence_number"),
-        )
-    )
-    like_a_column = F.array_contains(F.transform(F.lit(list(existing)), ascii_lower), ascii_lower(name))
-    like_another_key = F.count("*").over(Window.partitionBy(ascii_lower(name))) > 1
-    return usage.withColumn("case_clash", like_a_column | like_another_key)
-
-
 def _count_verdicts(decoded: DataFrame, load_id: str) -> LoadReport:
     counts = [F.count_if(F.col("verdict") == verdict) for verdict in (EVENT_RECORD, IDENTIFY_RECORD, UNKNOWN)]
     return LoadReport(load_id, *decoded.agg(*counts, F.count_if(is_bad())).first())

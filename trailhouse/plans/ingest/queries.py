@@ -9,10 +9,11 @@ from trailhouse.functions.expressions import with_computed
 from trailhouse.functions.json_text import STRING_MAP, join_pairs, without_keys
 from trailhouse.plans.ingest.capture import Capture, refused_activity
 from trailhouse.plans.ingest.collect import IDENTIFY_ROUTE, TRACK_ROUTE, Collector, answer_requests
+from trailhouse.plans.ingest.columns import column_usage, preview_new_columns
 from trailhouse.plans.ingest.decode import decode_records
 from trailhouse.plans.ingest.end_to_end import backfill_activity, ingest_requests
 from trailhouse.plans.ingest.legacy import LEGACY_ID, import_legacy
-from trailhouse.plans.ingest.load import Loader, preview_new_columns, unknown_record_types
+from trailhouse.plans.ingest.load import Loader, unknown_record_types
 from trailhouse.plans.ingest.shards import publish_shards
 from trailhouse.session import new_work_folder
 from trailhouse.sources import datasets
@@ -120,7 +121,7 @@ def append_records_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.new(spark).import_history(history, datasets.stored_identifies(spark, data_dir))
     Loader(warehouse).run(datasets.stream_records(spark, data_dir), DATASET_LOAD)
     is_new = ~F.col("column_name").isin(history.columns)
-    return warehouse.events.column_usage().select(
+    return column_usage(warehouse.events.read()).select(
         "column_name", is_new.alias("is_new"), "filled_rows", "null_rows", "first_time"
     )
 

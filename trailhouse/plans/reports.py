@@ -21,6 +21,7 @@ from trailhouse.plans.analytics import (
     sketches,
 )
 from trailhouse.plans.identity import links, persons
+from trailhouse.plans.ingest.columns import column_usage
 from trailhouse.plans.ingest.load import unknown_record_types
 from trailhouse.plans.models import bots, churn, conversion, devices, forecast, recommendations, segments
 from trailhouse.plans.operations import clocks, intake, traffic
@@ -54,6 +55,7 @@ REPORTS: dict[str, Report] = {
         activity.rolling_active_users,
         activity.returning_users,
         activity.retention_cohorts,
+        column_usage,
         properties.profile_properties,
         properties.top_property_values,
         properties.segment_cube,

@@ -52,6 +52,29 @@ class Partition(NamedTuple):
         return f"{GENERATION}={self.generation}/{EVENT_DAY}={self.day.isoformat()}"
 
 
+class Generations(NamedTuple):
+    """The ``finished`` generations, and for each rewritten ISO day the first one that still counts."""
+
+    finished: list[int]
+    first_of_day: dict[str, int]
+
+    @property
+    def latest(self) -> int:
+        return max(self.finished)
+
+    def include(self, partition: Partition) -> bool:
+        """Whether a folder is part of the table."""
+        first = self.first_of_day.get(partition.day.isoformat(), 0)
+        return partition.generation >= first and partition.generation in self.finished
+
+    def after_rewrite(self, generation: int, days: Iterable[date]) -> Generations:
+        rewritten = {day.isoformat(): generation for day in days}
+        return Generations([*self.finished, generation], self.first_of_day | rewritten)
+
+    def days_rewritten_after(self, generation: int) -> set[date]:
+        return {date.fromisoformat(day) for day, first in self.first_of_day.items() if first > generation}
+
+
 class DayTable:
     """Rows laid out by the UTC day of ``time_column``, and in time order within each file."""
 
@@ -87,13 +110,7 @@ class DayTable:
 
     def partitions(self) -> list[Partition]:
         """The folders that make up the table now."""
-        state = self._generations()
-        return [
-            partition
-            for partition in self._all_partitions()
-            if partition.generation in state["finished"]
-            and partition.generation >= state["first_of_day"].get(partition.day.isoformat(), 0)
-        ]
+        return list(filter(self._generations().include, self._all_partitions()))
 
     def days(self) -> list[date]:
         """The days that have rows, in order."""
@@ -102,10 +119,15 @@ class DayTable:
     def obsolete_folders(self) -> list[str]:
         """Folders of earlier runs that rewrites have replaced or abandoned. No reader uses them.
 
-        The library removes only what the same run has made, so these are the owner's to remove.
+        The library removes only what the same run has made, so these are the owner's to remove. A
+        generation newer than the last finished one is never listed: its rewrite may still be running.
         """
-        obsolete = self._all_partitions().difference(self.partitions())
-        return [(self.location / partition.folder).path for partition in sorted(obsolete)]
+        generations = self._generations()
+        return [
+            (self.location / partition.folder).path
+            for partition in sorted(self._all_partitions())
+            if partition.generation < generations.latest and not generations.include(partition)
+        ]
 
     def load_ids(self) -> list[str]:
         """The loads that were begun, finished or not."""
@@ -121,13 +143,12 @@ class DayTable:
 
     def days_changed_since(self, position: dict[str, Any] | None) -> tuple[set[date], dict[str, Any]]:
         """The days loaded into or rewritten since an earlier call, and the position to pass to the next."""
-        seen = set(position["loads"]) if position else set()
+        seen, seen_generation = (set(position["loads"]), position["generation"]) if position else (set(), 0)
         loads = {load_id: self.days_of_load(load_id) for load_id in set(self.load_ids()) - seen}
         finished = {load_id: days for load_id, days in loads.items() if days is not None}
-        state, seen_generation = self._generations(), position["generation"] if position else 0
-        rewritten = (day for day, generation in state["first_of_day"].items() if generation > seen_generation)
-        days = set(map(date.fromisoformat, rewritten)).union(*finished.values())
-        return days, {"loads": sorted(seen.union(finished)), "generation": max(state["finished"])}
+        generations = self._generations()
+        days = generations.days_rewritten_after(seen_generation).union(*finished.values())
+        return days, {"loads": sorted(seen.union(finished)), "generation": generations.latest}
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all, without the layout columns."""
@@ -175,7 +196,7 @@ class DayTable:
             rows = rows.exceptAll(stored.select(*map(quoted, rows.columns)))
         else:
             marker.write_json(None)
-        days.update(self._write(by_day(rows), max(self._generations()["finished"]), sort))
+        days.update(self._write(by_day(rows), self._generations().latest, sort))
         marker.write_json(sorted(day.isoformat() for day in days))
 
     def with_layout(self, rows: DataFrame, load_id: str) -> DataFrame:
@@ -191,14 +212,11 @@ class DayTable:
         """
         if not days:
             return
-        state, existing = self._generations(), self._all_partitions()
-        generation = max([*state["finished"], *(partition.generation for partition in existing)]) + 1
+        generations = self._generations()
+        generation = max([generations.latest, *(partition.generation for partition in self._all_partitions())]) + 1
         if strays := set(self._write(by_day(rows) if rebalance else rows, generation)).difference(days):
             raise ValueError(f"The new content has rows of days that are not being replaced: {sorted(strays)}")
-
-        state["finished"].append(generation)
-        state["first_of_day"].update({day.isoformat(): generation for day in days})
-        self._generations_note.write(state)
+        self._generations_note.write(generations.after_rewrite(generation, days)._asdict())
         self.remove_own_obsolete_folders()
 
     def remove_own_obsolete_folders(self) -> None:
@@ -206,8 +224,9 @@ class DayTable:
         for path in self.obsolete_folders():
             Location(self.spark, path).remove_if_made_in_this_run()
 
-    def _generations(self) -> dict[str, Any]:
-        return self._generations_note.read() or {"finished": [0], "first_of_day": {}}
+    def _generations(self) -> Generations:
+        saved = self._generations_note.read()
+        return Generations(**saved) if saved else Generations([0], {})
 
     def _all_partitions(self) -> set[Partition]:
         return set(map(Partition.parse, self.location.names(f"{GENERATION}=*/{EVENT_DAY}=*")))
@@ -228,7 +247,7 @@ class DayTable:
         """Add a file per task and day to a generation, and return the days that got any."""
         self.create()
         existing, observation = self._all_partitions(), Observation()
-        rows = rows.observe(observation, F.collect_set(EVENT_DAY).alias("days"))
+        rows = rows.observe(observation, F.collect_set(EVENT_DAY).cast("array<string>").alias("days"))
         if sort:
             rows = rows.sortWithinPartitions(EVENT_DAY, self.time_column)
         # Under an attempt number of its own, a job cannot commit task output that a killed job left.
@@ -236,7 +255,7 @@ class DayTable:
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             writer.partitionBy(EVENT_DAY).parquet(f"{self.location.path}/{GENERATION}={generation}")
 
-        days = observation.get["days"]
+        days = [date.fromisoformat(day) for day in observation.get["days"]]
         for partition in {Partition(generation, day) for day in days} - existing:
             (self.location / partition.folder).note_as_made()
         return days

@@ -19,8 +19,6 @@ MAX_PROPERTY_COLUMNS = 1_000
 # Holds, as a JSON object, the properties that came after the table had reached its widest.
 OVERFLOW = "overflow_properties"
 
-_MASK_BITS = 30
-
 
 class EventTable(DayTable):
     """A day table that widens as events bring new keys.
@@ -88,38 +86,6 @@ class EventTable(DayTable):
         """Rows of this table with the base columns and ``props``: one shape however wide the table is."""
         return rows.select(*schemas.EVENTS.names, self.props().alias("props"))
 
-    def column_usage(self) -> DataFrame:
-        """For each column, under its key as sent: how many rows fill it, and since when.
-
-        Rows are first counted by the bit mask of the columns that they fill. There are few such masks,
-        and that is far cheaper than several aggregates for each column of a wide table.
-        """
-        fields = list(self.schema())
-        bits = [
-            F.nvl2(quoted(field.name), F.lit(1 << place % _MASK_BITS), F.lit(0)) for place, field in enumerate(fields)
-        ]
-        masks = {f"mask_{start}": sum(bits[start : start + _MASK_BITS]) for start in range(0, len(bits), _MASK_BITS)}
-        shapes = (
-            self.read()
-            .groupBy(*(mask.cast("long").alias(name) for name, mask in masks.items()))
-            .agg(F.count("*").alias("rows"), F.min("event_time").alias("first_time"))
-        )
-        # A shape without rows keeps the columns of an empty table in the report.
-        no_rows = self.spark.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
-        keys = F.lit([schemas.sent_key(field) for field in fields])
-        place = F.col("place")
-        is_filled = F.getbit(F.get(F.array(*masks), (place / _MASK_BITS).cast("int")), place % _MASK_BITS) == 1
-        return (
-            shapes.unionByName(no_rows, allowMissingColumns=True)
-            .select("*", F.posexplode(keys).alias("place", "column_name"))
-            .groupBy("column_name")
-            .agg(
-                F.sum(F.when(is_filled, F.col("rows")).otherwise(0)).alias("filled_rows"),
-                F.sum(F.when(is_filled, 0).otherwise(F.col("rows"))).alias("null_rows"),
-                F.min(F.when(is_filled, F.col("first_time"))).alias("first_time"),
-            )
-        )
-
     def _keys_with_room(self, events: DataFrame) -> tuple[Sequence[str], bool]:
         """The batch's keys that have or can get a column, commonest first, and whether others remain."""
         known = self.property_columns()

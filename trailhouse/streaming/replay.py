@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trailhouse.functions.times import floor_div
 from trailhouse.session import SHUFFLE_PARTITIONS, new_work_folder, session_settings
 from trailhouse.sources.datasets import stream_files
 from trailhouse.sources.files import Location
@@ -17,17 +18,18 @@ PARTS = 3
 
 
 class Replay:
-    """A table dealt row by row into parts, which reach an inbox as they are delivered.
+    """A table dealt into parts, which reach an inbox as they are delivered.
 
-    Every part spans the whole table and neighbouring copies part ways, so a job meets late and repeated
-    rows at their worst.
+    Each task deals its rows in long runs. That needs no shuffle, keeps rows together that arrived together
+    and gives every part as many files as there are tasks.
     """
 
     def __init__(self, rows: DataFrame, parts: int = PARTS) -> None:
         self.spark = rows.sparkSession
         folder = Location(self.spark, new_work_folder(self.spark, "replay"))
         self._waiting, self._inbox, self._schema = folder / "waiting", folder / "inbox", rows.schema
-        dealt = rows.withColumn("part", F.monotonically_increasing_id() % parts)
+        run_length = max(1, rows.count() // (parts * max(1, rows.rdd.getNumPartitions())))
+        dealt = rows.withColumn("part", floor_div(F.monotonically_increasing_id(), run_length) % parts)
         dealt.write.partitionBy("part").parquet(self._waiting.path)
         self._parts = self._waiting.names("part=*")
         self.files_per_part = max((self._waiting.count(f"{part}/*.parquet") for part in self._parts), default=1)

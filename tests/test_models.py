@@ -85,6 +85,12 @@ def test_segments_are_tight_and_can_be_assigned_again(spark, traffic, table, tmp
     assert rows_of(again) == rows_of(result)
 
 
+def test_users_who_all_behave_alike_share_one_segment(spark, tmp_path):
+    events = events_frame(spark, [event(user_id=user) for user in ("a", "b", None)])
+    result = segments.segment_users(events, str(tmp_path))
+    assert rows_of(result.select("user_id", "segment")) == [("a", 0), ("b", 0)]
+
+
 def test_recommendations_beat_the_most_popular_pages(traffic, table, tmp_path):
     views = table[(table.event_type == "Pageview") & table.user_id.notna() & table.path.str.startswith("/p/", na=False)]
     is_training = views.event_time < holdout_start(table, 14)

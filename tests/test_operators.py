@@ -180,6 +180,7 @@ def test_follow_chains(spark):
     assert_same_rows(found, [(node, *walk(node)) for node in successors])
 
 
+@pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(
     ("states", "going_on", "block_size"),
     [(30, 0.999, 10**6), (30, 0.05, 40), (kernels.MAX_DENSE_STATES + 1, 0.85, 10**6)],

@@ -32,15 +32,18 @@ class Lookup:
         stored, measured = checkpointed_with_metrics(rows, size=total_bytes(rows))
         return cls(stored, measured["size"])
 
-    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    def join_to(
+        self, rows: DataFrame, on: Sequence[str], how: str = "left", hot: Sequence[int] | None = None
+    ) -> DataFrame:
         """An inner, left, left semi or left anti join of ``rows`` to the lookup.
 
         A lookup that fits ``spark.trailhouse.broadcastBytes`` is broadcast, and ``rows`` are not
-        shuffled at all. Otherwise the hot keys of ``rows`` are found and salted.
+        shuffled at all. Otherwise the hot keys of ``rows`` are salted. Finding them takes a pass, which
+        a caller that joins the same rows again and again saves by giving their ``hot_keys``.
         """
         if self.size_in_bytes <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES))):
             return rows.join(F.broadcast(self.rows), list(on), how)
-        return salted_join(rows, self.rows, on, how, hot_keys(rows, on))
+        return _salted_join(rows, self.rows, on, how, hot_keys(rows, on) if hot is None else hot)
 
     def renamed(self, *names: str) -> Lookup:
         """The same lookup under other column names."""
@@ -69,18 +72,6 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     return hashes.stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]
-) -> DataFrame:
-    """Spread the rows of the ``hot`` keys over all partitions, and repeat only their lookup rows."""
-    salts = _shuffle_partitions(rows)
-    is_hot = F.xxhash64(*on).isin(list(hot))
-    row_salt = F.when(is_hot, _row_salt(rows, salts)).otherwise(0)
-    lookup_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    repeated = lookup.withColumn(_SALT, F.explode(lookup_salts)).hint("merge")
-    return rows.withColumn(_SALT, row_salt).join(repeated, [*on, _SALT], how).drop(_SALT)
-
-
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **amounts: str) -> DataFrame:
     """Add, under each given name, the sum of a column over all rows with the same non-null keys.
 
@@ -92,6 +83,16 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **amounts: str) -> D
     return salted.join(totals, [*keys, _SALT]).drop(_SALT)
 
 
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
+    """Spread the rows of the ``hot`` keys over all partitions, and repeat only their lookup rows."""
+    salts = _shuffle_partitions(rows)
+    is_hot = F.xxhash64(*on).isin(list(hot))
+    row_salt = F.when(is_hot, _row_salt(rows, salts)).otherwise(0)
+    lookup_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    repeated = lookup.withColumn(_SALT, F.explode(lookup_salts)).hint("merge")
+    return rows.withColumn(_SALT, row_salt).join(repeated, [*on, _SALT], how).drop(_SALT)
+
+
 def _row_salt(rows: DataFrame, salts: int) -> Column:
     """A salt taken from the row's content, so that a retried task sends every row the same way."""
     return F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(salts)).cast("int")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.operators.joins import hot_keys, salted_join
+from trailhouse.operators.joins import Lookup, hot_keys
 from trailhouse.operators.kernels import local_visits
 from trailhouse.session import checkpointed, checkpointed_with_metrics, run_concurrently
 
@@ -53,23 +53,23 @@ def expected_visits(
         together = placed.groupBy("block", "lane").cogroup(inner_moves.groupBy("block", "lane"))
         return together.applyInArrow(settle_block, "walk string, state string, visits double")
 
-    passes = [checkpointed(settle(arrivals))]
+    passes = [Lookup.of(settle(arrivals))]
     if blocks == 1:
-        return passes[0]
+        return passes[0].rows
 
     crossing = moves.where(~is_inner).withColumnRenamed("source", "state")
     hubs = hot_keys(crossing, ["state"])
     while True:
         crossed = (
-            salted_join(crossing, passes[-1], ["state"], "inner", hubs)
+            passes[-1].join_to(crossing, ["state"], "inner", hubs)
             .groupBy("walk", F.col("target").alias("state"))
             .agg(F.sum(F.col("visits") * F.col("chance")).alias("mass"))
         )
         arrivals, moving = checkpointed_with_metrics(crossed, mass=F.sum("mass"))
         if moving["mass"] is None or moving["mass"] <= tolerance * load["mass"]:
             break
-        passes.append(checkpointed(settle(arrivals)))
-    visits = reduce(DataFrame.unionByName, passes)
+        passes.append(Lookup.of(settle(arrivals)))
+    visits = reduce(DataFrame.unionByName, (settled.rows for settled in passes))
     return checkpointed(visits.groupBy("walk", "state").agg(F.sum("visits").alias("visits")))
 
 

@@ -15,6 +15,7 @@ from trailhouse.operators.ranking import top_rows
 from trailhouse.operators.visits import VISIT_GAP
 from trailhouse.schemas import PAGEVIEW
 from trailhouse.session import checkpointed
+from trailhouse.sources.frames import local_frame
 
 
 def page_views(events: DataFrame) -> DataFrame:
@@ -46,9 +47,13 @@ def top_pages(events: DataFrame, limit: int = 3) -> DataFrame:
         .agg(F.count("*").alias("views"), F.count_distinct("user_id").alias("users"))
         .withColumn("scope", scope)
     )
-    top = top_rows(levels, ["scope", "host"], [F.desc("views"), F.asc("path")], limit, "place")
-    path_rank = F.when(F.col("scope") == "path", F.col("place"))
-    return top.select("scope", "host", "path", path_rank.alias("path_rank"), "views", "users")
+    # A rollup of no rows has no total. This one stands in for it, and ranks below any real total.
+    no_views = local_frame(events.sparkSession, [(None, None, 0, 0, "total")], levels.schema)
+    top = top_rows(levels.union(no_views), ["scope", "host"], [F.desc("views"), F.asc("path")], limit, "place")
+    is_path, place = F.col("scope") == "path", F.col("place")
+    return top.where(is_path | (place == 1)).select(
+        "scope", "host", "path", F.when(is_path, place).alias("path_rank"), "views", "users"
+    )
 
 
 def page_engagement(events: DataFrame, longest_stay: timedelta = VISIT_GAP) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from trailhouse.functions.expressions import quoted
 from trailhouse.functions.times import utc_day, week_start
-from trailhouse.operators.ordering import Ordering
 from trailhouse.session import checkpointed
 from trailhouse.sources.batch_log import BatchLog
 from trailhouse.sources.loads import content_load_id
@@ -25,6 +24,8 @@ TRACKED_VALUES = 6_000
 # The sketches of all tasks are merged in this many groups first, so that no task receives them all.
 _MERGE_GROUPS = 256
 
+_HOST_GROUPS = 16
+
 
 class UniqueUserSketches:
     """A HyperLogLog sketch of the users of each day and host, from which longer periods are answered."""
@@ -58,27 +59,23 @@ class UniqueUserSketches:
 def audience_overlap(events: DataFrame) -> DataFrame:
     """For each pair of hosts, estimates of the users of either and the users of both.
 
-    The events are read once, into a theta sketch per host. Pairs are made of those sketches only, one
-    for each row of the report, by an equi-join on the hosts' numbers.
+    The events are read once, into a theta sketch per host. Only those sketches are paired, once for each
+    row of the report: hosts are hashed into groups, and each pair of groups is one key of an equi-join.
     """
     sketches = checkpointed(
         events.dropna(subset=["host", "user_id"])
         .groupBy("host")
         .agg(F.theta_sketch_agg(F.xxhash64("user_id"), LOG_SKETCH_SIZE).alias("sketch"))
     )
-    grouped = sketches.withColumn("group", F.pmod(F.xxhash64("host"), F.lit(_MERGE_GROUPS)))
-    numbered = Ordering([], ["group", "host"], F.col("group")).with_running_sums(grouped, number=F.lit(1))
-    one = numbered.where(F.col("number") > 1).select(
-        F.struct("host", "sketch").alias("one"), F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number")
+    own_group = F.pmod(F.hash("host"), F.lit(_HOST_GROUPS))
+    placed = sketches.select("host", "sketch", own_group, F.explode(F.sequence(F.lit(0), F.lit(_HOST_GROUPS - 1))))
+    pairs = placed.toDF("host_a", "sketch_a", "group_a", "group_b").join(
+        placed.toDF("host_b", "sketch_b", "group_b", "group_a"), ["group_a", "group_b"]
     )
-    pairs = one.join(numbered.select("number", F.struct("host", "sketch").alias("other")), "number")
-    either = F.theta_sketch_estimate(F.theta_union("one.sketch", "other.sketch", LOG_SKETCH_SIZE))
-    both = F.theta_sketch_estimate(F.theta_intersection("one.sketch", "other.sketch"))
-    return pairs.select(
-        F.least("one.host", "other.host").alias("host_a"),
-        F.greatest("one.host", "other.host").alias("host_b"),
-        either.alias("union_users"),
-        F.least(both, either).alias("shared_users"),
+    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", LOG_SKETCH_SIZE))
+    both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    return pairs.where(F.col("host_a") < F.col("host_b")).select(
+        "host_a", "host_b", either.alias("union_users"), F.least(both, either).alias("shared_users")
     )
 
 

@@ -4,7 +4,6 @@ WITH levels AS (
     FROM stored_events
     WHERE event_type = 'Pageview' AND host IS NOT NULL AND path IS NOT NULL
     GROUP BY ROLLUP (host, path)
-    HAVING count(*) > 0
 )
 SELECT scope, host, path,
        CASE scope WHEN 'path' THEN row_number() OVER (PARTITION BY scope, host ORDER BY views DESC, path)

@@ -22,7 +22,7 @@ from trailhouse.functions.json_text import (
     without_keys,
 )
 from trailhouse.functions.times import format_iso_time
-from trailhouse.session import cached, run_concurrently
+from trailhouse.session import cached
 from trailhouse.sources.batch_log import BatchLog
 from trailhouse.sources.loads import content_load_id
 
@@ -65,13 +65,13 @@ class Collector:
         return load_id
 
     def store(self, answered: DataFrame, load_id: str) -> None:
-        """Write both outputs from a batch of ``answer_requests``, parsing each body once."""
+        """Write both outputs from a batch of ``answer_requests``, parsing each body once.
+
+        Records go first, so that no request is on file as accepted without its record.
+        """
         with cached(answered):
-            run_concurrently(
-                answered.sparkSession,
-                lambda: self.records.append(accepted_records(answered), load_id),
-                lambda: self.outcomes.append(answered, load_id),
-            )
+            self.records.append(accepted_records(answered), load_id)
+            self.outcomes.append(answered, load_id)
 
 
 def answer_requests(requests: DataFrame, shards: int = SHARDS) -> DataFrame:

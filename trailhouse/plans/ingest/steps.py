@@ -126,9 +126,8 @@ def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and day that each loadable record is filed under, beside the time its browser claims."""
     loadable = _decoded(spark, data_dir).where(decode.table_name().isNotNull())
     times = decode.table_columns(["event_time", "client_event_time"])
-    return loadable.select(decode.table_name().alias("table_name"), *times).withColumn(
-        EVENT_DAY, utc_day("event_time")
-    )
+    filed = loadable.select(decode.table_name().alias("table_name"), *times)
+    return filed.withColumn(EVENT_DAY, utc_day("event_time"))
 
 
 def evolve_events_schema(spark: SparkSession, data_dir: str) -> DataFrame:

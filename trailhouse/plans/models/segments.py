@@ -57,8 +57,8 @@ def learn_centres(users: DataFrame, segments: int) -> Centres:
     """
     weighted = users.groupBy(*COUNTS).count().select(array_to_vector(F.array(*_point())).alias("features"), "count")
     points, found = checkpointed_with_metrics(weighted, points=F.count("*"))
-    if not found["points"]:
-        return []
+    if found["points"] <= segments:
+        return sorted((point.features.toArray().tolist() for point in points.collect()), key=sum)
 
     def attempt(seed: int) -> tuple[float, Centres]:
         model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-3).fit(points)

@@ -10,7 +10,7 @@ from trailhouse import schemas
 from trailhouse.functions.expressions import literal_map, quoted, with_computed
 from trailhouse.functions.times import HOUR, floor_time, micros, parse_access_log_time
 from trailhouse.plans.ingest.collect import IDENTIFY_ROUTE, TRACK_ROUTE
-from trailhouse.session import cached, checkpointed_with_metrics, run_concurrently
+from trailhouse.session import cached, checkpointed_with_metrics
 from trailhouse.sources.batch_log import BatchLog
 from trailhouse.sources.day_table import LOAD_ID, DayTable, distinct_days
 from trailhouse.sources.loads import content_load_id
@@ -35,12 +35,9 @@ class GatewayLog:
     def load(self, log: DataFrame, load_id: str | None = None) -> None:
         """Load a batch of log lines, each request once even if an earlier batch had a copy of it."""
         load_id = load_id or content_load_id(log)
-        with cached(log.dropDuplicates(["request_id"])) as lines:
-            run_concurrently(
-                log.sparkSession,
-                lambda: self.requests.append(self._unseen(typed_requests(lines), load_id), load_id),
-                lambda: self.quarantine.append(_checked(lines).where(F.col("reason").isNotNull()), load_id),
-            )
+        with cached(_checked(log.dropDuplicates(["request_id"]))) as lines:
+            self.requests.append(self._unseen(_typed(lines), load_id), load_id)
+            self.quarantine.append(lines.where(F.col("reason").isNotNull()), load_id)
 
     def _unseen(self, requests: DataFrame, load_id: str) -> DataFrame:
         """Copies share their time, so only the batch's own days are searched."""
@@ -52,15 +49,7 @@ class GatewayLog:
 
 def typed_requests(log: DataFrame) -> DataFrame:
     """The lines with a real time and a three-digit status, typed, and with null for missing values."""
-    length = F.col("response_length")
-    typed = {
-        "request_id": F.col("request_id"),
-        "request_time": F.col("parsed_time"),
-        "status": F.col("status").try_cast("int"),
-        "response_length": F.when(length.rlike(r"\A\d{1,12}\z"), length).cast("long"),
-    }
-    columns = (typed.get(name, F.nullif(name, F.lit(MISSING))).alias(name) for name in TYPED_LOG.names)
-    return _checked(log).where(F.col("reason").isNull()).select(*columns)
+    return _typed(_checked(log))
 
 
 def is_server_error() -> Column:
@@ -124,3 +113,15 @@ def _checked(log: DataFrame) -> DataFrame:
     has_status = F.coalesce(F.col("status").rlike(r"\A\d{3}\z"), F.lit(False))
     reason = F.when(F.col("parsed_time").isNull(), "bad_time").when(~has_status, "bad_status")
     return with_computed(log, parsed_time=parse_access_log_time(F.col("request_time"))).withColumn("reason", reason)
+
+
+def _typed(checked: DataFrame) -> DataFrame:
+    length = F.col("response_length")
+    typed = {
+        "request_id": F.col("request_id"),
+        "request_time": F.col("parsed_time"),
+        "status": F.col("status").try_cast("int"),
+        "response_length": F.when(length.rlike(r"\A\d{1,12}\z"), length).cast("long"),
+    }
+    columns = (typed.get(name, F.nullif(name, F.lit(MISSING))).alias(name) for name in TYPED_LOG.names)
+    return checked.where(F.col("reason").isNull()).select(*columns)

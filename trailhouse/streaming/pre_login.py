@@ -54,14 +54,14 @@ class PreLoginEvents(StreamJob):
     def apply(self, batch: DataFrame, load_id: str) -> None:
         is_sign_in = F.col("new_user_id").isNotNull()
         with cached(batch):
-            reach, _, _ = run_concurrently(
+            if (reach := Reach.of(batch)) is None:
+                return
+            run_concurrently(
                 batch.sparkSession,
-                lambda: Reach.of(batch),
                 lambda: self._events.append(batch.where(~is_sign_in).select(*_EVENT), load_id),
                 lambda: self._sign_ins.append(batch.where(is_sign_in).select(*_SIGN_IN), load_id),
             )
-        if reach:
-            self.pairs.append(self._new_pairs(reach, load_id), load_id)
+        self.pairs.append(self._new_pairs(reach, load_id), load_id)
 
     def _new_pairs(self, reach: Reach, load_id: str) -> DataFrame:
         """The join also matches on a time slot, which spreads an endless session over many tasks."""

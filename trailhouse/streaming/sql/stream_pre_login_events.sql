@@ -4,3 +4,4 @@ FROM (SELECT DISTINCT session_id, prev_user_id, new_user_id, event_time AS ident
 JOIN stored_events e
   ON e.session_id = s.session_id AND e.user_id = s.prev_user_id
  AND e.event_time BETWEEN identified_at - INTERVAL 30 MINUTE AND identified_at
+WHERE s.session_id <> ''

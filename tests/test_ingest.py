@@ -31,7 +31,7 @@ from trailhouse.sql_specs import spec_sql
 
 def accepted_requests(data_dir):
     columns = "request_id, partition_key, record_type, received_at, source_ip, body"
-    return run_sql(f"SELECT {columns} FROM ({spec_sql('judged_requests')}) WHERE reason = 'accepted'", data_dir)[1]
+    return run_sql(f"SELECT {columns} FROM ({spec_sql('screened_requests')}) WHERE reason = 'accepted'", data_dir)[1]
 
 
 def expected_envelopes(data_dir):

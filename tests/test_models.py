@@ -103,12 +103,12 @@ def test_recommendations_beat_the_most_popular_pages(traffic, table, tmp_path):
     assert offered.index.equals(seen.index) and set(result.path) <= set(popular)
     assert all(len(paths) == 10 and not paths & seen[user] for user, paths in offered.items())
     assert all(sorted(ranks) == list(range(1, 11)) for _, ranks in result.groupby("user_id").page_rank)
-    judged = [user for user in later.index.intersection(seen.index) if (later[user] - seen[user]) & set(popular)]
-    hits = sum(bool(offered[user] & later[user]) for user in judged)
-    by_popularity = {user: [page for page in popular if page not in seen[user]][:10] for user in judged}
-    assert hits > sum(bool(later[user].intersection(by_popularity[user])) for user in judged)
+    tested = [user for user in later.index.intersection(seen.index) if (later[user] - seen[user]) & set(popular)]
+    hits = sum(bool(offered[user] & later[user]) for user in tested)
+    by_popularity = {user: [page for page in popular if page not in seen[user]][:10] for user in tested}
+    assert hits > sum(bool(later[user].intersection(by_popularity[user])) for user in tested)
     quality = json.loads((tmp_path / "quality.json").read_text())
-    assert (quality["judged_users"], quality["hits"]) == (len(judged), hits)
+    assert (quality["tested_users"], quality["hits"]) == (len(tested), hits)
 
 
 def test_recommendations_are_the_exact_best_of_all_pages(spark):

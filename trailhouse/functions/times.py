@@ -43,7 +43,7 @@ def midnight(day: date) -> datetime:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
+    """Exact integer division toward minus infinity."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from trailhouse.functions.expressions import quoted
-from trailhouse.session import SHUFFLE_PARTITIONS, checkpointed_with_metrics
+from trailhouse.session import SHUFFLE_PARTITIONS, checkpointed, checkpointed_with_metrics
 
 BROADCAST_LIMIT = "spark.trailhouse.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
-HOT_KEY_SHARE = 0.001
 
-_SALT = "_salt"
+_HOT_KEY, _SALT, _SALTS = "_hot_key", "_salt", "_salts"
 _FIELD_OVERHEAD_BYTES = 16
 
 
@@ -32,9 +31,7 @@ class Lookup:
         stored, measured = checkpointed_with_metrics(rows, size=total_bytes(rows))
         return cls(stored, measured["size"])
 
-    def join_to(
-        self, rows: DataFrame, on: Sequence[str], how: str = "left", hot: Sequence[int] | None = None
-    ) -> DataFrame:
+    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "left", hot: DataFrame | None = None) -> DataFrame:
         """An inner, left, left semi or left anti join of ``rows`` to the lookup.
 
         A lookup that fits ``spark.trailhouse.broadcastBytes`` is broadcast, and ``rows`` are not
@@ -66,10 +63,15 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of every key with more than ``HOT_KEY_SHARE`` of the rows: a thousand at most, in one pass."""
-    hashes = rows.select(F.xxhash64(*on).alias("key"))
-    return hashes.stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that would fill more than half of an average shuffle partition, and the salts each needs.
+
+    There cannot be more than twice as many of them as there are partitions, so they are safe to broadcast.
+    """
+    counts = rows.groupBy(F.xxhash64(*on).alias(_HOT_KEY)).count()
+    rows_per_salt = counts.agg(F.sum("count")).scalar() / (2 * _shuffle_partitions(rows))
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), "count")
+    return checkpointed(counts.select(_HOT_KEY, salts.alias(_SALTS)).where(F.col(_SALTS) > 1))
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **amounts: str) -> DataFrame:
@@ -83,19 +85,21 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **amounts: str) -> D
     return salted.join(totals, [*keys, _SALT]).drop(_SALT)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
-    """Spread the rows of the ``hot`` keys over all partitions, and repeat only their lookup rows."""
-    salts = _shuffle_partitions(rows)
-    is_hot = F.xxhash64(*on).isin(list(hot))
-    row_salt = F.when(is_hot, _row_salt(rows, salts)).otherwise(0)
-    lookup_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    repeated = lookup.withColumn(_SALT, F.explode(lookup_salts)).hint("merge")
-    return rows.withColumn(_SALT, row_salt).join(repeated, [*on, _SALT], how).drop(_SALT)
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
+    """Spread the rows of each ``hot`` key over its salts, and repeat only those keys' lookup rows."""
+    salts = F.coalesce(_SALTS, F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.xxhash64(*on) == F.col(_HOT_KEY), "left")
+        return marked.withColumn(_SALT, salt).drop(_HOT_KEY, _SALTS)
+
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return salted(rows, _row_salt(rows, salts)).join(repeated, [*on, _SALT], how).drop(_SALT)
 
 
-def _row_salt(rows: DataFrame, salts: int) -> Column:
+def _row_salt(rows: DataFrame, salts: Column | int) -> Column:
     """A salt taken from the row's content, so that a retried task sends every row the same way."""
-    return F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(salts)).cast("int")
+    return F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(salts))
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

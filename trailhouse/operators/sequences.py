@@ -63,7 +63,7 @@ def frequent_sequences(
         moments.groupBy("key").agg(in_order.alias("sequence")).drop("key"), keys=F.count("*")
     )
 
-    # PrefixSpan rounds its share up to a count; half a key less keeps that clear of floating-point error.
+    # PrefixSpan takes the ceiling of share times keys; half a key less keeps that clear of floating-point error.
     share = min(1.0, (min_keys - 0.5) / max(1, kept["keys"]))
     miner = PrefixSpan(minSupport=share, maxPatternLength=max_length, maxLocalProjDBSize=LOCAL_ITEMS)
     found = miner.findFrequentSequentialPatterns(histories)

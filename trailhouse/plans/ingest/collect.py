@@ -1,4 +1,4 @@
-"""The collector: judge logged HTTP requests, and wrap the accepted ones as records for the loader.
+"""The collector: screen logged HTTP requests, and wrap the accepted ones as records for the loader.
 
 Every step is a projection or a filter. Nothing is shuffled, and the same functions serve a batch and a
 stream.
@@ -76,11 +76,11 @@ class Collector:
 
 def answer_requests(requests: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Each request's outcome, beside the columns of its record, which count only if it is accepted."""
-    return judge_requests(requests).select(*answer_columns(shards))
+    return screen_requests(requests).select(*answer_columns(shards))
 
 
 def answer_columns(shards: int) -> list[Column]:
-    """The columns of ``answer_requests``, for judged requests. A record is numbered by its request's id."""
+    """The columns of ``answer_requests``, for screened requests. A record is numbered by its request's id."""
     reason, key = F.col("reason"), F.col("partition_key")
     statuses = literal_map({name: status for name, (status, _) in RESPONSES.items()})
     messages = literal_map({name: message for name, (_, message) in RESPONSES.items()})
@@ -107,7 +107,7 @@ def is_accepted() -> Column:
     return F.col("reason") == ACCEPTED
 
 
-def judge_requests(requests: DataFrame) -> DataFrame:
+def screen_requests(requests: DataFrame) -> DataFrame:
     """Add the body's ``fields``, the ``reason`` for the answer and, if accepted, the ``partition_key``.
 
     An identify is keyed by the previous id, so that it follows the events sent under that id.
@@ -123,8 +123,8 @@ def judge_requests(requests: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     parsed = with_computed(requests, fields=F.when(routing_verdict().isNull(), parse_object(body)))
-    judged = with_computed(parsed, reason=F.coalesce(routing_verdict(), body_verdict))
-    return judged.withColumn("partition_key", F.when(is_accepted(), key))
+    screened = with_computed(parsed, reason=F.coalesce(routing_verdict(), body_verdict))
+    return screened.withColumn("partition_key", F.when(is_accepted(), key))
 
 
 @cache
@@ -153,7 +153,7 @@ def server_fields() -> dict[str, Column]:
 
 
 def enriched_fields() -> Column:
-    """The parsed members of a judged body with the server's fields: the data of its record."""
+    """The parsed members of a screened body with the server's fields: the data of its record."""
     added = server_fields()
     return F.map_concat(string_map(**added), without_keys(F.col("fields"), added))
 

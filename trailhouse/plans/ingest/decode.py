@@ -40,7 +40,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     Anything else names what is wrong with the record.
     """
     rows = with_computed(records.withColumn("json_text", decode_base64(F.col("payload"))), envelope=_envelope())
-    return judge_envelopes(rows.drop("json_text"))
+    return screen_envelopes(rows.drop("json_text"))
 
 
 def opened_envelope(record_type: Column, data: Column, has_type: Column | bool = True) -> Column:
@@ -48,7 +48,7 @@ def opened_envelope(record_type: Column, data: Column, has_type: Column | bool =
     return F.struct(F.lit(has_type).alias("has_type"), record_type.alias("type"), data.alias("data"))
 
 
-def judge_envelopes(rows: DataFrame) -> DataFrame:
+def screen_envelopes(rows: DataFrame) -> DataFrame:
     """Like ``decode_records``, for rows that have their ``opened_envelope`` as ``envelope`` already."""
     envelope, data = F.col("envelope"), F.col("data")
     rows = rows.withColumns({"record_type": envelope["type"], "data": envelope["data"]})

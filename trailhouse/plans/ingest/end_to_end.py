@@ -12,10 +12,10 @@ from trailhouse.plans.ingest.collect import (
     answer_columns,
     enriched_fields,
     is_accepted,
-    judge_requests,
+    screen_requests,
     record_type,
 )
-from trailhouse.plans.ingest.decode import DECODED_COLUMNS, judge_envelopes, opened_envelope
+from trailhouse.plans.ingest.decode import DECODED_COLUMNS, screen_envelopes, opened_envelope
 from trailhouse.plans.ingest.load import Loader, LoadReport, without_good_payloads
 from trailhouse.session import cached
 from trailhouse.sources.datasets import spread
@@ -32,8 +32,8 @@ def ingest_requests(requests: DataFrame, warehouse: Warehouse, load_id: str | No
     load_id = load_id or content_load_id(requests)
     collector, loader = Collector(warehouse.spark, warehouse.path), Loader(warehouse)
     envelope = F.when(is_accepted(), opened_envelope(record_type(), enriched_fields()))
-    judged = judge_envelopes(with_computed(judge_requests(requests), envelope=envelope))
-    answered = judged.select(*answer_columns(collector.shards), *DECODED_COLUMNS)
+    screened = screen_envelopes(with_computed(screen_requests(requests), envelope=envelope))
+    answered = screened.select(*answer_columns(collector.shards), *DECODED_COLUMNS)
     with cached(without_good_payloads(answered)) as batch:
         collector.outcomes.append(batch, load_id)
         return loader.store_cached(batch.where(is_accepted()), load_id)

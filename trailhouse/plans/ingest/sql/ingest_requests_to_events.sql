@@ -1,7 +1,7 @@
--- uses: judged_requests
+-- uses: screened_requests
 WITH stored AS (
     SELECT *, date_trunc('millisecond', received_at) AS event_time, @custom_entries(fields) AS properties
-    FROM judged_requests
+    FROM screened_requests
     WHERE reason = 'accepted' AND route = '/track' AND client_event_time IS NOT NULL
 )
 SELECT event_time, fields['event_type'] ->> '$' AS event_type, partition_key AS user_id,

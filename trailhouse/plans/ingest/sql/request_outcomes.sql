@@ -1,4 +1,4 @@
--- uses: judged_requests
+-- uses: screened_requests
 SELECT request_id,
        CASE WHEN reason IN ('accepted', 'preflight') THEN 200
             WHEN reason IN ('bad_method', 'bad_route', 'bad_body') THEN 400
@@ -7,4 +7,4 @@ SELECT request_id,
             WHEN status = 400 THEN 'Bad Request'
             WHEN reason = 'bad_key' THEN 'Kinesis error' END AS message,
        reason
-FROM judged_requests
+FROM screened_requests

@@ -77,16 +77,16 @@ def parse_event_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each routed request, whether its body is a JSON object, and that object's non-null members."""
     routed = datasets.api_requests(spark, data_dir).where(collect.routing_verdict().isNull())
     fields = F.col("fields")
-    return collect.judge_requests(routed).select(
+    return collect.screen_requests(routed).select(
         "request_id", fields.isNotNull().alias("is_object"), join_pairs(fields).alias("members")
     )
 
 
 def enrich_server_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-null members of each accepted body once the server has set its time and the address."""
-    judged = collect.judge_requests(datasets.api_requests(spark, data_dir))
+    screened = collect.screen_requests(datasets.api_requests(spark, data_dir))
     members = join_pairs(collect.enriched_fields())
-    return judged.where(collect.is_accepted()).select("request_id", members.alias("members"))
+    return screened.where(collect.is_accepted()).select("request_id", members.alias("members"))
 
 
 def track_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +194,8 @@ def _call_bodies(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
 
 
 def _envelopes(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
-    judged = collect.judge_requests(datasets.api_requests(spark, data_dir).where(F.col("route") == route))
-    accepted = judged.where(collect.is_accepted())
+    screened = collect.screen_requests(datasets.api_requests(spark, data_dir).where(F.col("route") == route))
+    accepted = screened.where(collect.is_accepted())
     return accepted.select("request_id", "partition_key", collect.envelope().alias("envelope"))
 
 

@@ -88,7 +88,7 @@ def _markers(requests: DataFrame, identifies: DataFrame) -> dict[str, Marker]:
 
 def _count(table: DayTable, mark: Marker) -> DayCounts:
     ids = [name for name in table.schema().names if name in ("user_id", "prev_user_id", "new_user_id")]
-    marked = mark(table.read_stored().select(EVENT_DAY, "session_id", *ids))
+    marked = mark(table.read_stored().select(EVENT_DAY, "event_time", "session_id", *ids))
     days = marked.groupBy(EVENT_DAY).agg(F.count("*"), F.count_if(_ERASE))
     return {day.isoformat(): (rows, erased) for day, rows, erased in days.collect()}
 

@@ -53,7 +53,9 @@ def match_unlinked_devices(events: DataFrame, identifies: DataFrame, output: str
     its quality on held-out links to ``output/quality.json``.
     """
     known_ids = checkpointed(_known_ids(identifies))
-    browsing = events.where(F.col("user_id") != "")
+    browsing = events.where(F.col("user_id") != "").select(
+        "user_id", "event_time", "ip_address", "user_agent", "host", "path"
+    )
     pairs = checkpointed(_compared(checkpointed(_candidates(browsing, known_ids)), browsing, known_ids))
     model = _learn(pairs.where(F.col("same_person").isNotNull()), output)
 

@@ -99,5 +99,5 @@ def _hit_rate(recommendations: DataFrame, seen: DataFrame, later: DataFrame) ->
     returning = later.join(seen.select("user_id").distinct(), "user_id", "left_semi")
     discoveries = lookup_join(returning.join(seen, pair, "left_anti"), known_pages, ["path"], "left_semi")
     users = discoveries.join(recommendations, pair, "left").groupBy("user_id").agg(F.count("page_rank").alias("found"))
-    judged, hits = users.agg(F.count("*"), F.count_if(F.col("found") > 0)).first()
-    return {"judged_users": judged, "hits": hits, "hit_rate": hits / judged if judged else None}
+    tested, hits = users.agg(F.count("*"), F.count_if(F.col("found") > 0)).first()
+    return {"tested_users": tested, "hits": hits, "hit_rate": hits / tested if tested else None}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailhouse.functions.times import utc_day
 from trailhouse.functions.web import ascii_lower, page_host
-from trailhouse.plans.ingest.collect import PREFLIGHT, is_accepted, judge_requests
+from trailhouse.plans.ingest.collect import PREFLIGHT, is_accepted, screen_requests
 from trailhouse.plans.ingest.decode import decode_records, table_name
 
 
@@ -18,7 +18,7 @@ def origin_audit(requests: DataFrame) -> DataFrame:
     """
     claims_other_host = ascii_lower(F.col("fields")["host"]) != ascii_lower(page_host(F.col("origin")))
     return (
-        judge_requests(requests)
+        screen_requests(requests)
         .groupBy("origin")
         .agg(
             F.count("*").alias("requests"),

@@ -1,8 +1,8 @@
--- uses: judged_requests
+-- uses: screened_requests
 WITH hosts AS (
     SELECT *, fields['host'] ->> '$' AS claimed,
            CASE WHEN regexp_matches(origin, '^https?://') THEN string_split(origin, '/')[3] END AS calling
-    FROM judged_requests
+    FROM screened_requests
 )
 SELECT origin, count(*) AS requests, count(*) FILTER (reason = 'preflight') AS preflights,
        count(*) FILTER (reason = 'accepted') AS accepted,

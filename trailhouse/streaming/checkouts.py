@@ -24,7 +24,7 @@ class AbandonedCheckouts(LiveTable):
     """Keeps the abandoned checkouts current from a stream of events, withdrawing those a late order settles.
 
     The job's clock is the greatest event time so far. A batch can change the verdict on checkouts shortly
-    before its own rows, and on those that were still undecided by the clock; only they are judged anew.
+    before its own rows, and on those that were still undecided by the clock; only they are decided anew.
     """
 
     schema = "session_id string, started_at timestamp, user_id string"
@@ -61,6 +61,6 @@ class AbandonedCheckouts(LiveTable):
             .agg(F.min("user_id").alias("user_id"))
         )
         orders = reach.widened(after=self.patience).read(self._signals).where(event_type == ORDER_COMPLETED)
-        judged = join_next(checkouts, orders.select("session_id", "event_time"), ["session_id"], "event_time")
-        is_settled = micros_between("event_time", "next.event_time") <= micros(self.patience)
-        return judged.withColumns({"started_at": F.col("event_time"), IS_DELETED: F.coalesce(is_settled, F.lit(False))})
+        matched = join_next(checkouts, orders.select("session_id", "event_time"), ["session_id"], "event_time")
+        is_settled = F.coalesce(micros_between("event_time", "next.event_time") <= micros(self.patience), F.lit(False))
+        return matched.withColumns({"started_at": F.col("event_time"), IS_DELETED: is_settled})

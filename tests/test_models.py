@@ -56,6 +56,12 @@ def test_churn_scores_beat_recency(traffic, table, tmp_path):
     assert_same_rows(again, scored.churn_score.items())
 
 
+def test_with_no_history_to_learn_from_churn_follows_recency(spark, tmp_path):
+    rows = [event(at(days=day), user_id=f"day{day}") for day in (0, 3, 6, 20)]
+    scored = churn.predict_churn(events_frame(spark, rows), str(tmp_path)).orderBy("churn_score").collect()
+    assert [row.user_id for row in scored] == ["day6", "day3", "day0"]
+
+
 def test_conversion_scores_rank_and_average_well(traffic, table, tmp_path):
     started = table.groupby("session_id").event_time.transform("min")
     orders = table[(table.event_type == "Order Completed") & (table.event_time > started + pd.Timedelta(seconds=60))]

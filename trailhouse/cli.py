@@ -275,6 +275,7 @@ def run(arguments: Sequence[str] | None, session: Callable[[], SparkSession] = b
 
 
 def main() -> None:
+    """Run the job named on the command line, logging its progress."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("trailhouse").setLevel(logging.INFO)
     run(None)

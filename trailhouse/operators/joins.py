@@ -28,6 +28,7 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
+        """Checkpoint and measure rows, in one pass."""
         stored, measured = checkpointed_with_metrics(rows, size=total_bytes(rows))
         return cls(stored, measured["size"])
 

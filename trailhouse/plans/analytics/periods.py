@@ -23,6 +23,7 @@ class DaySpan:
 
     @classmethod
     def of(cls, events: DataFrame) -> DaySpan:
+        """The span of ``event_time``."""
         return cls(*events.agg(utc_day(F.min("event_time")), utc_day(F.max("event_time"))).first())
 
     @property

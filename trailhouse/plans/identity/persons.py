@@ -39,6 +39,7 @@ class PersonTable:
         self.table = UpsertTable(spark, path, "user_id string, person_id string", ["user_id"])
 
     def read(self) -> DataFrame:
+        """The ``person_id`` of every linked ``user_id``, as of now."""
         return self.table.read()
 
     def merge(self, identifies: DataFrame, load_id: str | None = None) -> None:

@@ -143,6 +143,7 @@ def with_properties(activity: DataFrame) -> DataFrame:
 
 
 def has_reserved_key() -> Column:
+    """Whether a row of ``with_properties`` must be refused."""
     return F.arrays_overlap(F.map_keys("property_values"), F.lit(list(RESERVED_KEYS)))
 
 

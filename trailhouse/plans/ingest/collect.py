@@ -104,6 +104,7 @@ def accepted_records(answered: DataFrame) -> DataFrame:
 
 
 def is_accepted() -> Column:
+    """Whether a screened request makes a record."""
     return F.col("reason") == ACCEPTED
 
 

@@ -27,6 +27,7 @@ class DayFiles:
     signature: int
 
     def needed(self, target_file_bytes: int) -> int:
+        """How many files of the target size the day fills; never more than it has."""
         return min(self.count, ceil(self.size / target_file_bytes))
 
 

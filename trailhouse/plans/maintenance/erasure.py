@@ -35,6 +35,9 @@ def erase_users(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     What someone did in a session before signing in with a listed id goes too. Only days with such rows
     are rewritten. Events go first, because the identifies are what finds those sessions; a stopped run
     can therefore simply be run again, and then reports the whole erasure.
+
+    Replaced files are removed if this run made them. Those of earlier runs leave the tables too, but stay
+    on disk until their owner removes ``warehouse.obsolete_folders()``.
     """
     markers = _markers(requests, warehouse.identifies.read())
     counted = run_concurrently(

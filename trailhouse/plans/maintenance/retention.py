@@ -29,6 +29,7 @@ class RetentionPolicy:
             raise ValueError("A policy must keep at least the latest day.")
 
     def outcome(self, day: date, latest_day: date) -> str:
+        """Whether a day is dropped, masked or kept."""
         age = (latest_day - day).days
         if age >= self.keep_days:
             return DROPPED

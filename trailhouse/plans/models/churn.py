@@ -41,7 +41,8 @@ def predict_churn(events: DataFrame, output: str) -> DataFrame:
     """
     holdout = F.date_sub(DaySpan.of(events).last, HORIZON_DAYS - 1)
     examples = checkpointed(user_features(events, [F.date_sub(holdout, lead) for lead in (0, *TRAINING_LEADS)]))
-    model = Classifier.fit(examples.where(F.col("cutoff") < holdout), FEATURES, "churned")
+    training = examples.where(F.col("cutoff") < holdout)
+    model = Classifier.fit(training, FEATURES, "churned", prior={"days_away": LOOKBACK_DAYS})
     model.save(f"{output}/model")
 
     scored = model.score(examples.where(F.col("cutoff") == holdout), "churn_score")

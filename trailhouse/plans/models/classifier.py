@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.ml import PipelineModel
@@ -29,14 +29,18 @@ class Classifier:
         self._model = model
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> Classifier:
+    def fit(
+        cls, examples: DataFrame, features: Sequence[str], label: str, prior: Mapping[str, float] | None = None
+    ) -> Classifier:
         """Learn the probability of a boolean label.
 
         One blank example of each outcome is added, so that history with only one outcome, or with no
-        examples at all, still gives a model.
+        examples at all, still gives a model. ``prior`` sets features of the positive one, which tells
+        such a model which way to lean.
         """
         columns = [F.col(name).cast("double") for name in (label, *features)]
-        blanks = examples.sparkSession.range(2, numPartitions=1).select("id", *(F.lit(0.0) for _ in features))
+        leanings = (F.col("id") * (prior or {}).get(name, 0.0) for name in features)
+        blanks = examples.sparkSession.range(2, numPartitions=1).select("id", *leanings)
         assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
         regression = GeneralizedLinearRegression(
             family="binomial",
@@ -53,6 +57,7 @@ class Classifier:
 
     @classmethod
     def load(cls, path: str) -> Classifier:
+        """A model that was saved earlier."""
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:

@@ -51,12 +51,12 @@ def forecast_hourly_traffic(events: DataFrame, output: str) -> DataFrame:
         rmse_of_repeating=F.sqrt(F.avg((repeated - actual) ** 2)),
     )
     report_quality(events.sparkSession, output, {**errors, "weight_of_smooth": trust})
-    hour_start = F.timestamp_micros(F.unix_micros(holdout) + F.col("hour") * micros(HOUR))
+    hour_start = F.timestamp_micros(F.unix_micros(holdout) + F.col("hour_of_week") * micros(HOUR))
     return forecasts.select("host", hour_start.alias("hour_start"), actual, forecast)
 
 
 def _two_forecasts(counts: DataFrame) -> DataFrame:
-    """Hours 0 to 167 of each host that has negative hours: ``smooth``, ``repeated`` and ``actual``."""
+    """Per host and hour of the week from ``hour`` 0 on: ``smooth`` and ``repeated`` forecast, and ``actual``."""
     hour, events = F.col("hour"), F.col("events")
     past = counts.where(hour < 0)
     ceilings = past.groupBy("host").agg(F.percentile(events, SURGE_QUANTILE).alias("ceiling"))
@@ -68,16 +68,19 @@ def _two_forecasts(counts: DataFrame) -> DataFrame:
     lowest, highest = (bound * last_week for bound in VOLUME_BOUNDS)
     volume = F.greatest(lowest, F.least(highest, F.sum(F.col("calm") * VOLUME_DECAY**weeks_back) / total_weight))
     shares = _rhythm(calm.where(weeks_back < RHYTHM_WEEKS))
-    smooth = calm.groupBy("host").agg(volume.alias("volume")).select("host", "volume", F.posexplode(shares))
+    smooth = (
+        calm.groupBy("host")
+        .agg(volume.alias("volume"))
+        .select("host", "volume", F.posexplode(shares).alias("hour_of_week", "share"))
+        .select("host", "hour_of_week", (F.col("volume") * F.col("share")).alias("smooth"))
+    )
 
     around = (
         counts.where(hour.between(-HOURS_PER_WEEK, HOURS_PER_WEEK - 1))
-        .groupBy("host", F.pmod(hour, F.lit(HOURS_PER_WEEK)).alias("pos"))
+        .groupBy("host", F.pmod(hour, F.lit(HOURS_PER_WEEK)).alias("hour_of_week"))
         .agg(F.sum(F.when(hour < 0, events)).alias("repeated"), F.sum(F.when(hour >= 0, events)).alias("actual"))
     )
-    return smooth.join(around, ["host", "pos"], "left").fillna(0).select(
-        "host", F.col("pos").alias("hour"), (F.col("volume") * F.col("col")).alias("smooth"), "repeated", "actual"
-    )
+    return smooth.join(around, ["host", "hour_of_week"], "left").fillna(0)
 
 
 def _rhythm(calm: DataFrame) -> Column:

@@ -53,6 +53,7 @@ def typed_requests(log: DataFrame) -> DataFrame:
 
 
 def is_server_error() -> Column:
+    """Whether a typed request failed on our side."""
     return F.col("status").between(500, 599)
 
 

@@ -30,6 +30,7 @@ class BatchLog:
         return [name for name in self.location.names(pattern) if name[0].isalnum()]
 
     def has_load(self, load_id: str) -> bool:
+        """Whether a batch of this id is published."""
         return (self.location / checked_load_id(load_id)).exists()
 
     def append(self, rows: DataFrame, load_id: str) -> None:

@@ -68,10 +68,12 @@ class Generations(NamedTuple):
         return partition.generation >= first and partition.generation in self.finished
 
     def after_rewrite(self, generation: int, days: Iterable[date]) -> Generations:
+        """The state once a new generation has replaced some days."""
         rewritten = {day.isoformat(): generation for day in days}
         return Generations([*self.finished, generation], self.first_of_day | rewritten)
 
     def days_rewritten_after(self, generation: int) -> set[date]:
+        """The days that a later generation than this one has replaced."""
         return {date.fromisoformat(day) for day, first in self.first_of_day.items() if first > generation}
 
 
@@ -139,6 +141,7 @@ class DayTable:
         return None if days is None else [date.fromisoformat(day) for day in days]
 
     def has_load(self, load_id: str) -> bool:
+        """Whether a load of this id has finished."""
         return self.days_of_load(load_id) is not None
 
     def days_changed_since(self, position: dict[str, Any] | None) -> tuple[set[date], dict[str, Any]]:

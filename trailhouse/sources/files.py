@@ -31,6 +31,7 @@ class Location:
         return system.exists(path)
 
     def make_folder(self) -> None:
+        """Create the folder if it is absent."""
         system, path = self._resolved()
         if not system.exists(path):
             system.mkdirs(path)
@@ -56,6 +57,7 @@ class Location:
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
     def write_json(self, value: Any) -> None:
+        """Write a small file, making its folder if need be."""
         system, path = self._resolved()
         stream = system.create(path, True)
         try:
@@ -106,6 +108,7 @@ class Note:
         return None
 
     def write(self, value: Any) -> None:
+        """Save a list or object as the latest value."""
         self._file(self._folder.count("*.json") + 1).write_json(value)
 
     def _file(self, number: int) -> Location:

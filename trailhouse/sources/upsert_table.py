@@ -48,6 +48,7 @@ class UpsertTable:
         return self._current() == (0, [])
 
     def has_load(self, load_id: str) -> bool:
+        """Whether an upsert of this id has finished."""
         return bool(self._changes.load_ids(f"{'?' * len(_label(0))}-{checked_load_id(load_id)}"))
 
     def upsert(self, changes: DataFrame, load_id: str) -> None:

@@ -33,6 +33,7 @@ class Reach:
         return cls(frozenset(days), instant_at(start), instant_at(end)) if days else None
 
     def including(self, instant: datetime) -> Reach:
+        """A reach that also holds a UTC instant."""
         return Reach(self.days | {instant.date()}, min(self.start, instant), max(self.end, instant))
 
     def widened(self, before: timedelta = timedelta(0), after: timedelta = timedelta(0)) -> Reach:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.functions.times import MINUTE, micros, micros_between, slot_number
+from trailhouse.operators.joins import lookup_join
 from trailhouse.plans.identity.links import id_changes
-from trailhouse.session import cached, run_concurrently
+from trailhouse.session import run_concurrently
 from trailhouse.sources.batch_log import BatchLog
 from trailhouse.sources.day_table import LOAD_ID, DayTable
 from trailhouse.streaming.jobs import StreamJob
@@ -53,15 +54,14 @@ class PreLoginEvents(StreamJob):
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         is_sign_in = F.col("new_user_id").isNotNull()
-        with cached(batch):
-            if (reach := Reach.of(batch)) is None:
-                return
-            run_concurrently(
-                batch.sparkSession,
-                lambda: self._events.append(batch.where(~is_sign_in).select(*_EVENT), load_id),
-                lambda: self._sign_ins.append(batch.where(is_sign_in).select(*_SIGN_IN), load_id),
-            )
-        self.pairs.append(self._new_pairs(reach, load_id), load_id)
+        reach, _, _ = run_concurrently(
+            batch.sparkSession,
+            lambda: Reach.of(batch),
+            lambda: self._events.append(batch.where(~is_sign_in).select(*_EVENT), load_id),
+            lambda: self._sign_ins.append(batch.where(is_sign_in).select(*_SIGN_IN), load_id),
+        )
+        if reach:
+            self.pairs.append(self._new_pairs(reach, load_id), load_id)
 
     def _new_pairs(self, reach: Reach, load_id: str) -> DataFrame:
         """The join also matches on a time slot, which spreads an endless session over many tasks."""
@@ -76,5 +76,5 @@ class PreLoginEvents(StreamJob):
             .withColumnRenamed("event_time", "identified_at")
         )
         in_lookback = micros_between("event_time", "identified_at").between(0, micros(self.lookback))
-        joined = events.withColumn("slot", slot).join(sign_ins, [*_VISITOR, "slot"])
+        joined = lookup_join(events.withColumn("slot", slot), sign_ins, [*_VISITOR, "slot"], "inner")
         return joined.where(in_lookback & (is_new | F.col("is_new_sign_in")))

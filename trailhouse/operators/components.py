@@ -24,7 +24,7 @@ LINKS_PER_PIECE = 2_000_000
 
 
 def connected_components(links: DataFrame, links_per_piece: int = LINKS_PER_PIECE) -> DataFrame:
-    """For each ``node`` in two columns of non-null text ids, its ``component`` and that one's ``size``.
+    """For each ``node`` in two columns of non-null ids, its ``component`` and that one's ``size``.
 
     A component is named by its smallest node. ``links_per_piece`` bounds what a task holds in memory.
     """
@@ -45,6 +45,7 @@ def connected_components(links: DataFrame, links_per_piece: int = LINKS_PER_PIEC
 def _contract(links: DataFrame, links_per_piece: int) -> tuple[DataFrame, DataFrame | None]:
     """One pass: each node's leader, and the links left between leaders, if any."""
     one, other = map(F.col, links.columns)
+    id_type = links.dtypes[0][1]
     both_ways = F.array(
         F.struct(one.alias("near"), other.alias("far")), F.struct(other.alias("near"), one.alias("far"))
     )
@@ -53,7 +54,7 @@ def _contract(links: DataFrame, links_per_piece: int) -> tuple[DataFrame, DataFr
         .hint("rebalance", "near")
         .sortWithinPartitions("near")
         .withColumns({"near_rank": F.xxhash64("near"), "far_rank": F.xxhash64("far")})
-        .mapInArrow(partial(kernels.local_roots, max_links=links_per_piece), "node string, root string")
+        .mapInArrow(partial(kernels.local_roots, max_links=links_per_piece), f"node {id_type}, root {id_type}")
     )
     by_rank = Window.partitionBy("node").orderBy(F.xxhash64("root"), "root")
     ranked = roots.withColumns({"leader": F.first("root").over(by_rank), "place": F.row_number().over(by_rank)})

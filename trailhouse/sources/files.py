@@ -30,6 +30,11 @@ class Location:
         system, path = self._resolved()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        system, path = self._resolved()
+        return system.getContentSummary(path).getLength()
+
     def make_folder(self) -> None:
         """Create the folder if it is absent."""
         system, path = self._resolved()
@@ -56,15 +61,19 @@ class Location:
         if not system.rename(path, target._resolved()[1]):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
-    def write_json(self, value: Any) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Write a small file, making its folder if need be."""
         system, path = self._resolved()
         stream = system.create(path, True)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, value: Any) -> None:
+        """Write a list or object as a small file."""
+        self.write_bytes(json.dumps(value).encode())
+
     def read_json(self) -> Any:
         """The file's list or object, or None if the file is absent or its writer was cut off."""
         system, path = self._resolved()

@@ -2,10 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhouse.llm import mixing, quality, substring_dedup, tables, url_filter
+from trailhouse.llm import (
+    likelihood,
+    mixing,
+    near_dedup,
+    neighbours,
+    quality,
+    substring_dedup,
+    tables,
+    tokens,
+    url_filter,
+    warc,
+)
+from trailhouse.llm.columns import in_fold
+from trailhouse.llm.lattice import SubwordModel
+from trailhouse.llm.minhash import Similarity
+from trailhouse.session import new_work_folder
+
+SUBWORD_FILE = "piece_bpe_32k.model"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # Host, path prefix and verdict.
 URL_RULES = [
@@ -18,6 +38,17 @@ URL_RULES = [
 MIX = mixing.Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def lattice_likelihood(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's probability under a subword model and a word model, with a seventh of them held out."""
+    model = SubwordModel.from_file(tokenizer_file(SUBWORD_FILE, tokenizer_dir))
+    return likelihood.score_documents(tables.documents(spark, data_dir), model, held_out=in_fold(7, 2))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 100-byte strings that occur earlier, and a digest of what it keeps."""
     cut = substring_dedup.remove_repeated_passages(tables.documents(spark, data_dir).select("doc_id", "text"))
@@ -37,6 +68,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(tables.pages(spark, data_dir).select("page_id", "url"), rules).drop("url")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class among those whose three-word shingles overlap by 85%, and whether it is the first."""
+    similarity = Similarity(shingle_words=3, min_percent=85)
+    return near_dedup.near_duplicate_classes(tables.documents(spark, data_dir), similarity)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of what those decode to."""
+    ranks = tokenizer_file(RANKS_FILE, tokenizer_dir)
+    encoded = tokens.encode_documents(tables.documents(spark, data_dir).select("doc_id", "text"), ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        "token_ids",
+    )
+    return tokens.decode_documents(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of the sources takes from each document."""
     return mixing.plan_mix(tables.documents(spark, data_dir), MIX).drop("slices")
@@ -45,3 +94,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule counts, and whether it stays given the record of its source."""
     return quality.judge_documents(tables.documents(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product."""
+    return neighbours.nearest_neighbours(tables.embeddings(spark, data_dir), F.col("vec_id") % 20 == 0, count=20)
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages as they come back from archives that were written as whole-file streams and then normalised."""
+    folder = new_work_folder(spark, "archives")
+    warc.write_pages(tables.pages(spark, data_dir), f"{folder}/monolithic")
+    warc.normalise(spark, f"{folder}/monolithic", f"{folder}/seekable")
+    return warc.page_inventory(spark, f"{folder}/seekable")

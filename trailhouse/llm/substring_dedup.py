@@ -31,7 +31,7 @@ from trailhouse.functions.expressions import quoted
 from trailhouse.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges, run_starts
 from trailhouse.llm.columns import or_empty
 from trailhouse.llm.suffixes import longest_previous_factors, merged_spans, minimizer_runs
-from trailhouse.llm.tasks import prepare_workers
+from trailhouse.llm.tasks import map_groups
 
 SHARD_BYTES = 4 * 2**20
 CROWDED_RUNS = 8_192
@@ -39,6 +39,7 @@ CROWDED_RUNS = 8_192
 _SUFFIXES_PER_SORT = 2**14
 _OFFSET_BITS = 32
 _LAST_ID = np.iinfo(np.int64).max
+_COUNTS = "minimizer long, shard long, runs long"
 _EXCERPTS = "minimizer long, doc_id long, start long, length int, excerpt binary"
 _RESULTS = "n_bytes long, kept binary, removed_spans array<struct<start: long, end: long>>"
 
@@ -60,8 +61,6 @@ def remove_repeated_passages(
     A null text is empty. Null ids come last. Rows that share an id, repeated rows too, are separate documents
     in an arbitrary but repeatable order, so just one of them keeps what they have in common.
     """
-    spark = docs.sparkSession
-    prepare_workers(spark)
     results = StructType.fromDDL(_RESULTS)
     passed_on = [name for name in docs.columns if name.lower() not in ("text", *results.names)]
     shard_count = math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
@@ -78,9 +77,7 @@ def remove_repeated_passages(
         return shards().groupBy("shard").cogroup(rows.groupBy("shard")).applyInArrow(step, schema)
 
     repeated = (
-        shards()
-        .groupBy("shard")
-        .applyInArrow(partial(_count_minimizers, depth=min_bytes), "minimizer long, shard long, runs long")
+        map_groups(shards(), ["shard"], partial(_count_minimizers, depth=min_bytes), _COUNTS)
         .withColumn("runs", F.sum("runs").over(Window.partitionBy("minimizer")))
         .where(F.col("runs") > 1)
         .select("shard", "minimizer", (F.col("runs") > crowded_runs).alias("is_crowded"))

@@ -59,6 +59,18 @@ def with_batch_columns(
     return extended.toDF(*keep, *computed.names)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Turn each group of ``rows`` into a table. The keys must keep every group small."""
+
+    def each(group: pa.Table) -> pa.Table:
+        return function(group)
+
+    prepare_workers(rows.sparkSession)
+    return rows.groupBy(*keys).applyInArrow(each, schema)
+
+
 def _mapped(rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence[Any]], schema: StructType) -> DataFrame:
     names = schema.names
 

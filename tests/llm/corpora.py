@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Sequence
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse.sources.frames import local_frame
@@ -59,3 +61,8 @@ def documents(
     """A documents table, by default with the texts' positions as ids."""
     columns = zip(ids or range(len(texts)), texts, sources or ["web"] * len(texts), strict=True)
     return local_frame(spark, [(i, text, "xx", source, len(text or "")) for i, text, source in columns], DOCUMENTS)
+
+
+def write_table(rows: DataFrame, folder: Path, name: str) -> None:
+    """Store rows as a table of the dataset in a folder."""
+    pq.write_table(rows.toArrow(), folder / f"{name}.parquet")

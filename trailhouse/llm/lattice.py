@@ -72,7 +72,8 @@ class SubwordModel:
         after = after[:-1] + (np.log(frequencies) - before[ends]).repeat(ends - starts + 1)
         counts = np.zeros(len(self.pieces))
         for base in range(0, len(data), _BYTES_PER_STEP):
-            for length, stops, pieces in self._trie.matches(data, np.arange(base, min(base + _BYTES_PER_STEP, len(data)))):
+            offsets = np.arange(base, min(base + _BYTES_PER_STEP, len(data)))
+            for length, stops, pieces in self._trie.matches(data, offsets):
                 uses = np.exp(before[stops - length] + self.log_probabilities[pieces] + after[stops])
                 counts += np.bincount(pieces, uses, len(counts))
         return counts

@@ -54,20 +54,18 @@ def score_documents(
     count each time. Without training rows, the model keeps its weights and every ``base_score`` is 0.
     """
     spark = docs.sparkSession
-    texts = docs.select(
-        document_key("text").alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), or_empty("text").alias("text")
-    )
+    is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    texts = docs.select(document_key("text").alias("key"), is_held_out, or_empty("text").alias("text"))
     counts = word_counts(texts.where(~F.col("held_out")))
-    total, distinct, ends = counts.agg(
-        F.sum("count"), F.count("*"), F.sum(F.when(F.col("word") == _END_WORD, F.col("count")))
-    ).fillna(0).first()
+    end_count = F.sum(F.when(F.col("word") == _END_WORD, F.col("count"))).alias("ends")
+    total, distinct, ends = counts.agg(F.sum("count"), F.count("*"), end_count).fillna(0).first()
     words = counts.where(F.col("word") != _END_WORD)
     model = adapted(model, words, ends, adaptation_steps)
     short = words.where(F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)
     scorer = spark.sparkContext.broadcast(_Scorer(model, _most_frequent(short, frequent_words).toArrow()))
 
-    summaries = with_batch_columns(texts, F.col("text"), lambda batch: scorer.value(batch), _SUMMARY, ["key", "held_out"])
-    summaries = written(summaries, "document-summaries")
+    summed = with_batch_columns(texts, F.col("text"), lambda batch: scorer.value(batch), _SUMMARY, ["key", "held_out"])
+    summaries = written(summed, "document-summaries")
     scored = summaries.drop("rare").join(_rare_word_sums(summaries, words), "key", "left")
     n_tokens = F.col("n_words") + 1
     count_logs = F.col("frequent_logs") + F.coalesce("rare_logs", F.lit(0.0)) + math.log10(ends + 1)

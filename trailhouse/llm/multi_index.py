@@ -74,7 +74,8 @@ class MultiIndex:
         Step s probes table s mod m with s div m flipped bits. Steps 0 to r retrieve every code within r bits.
         """
         own_keys = (code + _TABLE_ORIGINS).tolist()
-        keys = np.concatenate([own_keys[step % SUBSTRINGS] ^ _FLIPS[step // SUBSTRINGS] for step in range(first, last + 1)])
+        steps = (divmod(step, SUBSTRINGS) for step in range(first, last + 1))
+        keys = np.concatenate([own_keys[table] ^ _FLIPS[bits] for bits, table in steps])
         return self._rows[ranges(self._starts[keys], self._counts[keys])]
 
     def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:

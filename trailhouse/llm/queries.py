@@ -16,6 +16,7 @@ from trailhouse.llm import (
     substring_dedup,
     tables,
     tokens,
+    toxicity,
     url_filter,
     warc,
 )
@@ -68,6 +69,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(tables.pages(spark, data_dir).select("page_id", "url"), rules).drop("url")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from the labels of four fifths of them."""
+    docs, held_out = tables.documents(spark, data_dir), in_fold(5, 0)
+    model = toxicity.train(docs, tables.labels(spark, data_dir).where(~held_out))
+    return toxicity.score_documents(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class among those whose three-word shingles overlap by 85%, and whether it is the first."""
     similarity = Similarity(shingle_words=3, min_percent=85)

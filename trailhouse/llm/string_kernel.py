@@ -21,7 +21,7 @@ from trailhouse.llm.arrays import binary_array, flat_bytes, list_array, offsets_
 
 SUBSEQUENCE_LENGTH = 4
 MAX_GAPS = 2
-GAP_DECAY = 0.6
+GAP_DECAY = 0.8
 # The normalised kernel is raised to this power, so that words which merely share a syllable count for little.
 SHARPNESS = 2
 
@@ -30,6 +30,7 @@ MAX_WORD_CHARACTERS = 48
 MIN_SPACED_LETTERS = 4
 
 _WORDS_PER_STEP = 256
+_SENTENCES_PER_STEP = 2_048
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -74,13 +75,18 @@ class Sentences:
         codes = distinct.indices.to_numpy()[ranges(offsets_of(part_counts)[tokens], counts)]
         return cls(distinct.dictionary, codes, starts, owners.repeat(counts)[starts])
 
+    @property
+    def lengths(self) -> np.ndarray:
+        """Per sentence: its number of words."""
+        return np.diff(self.starts, append=len(self.codes))
+
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         """Per sentence: the sum of a value of each of its words."""
         return np.add.reduceat(word_values[self.codes], self.starts)
 
     def word_lists(self, chosen: np.ndarray) -> pa.ListArray:
         """The words of some sentences."""
-        lengths = np.diff(self.starts, append=len(self.codes))[chosen]
+        lengths = self.lengths[chosen]
         return list_array(self.words.take(self.codes[ranges(self.starts[chosen], lengths)]), offsets_of(lengths))
 
 
@@ -103,6 +109,17 @@ class Landmarks:
             matrix[chosen] = values
         return matrix
 
+    def sentence_kernel(self, sentences: pa.ListArray) -> np.ndarray:
+        """The kernel of each non-empty list of words with each landmark."""
+        matrix = np.zeros((len(sentences), len(self.words)), np.float32)
+        for base in range(0, len(sentences), _SENTENCES_PER_STEP):
+            part = sentences[base : base + _SENTENCES_PER_STEP]
+            encoded = part.flatten().dictionary_encode()
+            of_words, bounds = self.kernel(encoded.dictionary), offsets_of(part.value_lengths().to_numpy())
+            for row, codes in enumerate(np.split(encoded.indices.to_numpy(), bounds[1:-1]), base):
+                matrix[row] = of_words[codes].sum(axis=0)
+        return matrix
+
     def expansion(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
         """``kernel(words) @ coefficients``, without holding the matrix."""
         sums = np.zeros(len(words))

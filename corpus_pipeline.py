@@ -39,8 +39,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ranks = tokenizer_file(RANKS_FILE)
     sealed = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     encoded = tokens.encode_documents(sealed, ranks).drop("token_offsets")
-    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": F.sha2("decoded", 256) == F.col("text_sha256")}
-    return tokens.decode_documents(encoded, ranks, keep_ids=True).withColumns(checks).drop("decoded")
+    return (
+        tokens.decode_documents(encoded, ranks, keep_ids=True)
+        .withColumn("n_tokens", F.size("token_ids").cast("long"))
+        .withColumn("round_trips", F.sha2("decoded", 256) == F.col("text_sha256"))
+        .drop("decoded")
+    )
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import base64
 import json
 import re
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tests.comparing import assert_same_rows, records_of, rows_of, run_sql
 from tests.samples import action, at, data_files, event, events_frame, frame, iso, raw_record, record, request
 from tests.stopping import stopped_at
 from trailhouse import schemas
+from trailhouse.plans.analytics.revenue import daily_revenue
 from trailhouse.plans.ingest import queries, steps
 from trailhouse.plans.ingest.capture import Capture, captured_calls, with_visitor_ids
 from trailhouse.plans.ingest.collect import Collector, answer_requests, shard_number
@@ -25,7 +27,6 @@ from trailhouse.plans.ingest.shards import publish_shards
 from trailhouse.sources import datasets
 from trailhouse.sources.batch_log import BatchLog
 from trailhouse.sources.day_table import DayTable
-from trailhouse.sources.event_table import MAX_PROPERTY_COLUMNS
 from trailhouse.sql_specs import spec_sql
 
 
@@ -182,13 +183,16 @@ def test_times_at_the_ends_of_the_calendar_do_not_stop_the_loader(spark, warehou
     assert warehouse.events.read_load(report.load_id).count() == 3
 
 
-def test_a_flood_of_keys_loses_none(spark, warehouse):
-    records = [record({f"key{number}": number, "plan": None}) for number in range(MAX_PROPERTY_COLUMNS + 50)]
-    Loader(warehouse).run(frame(spark, records, schemas.RECORDS))
+def test_a_flood_of_keys_loses_none_and_blocks_no_later_key(spark, warehouse):
+    junk = {f"key{number}": number for number in range(1_500)}
+    order = {"event_type": "Order Completed", "order_id": "o", "amount": "10.00", "currency": "USD"}
+    for data in (junk, order):
+        Loader(warehouse).run(frame(spark, [record(data)], schemas.RECORDS))
     usage = {row.column_name: row.filled_rows for row in column_usage(warehouse.events.read()).collect()}
-    assert len(warehouse.events.property_columns()) == MAX_PROPERTY_COLUMNS
-    assert [usage[f"key{number}"] for number in range(len(records))] == [1] * len(records)
-    assert warehouse.events.read().select(warehouse.events.props()).distinct().count() == len(records)
+    assert warehouse.events.property_columns().keys() == {*junk, *order} - {"event_type"}
+    assert {usage[key] for key in junk} == {1}
+    assert rows_of(daily_revenue(warehouse.events.read()).select("currency", "revenue")) == [("USD", Decimal(10))]
+    assert rows_of(warehouse.sql("SELECT max(order_id), max(key1499) FROM events")) == [("o", "1499")]
 
 
 def test_an_empty_batch_creates_both_tables(spark, warehouse):

@@ -18,7 +18,6 @@ from trailhouse import schemas
 from trailhouse.plans.ingest.load import Loader
 from trailhouse.sources import files
 from trailhouse.sources.batch_log import BatchLog
-from trailhouse.sources.event_table import OVERFLOW
 from trailhouse.sources.files import Location, Note
 from trailhouse.sources.frames import local_frame
 from trailhouse.sources.loads import content_load_id
@@ -97,12 +96,14 @@ def test_clashing_keys_get_columns_of_their_own(spark, warehouse):
     assert len(warehouse.sql("SELECT * FROM events").columns) == len(schemas.EVENTS) + len(keys)
 
 
-def test_properties_beyond_the_column_limit_are_kept(spark, tmp_path):
-    narrow = Warehouse(spark, str(tmp_path), max_property_columns=2)
-    Loader(narrow).run(frame(spark, [record({"z": "1", "a": "2"}), record({"z": "3", "b": 4})], schemas.RECORDS))
-    Loader(narrow).run(frame(spark, [record({"c": "5", "d": None, "e": "6", "a": "7"})], schemas.RECORDS))
-    assert narrow.events.schema().names[len(schemas.EVENTS) :] == ["a", "z", OVERFLOW]
-    assert rows_of(narrow.events.read().select(narrow.events.props())) == [("a=2|z=1",), ("a=7|c=5|e=6",), ("b=4|z=3",)]
+def test_the_stored_keys_do_not_depend_on_batch_boundaries(spark, tmp_path):
+    records = [record({"z": "1", "A": "2"}), record({"z": "3", "b": 4}), record({"d": None, "a": "7"})]
+    for name, batches in (("whole", [records]), ("split", [records[:1], records[1:]])):
+        tables = Warehouse(spark, str(tmp_path / name))
+        for batch in batches:
+            Loader(tables).run(frame(spark, batch, schemas.RECORDS))
+        assert tables.events.property_columns().keys() == {"A", "a", "b", "d", "z"}
+        assert rows_of(tables.events.read().select(tables.events.props())) == [("A=2|z=1",), ("a=7",), ("b=4|z=3",)]
 
 
 def test_sql_leaves_other_tables_of_the_same_name_alone(spark, warehouse):

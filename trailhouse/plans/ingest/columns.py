@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.functions.expressions import quoted
-from trailhouse.functions.json_text import STRING_MAP
 from trailhouse.functions.web import ascii_lower
 from trailhouse.plans.ingest.decode import decode_records, event_records
 from trailhouse.schemas import sent_key
-from trailhouse.sources.event_table import OVERFLOW
 from trailhouse.sources.frames import local_frame
 
 _MASK_BITS = 30
@@ -41,15 +39,10 @@ def preview_new_columns(records: DataFrame, existing: Collection[str]) -> DataFr
 
 
 def column_usage(events: DataFrame) -> DataFrame:
-    """For each column of an events table, and each overflowing key: how many rows fill it, and since when."""
-    in_columns = events.drop(OVERFLOW)
-    keys = [sent_key(field) for field in in_columns.schema]
+    """For each column of an events table: how many rows fill it, and since when."""
+    keys = [sent_key(field) for field in events.schema]
     names = local_frame(events.sparkSession, [(key,) for key in keys], "column_name string")
-    fills = names.unionByName(_column_fills(in_columns, keys), allowMissingColumns=True)
-    if OVERFLOW in events.columns:
-        entries = events.select("event_time", F.explode(F.from_json(OVERFLOW, STRING_MAP)))
-        fills = fills.union(entries.select("key", F.isnotnull("value"), F.lit(1), "event_time"))
-
+    fills = names.unionByName(_column_fills(events, keys), allowMissingColumns=True)
     filled_rows = F.zeroifnull(F.sum(F.when(F.col("is_filled"), F.col("rows"))))
     usage = fills.groupBy("column_name").agg(
         filled_rows.alias("filled_rows"), F.min(F.when(F.col("is_filled"), F.col("first_time"))).alias("first_time")

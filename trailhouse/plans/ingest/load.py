@@ -58,10 +58,10 @@ class Loader:
         """
         if report := self.report(load_id):
             return report
-        warehouse, report = self.warehouse, _count_verdicts(batch, load_id)
+        warehouse, (report, keys) = self.warehouse, _take_stock(batch, load_id)
         warehouse.create_tables()
         writes = [
-            (report.events, lambda: warehouse.events.append_payloads(event_rows(batch), load_id)),
+            (report.events, lambda: warehouse.events.append_payloads(event_rows(batch), load_id, keys)),
             (report.identifies, lambda: warehouse.identifies.append(identify_rows(batch), load_id)),
             (report.quarantined, lambda: self.set_aside(batch, load_id)),
         ]
@@ -101,6 +101,12 @@ def unknown_record_types(records: DataFrame) -> DataFrame:
     )
 
 
-def _count_verdicts(decoded: DataFrame, load_id: str) -> LoadReport:
-    counts = [F.count_if(F.col("verdict") == verdict) for verdict in (EVENT_RECORD, IDENTIFY_RECORD, UNKNOWN)]
-    return LoadReport(load_id, *decoded.agg(*counts, F.count_if(is_bad())).first())
+def _take_stock(decoded: DataFrame, load_id: str) -> tuple[LoadReport, list[str]]:
+    """The counts of a batch and the property keys of its events, in one pass. Each record counts under a null key."""
+    verdict = F.col("verdict")
+    keys = F.when(verdict == EVENT_RECORD, F.array_except(F.map_keys("data"), F.lit(schemas.EVENTS.names)))
+    no_key = F.array(F.lit(None).cast("string"))
+    keyed = decoded.select(verdict, F.explode(F.coalesce(F.concat(keys, no_key), no_key)).alias("key"))
+    counts = [F.count_if(verdict == name) for name in (EVENT_RECORD, IDENTIFY_RECORD, UNKNOWN)]
+    by_key = {key: figures for key, *figures in keyed.groupBy("key").agg(*counts, F.count_if(is_bad())).collect()}
+    return LoadReport(load_id, *by_key.pop(None, (0, 0, 0, 0))), list(by_key)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,25 +11,14 @@ from pyspark.sql.types import StringType, StructField
 
 from trailhouse import schemas
 from trailhouse.functions.expressions import quoted
-from trailhouse.functions.json_text import STRING_MAP, join_pairs, without_keys
 from trailhouse.sources.day_table import LAYOUT_COLUMNS, DayTable
 
-MAX_PROPERTY_COLUMNS = 1_000
-
-# Holds, as a JSON object, the properties that came after the table had reached its widest.
-OVERFLOW = "overflow_properties"
-
 
 class EventTable(DayTable):
-    """A day table that widens as events bring new keys.
-
-    Anyone can send any key, so the number of columns is limited. Beyond the limit nothing is lost:
-    further properties are kept together in one JSON column.
-    """
+    """A day table that widens as events bring new keys. Every key gets a column, however many there are."""
 
-    def __init__(self, spark: SparkSession, path: str, max_property_columns: int = MAX_PROPERTY_COLUMNS) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, schemas.EVENTS)
-        self.max_property_columns = max_property_columns
 
     def property_columns(self) -> dict[str, str]:
         """The name of each property's column, by its key as sent."""
@@ -38,7 +27,7 @@ class EventTable(DayTable):
     def widen(self, keys: Collection[str]) -> dict[str, str]:
         """Add a string column for each key that has none, and return the columns of all properties."""
         columns = self.property_columns()
-        taken = {_folded(name) for name in (*self.schema().names, *LAYOUT_COLUMNS, OVERFLOW)}
+        taken = {_folded(name) for name in (*self.schema().names, *LAYOUT_COLUMNS)}
         added = []
         # Of keys that differ only by case, the one in lower case gets the plain name.
         for key in sorted(set(keys) - set(columns), key=lambda key: (key.lower(), key.swapcase(), key)):
@@ -55,47 +44,31 @@ class EventTable(DayTable):
         properties = (F.col(quoted(name)).cast("string").alias(columns[key]) for name, key in keys.items())
         self.append(events.select(*schemas.EVENTS.names, *properties), load_id, sort=sort)
 
-    def append_payloads(self, events: DataFrame, load_id: str) -> None:
-        """Append events that have the base columns and a ``properties`` map. They are read twice."""
+    def append_payloads(self, events: DataFrame, load_id: str, keys: Collection[str] | None = None) -> None:
+        """Append events that have the base columns and a ``properties`` map; see ``conform``."""
         if not self.has_load(load_id):
-            self.append(self.conform(events), load_id)
+            self.append(self.conform(events, keys), load_id)
+
+    def conform(self, events: DataFrame, keys: Collection[str] | None = None) -> DataFrame:
+        """Widen the table for the keys in ``properties``, and spread that map over their columns.
 
-    def conform(self, events: DataFrame) -> DataFrame:
-        """Widen the table for the keys in ``properties``, and spread that map over their columns."""
-        keys, overflows = self._keys_with_room(events)
+        Finding the ``keys`` takes a pass over the events, which a caller that knows them can save.
+        """
+        if keys is None:
+            keys = [key for [key] in events.select(F.explode(F.map_keys("properties"))).distinct().collect()]
         columns = self.widen(keys)
-        values = {columns[key]: F.try_element_at("properties", F.lit(key)) for key in keys}
-        if overflows:
-            if OVERFLOW not in self.schema().names:
-                self.add_columns([StructField(OVERFLOW, StringType())])
-            rest = without_keys(F.col("properties"), keys)
-            values[OVERFLOW] = F.when(F.size(rest) > 0, F.to_json(rest))
+        values = {columns[key]: F.try_element_at("properties", F.lit(key)) for key in sorted(keys)}
         return events.select(*schemas.EVENTS.names, *values.values()).toDF(*schemas.EVENTS.names, *values)
 
     def props(self, leave_out: Collection[str] = ()) -> Column:
         """A stored row's non-null properties as ``key=value|key=value``, in code point order of key."""
         columns = sorted((key, name) for key, name in self.property_columns().items() if key not in leave_out)
-        if OVERFLOW not in self.schema().names:
-            return F.concat_ws("|", *(F.concat(F.lit(f"{key}="), quoted(name)) for key, name in columns))
-        in_columns = F.create_map(*(part for key, name in columns for part in (F.lit(key), quoted(name))))
-        in_overflow = F.from_json(F.coalesce(OVERFLOW, F.lit("{}")), STRING_MAP)
-        filled = (F.map_filter(part, lambda _, value: value.isNotNull()) for part in (in_columns, in_overflow))
-        return join_pairs(F.map_concat(*filled))
+        return F.concat_ws("|", *(F.concat(F.lit(f"{key}="), quoted(name)) for key, name in columns))
 
     def fold_properties(self, rows: DataFrame) -> DataFrame:
         """Rows of this table with the base columns and ``props``: one shape however wide the table is."""
         return rows.select(*schemas.EVENTS.names, self.props().alias("props"))
 
-    def _keys_with_room(self, events: DataFrame) -> tuple[Sequence[str], bool]:
-        """The batch's keys that have or can get a column, commonest first, and whether others remain."""
-        known = self.property_columns()
-        room = max(0, self.max_property_columns - len(known))
-        usage = events.select(F.explode(F.map_keys("properties")).alias("key")).groupBy("key").count()
-        ranked = usage.orderBy(F.col("key").isin(*known).desc(), F.desc("count"), "key")
-        keys = [row["key"] for row in ranked.take(len(known) + room + 1)]
-        new_keys = [key for key in keys if key not in known]
-        return [key for key in keys if key in known] + new_keys[:room], len(new_keys) > room
-
 
 def _free_name(key: str, taken: Collection[str]) -> str:
     """The key itself if it can be a column name, else the key with a suffix hashed from it.

@@ -45,7 +45,12 @@ class Location:
         """The sorted relative paths that match a glob pattern; none if the folder is absent."""
         system, path = (self / pattern)._resolved()
         depth = pattern.count("/") + 1
-        matches = (status.getPath().toString() for status in system.globStatus(path) or ())
+        if not (statuses := system.globStatus(path)):
+            return []
+        # The JVM joins the paths, since fetching them one by one would take three calls each.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        matches = getattr(jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths).split("\0")
         return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
     def count(self, pattern: str) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trailhouse import schemas
 from trailhouse.session import new_work_folder, run_concurrently, session_settings
 from trailhouse.sources.day_table import EVENT_DAY, GENERATION, LAYOUT_COLUMNS, DayTable
-from trailhouse.sources.event_table import MAX_PROPERTY_COLUMNS, EventTable
+from trailhouse.sources.event_table import EventTable
 from trailhouse.sources.files import Location
 
 EVENTS = "events"
@@ -23,19 +23,13 @@ HISTORY_LOAD = "history"
 class Warehouse:
     """A folder with the ``events`` and ``identifies`` tables. Jobs keep their side tables in it too."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        database: str | None = None,
-        max_property_columns: int = MAX_PROPERTY_COLUMNS,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, database: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.database = database or f"trailhouse_{hashlib.sha256(self.path.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"Not a database name: {self.database!r}")
-        self.events = EventTable(spark, f"{self.path}/{EVENTS}", max_property_columns)
+        self.events = EventTable(spark, f"{self.path}/{EVENTS}")
         self.identifies = DayTable(spark, f"{self.path}/{IDENTIFIES}", schemas.IDENTIFIES)
         self.tables: dict[str, DayTable] = {EVENTS: self.events, IDENTIFIES: self.identifies}
 

@@ -91,6 +91,13 @@ def test_nested_values_become_compact_text_in_their_own_key_order(spark):
     assert fields == [("v", '{"z":[1,"a b","é"],"a":null}')]
 
 
+def test_a_repeated_nested_key_keeps_its_last_value_but_strings_stay_as_they_are(spark):
+    nested = '{"k": {"x": [1, "},"]}, "o": [{"k": 1, "k": 2, "k": 3}, {"k": 4}], "k": 2.50}'
+    lookalike = '{"k":1,"k":2}'
+    [fields] = evaluate(spark, [f'{{"v": {nested}, "s": {json.dumps(lookalike)}}}'], json_text.parse_object)
+    assert fields == [("v", '{"o":[{"k":3},{"k":4}],"k":2.50}'), ("s", lookalike)]
+
+
 def test_a_long_text_is_read_whole(spark):
     assert_read_like_python(spark, [json.dumps({"n": 1, "ip": "", "trace": 'line "x"\n' * 100_000})])
 

@@ -27,6 +27,7 @@ from trailhouse.plans.ingest.shards import publish_shards
 from trailhouse.sources import datasets
 from trailhouse.sources.batch_log import BatchLog
 from trailhouse.sources.day_table import DayTable
+from trailhouse.sources.warehouse import Warehouse
 from trailhouse.sql_specs import spec_sql
 
 
@@ -123,6 +124,30 @@ def test_payloads_hold_the_body_with_the_server_fields(spark, awkward_dir):
         assert (server_time, address) == (envelope["data"]["server_event_time"], envelope["data"]["ip_address"])
 
 
+def test_numbers_keep_their_value_and_type_on_every_path(spark, tmp_path):
+    numbers = ["12345678901234567.89", "1e-400", "1e400", "12345678.50"]
+    values = {f"n{place}": text for place, text in enumerate([*numbers, f'{{"k":[{",".join(numbers)}]}}'])}
+    members = ",".join(f'"{key}": {text}' for key, text in values.items())
+    exact = json.loads(f"{{{members}}}", parse_float=Decimal)
+
+    [call] = captured_calls(frame(spark, [action("track", properties=f"{{{members}}}")], schemas.ACTIVITY)).collect()
+    assert json.loads(call.body).items() >= values.items()
+
+    standard = f'"user_id":"u","client_event_time":"{iso(at())}"'
+    bodies = [f"{{{standard},{members}{forged}}}" for forged in ("", ',"ip_address":"forged"')]
+    requests = frame(spark, map(request, bodies), schemas.REQUESTS)
+    collector = Collector(spark, str(tmp_path / "collector"))
+    collector.run(requests)
+    for [payload] in collector.records.read().select("payload").collect():
+        assert json.loads(base64.b64decode(payload), parse_float=Decimal)["data"].items() >= exact.items()
+
+    staged, fused = (Warehouse(spark, str(tmp_path / name)) for name in ("staged", "fused"))
+    Loader(staged).run(collector.records.read())
+    ingest_requests(requests, fused)
+    for tables in (staged, fused):
+        assert records_of(tables.events.read().select(*values)) == [values] * 2
+
+
 def test_envelopes_by_route(spark, awkward_dir):
     expected = expected_envelopes(awkward_dir)
     for step, kind in ((steps.track_envelopes, "event"), (steps.identify_envelopes, "identify")):

@@ -2,13 +2,15 @@
 
 An object is read as ``map<string,string>``: a string stays as it is, null stays null and any other
 value becomes compact JSON text. ``from_json`` alone would overlook trailing text, answer a repeated
-key with its first value and hide which values were strings; the functions here close those gaps.
+key with its first value, round numbers to doubles and hide which values were strings; the functions
+here close those gaps.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,28 +25,61 @@ _STRICT = {
     "columnNameOfCorruptRecord": "fault",
 }
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_READS_AS_NON_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.E-]*)\z)'
+_READS_AS_NON_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*)\z)'
 _STRING_MARK = "s"
 
+# Patterns that begin with \G go on where the last match ended, so they never lose track of what is in a string.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_FRACTION = (
+    rf'\G((?:{_STRING}|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
+# A repeated key's earlier value is dropped if it is nested no deeper than this.
+_MAX_DROPPED_DEPTH = 16
+_NESTED = reduce(
+    lambda inner, _: rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{inner})*+[\]}}]', range(_MAX_DROPPED_DEPTH), "(?!)"
+)
+_COMPACT_VALUE = rf'(?>{_STRING}|{_NESTED}|[^",\[\]{{}}]++)'
+_NEXT_OVERRIDDEN_MEMBER = (
+    rf'\G((?:[^"]++|(?!({_STRING}):{_COMPACT_VALUE},(?:(?!\2:){_STRING}:{_COMPACT_VALUE},)*+\2:){_STRING})*+)'
+    rf"{_STRING}:{_COMPACT_VALUE},"
+)
+
 # Java tests single characters against a table, which is faster than testing ranges.
 _BASE64 = rf"\A[{string.ascii_letters}{string.digits}+/]*={{0,2}}\z"
 
 
-def parse_whole(text: Column, object_type: str, string_key: str) -> Column:
-    """``text`` as a map or struct type, or null unless all of it is one object of that type.
+def parse_whole(
+    text: Column, object_type: str, string_key: str, finish: Callable[[Column, Callable[[Column], Column]], Column]
+) -> Column:
+    """What ``finish`` makes of ``text`` as a map or struct type, or null unless all of it is one such object.
 
     The text is parsed in a list, followed by a seal: an object that holds the text's own hash under
     ``string_key``. The seal comes out second and last only if nothing trails the first value.
+
+    Numbers with a fraction or an exponent pass the parser as strings between two copies of the seal.
+    ``finish`` gets the parsed object, and a function that turns them back in any of its values.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{string_key}":"'), seal, F.lit('"}]}'))
 
-    def unsealed(parsed: Column) -> Column:
-        items = parsed["items"]
-        is_whole = parsed["fault"].isNull() & (F.size(items) == 2) & (F.get(items, 1)[string_key] == seal)
-        return F.when(is_whole, F.get(items, 0))
+    def parse(seal: Column) -> Column:
+        opening, closing = F.concat(F.lit("<"), seal, F.lit("<")), F.concat(F.lit(">"), seal, F.lit(">"))
+        quote = F.lit('"')
+        guarded = F.regexp_replace(text, _NEXT_FRACTION, F.concat(F.lit('$1"'), opening, F.lit("$2"), closing, quote))
+        sealed = F.concat(F.lit('{"items":['), guarded, F.lit(f',{{"{string_key}":"'), seal, F.lit('"}]}'))
+
+        def with_numbers(value: Column) -> Column:
+            guards = (F.concat(quote, opening), F.concat(closing, quote), opening, closing)
+            return F.when(value.contains(seal), reduce(F.replace, guards, value)).otherwise(value)
+
+        def unsealed(parsed: Column) -> Column:
+            items = parsed["items"]
+            is_whole = parsed["fault"].isNull() & (F.size(items) == 2) & (F.get(items, 1)[string_key] == seal)
+            return F.when(is_whole, finish(F.get(items, 0), with_numbers))
+
+        return let(F.from_json(sealed, f"items array<{object_type}>, fault string", _STRICT), unsealed)
 
-    return let(F.from_json(sealed, f"items array<{object_type}>, fault string", _STRICT), unsealed)
+    return let(F.xxhash64(text).cast("string"), parse)
 
 
 def keep_last_values(fields: Column) -> Column:
@@ -59,8 +94,22 @@ def keep_last_values(fields: Column) -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """The members of ``text`` if it is exactly one strict JSON object, else null."""
-    return let(parse_whole(text, STRING_MAP, "seal"), keep_last_values)
+    """The members of ``text`` if it is exactly one strict JSON object, else null. Numbers keep their spelling."""
+
+    def finish(fields: Column, with_numbers: Callable[[Column], Column]) -> Column:
+        def final(key: Column, value: Column) -> Column:
+            is_untidy = has_overridden_members(value) & ~F.array_contains(string_keys(text), key)
+            return F.when(is_untidy, F.regexp_replace(value, _NEXT_OVERRIDDEN_MEMBER, "$1")).otherwise(value)
+
+        exact = F.transform_values(keep_last_values(fields), lambda _, value: with_numbers(value))
+        return F.transform_values(exact, final)
+
+    return parse_whole(text, STRING_MAP, "seal", finish)
+
+
+def has_overridden_members(value: Column) -> Column:
+    """Whether a parsed value reads as nested JSON in which an object repeats a key."""
+    return (value.startswith("{") | value.startswith("[")) & value.rlike(_NEXT_OVERRIDDEN_MEMBER)
 
 
 def string_keys(text: Column) -> Column:

@@ -5,7 +5,7 @@ Every step is a projection or a filter, so the same functions serve a batch and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from trailhouse.functions.expressions import let, literal_map, with_computed
 from trailhouse.functions.json_text import (
     STRING_MAP,
     decode_base64,
+    has_overridden_members,
     keep_last_values,
     parse_object,
     parse_whole,
@@ -120,13 +121,15 @@ def _envelope() -> Column:
     """
     text = F.col("json_text")
 
-    def well_formed(parsed: Column) -> Column:
-        is_complete = parsed["type"].isNotNull() & parsed["data"].isNotNull()
-        return F.when(is_complete, opened_envelope(parsed["type"], keep_last_values(parsed["data"])))
+    def well_formed(parsed: Column, with_numbers: Callable[[Column], Column]) -> Column:
+        is_untidy = F.exists(F.map_values(parsed["data"]), has_overridden_members).eqNullSafe(True)
+        is_usual = parsed["type"].isin(EVENT_RECORD, IDENTIFY_RECORD) & parsed["data"].isNotNull() & ~is_untidy
+        data = F.transform_values(keep_last_values(parsed["data"]), lambda _, value: with_numbers(value))
+        return F.when(is_usual, opened_envelope(parsed["type"], data))
 
     def taken_apart(members: Column) -> Column:
         data = F.when(~was_string(text, F.lit("data"), members["data"]), parse_object(members["data"]))
         return F.when(members.isNotNull(), opened_envelope(members["type"], data, F.map_contains_key(members, "type")))
 
-    at_once = parse_whole(text, f"struct<type:string,data:{STRING_MAP}>", "type")
-    return F.coalesce(let(at_once, well_formed), let(parse_object(text), taken_apart))
+    at_once = parse_whole(text, f"struct<type:string,data:{STRING_MAP}>", "type", well_formed)
+    return F.coalesce(at_once, let(parse_object(text), taken_apart))

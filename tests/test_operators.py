@@ -17,6 +17,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.samples import at
 from trailhouse.functions.times import micros
 from trailhouse.operators import kernels
+from trailhouse.operators.as_of import look_up_next
 from trailhouse.operators.chains import follow_chains
 from trailhouse.operators.components import connected_components
 from trailhouse.operators.funnel import fastest_runs
@@ -59,6 +60,25 @@ def test_sliced_windows_equal_plain_windows(spark, slice_minutes):
     assert_same_rows(ordering.with_earlier_values(rows, latest=rare), rows_of(earlier))
 
 
+@pytest.mark.parametrize("micros_apart", [0, 10])
+def test_a_burst_within_one_slice_is_spread_over_the_tasks(spark, micros_apart):
+    time = F.timestamp_micros(F.col("id") * micros_apart).alias("event_time")
+    rows = spark.range(30_000).select(F.lit("kiosk").alias("key"), time, "id")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        numbered = Ordering.by_time(["key"], "event_time", "id").with_running_sums(rows, number=F.lit(1))
+        mistakes = F.count_if(F.col("number") != F.col("id") + 1)
+        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), mistakes).collect()
+    assert len(tasks) >= 4
+    assert all(size < 15_000 and wrong == 0 for _, size, wrong in tasks)
+
+
+@pytest.mark.parametrize("fan_out", [3, 32])
+def test_looking_up_the_next_candidate_equals_joining_it(spark, fan_out):
+    rows, candidates = (local_frame(spark, [*timeline(n, n), (None, at(), -1, "a")], TIMELINE) for n in (200, 80))
+    expected = rows_of(join_next(rows, candidates, ["key"], "event_time"))
+    assert_same_rows(look_up_next(rows, candidates, ["key"], "event_time", fan_out), expected)
+
+
 @pytest.mark.parametrize("strictly_later", [False, True])
 def test_join_next_finds_the_earliest_candidate(spark, strictly_later):
     rows, candidates = timeline(200) + [(None, at(), -1, "a")], timeline(80, seed=1) + [(None, at(), -1, "a")]

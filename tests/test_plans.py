@@ -56,6 +56,12 @@ def test_a_report_reads_only_its_rows_and_columns(spark, awkward_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+def test_stitching_scans_the_events_once_and_sorts_none(spark, awkward_dir, plan_of):
+    plan = plan_of(identity.stitched_events(spark, awkward_dir))
+    assert plan.count("FileScan") == 1
+    assert not re.search("Window|Exchange hashpartitioning", plan)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -63,7 +69,6 @@ def test_a_report_reads_only_its_rows_and_columns(spark, awkward_dir, plan_of):
         analytics.page_engagement,
         analytics.form_field_dwell,
         purchase_runs,
-        identity.stitched_events,
         identity.lost_identifies,
     ],
 )

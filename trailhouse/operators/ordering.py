@@ -2,8 +2,11 @@
 
 A plain window partitioned by user or session hands a placeholder id or a kiosk to a single core. Here
 each key's rows are cut into slices along their order and the window runs per slice. Only a summary of
-one or two rows per slice is then ordered per key, so that step is bounded by the calendar, not by
-traffic. The results are exactly those of the plain window.
+one or two rows per slice is then ordered per key. The results are exactly those of the plain window.
+
+Slices follow the calendar, and a burst or a stuck clock could still fill one. So a sample of bounded size
+is drawn first, and a slice that holds more than about one shuffle partition's worth of the rows is cut
+further, at sampled rows.
 """
 
 from __future__ import annotations
@@ -11,15 +14,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from trailhouse.functions.expressions import let
 from trailhouse.functions.times import slot_number
+from trailhouse.session import SHUFFLE_PARTITIONS
 
 SLICE_WIDTH = timedelta(minutes=15)
 
 _SLICE = "_slice"
+_SAMPLES_PER_PARTITION = 20
 
 
 @dataclass(frozen=True)
@@ -94,7 +103,23 @@ class Ordering:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SLICE, self.slice_number)
+        place = F.struct(*self.keys, *self.order)
+        cuts = self._cuts(rows.select(self.slice_number.alias(_SLICE), place.alias("place")))
+        if not cuts:
+            return rows.withColumn(_SLICE, self.slice_number)
+        place_type = rows.select(place).schema[0].dataType
+        part = _count_up_to(place, F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(place_type)), len(cuts))
+        return rows.withColumn(_SLICE, F.struct(self.slice_number.alias("number"), part.alias("part")))
+
+    def _cuts(self, places: DataFrame) -> list[str]:
+        """Where to cut crowded slices, in order and as JSON: at most two places per shuffle partition."""
+        size = _SAMPLES_PER_PARTITION * int(places.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        group = F.xxhash64(_SLICE, *(F.col("place")[key] for key in self.keys))
+        sample = places.orderBy(F.xxhash64("place")).limit(size).sortWithinPartitions("place")
+        drawn = sample.select(group, F.to_json("place", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}))
+        slices = ([place for _, place in run] for _, run in groupby(drawn.collect(), itemgetter(0)))
+        step = _SAMPLES_PER_PARTITION // 2
+        return [place for run in slices if len(run) > _SAMPLES_PER_PARTITION for place in run[step::step]]
 
     def _join_carried(self, local: DataFrame, summaries: DataFrame, folds: dict[str, Column]) -> DataFrame:
         """Give each row what the ``folds`` make of the summaries of all earlier slices of its key."""
@@ -128,5 +153,17 @@ def join_next(
     return matched.where(is_row).select(*rows.columns, "next")
 
 
+def _count_up_to(value: Column, ordered: Column, size: int) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+
+    def search(wanted: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            return F.when(F.get(ordered, count + step - 1) <= wanted, count + step).otherwise(count)
+
+        return F.aggregate(F.lit([2**power for power in reversed(range(size.bit_length()))]), F.lit(0), advance)
+
+    return let(value, search)
+
+
 def _carried(name: str) -> str:
     return f"_carried_{name}"

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailhouse.operators.as_of import look_up_next
 from trailhouse.operators.chains import follow_chains
 from trailhouse.operators.joins import Lookup
-from trailhouse.operators.ordering import Ordering, join_next
+from trailhouse.operators.ordering import Ordering
 
 
 def links(identifies: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def stitch_events(events: DataFrame, identifies: DataFrame) -> DataFrame:
         F.col("prev_user_id").alias("user_id"), "event_time", "new_user_id"
     )
     shown = ["event_time", "event_type", "user_id", "session_id"]
-    return join_next(events.select(*shown), sign_ins, ["user_id"], "event_time").select(
+    return look_up_next(events.select(*shown), sign_ins, ["user_id"], "event_time").select(
         *shown,
         F.coalesce("next.new_user_id", "user_id").alias("stitched_user_id"),
         F.col("next.event_time").alias("identified_at"),

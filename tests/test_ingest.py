@@ -68,6 +68,16 @@ def test_a_minted_id_does_not_depend_on_the_rest_of_the_log(spark):
     assert rows_of(alone) == rows_of(together.where("browser_id = 'a'"))
 
 
+def test_browsers_whose_hashes_clash_get_different_ids_on_every_run(spark):
+    def minted(*browsers):
+        log = frame(spark, [action("load", browser_id=name) for name in browsers], schemas.ACTIVITY)
+        return dict(with_visitor_ids(log).select("browser_id", "user_id").collect())
+
+    together = minted("b10919418", "b12062760")
+    assert minted("b12062760")["b12062760"] == together["b10919418"] != together["b12062760"]
+    assert minted("b12062760", "b10919418") == together
+
+
 def test_sign_ins_chain_from_the_id_of_earlier_calls(spark):
     log = [
         action("load", referrer=""),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,9 +17,10 @@ from trailhouse.functions.expressions import literal_map, non_empty, with_comput
 from trailhouse.functions.json_text import STRING_MAP, parse_object, string_map, without_keys
 from trailhouse.functions.times import format_iso_time
 from trailhouse.functions.web import cookie_value, page_host, page_path
+from trailhouse.operators.joins import lookup_join
 from trailhouse.operators.ordering import Ordering
 from trailhouse.plans.ingest.collect import IDENTIFY_ROUTE, TRACK_ROUTE
-from trailhouse.session import run_concurrently
+from trailhouse.session import checkpointed, checkpointed_with_metrics, run_concurrently
 from trailhouse.sources.batch_log import BatchLog
 from trailhouse.sources.loads import content_load_id
 
@@ -118,7 +119,9 @@ def with_visitor_ids(activity: DataFrame) -> DataFrame:
         rows, earlier_user=F.col("own_user"), earlier_session=F.col("own_session")
     )
 
-    minted_user, minted_session = (sourced(_minted_id(parity), "minted") for parity in (0, 1))
+    rows = _with_minting_attempts(rows, activity)
+    numbers = (_minted_number(F.lit(parity), F.col("_attempts")[parity]) for parity in (0, 1))
+    minted_user, minted_session = (sourced(F.lower(F.conv(n.cast("string"), 10, 36)), "minted") for n in numbers)
     in_force = {
         "prev_user": F.coalesce("earlier_user", minted_user),
         "user": F.coalesce("own_user", "earlier_user", minted_user),
@@ -152,10 +155,34 @@ def automatic_event_type() -> Column:
     return literal_map(AUTOMATIC_EVENTS)[F.col("action")]
 
 
-def _minted_id(parity: int) -> Column:
+def _minted_number(parity: Column, attempt: Column) -> Column:
     """An id hashed from the browser, so that reruns agree. User ids are even and session ids odd."""
-    number = F.pmod(F.xxhash64("browser_id", F.lit(parity)), F.lit(MINTED_IDS // 2)) * 2 + parity
-    return F.lower(F.conv(number.cast("string"), 10, 36))
+    return F.pmod(F.xxhash64("browser_id", parity, attempt), F.lit(MINTED_IDS // 2)) * 2 + parity
+
+
+def _with_minting_attempts(rows: DataFrame, activity: DataFrame) -> DataFrame:
+    """Add ``_attempts``: by parity, how often a browser's id had to be hashed anew to be its own; else null.
+
+    Of the browsers that clash, the one that had the id first keeps it, and among those the smallest.
+    """
+    parity, attempt = F.col("parity"), F.col("attempt")
+    browsers = activity.select("browser_id").distinct()
+    ids = browsers.select("*", F.explode(F.lit([0, 1])).alias("parity"), F.lit(None).cast("int").alias("attempt"))
+    holders = Window.partitionBy(_minted_number(parity, attempt)).orderBy(attempt, "browser_id")
+    current, retried = ids, None
+    while True:
+        losers = current.withColumn("place", F.row_number().over(holders)).where(F.col("place") > 1)
+        losers = losers.select("browser_id", parity, (F.zeroifnull(attempt) + 1).alias("attempt"))
+        losers, found = checkpointed_with_metrics(losers, clashes=F.count("*"))
+        if not found["clashes"]:
+            break
+        retried = losers if retried is None else retried.union(losers)
+        retried = checkpointed(retried.groupBy("browser_id", parity).agg(F.max(attempt).alias("attempt")))
+        current = lookup_join(ids.drop("attempt"), retried, ["browser_id", "parity"])
+    if retried is None:
+        return rows.withColumn("_attempts", F.lit(None).cast("map<int, int>"))
+    attempts = F.map_from_entries(F.collect_list(F.struct(parity, attempt))).alias("_attempts")
+    return lookup_join(rows, retried.groupBy("browser_id").agg(attempts), ["browser_id"])
 
 
 def _track_body() -> Column:

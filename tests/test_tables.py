@@ -165,3 +165,8 @@ def test_a_content_id_ignores_order_but_not_repeats(spark):
     rows = spark.range(50)
     assert content_load_id(rows) == content_load_id(rows.orderBy(F.desc("id")).repartition(3))
     assert len({content_load_id(rows), content_load_id(rows.union(rows)), content_load_id(spark.range(1, 51))}) == 3
+
+
+def test_a_content_id_tells_where_the_nulls_are(spark):
+    one, other = (local_frame(spark, [row], "x string, y string") for row in (("a", None), (None, "a")))
+    assert content_load_id(one) != content_load_id(other)

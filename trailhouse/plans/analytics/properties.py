@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from trailhouse.functions.expressions import quoted
 from trailhouse.operators.ranking import top_rows
-from trailhouse.schemas import ensure_properties, property_columns
+from trailhouse.schemas import ensure_properties, property_keys
 from trailhouse.session import checkpointed
 from trailhouse.sources.frames import local_frame
 
 # A type is suggested if at least this share of a property's non-empty values has it.
 TYPE_COVERAGE_PERCENT = 95
 
+INTEGER = r"\A-?\d+\z"
+FRACTION = r"\A-?\d+\.\d+\z"
+
 
 def profile_properties(events: DataFrame) -> DataFrame:
     """How full each property column is, what its values look like, and which type would suit it."""
@@ -28,8 +31,8 @@ def profile_properties(events: DataFrame) -> DataFrame:
         "filled": F.sum("count"),
         "empty_values": rows_with(value == ""),
         "distinct_values": F.count("*"),
-        "integers": rows_with(value.rlike(r"\A-?\d+\z")),
-        "decimals": rows_with(value.rlike(r"\A-?\d+\.\d+\z")),
+        "integers": rows_with(value.rlike(INTEGER)),
+        "decimals": rows_with(value.rlike(FRACTION)),
         "booleans": rows_with(value.isin("true", "false")),
     }
     profiles = (
@@ -49,7 +52,7 @@ def profile_properties(events: DataFrame) -> DataFrame:
         .when(covers(F.col("integers") + F.col("decimals")), "decimal")
         .otherwise("string")
     )
-    names = local_frame(events.sparkSession, [(name,) for name in property_columns(events)], "property string")
+    names = local_frame(events.sparkSession, [(key,) for key in property_keys(events)], "property string")
     return names.join(profiles, "property", "left").fillna(0, list(counts)).withColumn("suggested_type", suggested)
 
 
@@ -101,9 +104,9 @@ def segment_cube(events: DataFrame, dimensions: Sequence[str] = ("event_type", "
 
 
 def _property_values(events: DataFrame, *kept: str) -> DataFrame:
-    """One row per non-null ``property`` and ``property_value`` of each event."""
-    names = property_columns(events) or ["property"]
-    values = ensure_properties(events, *names).unpivot(
-        list(kept), [quoted(name) for name in names], "property", "property_value"
-    )
-    return values.where(F.col("property_value").isNotNull())
+    """One row per non-null ``property``, as it was sent, and ``property_value`` of each event."""
+    keys = property_keys(events)
+    values = F.array(*map(quoted, keys.values())).cast("array<string>")
+    cells = events.select(*kept, F.posexplode(values).alias("place", "property_value")).dropna(subset="property_value")
+    names = F.lit(list(keys)).cast("array<string>")
+    return cells.select(*kept, F.get(names, F.col("place")).alias("property"), "property_value")

@@ -112,6 +112,11 @@ def sent_key(field: StructField) -> str:
     return field.metadata.get(SENT_KEY, field.name)
 
 
+def property_keys(events: DataFrame) -> dict[str, str]:
+    """The name of each custom property's column, by its key as sent."""
+    return {sent_key(field): field.name for field in events.schema if field.name not in EVENTS.names}
+
+
 def ensure_properties(events: DataFrame, *keys: str) -> DataFrame:
     """``events`` with each of these properties under its own key as name; null if nobody has sent it.
 

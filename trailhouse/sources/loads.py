@@ -24,7 +24,9 @@ def content_load_id(rows: DataFrame) -> str:
 
     It costs a scan, which callers that already have a name for the batch can save.
     """
-    row_hash = F.xxhash64(*map(quoted, rows.columns)).cast("decimal(20,0)")
+    # The hash skips nulls, so it is also told where they are.
+    columns = [F.col(quoted(name)) for name in rows.columns]
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
     count, checksum = rows.agg(F.count("*"), F.sum(row_hash)).first()
     return f"{count}-{int(checksum or 0) % 2**64:016x}"
 

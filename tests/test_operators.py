@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import at
 from trailhouse.functions.times import micros
-from trailhouse.operators import kernels
 from trailhouse.operators.as_of import look_up_next
 from trailhouse.operators.chains import follow_chains
 from trailhouse.operators.components import connected_components
@@ -24,7 +23,7 @@ from trailhouse.operators.funnel import fastest_runs
 from trailhouse.operators.joins import lookup_join, with_group_totals
 from trailhouse.operators.medians import exact_medians
 from trailhouse.operators.ordering import Ordering, join_next
-from trailhouse.operators.random_walks import expected_visits
+from trailhouse.operators.random_walks import expected_visits, own_visits
 from trailhouse.operators.sequences import essential_rows, frequent_sequences
 from trailhouse.session import session_settings
 from trailhouse.sources.frames import local_frame
@@ -200,23 +199,28 @@ def test_follow_chains(spark):
     assert_same_rows(found, [(node, *walk(node)) for node in successors])
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize(
-    ("states", "going_on", "block_size"),
-    [(30, 0.999, 10**6), (30, 0.05, 40), (kernels.MAX_DENSE_STATES + 1, 0.85, 10**6)],
-)
-def test_expected_visits(spark, states, going_on, block_size):
+def random_moves(spark, states, going_on):
     random, chances = Random(0), np.zeros((states, states))
     for source in range(states):
         chances[source, [0, *random.sample(range(1, states), 3)]] = going_on / 4
     moves = [(str(source), str(target), chances[source, target]) for source, target in zip(*chances.nonzero())]
-    starts = [(str(walk), str(walk), 1.0) for walk in range(3)]
-    visits = expected_visits(
-        local_frame(spark, moves, "source string, target string, chance double"),
-        local_frame(spark, starts, "walk string, state string, mass double"),
-        block_size=block_size,
-    )
-    found = np.zeros((3, states))
-    for walk, state, count in visits.collect():
-        found[int(walk), int(state)] += count
-    np.testing.assert_allclose(found, np.linalg.inv(np.eye(states) - chances)[:3], atol=1e-9)
+    frame = local_frame(spark, moves, "source string, target string, chance double")
+    return frame, np.linalg.inv(np.eye(states) - chances)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(("states", "going_on", "moves_per_salt"), [(30, 0.999, 10), (30, 0.05, 1), (1_501, 0.85, 10)])
+def test_expected_visits(spark, states, going_on, moves_per_salt):
+    moves, expected = random_moves(spark, states, going_on)
+    starts = local_frame(spark, [(str(state), 1.0) for state in range(3)], "state string, mass double")
+    visits = dict(expected_visits(moves, starts, moves_per_salt=moves_per_salt).collect())
+    np.testing.assert_allclose([visits[str(state)] for state in range(states)], expected[:3].sum(axis=0), atol=1e-9)
+
+
+def test_a_thousand_walks_share_several_tasks_and_give_one_row_each(spark):
+    moves, expected = random_moves(spark, 1_000, 0.85)
+    origins = spark.range(1_000).select(F.col("id").cast("string").alias("state"))
+    found = own_visits(moves, origins, goal="0").withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 1_000 and len({row.task for row in found}) >= 4
+    for state, to_self, to_goal, _ in found:
+        assert [to_self, to_goal] == pytest.approx(expected[int(state), [int(state), 0]], abs=1e-9)

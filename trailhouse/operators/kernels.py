@@ -10,9 +10,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-# Up to this many states, a direct solution is cheap and does not care how long walks last.
-MAX_DENSE_STATES = 1_500
-
 # These functions travel with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -56,30 +53,37 @@ def _roots_of_piece(links: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes.take(root)})
 
 
-def local_visits(arrivals: pa.Table, moves: pa.Table, tolerance: float) -> pa.Table:
-    """The expected ``visits`` of each walk to each state of one block, until it stops or leaves the block."""
-    walks = arrivals["walk"].unique()
-    named = [*arrivals["state"].chunks, *moves["source"].chunks, *moves["target"].chunks]
-    states = pa.chunked_array(named, arrivals["state"].type).unique()
+def step_weights(gram: np.ndarray, products: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Two ways to combine the masses of successive steps: adding them up, and the least-squares best.
+
+    ``gram`` and ``products`` hold the inner products of the drops from step to step with each other and with the
+    first mass. A way is the masses' weights in the visits, and in the mass that is left.
+    """
+    scale = 1 / np.sqrt(np.maximum(gram.diagonal(), 1e-300))
+    best = scale * np.linalg.lstsq(gram * scale[:, None] * scale, products * scale, rcond=1e-12)[0]
+    ways = (np.ones(len(best)), best)
+    return [(np.append(way, 0), np.append(1, way) - np.append(way, 0)) for way in ways]
+
+
+def visits_to_self_and_goal(origins: pa.Table, moves: pa.Table, *, goal: str, steps: int, tolerance: float) -> pa.Table:
+    """For a walk from each ``state``: its expected visits to that state and to the goal."""
+    named = [pa.array([goal]), *origins["state"].chunks, *moves["source"].chunks, *moves["target"].chunks]
+    states = pa.chunked_array(named, pa.string()).unique()
     source, target = _positions(moves["source"], states), _positions(moves["target"], states)
-    chance = moves["chance"].to_numpy()
-
-    visits = np.zeros((len(walks), len(states)))
-    cells = _positions(arrivals["walk"], walks), _positions(arrivals["state"], states)
-    np.add.at(visits, cells, arrivals["mass"].to_numpy())
-    if len(states) <= MAX_DENSE_STATES:
-        staying = np.zeros((len(states), len(states)))
-        np.add.at(staying, (target, source), chance)
-        visits = np.linalg.solve(np.eye(len(states)) - staying, visits.T).T
-    else:
-        for total in visits:
-            moving, negligible = total.copy(), tolerance * total.sum()
-            while moving.sum() > negligible:
-                moving = np.bincount(target, moving[source] * chance, len(states))
-                total += moving
-
-    walk, state = np.nonzero(visits > 0)
-    return pa.table({"walk": walks.take(walk), "state": states.take(state), "visits": visits[walk, state]})
+    chance, found = moves["chance"].to_numpy(), np.zeros((2, len(origins)))
+    for walk, origin in enumerate(_positions(origins["state"], states)):
+        visits, masses = np.zeros(len(states)), np.zeros((steps + 1, len(states)))
+        masses[0, origin] = 1
+        while np.abs(masses[0]).sum() > tolerance:
+            for step in range(steps):
+                masses[step + 1] = np.bincount(target, masses[step, source] * chance, len(states))
+            drops = masses[:-1] - masses[1:]
+            ways = step_weights(drops @ drops.T, drops @ masses[0])
+            settled, remaining = min(ways, key=lambda way: np.abs(way[1] @ masses).sum())
+            visits += settled @ masses
+            masses[0] = remaining @ masses
+        found[:, walk] = visits[[origin, 0]]
+    return pa.table({"state": origins["state"], "to_self": found[0], "to_goal": found[1]})
 
 
 def _positions(values: pa.ChunkedArray, within: pa.Array) -> np.ndarray:

@@ -1,77 +1,99 @@
 """Expected visits of random walks, the linear system behind PageRank and absorbing Markov chains.
 
-States are hashed into blocks of bounded size. In each pass a task settles all movement inside its
-block at once, and a join carries the mass that crosses to other blocks (block Jacobi iteration). This
-never needs more passes than moving one step at a time, and far fewer when there are few blocks.
+``moves`` has ``source``, ``target`` and ``chance``, with states as text. What a state's chances lack to 1 is the
+chance of stopping there, and every walk must stop some time. A graph of any size takes the same path.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
+from operator import add
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.operators.joins import Lookup, hot_keys
-from trailhouse.operators.kernels import local_visits
-from trailhouse.session import checkpointed, checkpointed_with_metrics, run_concurrently
+from trailhouse.operators import kernels
+from trailhouse.operators.joins import lookup_join
+from trailhouse.session import checkpointed, checkpointed_with_metrics
 
-BLOCK_SIZE = 4_000_000
-TOLERANCE = 1e-12
+TOLERANCE = 1e-13
+STEPS_PER_PASS = 8
+MOVES_PER_SALT = 100_000
+WALKS_PER_TASK = 128
 
 
 def expected_visits(
-    moves: DataFrame, starts: DataFrame, tolerance: float = TOLERANCE, block_size: int = BLOCK_SIZE
+    moves: DataFrame, starts: DataFrame, tolerance: float = TOLERANCE, moves_per_salt: int = MOVES_PER_SALT
 ) -> DataFrame:
-    """How often each ``walk`` is expected to be in each ``state``, as ``visits``; zeros are left out.
+    """The expected ``visits`` to every ``state``, when the ``mass`` of ``starts`` sets out from its states.
 
-    ``moves`` has ``source``, ``target`` and ``chance``. What a state's chances lack to 1 is the chance
-    of stopping there, and every walk must stop some time. ``starts`` has ``walk``, ``state`` and the
-    ``mass`` that sets out there. Walks and states are text. The passes end when less than ``tolerance``
-    of the mass is still moving. A task holds about ``block_size`` moves and as many results.
+    A step is a join and a sum that carry the moving mass one move on; a hub's moves are salted. After a few
+    steps, the combination of them that leaves the least mass unaccounted for is taken (restarted GMRES), unless
+    simply adding them up does better. That needs a fraction of the steps of a power iteration, and only a small
+    matrix of sums leaves the cluster. The passes end when less than ``tolerance`` of the mass is left.
     """
-    (moves, graph), (arrivals, load) = run_concurrently(
-        moves.sparkSession,
-        lambda: checkpointed_with_metrics(moves, moves=F.count("*"), states=F.approx_count_distinct("target")),
-        lambda: checkpointed_with_metrics(
-            starts, starts=F.count("*"), walks=F.approx_count_distinct("walk"), mass=F.sum("mass")
-        ),
+    moves, nothing = checkpointed(moves), F.lit(0.0)
+    mentions = (
+        starts.select("state", "mass", F.lit(0).alias("moves"))
+        .union(moves.select("source", nothing, F.lit(1)))
+        .union(moves.select("target", nothing, F.lit(0)))
     )
-    blocks = max(1, ceil((graph["moves"] + load["starts"]) / block_size))
-    lanes = max(1, ceil(load["walks"] * graph["states"] / blocks / block_size))
-    is_inner = _bucket("source", blocks) == _bucket("target", blocks)
-    inner_moves = moves.where(is_inner).withColumn("block", _bucket("source", blocks))
-    inner_moves = inner_moves.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-
-    def settle_block(block_arrivals: pa.Table, block_moves: pa.Table) -> pa.Table:
-        return local_visits(block_arrivals, block_moves, tolerance)
-
-    def settle(arriving: DataFrame) -> DataFrame:
-        placed = arriving.withColumns({"block": _bucket("state", blocks), "lane": _bucket("walk", lanes)})
-        together = placed.groupBy("block", "lane").cogroup(inner_moves.groupBy("block", "lane"))
-        return together.applyInArrow(settle_block, "walk string, state string, visits double")
-
-    passes = [Lookup.of(settle(arrivals))]
-    if blocks == 1:
-        return passes[0].rows
-
-    crossing = moves.where(~is_inner).withColumnRenamed("source", "state")
-    hubs = hot_keys(crossing, ["state"])
-    while True:
-        crossed = (
-            passes[-1].join_to(crossing, ["state"], "inner", hubs)
-            .groupBy("walk", F.col("target").alias("state"))
-            .agg(F.sum(F.col("visits") * F.col("chance")).alias("mass"))
-        )
-        arrivals, moving = checkpointed_with_metrics(crossed, mass=F.sum("mass"))
-        if moving["mass"] is None or moving["mass"] <= tolerance * load["mass"]:
-            break
-        passes.append(Lookup.of(settle(arrivals)))
-    visits = reduce(DataFrame.unionByName, (settled.rows for settled in passes))
-    return checkpointed(visits.groupBy("walk", "state").agg(F.sum("visits").alias("visits")))
-
-
-def _bucket(name: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(name), F.lit(buckets)).cast("int")
+    salts = F.greatest(F.ceil(F.sum("moves") / moves_per_salt), F.lit(1)).alias("salts")
+    states, start = checkpointed_with_metrics(
+        mentions.groupBy("state").agg(salts, nothing.alias("visits"), F.sum("mass").alias("mass_0")),
+        mass=F.coalesce(F.sum("mass_0"), nothing),
+    )
+    salted = lookup_join(moves, states.select(F.col("state").alias("source"), "salts"), ["source"])
+    # A link without a chance leads from each state to itself, and carries over what is known of it.
+    links = checkpointed(
+        salted.select("source", F.pmod(F.xxhash64("target"), F.col("salts")), "target", "chance")
+        .union(states.select("state", F.lit(0), "state", F.lit(None)))
+        .toDF("state", "salt", "target", "chance")
+    )
+    left = start["mass"]
+    while left > tolerance * start["mass"]:
+        states, left = _pass(states, links)
+    return states.select("state", "visits")
+
+
+def own_visits(moves: DataFrame, origins: DataFrame, goal: str, walks_per_task: int = WALKS_PER_TASK) -> DataFrame:
+    """For a walk from each ``state`` of ``origins``: its expected visits ``to_self``, the first too, and ``to_goal``.
+
+    Each walk is a system of its own. They are dealt over tasks, which each hold the moves and return two numbers
+    per walk. So the moves must be a summary that fits a task, such as the transitions between campaigns.
+    """
+    origins, found = checkpointed_with_metrics(origins, walks=F.count("*"))
+    lanes = max(ceil(found["walks"] / walks_per_task), origins.sparkSession.sparkContext.defaultParallelism)
+    dealt = origins.withColumn("lane", F.pmod(F.hash("state"), F.lit(lanes)))
+    repeated = moves.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    walks, graph = (side.repartition(lanes, "lane").groupBy("lane") for side in (dealt, repeated))
+    solve = partial(kernels.visits_to_self_and_goal, goal=goal, steps=STEPS_PER_PASS, tolerance=TOLERANCE)
+    return walks.cogroup(graph).applyInArrow(solve, "state string, to_self double, to_goal double")
+
+
+def _pass(states: DataFrame, links: DataFrame) -> tuple[DataFrame, float]:
+    """The states after some steps, and the mass that is still unaccounted for."""
+    names = [f"mass_{step}" for step in range(STEPS_PER_PASS + 1)]
+    for last, following in zip(names, names[1:]):
+        carried = (F.max(F.when(F.isnull("chance"), F.col(name))).alias(name) for name in states.columns[1:])
+        arriving = F.coalesce(F.sum(F.col(last) * F.col("chance")), F.lit(0.0)).alias(following)
+        salted = states.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+        joined = links.join(salted.hint("merge"), ["state", "salt"])
+        states = joined.groupBy(F.col("target").alias("state")).agg(*carried, arriving)
+
+    states, masses = checkpointed(states), [F.col(name) for name in names]
+    drops = F.array(*(one - other for one, other in zip(masses, masses[1:])), masses[0]).alias("drops")
+    products = states.select(drops).select("drops", F.posexplode("drops")).groupBy("pos")
+    sums = products.agg(*(F.sum(F.col("col") * F.col("drops")[place]) for place in range(len(names)))).collect()
+    gram = np.array([row[1:] for row in sorted(sums)])
+    choices = kernels.step_weights(gram[:-1, :-1], gram[:-1, -1])
+
+    def weighted(weights: np.ndarray) -> Column:
+        return reduce(add, (mass * weight for mass, weight in zip(masses, weights.tolist())))
+
+    lefts = states.agg(*(F.sum(F.abs(weighted(remaining))) for _, remaining in choices)).first()
+    settled, remaining = choices[np.argmin(lefts)]
+    visits = (F.col("visits") + weighted(settled)).alias("visits")
+    return states.select("state", "salts", visits, weighted(remaining).alias("mass_0")), min(lefts)

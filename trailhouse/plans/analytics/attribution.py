@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trailhouse.functions.times import floor_div, shift_time
 from trailhouse.operators.joins import lookup_join, with_group_totals
 from trailhouse.operators.ordering import Ordering
-from trailhouse.operators.random_walks import expected_visits
+from trailhouse.operators.random_walks import expected_visits, own_visits
 from trailhouse.plans.analytics.revenue import orders
 from trailhouse.schemas import ORDER_COMPLETED, ensure_properties
 from trailhouse.session import checkpointed
@@ -72,27 +72,22 @@ def markov_attribution(events: DataFrame) -> DataFrame:
     the expected number of visits to it from the start, over that number from the campaign itself.
     """
     steps = checkpointed(_journey_steps(events))
-    chances = with_group_totals(steps, ["source"], total="count").select(
-        "source", "target", (F.col("count") / F.col("total")).alias("chance")
+    chances = checkpointed(
+        with_group_totals(steps, ["source"], total="count").select(
+            "source", "target", (F.col("count") / F.col("total")).alias("chance")
+        )
     )
-    walk, state = F.col("walk"), F.col("state")
-    starts = steps.select(F.col("source").alias("walk"), F.col("source").alias("state"), F.lit(1.0).alias("mass"))
-    visits = expected_visits(chances, starts.distinct())
-
-    def visits_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("visits"))), F.lit(0.0))
-
-    from_start = walk == _START
-    reached = visits_where(from_start) / visits_where(walk == state)
-    won_through = (
-        visits.withColumn("subject", F.when(from_start, state).otherwise(walk))
-        .where(F.col("subject").startswith(_CAMPAIGN))
-        .groupBy(F.substr("subject", F.lit(len(_CAMPAIGN) + 1)).alias("campaign"))
-        .agg((reached * visits_where(state == _WON)).alias("won_through"))
+    state = F.col("state")
+    sources = steps.select(F.col("source").alias("state")).distinct()
+    from_start = expected_visits(chances, sources.where(state == _START).withColumn("mass", F.lit(1.0)))
+    from_campaigns = own_visits(chances, sources.where(state != _START), _WON)
+    won_through = from_campaigns.join(from_start, "state").select(
+        F.substr(state, F.lit(len(_CAMPAIGN) + 1)).alias("campaign"),
+        (F.col("visits") / F.col("to_self") * F.col("to_goal")).alias("won_through"),
     )
     base = F.col("base_chance")
     effect = F.least(F.lit(1.0), F.coalesce(F.try_divide("won_through", base), F.lit(0.0)))
-    won_at_all = visits.agg(visits_where(from_start & (state == _WON))).scalar()
+    won_at_all = from_start.where(state == _WON).agg(F.coalesce(F.sum("visits"), F.lit(0.0))).scalar()
     return won_through.withColumn("base_chance", won_at_all).select(
         "campaign",
         base,

@@ -153,6 +153,15 @@ def test_a_strictly_weekly_pattern_is_forecast_exactly(spark, tmp_path):
     assert all(row.forecast == pytest.approx(row.actual) for row in result.collect())
 
 
+def test_even_the_oldest_week_shapes_the_rhythm(spark, tmp_path):
+    def forecast_at_three(oldest_hour):
+        rows = [event(at(hours=oldest_hour)), *(event(at(weeks=week, hours=150 + week)) for week in range(1, 14))]
+        result = forecast.forecast_hourly_traffic(events_frame(spark, rows), str(tmp_path / str(oldest_hour)))
+        return result.where(F.col("hour_start") == at(weeks=13, hours=3)).first().forecast
+
+    assert forecast_at_three(3) > forecast_at_three(4)
+
+
 @pytest.mark.parametrize(
     ("model", "holdout_days", "outcome"),
     [

@@ -17,10 +17,10 @@ from trailhouse.plans.operations.traffic import hourly_counts
 from trailhouse.session import checkpointed, checkpointed_with_metrics
 
 HOURS_PER_WEEK = 168
-RHYTHM_WEEKS = 8
 
-# Each earlier week counts this much, relative to the one after it, toward a host's volume.
+# Each earlier week counts this much, relative to the one after it, toward a host's volume and toward the rhythm.
 VOLUME_DECAY = 0.5
+RHYTHM_DECAY = 0.9
 
 # A host's volume stays within these multiples of its last week, so a lasting change is followed at once.
 VOLUME_BOUNDS = (0.6, 1.6)
@@ -29,7 +29,7 @@ VOLUME_BOUNDS = (0.6, 1.6)
 SURGE_QUANTILE = 0.995
 
 
-def forecast_hourly_traffic(events: DataFrame, output: str) -> DataFrame:
+def forecast_hourly_traffic(events: DataFrame, output: str, rhythm_decay: float = RHYTHM_DECAY) -> DataFrame:
     """Forecast the table's last week from the time before it, beside the ``actual`` counts.
 
     The errors of the forecast, and of simply repeating the week before, go to ``output/quality.json``.
@@ -39,13 +39,13 @@ def forecast_hourly_traffic(events: DataFrame, output: str) -> DataFrame:
     counts = checkpointed(hourly_counts(events).select("host", hour.alias("hour"), "events"))
     actual, smooth, repeated = F.col("actual"), F.col("smooth"), F.col("repeated")
 
-    rehearsal = _two_forecasts(counts.withColumn("hour", F.col("hour") + HOURS_PER_WEEK))
+    rehearsal = _two_forecasts(counts.withColumn("hour", F.col("hour") + HOURS_PER_WEEK), rhythm_decay)
     fitted = F.try_divide(F.sum((actual - repeated) * (smooth - repeated)), F.sum((smooth - repeated) ** 2))
     trust = rehearsal.agg(F.greatest(F.least(fitted, F.lit(1.0)), F.lit(0.0))).first()[0]
 
     forecast = F.col("forecast")
     forecasts, errors = checkpointed_with_metrics(
-        _two_forecasts(counts).withColumn("forecast", trust * smooth + (1 - trust) * repeated),
+        _two_forecasts(counts, rhythm_decay).withColumn("forecast", trust * smooth + (1 - trust) * repeated),
         rmse=F.sqrt(F.avg((forecast - actual) ** 2)),
         mae=F.avg(F.abs(forecast - actual)),
         rmse_of_repeating=F.sqrt(F.avg((repeated - actual) ** 2)),
@@ -55,7 +55,7 @@ def forecast_hourly_traffic(events: DataFrame, output: str) -> DataFrame:
     return forecasts.select("host", hour_start.alias("hour_start"), actual, forecast)
 
 
-def _two_forecasts(counts: DataFrame) -> DataFrame:
+def _two_forecasts(counts: DataFrame, rhythm_decay: float) -> DataFrame:
     """Per host and hour of the week from ``hour`` 0 on: ``smooth`` and ``repeated`` forecast, and ``actual``."""
     hour, events = F.col("hour"), F.col("events")
     past = counts.where(hour < 0)
@@ -67,7 +67,7 @@ def _two_forecasts(counts: DataFrame) -> DataFrame:
     last_week = F.coalesce(F.sum(F.when(weeks_back == 0, events)), F.lit(0))
     lowest, highest = (bound * last_week for bound in VOLUME_BOUNDS)
     volume = F.greatest(lowest, F.least(highest, F.sum(F.col("calm") * VOLUME_DECAY**weeks_back) / total_weight))
-    shares = _rhythm(calm.where(weeks_back < RHYTHM_WEEKS))
+    shares = _rhythm(calm.withColumn("calm", F.col("calm") * rhythm_decay**weeks_back))
     smooth = (
         calm.groupBy("host")
         .agg(volume.alias("volume"))

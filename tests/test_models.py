@@ -97,7 +97,9 @@ def test_users_who_all_behave_alike_share_one_segment(spark, tmp_path):
     assert rows_of(result.select("user_id", "segment")) == [("a", 0), ("b", 0)]
 
 
-def test_recommendations_beat_the_most_popular_pages(traffic, table, tmp_path):
+def test_recommendations_beat_the_most_popular_pages_even_on_flat_paths(traffic, table, tmp_path):
+    traffic = traffic.withColumn("path", F.regexp_replace("path", "(?<=...)/", "-"))
+    table = table.assign(path=table.path.str.replace("(?<=...)/", "-", regex=True))
     views = table[(table.event_type == "Pageview") & table.user_id.notna() & table.path.str.startswith("/p/", na=False)]
     is_training = views.event_time < holdout_start(table, 14)
     seen, later = (part.groupby("user_id").path.agg(set) for part in (views[is_training], views[~is_training]))
@@ -112,7 +114,7 @@ def test_recommendations_beat_the_most_popular_pages(traffic, table, tmp_path):
     tested = [user for user in later.index.intersection(seen.index) if (later[user] - seen[user]) & set(popular)]
     hits = sum(bool(offered[user] & later[user]) for user in tested)
     by_popularity = {user: [page for page in popular if page not in seen[user]][:10] for user in tested}
-    assert hits > sum(bool(later[user].intersection(by_popularity[user])) for user in tested)
+    assert hits > 1.3 * sum(bool(later[user].intersection(by_popularity[user])) for user in tested)
     quality = json.loads((tmp_path / "quality.json").read_text())
     assert (quality["tested_users"], quality["hits"]) == (len(tested), hits)
 
@@ -128,7 +130,8 @@ def test_recommendations_are_the_exact_best_of_all_pages(spark):
         viewers = sum(path == page for _, path in seen)
         return viewers * (in_section.count(user) / len(in_section) + recommendations.PRIOR_VIEWS / len(seen))
 
-    offered = recommendations.recommend(local_frame(spark, seen, "user_id string, path string"), 5).collect()
+    views = [(user, page, ord(page[3])) for user, page in seen]
+    offered = recommendations.recommend(local_frame(spark, views, "user_id string, path string, topic int"), 5).collect()
     known = {page for _, page in seen}
     for user in {user for user, _ in seen}:
         best = sorted((score(user, page) for page in known if (user, page) not in seen), reverse=True)[:5]

@@ -1,20 +1,25 @@
 """Product pages for each user, from what people with the same interests viewed.
 
-A page's section is the folder that it lies in. The model has a user pick a section, in proportion to
-their own views plus a prior that follows everyone's, and then a page as that section's visitors do:
+Implicit ALS learns factors from who viewed what, and k-means on their directions groups the pages that the
+same people view into topics. Paths are only names. The model has a user pick a topic, in proportion to their
+own views plus a prior that follows everyone's, and then a page as that topic's visitors do:
 
-    score(user, page) = viewers(page) * (own views in section / views of section + prior / all views)
+    score(user, page) = viewers(page) * (own views in topic / views of topic + prior / all views)
 
-Within a section the order of pages is thus the same for all. So a user's best unseen pages are found
-exactly among the leading pages of their own sections and of the whole site, and neither users nor pages
-are ever paired with each other.
+Within a topic the order of pages is thus the same for all. So a user's best unseen pages are found exactly
+among the leading pages of their own topics and of the whole site, and neither users nor pages are ever
+paired with each other.
 """
 
 from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.operators.joins import lookup_join
@@ -23,7 +28,7 @@ from trailhouse.operators.ranking import top_rows
 from trailhouse.plans.analytics.periods import DaySpan
 from trailhouse.plans.models.classifier import report_quality
 from trailhouse.schemas import PAGEVIEW
-from trailhouse.session import checkpointed
+from trailhouse.session import checkpointed, checkpointed_with_metrics
 
 PRODUCT_PREFIX = "/p/"
 HOLDOUT_DAYS = 14
@@ -31,8 +36,11 @@ HOLDOUT_DAYS = 14
 # The prior weighs as much as this many of a user's own views.
 PRIOR_VIEWS = 1.0
 
-# The list of all pages. No section has this name, since those end in a slash or are empty.
-_WHOLE_SITE = "*"
+TOPICS = 24
+FACTORISATION = {"rank": 12, "alpha": 20.0, "regParam": 1.0, "maxIter": 5, "implicitPrefs": True, "seed": 0}
+
+# The list of all pages, beside those of the topics.
+_WHOLE_SITE = -1
 
 _TIE_GROUPS = 256
 
@@ -49,7 +57,7 @@ def recommend_product_pages(
         (F.col("event_type") == PAGEVIEW) & F.col("user_id").isNotNull() & F.col("path").startswith(prefix)
     )
     seen = checkpointed(views.where(F.col("event_time") < holdout).select("user_id", "path").distinct())
-    recommend(seen, limit).write.parquet(f"{output}/recommendations")
+    recommend(with_topics(seen), limit).write.parquet(f"{output}/recommendations")
     recommendations = spark.read.parquet(f"{output}/recommendations")
 
     later = views.where(F.col("event_time") >= holdout).select("user_id", "path").distinct()
@@ -57,9 +65,26 @@ def recommend_product_pages(
     return recommendations
 
 
+def with_topics(seen: DataFrame, topics: int = TOPICS) -> DataFrame:
+    """Add the learned ``topic`` of each ``path``. ALS needs integer ids; two that hash alike merely share factors."""
+    if seen.isEmpty():
+        return seen.withColumn("topic", F.lit(0))
+    numbered = seen.withColumn("id", F.hash("path"))
+    blocks = seen.sparkSession.sparkContext.defaultParallelism
+    ratings = numbered.select(F.hash("user_id").alias("user"), F.col("id").alias("item"), F.lit(1.0).alias("rating"))
+    factors = ALS(numUserBlocks=blocks, numItemBlocks=blocks, **FACTORISATION).fit(ratings).itemFactors
+    vectors = factors.select("id", array_to_vector(F.col("features")).alias("factors"))
+    directions, found = checkpointed_with_metrics(
+        Normalizer(inputCol="factors", outputCol="features").transform(vectors), pages=F.count("*")
+    )
+    clusters = KMeans(k=max(2, min(topics, found["pages"])), maxIter=10, seed=0, predictionCol="topic")
+    assigned = clusters.fit(directions).transform(directions).select("id", "topic")
+    return lookup_join(numbered, assigned, ["id"]).drop("id")
+
+
 def recommend(seen: DataFrame, limit: int) -> DataFrame:
-    """Each user's ``limit`` best unseen paths by ``page_rank``, from distinct ``user_id`` and ``path``."""
-    listed = seen.withColumn("list", F.explode(F.array(_section(F.col("path")), F.lit(_WHOLE_SITE))))
+    """Each user's ``limit`` best unseen paths by ``page_rank``, from distinct ``user_id``, ``path`` and ``topic``."""
+    listed = seen.withColumn("list", F.explode(F.array("topic", F.lit(_WHOLE_SITE))))
     # However many pages of a list a user has seen, the best unseen ones lie within this many places.
     wanted = (
         listed.groupBy("user_id", "list")
@@ -79,10 +104,6 @@ def recommend(seen: DataFrame, limit: int) -> DataFrame:
     return best.select("user_id", "page_rank", "path")
 
 
-def _section(path: Column) -> Column:
-    return F.regexp_extract(path, r"(?s)\A(.*/)[^/]", 1)
-
-
 def _ranked_lists(listed: DataFrame) -> DataFrame:
     """Each list's pages with their ``place`` by viewers. A hash orders ties, and spreads the long tail."""
     pages = checkpointed(listed.groupBy("list", "path").agg(F.count("*").alias("viewers")))

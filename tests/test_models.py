@@ -237,3 +237,12 @@ def test_devices_of_one_household_are_matched_and_colleagues_are_not(spark, tmp_
     assert len(proposals) == 60
     assert all(row.proposed_person_id == f"{row.user_id.split('-')[0]}-laptop" for row in proposals)
     assert json.loads((tmp_path / "quality.json").read_text())["auc"] >= 0.95
+
+
+def test_a_pair_is_found_with_strangers_between_them_and_nobody_to_learn_from(spark, tmp_path):
+    shared = {"ip_address": "cafe", "user_agent": "Fox/1"}
+    owned = [event(at(days=day, hours=2), user_id=f"mine{day}", path="/p/rare/x", **shared) for day in (0, 9)]
+    strangers = [event(at(days=day, hours=14), user_id=f"guest{day}", path="/", **shared) for day in range(1, 9)]
+    nobody = frame(spark, [], schemas.IDENTIFIES)
+    result = devices.match_unlinked_devices(events_frame(spark, owned + strangers), nobody, str(tmp_path))
+    assert rows_of(result.where("proposed_person_id = 'mine0'").select("user_id")) == [("mine0",), ("mine9",)]

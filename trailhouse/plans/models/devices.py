@@ -1,9 +1,11 @@
 """Proposals for which ids that never signed in belong to the same person.
 
-A device is an id that no identify leads to. At each address, every device is compared with the one that
-turned up before it, and with the one before it that has the same agent. That makes about as many
-comparisons as there are sightings, even at an office or a mobile carrier, and accepted matches chain into
-groups. Devices that did sign in are compared in the same way, and teach the model which matches hold.
+A device is an id that no identify leads to. The devices at an address form a block, and those among them that
+share an agent, a favourite site section or a favourite time of day form smaller ones. Each device is scored
+against the pooled profile of all others in each of its blocks, and if it fits, joins the one that stands for
+them: a device whose person is known, if there is one. So every device takes part, in whatever order they
+came, and the work grows with the sightings, even at an office or a mobile carrier. Devices that did sign
+in are scored in the same way, and teach the model which matches hold.
 """
 
 from __future__ import annotations
@@ -12,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions.expressions import non_empty
-from trailhouse.functions.times import DAY, micros, micros_between, slot_number
+from trailhouse.functions.times import DAY, micros, slot_number
 from trailhouse.functions.web import browser_name, declares_bot, device_kind
 from trailhouse.operators.components import connected_components
-from trailhouse.operators.joins import Lookup, lookup_join, with_group_totals
-from trailhouse.operators.ordering import Ordering
+from trailhouse.operators.joins import lookup_join, with_group_totals
 from trailhouse.operators.ranking import top_rows
 from trailhouse.plans.identity.links import id_changes
 from trailhouse.plans.identity.persons import resolve_persons
@@ -27,22 +28,25 @@ from trailhouse.session import checkpointed
 DAY_PARTS = 8
 SECTION_BUCKETS = 16
 
-# One in this many known pairs is kept from training, to measure the model on.
+# One in this many known persons is kept from training, to measure the model on.
 HOLDOUT_ONE_IN = 5
 
-FEATURES = (
-    "log_crowd",
-    "is_private_address",
-    "log_shared_addresses",
-    "same_agent",
-    "same_browser",
-    "same_kind",
-    "similar_hours",
-    "similar_sections",
-    "log_days_apart",
-)
+# The features, which are 0 without any evidence, and their values for a sure match. The model falls back on
+# those where few devices have signed in.
+SURE_MATCH = {
+    "address_privacy": 1.0,
+    "block_privacy": 1.0,
+    "log_shared_addresses": 0.0,
+    "same_agent": 0.0,
+    "same_browser": 0.0,
+    "same_kind": 0.0,
+    "similar_hours": 1.0,
+    "similar_sections": 1.0,
+    "nearness_in_time": 0.0,
+}
 
-_SIDES = ("one", "other")
+_HABITS = {"hours": DAY_PARTS, "sections": SECTION_BUCKETS}
+_LOOKS = ("agent", "browser", "kind")
 
 
 def match_unlinked_devices(events: DataFrame, identifies: DataFrame, output: str, min_score: float = 0.5) -> DataFrame:
@@ -56,23 +60,17 @@ def match_unlinked_devices(events: DataFrame, identifies: DataFrame, output: str
     browsing = events.where(F.col("user_id") != "").select(
         "user_id", "event_time", "ip_address", "user_agent", "host", "path"
     )
-    pairs = checkpointed(_compared(checkpointed(_candidates(browsing, known_ids)), browsing, known_ids))
-    model = _learn(pairs.where(F.col("same_person").isNotNull()), output)
-
-    views = (F.struct(F.col(own).alias("own"), F.col(other).alias("partner")) for own, other in (_SIDES, _SIDES[::-1]))
-    scored = (
-        model.score(pairs.where(F.col("same_person").isNull()), "match_score")
-        .select("*", F.inline(F.array(*views)))
-        .where(F.col("own.person_id").isNull())
-        .select(
-            "own.user_id",
-            F.col("partner.user_id").alias("matched_user_id"),
-            "match_score",
-            "shared_addresses",
-            F.col("crowd").alias("devices_at_address"),
-            F.col("same_agent").cast("boolean"),
-            F.coalesce("partner.person_id", "partner.user_id").alias("anchor"),
-        )
+    seats = _seats(_sightings(browsing, known_ids), browsing)
+    comparisons = checkpointed(_compared(seats))
+    model = _learn(comparisons.where(F.col("same_person").isNotNull()), output)
+    scored = model.score(comparisons.where(F.col("person_id").isNull()), "match_score").select(
+        "user_id",
+        "matched_user_id",
+        "match_score",
+        "shared_addresses",
+        F.col("crowd").alias("devices_at_address"),
+        F.col("same_agent").cast("boolean"),
+        "anchor",
     )
     best = checkpointed(top_rows(scored, ["user_id"], [F.desc("match_score"), F.asc("matched_user_id")], 1, "place"))
     is_match = F.col("match_score") > min_score
@@ -82,8 +80,8 @@ def match_unlinked_devices(events: DataFrame, identifies: DataFrame, output: str
 
 
 def _learn(known_pairs: DataFrame, output: str) -> Classifier:
-    is_held_out = F.pmod(F.xxhash64("one.user_id", "other.user_id"), F.lit(HOLDOUT_ONE_IN)) == 0
-    model = Classifier.fit(known_pairs.where(~is_held_out), FEATURES, "same_person")
+    is_held_out = F.pmod(F.xxhash64("person_id"), F.lit(HOLDOUT_ONE_IN)) == 0
+    model = Classifier.fit(known_pairs.where(~is_held_out), list(SURE_MATCH), "same_person", SURE_MATCH)
     model.save(f"{output}/model")
     held_out = model.score(known_pairs.where(is_held_out), "match_score")
     report_quality(known_pairs.sparkSession, output, score_quality(held_out, "same_person", "match_score"))
@@ -97,60 +95,70 @@ def _known_ids(identifies: DataFrame) -> DataFrame:
     return resolve_persons(changes).select("user_id", "person_id").join(accounts, "user_id", "left")
 
 
-def _candidates(events: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """Pairs of successive devices, with how many addresses join them and the least crowded of those."""
+def _sightings(events: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """Each device at each address that it shares, with its ``person_id`` if known and the address's ``crowd``."""
     sightings = (
         events.where(F.col("ip_address") != "")
-        .groupBy("user_id", "ip_address", "user_agent")
-        .agg(F.min("event_time").alias("since"))
         .groupBy("user_id", "ip_address")
-        .agg(F.min("since").alias("since"), F.max("user_agent").alias("user_agent"), F.lit(1).alias("devices"))
+        .agg(F.max("user_agent").alias("user_agent"), F.lit(1).alias("devices"))
         .where(~declares_bot(F.col("user_agent")))
     )
     of_devices = checkpointed(lookup_join(sightings, known_ids, ["user_id"]).where(F.col("is_account").isNull()))
-    queues = F.array(
-        F.lit("all"), F.concat(F.lit("agent "), "user_agent"), F.when(F.col("person_id").isNotNull(), "linked")
+    shared = with_group_totals(of_devices, ["ip_address"], crowd="devices").where(F.col("crowd") > 1)
+    return checkpointed(shared.select("user_id", "person_id", "ip_address", "crowd"))
+
+
+def _seats(sightings: DataFrame, events: DataFrame) -> DataFrame:
+    """Each sighting with the device's habits, once per ``trait`` that defines a block at its address."""
+    habits = _habits(lookup_join(events, sightings.select("user_id").distinct(), ["user_id"], "left_semi"))
+    hour, section = (F.array_position(name, F.array_max(name)) for name in _HABITS)
+    traits = F.array(
+        F.lit("any"),
+        F.concat(F.lit("agent "), "agent"),
+        F.format_string("hour %d", hour),
+        F.format_string("section %d", section),
+        F.format_string("hour %d, section %d", hour, section),
     )
-    queued = (
-        with_group_totals(of_devices, ["ip_address"], crowd="devices")
-        .where(F.col("crowd") > 1)
-        .withColumn("queue", F.explode(F.array_compact(queues)))
+    return lookup_join(sightings, habits, ["user_id"], "inner").withColumn("trait", F.explode(F.array_compact(traits)))
+
+
+def _compared(seats: DataFrame) -> DataFrame:
+    """Each device against the others of each of its blocks, with ``same_person`` where that is known."""
+    device, others = F.struct(F.isnull("person_id").alias("is_unknown"), "user_id", "person_id"), F.col("size") - 1
+    blocks = seats.groupBy("ip_address", "trait").agg(
+        F.count("*").alias("size"),
+        F.min(device).alias("first"),
+        F.max(F.when(F.isnotnull("person_id"), device)).alias("last_known"),
+        F.max(device).alias("last"),
+        F.sum("first_day").alias("all_first_days"),
+        *(F.array(*(F.sum(F.col(name)[i]) for i in range(n))).alias(f"all_{name}") for name, n in _HABITS.items()),
+        *((F.min(name) == F.max(name)).alias(f"same_{name}") for name in _LOOKS),
     )
-    return (
-        Ordering.by_time(["ip_address", "queue"], "since", "user_id")
-        .with_neighbours(queued, "user_id")
-        .where(F.col("previous").isNotNull())
-        .groupBy(F.least("user_id", "previous").alias("one_id"), F.greatest("user_id", "previous").alias("other_id"))
-        .agg(F.min("crowd").alias("crowd"), F.count_distinct("ip_address").alias("shared_addresses"))
+    stand_ins = map(F.col, ("first", "last_known", "last"))
+    partner = F.coalesce(*(F.when(other.user_id != F.col("user_id"), other) for other in stand_ins))
+    met = lookup_join(seats, blocks.where(others > 0), ["ip_address", "trait"], "inner").withColumns(
+        {"matched_user_id": partner.user_id, "matched_person_id": partner.person_id}
     )
+    pair = ["user_id", "matched_user_id"]
+    addresses = met.groupBy(*pair).agg(F.count_distinct("ip_address").alias("shared_addresses"))
 
+    def of_the_others(name: str) -> Column:
+        return F.zip_with(f"all_{name}", name, lambda total, own: (total - own) / others)
 
-def _compared(pairs: DataFrame, events: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """Candidate pairs with ``FEATURES``, and ``same_person`` where both devices have signed in."""
-    involved = pairs.select(F.explode(F.array("one_id", "other_id")).alias("user_id")).distinct()
-    habits = _habits(lookup_join(events, involved, ["user_id"], "left_semi")).join(known_ids, "user_id", "left")
-    devices = Lookup.of(habits.select("user_id", F.struct("*").alias("device")))
-    for side in _SIDES:
-        pairs = devices.renamed(f"{side}_id", side).join_to(pairs, [f"{side}_id"], "inner")
-
-    one, other = map(F.col, _SIDES)
+    days_apart = F.abs(F.col("first_day") - (F.col("all_first_days") - F.col("first_day")) / others)
     features = {
-        "log_crowd": F.log("crowd"),
-        "is_private_address": F.col("crowd") <= 3,
+        "address_privacy": 1 / (F.col("crowd") - 1),
+        "block_privacy": 1 / others,
         "log_shared_addresses": F.log("shared_addresses"),
-        "same_agent": one["user_agent"] == other["user_agent"],
-        "same_browser": browser_name(one["user_agent"]) == browser_name(other["user_agent"]),
-        "same_kind": device_kind(one["user_agent"]) == device_kind(other["user_agent"]),
-        "similar_hours": _overlap(one["hours"], other["hours"]),
-        "similar_sections": _overlap(one["sections"], other["sections"]),
-        "log_days_apart": F.log1p(F.abs(micros_between(one["first_seen"], other["first_seen"])) / micros(DAY)),
+        **{f"same_{name}": F.col(f"same_{name}") for name in _LOOKS},
+        **{f"similar_{name}": _overlap(F.col(name), of_the_others(name)) for name in _HABITS},
+        "nearness_in_time": 1 / (1 + days_apart / 7),
     }
-    return pairs.select(
-        *(F.struct(f"{side}.user_id", f"{side}.person_id").alias(side) for side in _SIDES),
-        "crowd",
-        "shared_addresses",
-        (one["person_id"] == other["person_id"]).alias("same_person"),
-        *(F.coalesce(features[name].cast("double"), F.lit(0.0)).alias(name) for name in FEATURES),
+    return lookup_join(met, addresses, pair).select(
+        *(*pair, "person_id", "crowd", "shared_addresses"),
+        F.coalesce("matched_person_id", "matched_user_id").alias("anchor"),
+        (F.col("person_id") == F.col("matched_person_id")).alias("same_person"),
+        *(F.coalesce(features[name].cast("double"), F.lit(0.0)).alias(name) for name in SURE_MATCH),
     )
 
 
@@ -165,12 +173,13 @@ def _habits(events: DataFrame) -> DataFrame:
             "_section": F.pmod(section, F.lit(SECTION_BUCKETS)),
         }
     )
-    return bucketed.groupBy("user_id").agg(
-        F.min("event_time").alias("first_seen"),
-        F.max(non_empty(F.col("user_agent"))).alias("user_agent"),
+    habits = bucketed.groupBy("user_id").agg(
+        (F.unix_micros(F.min("event_time")) / micros(DAY)).alias("first_day"),
+        F.max(non_empty(F.col("user_agent"))).alias("agent"),
         histogram("_part", DAY_PARTS).alias("hours"),
         histogram("_section", SECTION_BUCKETS).alias("sections"),
     )
+    return habits.withColumns({"browser": browser_name(F.col("agent")), "kind": device_kind(F.col("agent"))})
 
 
 def _overlap(one: Column, other: Column) -> Column:

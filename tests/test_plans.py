@@ -49,6 +49,15 @@ def test_a_time_range_is_pushed_to_partitions_and_files(spark, awkward_dir, plan
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(event_time", plan)
 
 
+def test_sql_for_a_period_prunes_the_days_of_both_tables(spark, awkward_dir, plan_of):
+    warehouse = access.stored_warehouse(spark, awkward_dir)
+    query = "SELECT host FROM events UNION ALL SELECT host FROM identifies"
+    plan = plan_of(warehouse.sql(query, access.RANGE_START, access.RANGE_END))
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*2025-04-07[^\]]*2025-04-10", plan)) == 2
+    by_day = plan_of(warehouse.sql("SELECT host FROM events_by_day WHERE event_day = '2025-04-08'"))
+    assert re.search(r"PartitionFilters: \[[^\]]*2025-04-08", by_day)
+
+
 def test_a_report_reads_only_its_rows_and_columns(spark, awkward_dir, plan_of):
     plan = plan_of(analytics.top_pages(spark, awkward_dir))
     assert "ReadSchema: struct<event_type:string,user_id:string,host:string,path:string>" in plan

@@ -126,6 +126,15 @@ def test_sql_sees_later_days_and_columns(spark, warehouse):
     assert rows_of(warehouse.sql("select plan from events -- a comment")) == [("pro",)]
 
 
+def test_sql_defines_nothing_again_for_known_days_but_sees_their_new_rows(spark, warehouse):
+    warehouse.import_history(events_frame(spark, [event()]))
+    assert warehouse.sql("select * from events").count() == 1
+    warehouse.import_history(events_frame(spark, [event()]), load_id="more")
+    with patch.object(spark, "sql", wraps=spark.sql) as statements:
+        assert warehouse.sql("select * from events").count() == 2
+    assert statements.call_count == 1
+
+
 def test_a_batch_is_published_whole_and_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id long")
     with stopped_at(Location, "publish_as"):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from trailhouse.functions.expressions import quoted
-from trailhouse.functions.times import utc_day
+from trailhouse.functions.times import EPOCH, micros, utc_day
 from trailhouse.session import PARQUET_SETTINGS, session_settings
 from trailhouse.sources.files import Location, Note
 from trailhouse.sources.frames import as_schema, empty_frame
@@ -169,14 +169,21 @@ class DayTable:
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows from ``start``, inclusive, to ``end``, exclusive. No other day's files are listed."""
-        if start.tzinfo is None or end.tzinfo is None:
-            raise ValueError("The ends of a time range need a time zone.")
-        first, last = start.astimezone(UTC).date(), (end.astimezone(UTC) - timedelta.resolution).date()
+        in_range, (first, last) = self.in_period(start, end), _days_touched(start, end)
         rows = self._read([part for part in self.partitions() if first <= part.day <= last])
-        time = F.col(self.time_column)
-        in_range = F.col(EVENT_DAY).between(first, last) & (time >= start) & (time < end)
         return rows.where(in_range).drop(*LAYOUT_COLUMNS)
 
+    def in_period(self, start: datetime | None, end: datetime | None) -> str:
+        """SQL for the stored rows from ``start``, inclusive, to ``end``, exclusive, by which Spark can prune days."""
+        if any(bound and bound.tzinfo is None for bound in (start, end)):
+            raise ValueError("The ends of a time range need a time zone.")
+        time, (first, last) = quoted(self.time_column), _days_touched(start or EPOCH, end or EPOCH)
+        bounds = [
+            start and f"{EVENT_DAY} >= DATE '{first}' AND {time} >= timestamp_micros({micros(start - EPOCH)})",
+            end and f"{EVENT_DAY} <= DATE '{last}' AND {time} < timestamp_micros({micros(end - EPOCH)})",
+        ]
+        return " AND ".join(filter(None, bounds)) or "true"
+
     def data_files(self) -> DataFrame:
         """The ``path``, ``length`` and ``event_day`` of every data file, from the listing alone."""
         if not (partitions := self.partitions()):
@@ -272,3 +279,7 @@ def by_day(rows: DataFrame) -> DataFrame:
 def distinct_days(rows: DataFrame) -> list[date]:
     """The values of ``event_day`` in ``rows``; the calendar bounds their number."""
     return sorted(row[EVENT_DAY] for row in rows.select(EVENT_DAY).distinct().collect())
+
+
+def _days_touched(start: datetime, end: datetime) -> tuple[date, date]:
+    return start.astimezone(UTC).date(), (end.astimezone(UTC) - timedelta.resolution).date()

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trailhouse import schemas
 from trailhouse.session import new_work_folder, run_concurrently, session_settings
@@ -19,6 +21,9 @@ EVENTS = "events"
 IDENTIFIES = "identifies"
 HISTORY_LOAD = "history"
 
+_BY_DAY = "_by_day"
+_WITHOUT_LAYOUT = f"SELECT * EXCEPT ({', '.join(LAYOUT_COLUMNS)}) FROM"
+
 
 class Warehouse:
     """A folder with the ``events`` and ``identifies`` tables. Jobs keep their side tables in it too."""
@@ -32,6 +37,7 @@ class Warehouse:
         self.events = EventTable(spark, f"{self.path}/{EVENTS}")
         self.identifies = DayTable(spark, f"{self.path}/{IDENTIFIES}", schemas.IDENTIFIES)
         self.tables: dict[str, DayTable] = {EVENTS: self.events, IDENTIFIES: self.identifies}
+        self._derived = Location(spark, f"{self.path}/derived")
 
     @classmethod
     def new(cls, spark: SparkSession) -> Warehouse:
@@ -74,47 +80,71 @@ class Warehouse:
         )
         return self
 
-    def publish(self) -> None:
-        """Show the tables, with their current columns and days, in the deployment's own database.
+    def derived_table(self, name: str, schema: StructType, time_column: str) -> DayTable:
+        """A further day table that SQL can read under ``name``. It is created if it is absent."""
+        if not re.fullmatch("[a-z][a-z0-9_]*", name) or name in self.tables or name.endswith(_BY_DAY):
+            raise ValueError(f"Not a free table name: {name!r}")
+        table = DayTable(self.spark, (self._derived / name).path, schema, time_column)
+        table.create()
+        return table
+
+    def publish(self) -> list[str]:
+        """Show the tables, with their current columns and days, in the deployment's own database; return their names.
 
-        ``events`` and ``identifies`` are views that hide the layout columns. The tables beneath them,
-        ``events_by_day`` and ``identifies_by_day``, let a query prune on ``event_day``.
+        Each name is a view that hides the layout columns, over a table such as ``events_by_day`` that has
+        ``event_day``. A table that has not changed since it was last shown costs no statement.
         """
         self.create_tables()
-        folder = Location(self.spark, f"{self.path}/_catalog").qualified()
+        derived = (DayTable(self.spark, (self._derived / name).path, StructType()) for name in self._derived.names())
+        tables = self.tables | {table.location.path.rpartition("/")[2]: table for table in derived if table.schema()}
         # Column names come from the senders of events, so "${...}" in one must stay plain text.
         with session_settings(self.spark, {"spark.sql.variable.substitute": "false"}):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_sql_text(folder)}")
-            run_concurrently(self.spark, *(partial(self._publish_table, name) for name in self.tables))
+            if not self.spark.catalog.databaseExists(f"`{self.database}`"):
+                folder = Location(self.spark, f"{self.path}/_catalog").qualified()
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_sql_text(folder)}")
+            run_concurrently(self.spark, *(partial(self._publish_table, *named) for named in tables.items()))
+        return list(tables)
+
+    def sql(self, query: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """Run a SQL query in which ``events``, ``identifies`` and any derived tables are this deployment's.
 
-    def sql(self, query: str) -> DataFrame:
-        """Run a SQL query in which ``events`` and ``identifies`` are this deployment's tables.
+        With ``start``, inclusive, or ``end``, exclusive, the two hold only the rows of that period, and no other
+        day is read. The same names with ``_by_day`` have ``event_day``, for a query to prune by itself.
 
-        The two names are bound for this query alone, so tables or views of the same name in the session
-        are neither read nor replaced. Statements that would change anything do not parse.
+        The names are bound for this query alone, so tables or views of the same name in the session are
+        neither read nor replaced. Statements that would change anything do not parse.
         """
-        self.publish()
-        bindings = ", ".join(f"{name} AS (SELECT * FROM `{self.database}`.{name})" for name in self.tables)
-        return self.spark.sql(f"WITH {bindings} (\n{query.strip().rstrip(';')}\n)")
+        bindings = []
+        for name in self.publish():
+            period = self.tables[name].in_period(start, end) if name in self.tables else "true"
+            bindings.append(f"{name}{_BY_DAY} AS (SELECT * FROM `{self.database}`.{name}{_BY_DAY} WHERE {period})")
+            bindings.append(f"`{name}` AS ({_WITHOUT_LAYOUT} {name}{_BY_DAY})")
+        return self.spark.sql(f"WITH {', '.join(bindings)} (\n{query.strip().rstrip(';')}\n)")
+
+    def _publish_table(self, name: str, table: DayTable) -> None:
+        catalog, run = self.spark.catalog, self.spark.sql
+        view, by_day = f"`{self.database}`.`{name}`", f"`{self.database}`.{name}{_BY_DAY}"
+        schema, partitions, location = table.stored_schema(), sorted(table.partitions()), table.location.qualified()
+        version = f"Version {hashlib.sha256(repr((schema, partitions, location)).encode()).hexdigest()[:16]}"
+        if catalog.tableExists(view) and catalog.getTable(view).description == version:
+            # Known days may have gained files since Spark listed them.
+            catalog.refreshTable(by_day)
+            return
 
-    def _publish_table(self, name: str) -> None:
-        table, run = self.tables[name], self.spark.sql
-        view, by_day = f"`{self.database}`.{name}", f"`{self.database}`.{name}_by_day"
         comment = f"Trailhouse {name}, partitioned by day"
-        if self.spark.catalog.tableExists(by_day):
-            if self.spark.catalog.getTable(by_day).description != comment:
+        if catalog.tableExists(by_day):
+            if catalog.getTable(by_day).description != comment:
                 raise ValueError(f"{by_day} belongs to someone else; choose another database.")
             # The table is external, so this only forgets its former columns and days. No file is touched.
             run(f"DROP TABLE {by_day}")
         run(
-            f"CREATE TABLE {by_day} ({table.stored_schema().toDDL()}) USING parquet "
-            f"PARTITIONED BY ({GENERATION}, {EVENT_DAY}) "
-            f"LOCATION {_sql_text(table.location.qualified())} COMMENT {_sql_text(comment)}"
+            f"CREATE TABLE {by_day} ({schema.toDDL()}) USING parquet PARTITIONED BY ({GENERATION}, {EVENT_DAY}) "
+            f"LOCATION {_sql_text(location)} COMMENT {_sql_text(comment)}"
         )
-        if partitions := table.partitions():
+        if partitions:
             specs = (f"PARTITION ({GENERATION}={number}, {EVENT_DAY}='{day}')" for number, day in partitions)
             run(f"ALTER TABLE {by_day} ADD {' '.join(specs)}")
-        run(f"CREATE OR REPLACE VIEW {view} AS SELECT * EXCEPT ({', '.join(LAYOUT_COLUMNS)}) FROM {by_day}")
+        run(f"CREATE OR REPLACE VIEW {view} COMMENT {_sql_text(version)} AS {_WITHOUT_LAYOUT} {by_day}")
 
 
 def _sql_text(text: str) -> str:

@@ -14,7 +14,9 @@ from trailhouse.sources.datasets import stream_files
 from trailhouse.sources.warehouse import Warehouse
 from trailhouse.streaming import queries
 from trailhouse.streaming.catalog import LIVE_JOBS
+from trailhouse.streaming.ingest import RecordRelay
 from trailhouse.streaming.jobs import StreamJob
+from trailhouse.streaming.replay import Replay, replay
 
 
 class Feed:
@@ -68,7 +70,17 @@ def test_batches_are_bounded_and_start_at_the_oldest_record(spark, tmp_path):
     job = LIVE_JOBS["loader"].create(spark, str(tmp_path / "out"))
     job.start(stream_files(spark, str(tmp_path / "in"), schemas.RECORDS, files_per_batch=2)).awaitTermination()
     table = job.loader.warehouse.events
-    assert [len(table.days_of_load(load_id)) for load_id in table.load_ids()] == [2, 1]
+    assert [[day.day for day in table.days_of_load(load_id)] for load_id in table.load_ids()] == [[3, 4], [5]]
+
+
+def test_a_table_is_replayed_in_rising_ranges_of_bounded_size_across_a_restart(spark, tmp_path):
+    rows = frame(spark, [raw_record("")], schemas.RECORDS).drop("sequence_number")
+    squares = F.transform(F.sequence(F.lit(10_000), F.lit(1)), lambda number: (number * number).cast("long"))
+    records, relay = rows.withColumn("sequence_number", F.explode(squares)), RecordRelay(spark, str(tmp_path))
+    replay(relay.start, Replay.in_order(records, "sequence_number", 2_100))
+    batches = [sorted(row[0] for row in relay.records.read([name]).collect()) for name in relay.records.load_ids()]
+    assert list(map(len, batches)) == [2_100] * 4 + [1_600]
+    assert [number for batch in batches for number in batch] == [number**2 for number in range(1, 10_001)]
 
 
 def test_a_copy_is_dropped_after_a_restart(feed):

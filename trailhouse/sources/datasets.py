@@ -11,6 +11,7 @@ from trailhouse import schemas
 DATASET_LOAD = "dataset"
 
 BYTES_PER_BATCH = 2**30
+RECORDS_PER_BATCH = 9_999
 
 
 def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -66,6 +66,11 @@ class Location:
         if not system.rename(path, target._resolved()[1]):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
+    def set_modified(self, epoch_millis: int) -> None:
+        """Set the file's modification time, by which a file stream orders its input."""
+        system, path = self._resolved()
+        system.setTimes(path, epoch_millis, -1)
+
     def write_bytes(self, content: bytes) -> None:
         """Write a small file, making its folder if need be."""
         system, path = self._resolved()

@@ -7,8 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailhouse import schemas
 from trailhouse.session import new_work_folder
 from trailhouse.sources import datasets
+from trailhouse.sources.datasets import RECORDS_PER_BATCH
 from trailhouse.sources.warehouse import EVENTS, IDENTIFIES, Warehouse
 from trailhouse.streaming.checkouts import AbandonedCheckouts
 from trailhouse.streaming.counters import ActiveUsers, ErrorAlerts, EventCounts, IdentityMap, PropertyCatalog
@@ -35,15 +37,15 @@ def collect_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("request_id", "status", "records", "partition_key", "record_type")
 
 
-def read_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_record_stream(spark: SparkSession, data_dir: str, records_per_batch: int = RECORDS_PER_BATCH) -> DataFrame:
     """Every record, as read from the oldest on in bounded batches."""
-    return _result(RecordRelay, spark, _records(spark, data_dir))
+    return _result(RecordRelay, spark, _records(spark, data_dir, records_per_batch))
 
 
-def load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of both tables once the running loader has caught up with the records."""
+def load_stream(spark: SparkSession, data_dir: str, records_per_batch: int = RECORDS_PER_BATCH) -> DataFrame:
+    """The rows of both tables once the running loader has caught up with the records, oldest first."""
     warehouse = Warehouse.new(spark)
-    replay(LoaderStream(warehouse).start, _records(spark, data_dir))
+    replay(LoaderStream(warehouse).start, _records(spark, data_dir, records_per_batch))
     events, identifies = warehouse.events.read(), warehouse.identifies.read()
     rows = events.select(F.lit(EVENTS), "event_time", "user_id", "session_id", warehouse.events.props()).union(
         identifies.select(F.lit(IDENTIFIES), "event_time", "prev_user_id", "session_id", F.lit(""))
@@ -71,7 +73,7 @@ def stream_property_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute windows in which at least two POSTs, and a fifth of them, failed."""
-    return _result(ErrorAlerts, spark, Replay(datasets.gateway_log(spark, data_dir)))
+    return _result(ErrorAlerts, spark, Replay.dealt(datasets.gateway_log(spark, data_dir)))
 
 
 def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,17 +119,18 @@ def _result(job_type: type[LiveTable | RecordRelay], spark: SparkSession, source
 
 
 def _requests(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(datasets.api_requests(spark, data_dir))
+    return Replay.dealt(datasets.api_requests(spark, data_dir))
 
 
-def _records(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(datasets.stream_records(spark, data_dir))
+def _records(spark: SparkSession, data_dir: str, records_per_batch: int = RECORDS_PER_BATCH) -> Replay:
+    records = datasets.read_files(spark, f"{data_dir}/stream_records.parquet", schemas.RECORDS)
+    return Replay.in_order(records, "sequence_number", records_per_batch)
 
 
 def _events(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
-    return Replay(datasets.stored_events(spark, data_dir).select("event_time", *columns))
+    return Replay.dealt(datasets.stored_events(spark, data_dir).select("event_time", *columns))
 
 
 def _identifies(spark: SparkSession, data_dir: str) -> Replay:
     identifies = datasets.stored_identifies(spark, data_dir)
-    return Replay(identifies.select("event_time", "prev_user_id", "new_user_id", "session_id"))
+    return Replay.dealt(identifies.select("event_time", "prev_user_id", "new_user_id", "session_id"))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailhouse.functions.times import floor_div
+from trailhouse.operators.joins import lookup_join
+from trailhouse.operators.ordering import Ordering
 from trailhouse.session import SHUFFLE_PARTITIONS, new_work_folder, session_settings
 from trailhouse.sources.datasets import stream_files
 from trailhouse.sources.files import Location
@@ -16,29 +20,56 @@ from trailhouse.streaming.jobs import drain
 
 PARTS = 3
 
+_FILES = "file=*/*.parquet"
+_ROWS_PER_FILE = 2_000
+_NUMBERS_PER_SLICE = 1_000_000
 
-class Replay:
-    """A table dealt into parts, which reach an inbox as they are delivered.
 
-    Each task deals its rows in long runs. That needs no shuffle, keeps rows together that arrived together
-    and gives every part as many files as there are tasks.
-    """
+class Replay:
+    """A table cut into numbered parts, which reach an inbox in that order as they are delivered."""
 
-    def __init__(self, rows: DataFrame, parts: int = PARTS) -> None:
-        self.spark = rows.sparkSession
+    def __init__(self, parts: DataFrame, files_per_part: int | None = None) -> None:
+        """Stage rows that have the number of their ``part`` and of their ``file`` in it."""
+        self.spark = parts.sparkSession
         folder = Location(self.spark, new_work_folder(self.spark, "replay"))
-        self._waiting, self._inbox, self._schema = folder / "waiting", folder / "inbox", rows.schema
-        run_length = max(1, rows.count() // (parts * max(1, rows.rdd.getNumPartitions())))
-        dealt = rows.withColumn("part", floor_div(F.monotonically_increasing_id(), run_length) % parts)
-        dealt.write.partitionBy("part").parquet(self._waiting.path)
-        self._parts = self._waiting.names("part=*")
-        self.files_per_part = max((self._waiting.count(f"{part}/*.parquet") for part in self._parts), default=1)
+        self._waiting, self._inbox = folder / "waiting", folder / "inbox"
+        self._schema = parts.drop("part", "file").schema
+        parts.write.partitionBy("part", "file").parquet(self._waiting.path)
+        self._parts = sorted(self._waiting.names("part=*"), key=lambda name: int(name.partition("=")[2]))
+        sizes = (self._waiting.count(f"{part}/{_FILES}") for part in self._parts)
+        self.files_per_part = files_per_part or max(sizes, default=1)
+        self._clock = time.time_ns() // 10**6
         self._inbox.make_folder()
 
+    @classmethod
+    def dealt(cls, rows: DataFrame, parts: int = PARTS) -> Replay:
+        """A few parts that overlap in time, for jobs that take their rows in any order.
+
+        Each task deals its rows in long runs. That needs no shuffle, keeps rows together that arrived together
+        and gives every part as many files as there are tasks.
+        """
+        run_length = max(1, rows.count() // (parts * max(1, rows.rdd.getNumPartitions())))
+        part = floor_div(F.monotonically_increasing_id(), run_length) % parts
+        return cls(rows.withColumns({"part": part, "file": F.lit(0)}))
+
+    @classmethod
+    def in_order(cls, rows: DataFrame, number: str, rows_per_batch: int) -> Replay:
+        """Parts that follow a unique, rising ``number``: of at most ``rows_per_batch`` rows, and a few at least."""
+        size = max(1, min(rows_per_batch, ceil(rows.count() / PARTS)))
+        files = ceil(size / _ROWS_PER_FILE)
+        by_number = Ordering([], [number], floor_div(F.col(number), _NUMBERS_PER_SLICE))
+        places = by_number.with_running_sums(rows.select(number), place=F.lit(1))
+        before = F.col("place") - 1
+        layout = {"part": floor_div(before, size), "file": floor_div(before % size, _ROWS_PER_FILE)}
+        placed = lookup_join(rows, places.withColumns(layout).drop("place"), [number])
+        return cls(placed.repartition(*layout).sortWithinPartitions(*layout, number), files)
+
     def deliver(self, hold_back: int = 0) -> DataFrame:
         """Deliver all but the last ``hold_back`` parts, and return the inbox as a stream of one part a batch."""
         while len(self._parts) > hold_back:
-            part = self._parts.pop(0)
+            part, self._clock = self._parts.pop(0), self._clock + 1_000
+            for name in (self._waiting / part).names(_FILES):
+                (self._waiting / part / name).set_modified(self._clock)
             (self._waiting / part).publish_as(self._inbox / part)
         return stream_files(self.spark, self._inbox.path, self._schema, files_per_batch=self.files_per_part)
 

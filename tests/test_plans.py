@@ -14,6 +14,7 @@ from trailhouse.plans.ingest import collect, decode, steps
 from trailhouse.schemas import PURCHASE_STEPS
 from trailhouse.session import session_settings
 from trailhouse.sources import datasets
+from trailhouse.sources.upsert_table import UpsertTable
 
 
 def purchase_runs(spark, data_dir):
@@ -65,6 +66,15 @@ def test_a_report_reads_only_its_rows_and_columns(spark, awkward_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+def test_pending_changes_neither_shuffle_nor_rank_the_snapshot(spark, tmp_path, plan_of):
+    table = UpsertTable(spark, str(tmp_path), "id long", ["id"], changes_per_snapshot=2)
+    for number in range(4):
+        table.upsert(spark.range(number + 1), f"load-{number}")
+    of_changes, _, of_snapshot = plan_of(table.read()).partition("LeftAnti")
+    assert "Window" in of_changes and "/snapshots/" not in of_changes
+    assert "/snapshots/" in of_snapshot and not re.search("Window|Exchange hashpartitioning", of_snapshot)
+
+
 def test_stitching_scans_the_events_once_and_sorts_none(spark, awkward_dir, plan_of):
     plan = plan_of(identity.stitched_events(spark, awkward_dir))
     assert plan.count("FileScan") == 1

@@ -104,6 +104,14 @@ def test_a_late_event_corrects_its_hour(feed):
     assert_same_rows(job.read(), [(at(), "Pageview", 2, at(minutes=5)), (at(days=30), "Pageview", 1, at(days=30))])
 
 
+def test_a_user_counts_once_across_batches_without_any_state_on_the_executors(feed):
+    users = feed("active_users")
+    users.deliver([event(at(minutes=5), host=None)])
+    job = users.deliver([event(at(minutes=6), host=None), event(at(minutes=7), host=None, user_id="late")])
+    assert_same_rows(job.read(), [(at(minutes=start), None, 2) for start in (-20, -10, 0)])
+    assert not (job.checkpoint / "state").exists()
+
+
 def test_an_older_link_never_replaces_a_newer_one(feed):
     links = feed("identity_map")
     links.deliver([identify("a", "new", at(days=1))])

@@ -55,17 +55,24 @@ class PersonTable:
             self.table.upsert(resolve_persons(identifies), load_id)
             return
 
-        known = self.read()
         new_links = checkpointed(links(identifies).select(*_ENDS).distinct())
         linked_ids = new_links.select(F.explode(F.array(*_ENDS)).alias("user_id")).distinct()
-        memberships = known.join(linked_ids, "user_id", "left_semi")
+        memberships = checkpointed(self.table.read(matching=Lookup.of(linked_ids)))
         resolved = Lookup.of(connected_components(new_links.union(memberships)).drop("size"))
 
-        renamed = resolved.renamed("person_id", "merged_into").join_to(known, ["person_id"], "inner")
+        renamed = resolved.renamed("person_id", "merged_into").join_to(self.read(), ["person_id"], "inner")
         moved = renamed.where(F.col("merged_into") != F.col("person_id")).select("user_id", "merged_into")
-        added = resolved.rows.toDF("user_id", "person_id").join(known, "user_id", "left_anti")
+        known = memberships.select(F.explode(F.array("user_id", "person_id")).alias("user_id"))
+        added = resolved.rows.toDF("user_id", "person_id").join(known.distinct(), "user_id", "left_anti")
         self.table.upsert(added.union(moved), load_id)
 
+    def rebuild(self, persons: Lookup, identifies: DataFrame) -> None:
+        """Resolve the ids of some persons anew from all remaining ``identifies``, and purge their old entries."""
+        members = persons.join_to(self.read(), ["person_id"], "left_semi").select(F.col("user_id").alias(_ENDS[0]))
+        resolved = resolve_persons(lookup_join(identifies.select(*_ENDS), members, _ENDS[:1], "left_semi"))
+        others = persons.join_to(self.read(), ["person_id"], "left_anti")
+        self.table.purge(others.unionByName(resolved.drop("person_ids")))
+
 
 def person_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Whether each id was "added" between two states of the person table, "moved" or stayed the "same"."""

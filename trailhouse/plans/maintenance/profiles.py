@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailhouse.operators.joins import Lookup
 from trailhouse.schemas import ensure_properties
+from trailhouse.session import checkpointed
 from trailhouse.sources.loads import content_load_id
 from trailhouse.sources.upsert_table import UpsertTable
 
@@ -24,8 +26,12 @@ class UserProfiles:
 
     def merge(self, events: DataFrame, load_id: str | None = None) -> None:
         """Insert or update the users of one load of events. The same load again changes nothing."""
-        load = _profiles_of(events)
-        joined = load.alias("new").join(self.table.read().alias("old"), "user_id", "left")
+        load_id = load_id or content_load_id(events)
+        if self.table.has_load(load_id):
+            return
+        load = checkpointed(_profiles_of(events))
+        stored = self.table.read(matching=Lookup.of(load.select("user_id")))
+        joined = load.alias("new").join(stored.alias("old"), "user_id", "left")
         merged = joined.select(
             "user_id",
             F.least("old.first_seen", "new.first_seen").alias("first_seen"),
@@ -34,7 +40,12 @@ class UserProfiles:
             F.least("old.first_campaign", "new.first_campaign").alias("first_campaign"),
             F.greatest("old.latest_plan", "new.latest_plan").alias("latest_plan"),
         )
-        self.table.upsert(merged, load_id or content_load_id(events))
+        self.table.upsert(merged, load_id)
+
+    def rebuild(self, users: Lookup, events: DataFrame) -> None:
+        """Make the profiles of some users anew from all their remaining ``events``, and purge the old ones."""
+        others = users.join_to(self.table.read(), ["user_id"], "left_anti")
+        self.table.purge(others.unionByName(_profiles_of(users.join_to(events, ["user_id"], "left_semi"))))
 
     def read(self) -> DataFrame:
         """The current profiles."""

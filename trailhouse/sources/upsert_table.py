@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
+from trailhouse.operators.joins import Lookup
 from trailhouse.sources.batch_log import BatchLog
+from trailhouse.sources.files import Location, Note
 from trailhouse.sources.frames import as_schema
 from trailhouse.sources.loads import checked_load_id
 
@@ -42,6 +44,8 @@ class UpsertTable:
         bookkeeping = [StructField(IS_DELETED, BooleanType()), StructField(_VERSION, IntegerType())]
         self._changes = BatchLog(spark, f"{path}/changes", StructType([*self.schema, *bookkeeping]))
         self._snapshots = BatchLog(spark, f"{path}/snapshots", self.schema)
+        self._purged_changes = Location(spark, f"{path}/purged/changes")
+        self._purged_before = Note(Location(spark, f"{path}/purged/snapshot"))
 
     def is_new(self) -> bool:
         """Whether nothing has been upserted yet."""
@@ -49,7 +53,8 @@ class UpsertTable:
 
     def has_load(self, load_id: str) -> bool:
         """Whether an upsert of this id has finished."""
-        return bool(self._changes.load_ids(f"{'?' * len(_label(0))}-{checked_load_id(load_id)}"))
+        pattern = f"{'?' * len(_label(0))}-{checked_load_id(load_id)}"
+        return bool(self._changes.load_ids(pattern) or self._purged_changes.names(pattern))
 
     def upsert(self, changes: DataFrame, load_id: str) -> None:
         """Insert or replace rows, one per key, and remove those whose optional ``is_deleted`` is true.
@@ -61,33 +66,54 @@ class UpsertTable:
         snapshot, pending = self._current()
         if len(pending) >= self._changes_per_snapshot:
             snapshot, pending = snapshot + 1, []
-            self._write_snapshot(snapshot)
+            self._write_snapshot(snapshot, self.read())
         if IS_DELETED not in changes.columns:
             changes = changes.withColumn(IS_DELETED, F.lit(False))
         numbered = changes.withColumn(_VERSION, F.lit(len(pending) + 1))
         self._changes.append(numbered, f"{_label(snapshot)}-{load_id}")
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows.
+    def read(self, where: Column | None = None, matching: Lookup | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``matching`` in its columns, which must be keys.
 
-        ``where`` is applied to the stored versions, so that it can skip files. It must not turn from
-        true to false between one version of a row and the next.
+        Both filters are applied to the stored versions, before anything is shuffled. So ``where`` must not turn from
+        true to false between one version of a row and the next. Only the pending changes are ranked by version;
+        the snapshot merely loses the keys that they name.
         """
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            rows = rows if where is None else rows.where(where)
+            return rows if matching is None else matching.join_to(rows, matching.rows.columns, "left_semi")
+
         snapshot, pending = self._current()
-        versions = self._changes.read(pending)
-        if snapshot:
-            folded = self._snapshots.read([_label(snapshot)])
-            versions = versions.unionByName(folded.withColumns({IS_DELETED: F.lit(False), _VERSION: F.lit(0)}))
-        if where is not None:
-            versions = versions.where(where)
-        if len(pending) + bool(snapshot) > 1:
-            latest = F.max(_VERSION).over(Window.partitionBy(*self.keys))
-            versions = versions.withColumn("is_latest", F.col(_VERSION) == latest).where("is_latest")
-        return versions.where(~F.col(IS_DELETED)).select(*self.schema.names)
-
-    def _write_snapshot(self, number: int) -> None:
+        latest = changes = narrowed(self._changes.read(pending))
+        if len(pending) > 1:
+            last_version = F.max(_VERSION).over(Window.partitionBy(*self.keys))
+            latest = changes.withColumn("is_latest", F.col(_VERSION) == last_version).where("is_latest")
+        current = latest.where(~F.col(IS_DELETED)).select(*self.schema.names)
+        if not snapshot:
+            return current
+        same_key = [F.col(f"folded.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in self.keys]
+        folded = narrowed(self._snapshots.read([_label(snapshot)])).alias("folded")
+        return current.unionByName(folded.join(changes.alias("changed"), same_key, "left_anti"))
+
+    def purge(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, and all earlier versions obsolete. Their load ids are still recognised."""
+        number = self._current()[0] + 1
+        for name in self._changes.load_ids():
+            (self._purged_changes / name).write_json(None)
+        self._purged_before.write([number])
+        self._write_snapshot(number, rows.select(*self.schema.names))
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of versions that a purge has replaced."""
+        [purged_before] = self._purged_before.read() or [0]
+        first_in_use = _label(min(purged_before, self._current()[0]))
+        logs = (self._changes, self._snapshots)
+        return [(log.location / name).path for log in logs for name in log.load_ids() if name < first_in_use]
+
+    def _write_snapshot(self, number: int, rows: DataFrame) -> None:
         """The previous snapshot stays for readers that are under way; the one before it is of no more use."""
-        folded = self.read().repartitionByRange(*self._cluster_by).sortWithinPartitions(*self._cluster_by)
+        folded = rows.repartitionByRange(*self._cluster_by).sortWithinPartitions(*self._cluster_by)
         self._snapshots.append(folded, _label(number))
         (self._snapshots.location / _label(number - 2)).remove_if_made_in_this_run()
 

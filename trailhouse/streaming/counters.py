@@ -1,4 +1,4 @@
-"""Live aggregates: each keeps its groups in Spark's state and upserts those that a batch changed."""
+"""Live aggregates: each upserts the groups that a batch changed."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from trailhouse.plans.identity.links import id_changes, latest_new_id
 from trailhouse.plans.ingest.decode import data_text, decode_records, event_records
 from trailhouse.plans.operations.gateway import is_server_error, typed_requests
 from trailhouse.sources.upsert_table import IS_DELETED
-from trailhouse.streaming.jobs import LiveAggregate, drop_copies, thin_out
+from trailhouse.streaming.jobs import LiveAggregate, LiveDistinctCount
 
 
 class EventCounts(LiveAggregate):
@@ -28,26 +28,23 @@ class EventCounts(LiveAggregate):
         )
 
 
-class ActiveUsers(LiveAggregate):
+class ActiveUsers(LiveDistinctCount):
     """The exact number of users per host in sliding windows, from a stream of events."""
 
     schema = "window_start timestamp, host string, users bigint"
+    item_schema = "window_start timestamp, host string, user_id string"
     keys = ("window_start", "host")
     length = 30 * MINUTE
     slide = 10 * MINUTE
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        seen = stream.where(F.col("user_id").isNotNull()).select(
-            floor_time("event_time", self.slide).alias("latest_start"), "host", "user_id"
-        )
-        starts = (shift_time("latest_start", -back * self.slide) for back in range(self.length // self.slide))
-        return (
-            thin_out(seen, seen.columns)
-            .select(F.explode(F.array(*starts)).alias("window_start"), "host", "user_id")
-            .dropDuplicates()
-            .groupBy(*self.keys)
-            .agg(F.count("*").alias("users"))
-        )
+        latest_start = floor_time("event_time", self.slide)
+        starts = (shift_time(latest_start, -back * self.slide) for back in range(self.length // self.slide))
+        seen = stream.where(F.col("user_id").isNotNull())
+        return seen.select(F.explode(F.array(*starts)).alias("window_start"), "host", "user_id")
+
+    def count(self, items: DataFrame) -> DataFrame:
+        return items.groupBy(*self.keys).agg(F.count("*").alias("users"))
 
 
 class IdentityMap(LiveAggregate):
@@ -97,13 +94,14 @@ class PropertyCatalog(LiveAggregate):
         )
 
 
-class ErrorAlerts(LiveAggregate):
+class ErrorAlerts(LiveDistinctCount):
     """The windows in which too many POSTs failed, from a stream of gateway log lines.
 
     An alert is withdrawn when late lines bring its window's error rate down again.
     """
 
     schema = "window_start timestamp, requests bigint, server_errors bigint, error_rate double"
+    item_schema = "window_start timestamp, request_id string, has_failed boolean"
     keys = ("window_start",)
     length = 5 * MINUTE
 
@@ -114,11 +112,14 @@ class ErrorAlerts(LiveAggregate):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         posts = typed_requests(stream).where(F.col("http_method") == "POST")
+        window_start = floor_time("request_time", self.length).alias("window_start")
+        return posts.select(window_start, "request_id", is_server_error().alias("has_failed"))
+
+    def count(self, items: DataFrame) -> DataFrame:
         errors, rate = F.col("server_errors"), F.col("error_rate")
         return (
-            drop_copies(posts.select("request_id", "request_time", "status"), ["request_id"])
-            .groupBy(floor_time("request_time", self.length).alias("window_start"))
-            .agg(F.count("*").alias("requests"), F.count_if(is_server_error()).alias("server_errors"))
+            items.groupBy("window_start")
+            .agg(F.count("*").alias("requests"), F.count_if("has_failed").alias("server_errors"))
             .withColumn("error_rate", errors / F.col("requests"))
             .withColumn(IS_DELETED, (errors < self.min_errors) | (rate < self.min_rate))
         )

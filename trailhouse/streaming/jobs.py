@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trailhouse.functions.times import MILLISECOND
+from trailhouse.functions.times import MILLISECOND, utc_day
 from trailhouse.operators import kernels
-from trailhouse.session import PARQUET_SETTINGS, session_settings
+from trailhouse.operators.joins import lookup_join
+from trailhouse.session import PARQUET_SETTINGS, checkpointed_with_metrics, session_settings
+from trailhouse.sources.day_table import LOAD_ID, DayTable
 from trailhouse.sources.files import Location
 from trailhouse.sources.upsert_table import UpsertTable
 
@@ -89,6 +92,35 @@ class LiveAggregate(LiveTable):
             self.table.upsert(batch, load_id)
 
 
+class LiveDistinctCount(LiveTable):
+    """A live table of counts per window, in which an item counts once however often and however late it comes.
+
+    The items are kept in a day table, not in the executors' state, and a batch reads only its own days of it.
+    ``prepare`` gives the items: ``window_start`` and whatever else ``item_schema`` has.
+    """
+
+    item_schema: ClassVar[str]
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._items = DayTable(spark, f"{path}/items", self.item_schema, "window_start")
+
+    @abstractmethod
+    def count(self, items: DataFrame) -> DataFrame:
+        """The rows of the table for some windows, from all their distinct items."""
+
+    def apply(self, batch: DataFrame, load_id: str) -> None:
+        if not self._items.has_load(load_id):
+            days = F.collect_set(utc_day("window_start")).cast("array<string>")
+            items, found = checkpointed_with_metrics(batch.distinct(), days=days)
+            stored = self._items.read_stored(map(date.fromisoformat, found["days"])).where(F.col(LOAD_ID) != load_id)
+            self._items.append(items.subtract(stored.select(*items.columns)), load_id)
+        if days_with_news := self._items.days_of_load(load_id):
+            changed = self._items.read_load(load_id).select("window_start").distinct()
+            items = lookup_join(self._items.read(days_with_news), changed, ["window_start"], "left_semi")
+            self.table.upsert(self.count(items), load_id)
+
+
 def advance_state(batch: DataFrame) -> None:
     """Compute a replayed batch whose output exists already; Spark saves its state only if it runs."""
     batch.write.format("noop").mode("append").save()

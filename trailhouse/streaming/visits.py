@@ -7,10 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhouse.functions.times import instant_at
+from trailhouse.functions.times import instant_at, shift_time
+from trailhouse.operators.joins import Lookup
 from trailhouse.operators.visits import VISIT_GAP, activity_spans, number_visits
 from trailhouse.schemas import PAGEVIEW
-from trailhouse.session import cached
+from trailhouse.session import checkpointed_with_metrics
 from trailhouse.sources.upsert_table import IS_DELETED
 from trailhouse.streaming.jobs import LiveTable
 
@@ -35,12 +36,14 @@ class UserVisits(LiveTable):
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         spans = activity_spans(batch, "user_id", self.gap, events=F.count("*"), page_views=F.count_if("is_view"))
-        with cached(spans):
-            earliest = spans.agg(F.unix_micros(F.min("started_at"))).first()[0]
-            if earliest is not None:
-                recent = self.table.read(where=F.col("ended_at") >= instant_at(earliest) - self.gap)
-                stored = recent.join(spans.select("user_id"), "user_id", "left_semi")
-                self.table.upsert(self._changes(spans, stored), load_id)
+        spans, found = checkpointed_with_metrics(spans, earliest=F.min(F.unix_micros("started_at")))
+        if found["earliest"] is None:
+            return
+        reaches = Lookup.of(spans.groupBy("user_id").agg(shift_time(F.min("started_at"), -self.gap).alias("reach")))
+        users = Lookup(reaches.rows.select("user_id"), reaches.size_in_bytes)
+        recent = self.table.read(F.col("ended_at") >= instant_at(found["earliest"]) - self.gap, users)
+        stored = reaches.join_to(recent, ["user_id"]).where(F.col("ended_at") >= F.col("reach")).drop("reach")
+        self.table.upsert(self._changes(spans, stored), load_id)
 
     def _changes(self, spans: DataFrame, stored: DataFrame) -> DataFrame:
         """The visits that got a new span, and a deletion for each stored visit that one has swallowed."""

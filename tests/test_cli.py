@@ -62,7 +62,8 @@ def test_stage_by_stage(spark, run, tmp_path, warehouse):
     run("collect", tmp_path / "captured/calls", tmp_path / "collected")
     run("publish", tmp_path / "captured/calls", tmp_path / "shards", "--shards", 2)
     assert "size" in run("preview", tmp_path / "collected/records", warehouse.path)
-    assert "events=1" in run("load", tmp_path / "shards", warehouse.path)
+    run("consume", tmp_path / "shards", tmp_path / "consumed")
+    assert "events=1" in run("load", tmp_path / "consumed/records", warehouse.path)
 
     events = write_parquet(tmp_path / "events.parquet", [event()], schemas.EVENTS)
     identifies = write_parquet(tmp_path / "identifies.parquet", [identify("a", "b")], schemas.IDENTIFIES)

@@ -23,7 +23,7 @@ from trailhouse.plans.ingest.columns import column_usage
 from trailhouse.plans.ingest.end_to_end import backfill_activity, ingest_requests
 from trailhouse.plans.ingest.legacy import import_legacy, legacy_quarantine
 from trailhouse.plans.ingest.load import Loader
-from trailhouse.plans.ingest.shards import publish_shards
+from trailhouse.plans.ingest.shards import ShardedStream, ShardReader
 from trailhouse.sources import datasets
 from trailhouse.sources.batch_log import BatchLog
 from trailhouse.sources.day_table import DayTable
@@ -175,18 +175,42 @@ def test_a_failed_write_of_records_fails_the_batch_and_a_rerun_completes_it(spar
         assert (collector.records.read().count(), collector.outcomes.read().count()) == (1, 2)
 
 
-def test_shards_keep_each_key_together_and_in_order(spark, awkward_dir, tmp_path):
-    published = publish_shards(datasets.api_requests(spark, awkward_dir), str(tmp_path / "out"), 3, segment_records=20)
-    rows = {row["sequence_number"]: row for row in records_of(published.select("*", "_metadata.row_index"))}
-    accepted = sorted(accepted_requests(awkward_dir), key=lambda sent: (sent[3], sent[0]))
+def test_shards_keep_each_key_together_and_in_order_from_append_to_append(spark, awkward_dir, tmp_path):
+    stream, requests = ShardedStream(spark, str(tmp_path)), datasets.api_requests(spark, awkward_dir)
+    for run in (0, 1, 0, 2):
+        stream.append(requests.where(F.col("request_id") % 3 == run), shards=3, segment_records=20)
+    with pytest.raises(ValueError, match="3 shards"):
+        stream.append(requests, shards=4)
+    published = stream.records.read().select("*", "_metadata.file_path", "_metadata.row_index")
+    rows = {row["sequence_number"]: row for row in records_of(published)}
+    accepted = sorted(accepted_requests(awkward_dir), key=lambda sent: (sent[0] % 3, sent[3], sent[0]))
     counts, shards = Counter(), {}
     assert len(rows) == published.count() == len(accepted)
     for number, key, *_ in accepted:
         row = rows[number]
-        counts.update([key, row["shard"]])
-        assert row["shard"] == shards.setdefault(key, row["shard"])
+        counts.update([key, row["shard"], row["file_path"]])
+        assert (row["append_number"], row["shard"]) == (number % 3 + 1, shards.setdefault(key, row["shard"]))
         assert (row["key_position"], row["shard_position"]) == (counts[key], counts[row["shard"]])
-        assert (row["segment"], row["row_index"]) == divmod(row["shard_position"] - 1, 20)
+        assert f"/segment={(row['shard_position'] - 1) // 20}/" in row["file_path"]
+        assert row["row_index"] + 1 == counts[row["file_path"]]
+
+
+def test_a_reader_gets_every_record_once_in_bounded_batches(spark, tmp_path):
+    def reader(name):
+        return ShardReader(spark, str(tmp_path / "stream"), str(tmp_path / name))
+
+    def batches(name):
+        return [row.batch_number for row in reader(name).delivered.read().orderBy("shard_position").collect()]
+
+    for size in (3, 4):
+        requests = frame(spark, [request({"user_id": "u"}) for _ in range(size)], schemas.REQUESTS)
+        ShardedStream(spark, str(tmp_path / "stream")).append(requests)
+        with stopped_at(BatchLog, "append"):
+            reader("early").take(2)
+        for _ in range(2):
+            reader("early").take(2)
+    reader("late").take(2)
+    assert (batches("early"), batches("late")) == ([1, 1, 2, 3, 3, 4, 4], [1, 1, 2, 2, 3, 3, 4])
 
 
 def test_keys_spread_evenly_over_shards(spark):

@@ -22,7 +22,7 @@ from trailhouse.plans.ingest.columns import preview_new_columns
 from trailhouse.plans.ingest.end_to_end import backfill_activity, ingest_requests
 from trailhouse.plans.ingest.legacy import import_legacy
 from trailhouse.plans.ingest.load import Loader
-from trailhouse.plans.ingest.shards import publish_shards
+from trailhouse.plans.ingest.shards import ShardedStream, ShardReader
 from trailhouse.plans.maintenance import compaction
 from trailhouse.plans.maintenance.duplicates import COPIES, first_copies
 from trailhouse.plans.maintenance.erasure import erase_users, personal_data
@@ -33,7 +33,7 @@ from trailhouse.plans.maintenance.rollup import DailyRollup
 from trailhouse.plans.operations import gateway
 from trailhouse.plans.reports import AUDITS, REPORTS
 from trailhouse.session import build_session
-from trailhouse.sources.datasets import BYTES_PER_BATCH, read_files, stream_files
+from trailhouse.sources.datasets import BYTES_PER_BATCH, RECORDS_PER_BATCH, read_files, stream_files
 from trailhouse.sources.loads import content_load_id
 from trailhouse.sources.warehouse import Warehouse
 from trailhouse.streaming.catalog import LIVE_JOBS
@@ -68,9 +68,15 @@ def collect(spark: SparkSession, requests: str, output: str, load_id: str = "")
 
 
 @job
-def publish(spark: SparkSession, requests: str, output: str, shards: int = SHARDS) -> None:
-    """Write accepted requests as a record stream of ordered shards."""
-    publish_shards(read_files(spark, requests, schemas.REQUESTS), output, shards)
+def publish(spark: SparkSession, requests: str, record_stream: str, load_id: str = "", shards: int = SHARDS) -> None:
+    """Append accepted requests to a record stream of ordered shards."""
+    ShardedStream(spark, record_stream).append(read_files(spark, requests, schemas.REQUESTS), load_id, shards)
+
+
+@job
+def consume(spark: SparkSession, record_stream: str, output: str, batch_records: int = RECORDS_PER_BATCH) -> None:
+    """Deliver a record stream's unread records to OUTPUT/records, oldest first and in bounded batches."""
+    ShardReader(spark, record_stream, output).take(batch_records)
 
 
 @job

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from trailhouse.functions.expressions import with_computed
 from trailhouse.functions.json_text import STRING_MAP, join_pairs, without_keys
 from trailhouse.plans.ingest.capture import Capture, refused_activity
-from trailhouse.plans.ingest.collect import IDENTIFY_ROUTE, TRACK_ROUTE, Collector, answer_requests
+from trailhouse.plans.ingest.collect import IDENTIFY_ROUTE, SHARDS, TRACK_ROUTE, Collector, answer_requests
 from trailhouse.plans.ingest.columns import column_usage, preview_new_columns
 from trailhouse.plans.ingest.decode import decode_records
 from trailhouse.plans.ingest.end_to_end import backfill_activity, ingest_requests
 from trailhouse.plans.ingest.legacy import LEGACY_ID, import_legacy
 from trailhouse.plans.ingest.load import Loader, unknown_record_types
-from trailhouse.plans.ingest.shards import publish_shards
+from trailhouse.plans.ingest.shards import ShardedStream, ShardReader
 from trailhouse.session import new_work_folder
 from trailhouse.sources import datasets
-from trailhouse.sources.datasets import DATASET_LOAD
+from trailhouse.sources.datasets import DATASET_LOAD, RECORDS_PER_BATCH
 from trailhouse.sources.day_table import EVENT_DAY
+from trailhouse.sources.loads import split_into_loads
 from trailhouse.sources.warehouse import EVENTS, IDENTIFIES, Warehouse
 
 
@@ -78,14 +79,28 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.read().drop("received_at")
 
 
-def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_records(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
     """Where each accepted request lies on a sharded record stream."""
-    published = publish_shards(datasets.api_requests(spark, data_dir), new_work_folder(spark, "shards"))
-    return published.select(
+    stream = ShardedStream(spark, new_work_folder(spark, "shards"))
+    stream.append(datasets.api_requests(spark, data_dir), DATASET_LOAD, shards)
+    return stream.records.read().select(
         F.col("sequence_number").alias("request_id"), "partition_key", "shard", "shard_position", "key_position"
     )
 
 
+def relay_record_stream(
+    spark: SparkSession, data_dir: str, shards: int = SHARDS, records_per_batch: int = RECORDS_PER_BATCH
+) -> DataFrame:
+    """Each accepted request as a reader gets it, when the requests are appended in runs that overlap in time."""
+    folder = new_work_folder(spark, "shards")
+    stream, reader = ShardedStream(spark, f"{folder}/stream"), ShardReader(spark, f"{folder}/stream", f"{folder}/read")
+    for load_id, run in split_into_loads(datasets.api_requests(spark, data_dir), "request_id").items():
+        stream.append(run, load_id, shards)
+        reader.take(records_per_batch)
+    shown = ("partition_key", "append_number", "shard", "shard_position", "batch_number")
+    return reader.delivered.read().select(F.col("sequence_number").alias("request_id"), *shown)
+
+
 def load_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events table after loading the stream records into a new warehouse."""
     events = loaded_warehouse(spark, data_dir).events

@@ -1,39 +1,130 @@
-"""A sharded record stream in files, for consumers that need each key's records in order."""
+"""A lasting, sharded record stream in files, for consumers that need each key's records in order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
+from trailhouse import schemas
 from trailhouse.functions.times import floor_div
+from trailhouse.operators.joins import Lookup, lookup_join
 from trailhouse.operators.ordering import Ordering
 from trailhouse.plans.ingest.collect import SHARDS, accepted_records, answer_requests, shard_number
-from trailhouse.session import checkpointed
+from trailhouse.session import written
+from trailhouse.sources.batch_log import BatchLog
+from trailhouse.sources.datasets import RECORDS_PER_BATCH
+from trailhouse.sources.files import Location, Note
+from trailhouse.sources.loads import checked_load_id, content_load_id
+from trailhouse.sources.upsert_table import UpsertTable
 
 SEGMENT_RECORDS = 1_000_000
 
+_PLACE = schemas.schema_of(
+    append_number=IntegerType(), shard=IntegerType(), shard_position=schemas.LONG, key_position=schemas.LONG
+)
+PLACED_RECORDS = StructType([*schemas.RECORDS, *_PLACE])
+DELIVERED_RECORDS = StructType([*PLACED_RECORDS, *schemas.schema_of(batch_number=schemas.LONG)])
 
-def publish_shards(
-    requests: DataFrame, path: str, shards: int = SHARDS, segment_records: int = SEGMENT_RECORDS
-) -> DataFrame:
-    """Write the accepted requests to a new folder as ``shard=n/segment=m`` files, and return them.
 
-    A segment is a run of consecutive positions in one sorted file. That keeps a shard in order while
-    many tasks write it, however large a share of the records one key gives it.
+class ShardedStream:
+    """Numbered appends, each published whole. Positions go on from one append to the next without gaps.
+
+    An append holds one sorted file per shard and segment of consecutive positions. That keeps a shard in order
+    while many tasks write it, however large a share of the records one key gives it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.records = BatchLog(spark, f"{path}/records", PLACED_RECORDS)
+        self._key_ends = UpsertTable(spark, f"{path}/keys", "partition_key string, key_end long", ["partition_key"])
+        self._shard_ends = Note(Location(spark, f"{path}/shards"))
+
+    def append(
+        self,
+        requests: DataFrame,
+        load_id: str | None = None,
+        shards: int = SHARDS,
+        segment_records: int = SEGMENT_RECORDS,
+    ) -> None:
+        """Add the accepted requests in order of arrival. The same run again adds nothing.
+
+        Bodies are parsed once. Only ids, keys and times are sorted into positions, and the payloads join them after.
+        """
+        load_id = checked_load_id(load_id or content_load_id(requests))
+        if self.records.load_ids(f"????????-{load_id}"):
+            return
+        earlier = self.records.load_ids()
+        shard_ends = self._ends_after(earlier, shards)
+        records = written(accepted_records(answer_requests(requests, shards)), "records")
+        records = records.withColumn("shard", shard_number(F.col("partition_key"), shards))
+
+        in_shard, of_key = _positions(records, "shard", "shard_position"), self._key_positions(records)
+        in_shard = in_shard.withColumn("shard_position", F.col("shard_position") + F.lit(shard_ends)[F.col("shard")])
+        places = in_shard.drop("shard").join(of_key, "sequence_number")
+        folders = {"in_shard": F.col("shard"), "segment": floor_div(F.col("shard_position") - 1, segment_records)}
+        placed = lookup_join(records, places, ["sequence_number"]).withColumn("append_number", F.lit(len(earlier) + 1))
+        in_order = placed.withColumns(folders).repartition(*folders).sortWithinPartitions(*folders, "shard_position")
+        self.records.append(in_order, f"{len(earlier) + 1:08d}-{load_id}", list(folders))
+
+    def _ends_after(self, appends: list[str], shards: int) -> list[int]:
+        """Bring the last positions of all keys and shards up to the latest append, and return those of the shards."""
+        noted = self._shard_ends.read() or [0] * shards
+        if len(noted) != shards:
+            raise ValueError(f"The stream has {len(noted)} shards, not {shards}.")
+        if appends:
+            latest = self.records.read(appends[-1:])
+            key_ends = latest.groupBy("partition_key").agg(F.max("key_position").alias("key_end"))
+            self._key_ends.upsert(key_ends, appends[-1])
+            reached = dict(latest.groupBy("shard").max("shard_position").collect())
+            noted = [reached.get(shard, end) for shard, end in enumerate(noted)]
+        self._shard_ends.write(noted)
+        return noted
+
+    def _key_positions(self, records: DataFrame) -> DataFrame:
+        positions = _positions(records, "partition_key", "key_position")
+        if not self._key_ends.is_new():
+            ends = self._key_ends.read(matching=Lookup.of(records.select("partition_key").distinct()))
+            positions = lookup_join(positions, ends, ["partition_key"])
+            positions = positions.withColumn("key_position", F.col("key_position") + F.zeroifnull("key_end"))
+        return positions.select("sequence_number", "key_position")
+
+
+class ShardReader:
+    """A consumer with a position of its own, which starts at each shard's oldest record.
+
+    What it takes goes to ``delivered``, one file per shard and batch, where a loader can read it as a stream.
     """
-    records = accepted_records(answer_requests(requests, shards))
-    records = checkpointed(records.withColumn("shard", shard_number(F.col("partition_key"), shards)))
-    segments = with_positions(records).withColumn(
-        "segment", floor_div(F.col("shard_position") - 1, segment_records)
-    )
-    in_order = segments.repartition("shard", "segment").sortWithinPartitions("shard", "segment", "shard_position")
-    in_order.write.partitionBy("shard", "segment").parquet(path)
-    return requests.sparkSession.read.schema(segments.schema).parquet(path)
-
-
-def with_positions(records: DataFrame) -> DataFrame:
-    """Number the records of each key and of each shard from 1, in order of arrival."""
-    for group, position in (("partition_key", "key_position"), ("shard", "shard_position")):
-        arrival = Ordering.by_time([group], "arrived_at", "sequence_number")
-        records = arrival.with_running_sums(records, **{position: F.lit(1)})
-    return records
+
+    def __init__(self, spark: SparkSession, stream_path: str, path: str) -> None:
+        self.delivered = BatchLog(spark, f"{path}/records", DELIVERED_RECORDS)
+        self._source = ShardedStream(spark, stream_path).records
+        self._progress = Note(Location(spark, f"{path}/progress"))
+
+    def take(self, records_per_batch: int = RECORDS_PER_BATCH) -> None:
+        """Take each shard's unread records in order, in numbered batches of which only the last may be smaller.
+
+        A delivery is named after the last append in it and published whole, so a stop loses and repeats nothing.
+        """
+        appends, last_delivery = self._source.load_ids(), self.delivered.load_ids()[-1:]
+        if not (unread := appends[int(last_delivery[0]) if last_delivery else 0 :]):
+            return
+        ends = self.delivered.read(last_delivery).groupBy("shard").max("shard_position", "batch_number").collect()
+        progress = (self._progress.read() or {}) | {str(shard): reached for shard, *reached in ends}
+        self._progress.write(progress)
+
+        def so_far(field: int) -> Column:
+            known = (F.when(F.col("shard") == int(shard), reached[field]) for shard, reached in progress.items())
+            return F.coalesce(*known, F.lit(0))
+
+        batch_number = so_far(1) + floor_div(F.col("shard_position") - so_far(0) - 1, records_per_batch) + 1
+        folders = {"in_shard": F.col("shard"), "batch": batch_number}
+        batches = self._source.read(unread).withColumns({"batch_number": batch_number, **folders})
+        in_order = batches.repartition(*folders).sortWithinPartitions(*folders, "shard_position")
+        self.delivered.append(in_order, f"{len(appends):08d}", list(folders))
+
+
+def _positions(records: DataFrame, group: str, name: str) -> DataFrame:
+    """The ``sequence_number`` of each record, with its group and its place there by arrival, from 1."""
+    arrival = Ordering.by_time([group], "arrived_at", "sequence_number")
+    narrow = records.select("sequence_number", "arrived_at", group)
+    return arrival.with_running_sums(narrow, **{name: F.lit(1)}).drop("arrived_at")

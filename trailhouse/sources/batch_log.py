@@ -33,13 +33,16 @@ class BatchLog:
         """Whether a batch of this id is published."""
         return (self.location / checked_load_id(load_id)).exists()
 
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Publish the log's columns of ``rows``, unless a batch of this id is there already."""
+    def append(self, rows: DataFrame, load_id: str, folders: Sequence[str] = ()) -> None:
+        """Publish the log's columns of ``rows``, unless a batch of this id is there already.
+
+        ``folders`` names further columns, by whose values the batch's files are divided.
+        """
         if self.has_load(load_id):
             return
         draft = self.location / f"_draft-{uuid.uuid4().hex}"
         with session_settings(rows.sparkSession, PARQUET_SETTINGS):
-            rows.select(*self.schema.names).write.parquet(draft.path)
+            rows.select(*self.schema.names, *folders).write.partitionBy(*folders).parquet(draft.path)
         published = self.location / load_id
         draft.publish_as(published)
         published.note_as_made()

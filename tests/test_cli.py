@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 
 from tests.comparing import rows_of
-from tests.samples import action, at, event, identify, iso, record, request, write_parquet
+from tests.samples import action, at, event, events_frame, identify, iso, record, request, write_parquet
 from trailhouse import cli, schemas
 from trailhouse.plans.identity.persons import PersonTable
 from trailhouse.plans.maintenance.profiles import UserProfiles
 from trailhouse.plans.reports import REPORTS
+from trailhouse.sources import files
 from trailhouse.sources.warehouse import Warehouse
 
 
@@ -83,6 +86,16 @@ def test_a_gateway_log_counts_once_however_it_is_delivered(spark, run, tmp_path,
     assert "missing" in run("reconcile", log, warehouse.path)
 
 
+def test_erasure_and_expiry_fail_while_folders_of_an_earlier_run_remain(spark, run, tmp_path, warehouse):
+    with patch.object(files, "_made_in_this_run", set()):
+        warehouse.import_history(events_frame(spark, [event(at(days=day), user_id=f"u{day}") for day in range(3)]))
+    erasures = write_parquet(tmp_path / "erasures.parquet", [{"user_id": "u1"}], schemas.ERASURE_REQUESTS)
+    with pytest.raises(SystemExit, match="event_day=2025-03-04"):
+        run("erase", erasures, warehouse.path)
+    with pytest.raises(SystemExit, match="event_day=2025-03-03"):
+        run("expire", warehouse.path, "--keep-days", 1)
+
+
 def test_a_mistyped_warehouse_is_an_error(run, tmp_path):
     with pytest.raises(FileNotFoundError):
         run("compact", tmp_path / "nowhere")

@@ -19,6 +19,7 @@ from trailhouse.plans.maintenance.profiles import UserProfiles
 from trailhouse.plans.maintenance.replay import QuarantineReplay
 from trailhouse.plans.maintenance.retention import RetentionPolicy, apply_retention
 from trailhouse.plans.maintenance.rollup import DailyRollup
+from trailhouse.plans.maintenance.side_tables import SideTables
 from trailhouse.sources import datasets
 from trailhouse.sources.day_table import DayTable
 from trailhouse.sources.files import Location
@@ -122,6 +123,34 @@ def test_erasure_leaves_no_trace_in_any_file(spark, warehouse, stop_before):
     assert files_of_day(warehouse, 2) == untouched
 
 
+def test_erasure_reaches_the_side_tables_and_a_later_replay(spark, warehouse):
+    events = [
+        event(at(days=0), user_id="kiosk", session_id="signed in", campaign="secret"),
+        event(at(days=1), user_id="kiosk", campaign="open"),
+        event(at(days=2), user_id="a leaver"),
+    ]
+    links = [identify("kiosk", "a leaver", session_id="signed in"), identify("kiosk", "x"), identify("y", "z")]
+    links.append(identify("a leaver", "y"))
+    late = [record({"user_id": user, "client_event_time": "soon"}) for user in ("a leaver", "stayer")]
+    records = frame(spark, [*late, raw_record("!", partition_key="a leaver")], schemas.RECORDS)
+    side = SideTables(warehouse.import_history(events_frame(spark, events), frame(spark, links, schemas.IDENTIFIES)))
+    Loader(warehouse).run(records, "records")
+    side.refresh()
+
+    requests = frame(spark, [{"user_id": "a leaver"}], schemas.ERASURE_REQUESTS)
+    with stopped_at(PersonTable, "rebuild"):
+        erase_users(warehouse, requests)
+    erase_users(warehouse, requests)
+    side.refresh()
+    assert side.quarantine.has_load("records")
+    assert rows_of(side.profiles.read()) == [("kiosk", at(days=1), at(days=1), 1, "open", None)]
+    assert dict(side.persons.read().collect()) == {"kiosk": "kiosk", "x": "kiosk", "y": "y", "z": "y"}
+    assert values_in_files(f"{warehouse.path}/quarantine", "payload") == {late[1]["payload"]}
+    for name in ("user_profiles", "persons"):
+        assert "a leaver" not in values_in_files(f"{warehouse.path}/{name}", "user_id")
+    assert rows_of(side.replay.run().select("user_id")) == [("stayer",)]
+
+
 def test_retention_touches_only_old_days_and_only_once(spark, warehouse):
     events = [event(at(days=number), ip_address=f"192.0.2.{number}") for number in range(4)]
     identifies = frame(spark, [identify("a", "b", at(days=4))], schemas.IDENTIFIES)

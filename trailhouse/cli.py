@@ -15,7 +15,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse import schemas
-from trailhouse.plans.identity.persons import PersonTable
 from trailhouse.plans.ingest.capture import Capture
 from trailhouse.plans.ingest.collect import SHARDS, Collector
 from trailhouse.plans.ingest.columns import preview_new_columns
@@ -26,10 +25,10 @@ from trailhouse.plans.ingest.shards import ShardedStream, ShardReader
 from trailhouse.plans.maintenance import compaction
 from trailhouse.plans.maintenance.duplicates import COPIES, first_copies
 from trailhouse.plans.maintenance.erasure import erase_users, personal_data
-from trailhouse.plans.maintenance.profiles import UserProfiles
 from trailhouse.plans.maintenance.replay import QuarantineReplay
 from trailhouse.plans.maintenance.retention import RetentionPolicy, apply_retention
 from trailhouse.plans.maintenance.rollup import DailyRollup
+from trailhouse.plans.maintenance.side_tables import SideTables, obsolete_folders
 from trailhouse.plans.operations import gateway
 from trailhouse.plans.reports import AUDITS, REPORTS
 from trailhouse.session import build_session
@@ -199,13 +198,7 @@ def refresh(spark: SparkSession, warehouse: str) -> None:
     """Bring the daily summary, the user profiles and the person table up to date with new loads."""
     tables = Warehouse.open(spark, warehouse)
     DailyRollup(tables).refresh()
-    for source, summary in (
-        (tables.events, UserProfiles(spark, f"{tables.path}/user_profiles")),
-        (tables.identifies, PersonTable(spark, f"{tables.path}/persons")),
-    ):
-        for load_id in source.load_ids():
-            if not summary.table.has_load(load_id) and source.has_load(load_id):
-                summary.merge(source.read_load(load_id), load_id)
+    SideTables(tables).refresh()
 
 
 @job
@@ -239,9 +232,10 @@ def export_users(spark: SparkSession, requests: str, warehouse: str, output: str
 
 @job
 def erase(spark: SparkSession, requests: str, warehouse: str, output: str = "") -> None:
-    """Erase the data of the listed users from both tables."""
-    listed = read_files(spark, requests, schemas.ERASURE_REQUESTS)
-    _deliver(erase_users(Warehouse.open(spark, warehouse), listed), output)
+    """Erase the data of the listed users from all tables. Fails while replaced folders wait to be removed."""
+    tables = Warehouse.open(spark, warehouse)
+    _deliver(erase_users(tables, read_files(spark, requests, schemas.ERASURE_REQUESTS)), output)
+    _fail_while_folders_remain(tables)
 
 
 @job
@@ -252,8 +246,10 @@ def expire(
     keep_address_days: int = RetentionPolicy.keep_address_days,
     output: str = "",
 ) -> None:
-    """Drop old days, and blank the IP addresses of ageing ones."""
-    _deliver(apply_retention(Warehouse.open(spark, warehouse), RetentionPolicy(keep_days, keep_address_days)), output)
+    """Drop old days, and blank the IP addresses of ageing ones. Fails while replaced folders wait to be removed."""
+    tables = Warehouse.open(spark, warehouse)
+    _deliver(apply_retention(tables, RetentionPolicy(keep_days, keep_address_days)), output)
+    _fail_while_folders_remain(tables)
 
 
 @job
@@ -265,7 +261,7 @@ def replay(spark: SparkSession, warehouse: str, output: str = "") -> None:
 @job
 def obsolete(spark: SparkSession, warehouse: str) -> None:
     """List, one per line, the folders that rewrites have replaced and that can now be removed."""
-    for folder in Warehouse.open(spark, warehouse).obsolete_folders():
+    for folder in obsolete_folders(Warehouse.open(spark, warehouse)):
         print(folder)
 
 
@@ -310,6 +306,12 @@ def _parameters(function: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(function).parameters.values())[1:]
 
 
+def _fail_while_folders_remain(warehouse: Warehouse) -> None:
+    """Data that was to go is still on disk until its owner removes the folders of earlier runs."""
+    if folders := obsolete_folders(warehouse):
+        raise SystemExit("\n".join(["The tables are rewritten. To finish, remove these folders:", *folders]))
+
+
 def _deliver(result: DataFrame, output: str) -> None:
     """Write the whole result to a folder that does not exist yet or, without one, print its first rows."""
     if output:

@@ -13,7 +13,7 @@ from trailhouse import schemas
 from trailhouse.plans.ingest.collect import EVENT_RECORD, IDENTIFY_RECORD
 from trailhouse.plans.ingest.decode import UNKNOWN, decode_records, event_rows, identify_rows, is_bad
 from trailhouse.session import cached, run_concurrently
-from trailhouse.sources.batch_log import BatchLog
+from trailhouse.sources.batch_log import PurgeableLog
 from trailhouse.sources.files import Location
 from trailhouse.sources.loads import checked_load_id, content_load_id
 from trailhouse.sources.warehouse import Warehouse
@@ -39,7 +39,7 @@ class Loader:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self.quarantine = BatchLog(warehouse.spark, f"{warehouse.path}/quarantine/records", QUARANTINE)
+        self.quarantine = PurgeableLog(warehouse.spark, f"{warehouse.path}/quarantine/records", QUARANTINE)
         self._reports = Location(warehouse.spark, f"{warehouse.path}/load_reports")
 
     def run(self, records: DataFrame, load_id: str | None = None) -> LoadReport:

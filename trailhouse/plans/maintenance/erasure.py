@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from trailhouse.functions.expressions import quoted
 from trailhouse.operators.joins import Lookup
+from trailhouse.plans.ingest.decode import decode_records
+from trailhouse.plans.maintenance.side_tables import SideTables, obsolete_folders
 from trailhouse.session import run_concurrently
+from trailhouse.sources.batch_log import PurgeableLog
 from trailhouse.sources.day_table import EVENT_DAY, DayTable
 from trailhouse.sources.files import Location, Note
 from trailhouse.sources.frames import local_frame
@@ -21,6 +24,8 @@ from trailhouse.sources.warehouse import EVENTS, IDENTIFIES, Warehouse
 logger = logging.getLogger(__name__)
 
 _ERASE = "_erase"
+_RECORDS = "records"
+_SENT_IDS = ("user_id", "prev_user_id", "new_user_id", "session_id")
 
 # Adds the column ``_erase`` to rows of a table.
 Marker = Callable[[DataFrame], DataFrame]
@@ -30,16 +35,18 @@ DayCounts = dict[str, tuple[int, int]]
 
 
 def erase_users(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """Erase the ids in ``requests.user_id`` from both tables, and report the rows per table and day.
+    """Erase the ids in ``requests.user_id`` from a warehouse, and report the rows per table and day of its two tables.
 
     What someone did in a session before signing in with a listed id goes too. Only days with such rows
-    are rewritten. Events go first, because the identifies are what finds those sessions; a stopped run
-    can therefore simply be run again, and then reports the whole erasure.
+    are rewritten. The side tables and the events go first, because the identifies are what finds those
+    sessions; a stopped run can therefore simply be run again, and then reports the whole erasure.
 
     Replaced files are removed if this run made them. Those of earlier runs leave the tables too, but stay
-    on disk until their owner removes ``warehouse.obsolete_folders()``.
+    on disk until their owner removes ``side_tables.obsolete_folders(warehouse)``.
     """
     markers = _markers(requests, warehouse.identifies.read())
+    _erase_from_side_tables(SideTables(warehouse), requests.select("user_id"), markers)
+    del markers[_RECORDS]
     counted = run_concurrently(
         warehouse.spark, *(partial(_count, warehouse.tables[name], mark) for name, mark in markers.items())
     )
@@ -56,7 +63,7 @@ def erase_users(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
             table.replace_days(mark(table.read_stored(days)).where(~F.col(_ERASE)).drop(_ERASE), days)
         table.remove_own_obsolete_folders()
     unfinished.write({})
-    if left := warehouse.obsolete_folders():
+    if left := obsolete_folders(warehouse):
         logger.warning("The erasure is complete once %d obsolete folders of earlier runs are removed.", len(left))
     return _report(warehouse, totals)
 
@@ -71,7 +78,7 @@ def personal_data(requests: DataFrame, events: DataFrame, identifies: DataFrame)
 
 
 def _markers(requests: DataFrame, identifies: DataFrame) -> dict[str, Marker]:
-    """How to tell the rows to erase in each table, in the order in which the tables are rewritten."""
+    """How to tell the rows to erase among records and in each table, in the order in which they are rewritten."""
     listed = Lookup.of(requests.where(F.col("user_id") != "").select("user_id", F.lit(True).alias("hit")).distinct())
     sign_ins = listed.renamed("new_user_id", "hit").join_to(identifies, ["new_user_id"], "inner")
     before_sign_in = Lookup.of(sign_ins.select("session_id", "prev_user_id", "hit").distinct())
@@ -83,12 +90,54 @@ def _markers(requests: DataFrame, identifies: DataFrame) -> dict[str, Marker]:
             rows = rows.withColumn(_ERASE, F.coalesce("_hit", _ERASE)).drop("_hit")
         return rows
 
+    of_events = [(listed, ["user_id"]), (before_sign_in, ["session_id", "user_id"])]
+    of_identifies = [(listed, ["prev_user_id"]), (listed, ["new_user_id"])]
     return {
-        EVENTS: partial(mark, matches=[(listed, ["user_id"]), (before_sign_in, ["session_id", "user_id"])]),
-        IDENTIFIES: partial(mark, matches=[(listed, ["prev_user_id"]), (listed, ["new_user_id"])]),
+        _RECORDS: partial(mark, matches=[(listed, ["partition_key"]), *of_events, *of_identifies]),
+        EVENTS: partial(mark, matches=of_events),
+        IDENTIFIES: partial(mark, matches=of_identifies),
     }
 
 
+def _erase_from_side_tables(side: SideTables, listed: DataFrame, markers: dict[str, Marker]) -> None:
+    """Drop erased records, and make the profiles and persons that erased rows went into anew from the others.
+
+    The ``listed`` ids count by themselves too, since a summary outlives rows that have expired.
+    """
+    side.replay.finish_stopped_run()
+    if not (side.profiles.table.is_new() and side.persons.table.is_new()):
+        side.refresh()
+
+    def marked(name: str) -> DataFrame:
+        return markers[name](side.warehouse.tables[name].read())
+
+    def purge_records(log: PurgeableLog) -> None:
+        sent_ids = (F.col("data")[key].alias(key) for key in _SENT_IDS)
+        records = markers[_RECORDS](decode_records(log.read()).select(*log.schema.names, *sent_ids))
+        if not records.where(_ERASE).isEmpty():
+            log.purge(records.where(~F.col(_ERASE)))
+
+    def purge_profiles() -> None:
+        users = Lookup.of(marked(EVENTS).where(_ERASE).select("user_id").union(listed).distinct())
+        if users.size_in_bytes:
+            side.profiles.rebuild(users, marked(EVENTS).where(~F.col(_ERASE)))
+
+    def purge_persons() -> None:
+        unlinked = Lookup.of(listed.union(marked(IDENTIFIES).where(_ERASE).select("prev_user_id")).distinct())
+        persons = Lookup.of(side.persons.table.read(matching=unlinked).select("person_id").distinct())
+        if persons.size_in_bytes:
+            side.persons.rebuild(persons, marked(IDENTIFIES).where(~F.col(_ERASE)))
+
+    summaries = ((side.profiles.table, purge_profiles), (side.persons.table, purge_persons))
+    run_concurrently(
+        side.warehouse.spark,
+        *(partial(purge_records, log) for log in side.record_logs if log.load_ids()),
+        *(purge for table, purge in summaries if not table.is_new()),
+    )
+    for folder in side.obsolete_folders():
+        Location(side.warehouse.spark, folder).remove_if_made_in_this_run()
+
+
 def _count(table: DayTable, mark: Marker) -> DayCounts:
     ids = [name for name in table.schema().names if name in ("user_id", "prev_user_id", "new_user_id")]
     marked = mark(table.read_stored().select(EVENT_DAY, "event_time", "session_id", *ids))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.functions.expressions import quoted
 from trailhouse.plans.access.queries import stored_warehouse
+from trailhouse.plans.ingest.decode import decode_records
 from trailhouse.plans.ingest.load import Loader
 from trailhouse.plans.ingest.queries import loaded_warehouse
 from trailhouse.plans.maintenance import erasure
@@ -16,6 +19,7 @@ from trailhouse.plans.maintenance.profiles import UserProfiles
 from trailhouse.plans.maintenance.replay import QuarantineReplay
 from trailhouse.plans.maintenance.retention import RetentionPolicy, apply_retention
 from trailhouse.plans.maintenance.rollup import DailyRollup
+from trailhouse.plans.maintenance.side_tables import SideTables
 from trailhouse.session import checkpointed, new_work_folder, written
 from trailhouse.sources import datasets
 from trailhouse.sources.datasets import DATASET_LOAD
@@ -63,6 +67,21 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return erasure.erase_users(stored_warehouse(spark, data_dir), datasets.erasure_requests(spark, data_dir))
 
 
+def erase_users_from_side_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that remain in the quarantine, the profiles and the person table after the requested erasures."""
+    side = SideTables(stored_warehouse(spark, data_dir))
+    Loader(side.warehouse).set_aside(decode_records(datasets.stream_records(spark, data_dir)), DATASET_LOAD)
+    side.refresh()
+    erasure.erase_users(side.warehouse, datasets.erasure_requests(spark, data_dir))
+    nothing = F.lit(None)
+    entries = (
+        side.quarantine.read().select(F.lit("quarantine"), F.col("sequence_number").cast("string"), nothing, nothing),
+        side.profiles.read().select(F.lit("profiles"), "user_id", "events", nothing),
+        side.persons.read().select(F.lit("persons"), "user_id", nothing, "person_id"),
+    )
+    return reduce(DataFrame.union, entries).toDF("table_name", "entry", "events", "person_id")
+
+
 def export_user_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every row held on the people in the erasure requests, and list those rows."""
     found = erasure.personal_data(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trailhouse.plans.ingest.collect import EVENT_RECORD
 from trailhouse.plans.ingest.decode import BAD_CLIENT_TIME, decode_records, table_name
 from trailhouse.plans.ingest.load import QUARANTINE, Loader
-from trailhouse.sources.batch_log import BatchLog
+from trailhouse.sources.batch_log import PurgeableLog
 from trailhouse.sources.warehouse import Warehouse
 
 _RECORD_KEY = ["load_id", "sequence_number"]
@@ -19,7 +19,7 @@ class QuarantineReplay:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.loader = Loader(warehouse)
-        self.released = BatchLog(warehouse.spark, f"{warehouse.path}/quarantine/released", QUARANTINE)
+        self.released = PurgeableLog(warehouse.spark, f"{warehouse.path}/quarantine/released", QUARANTINE)
 
     def still_quarantined(self) -> DataFrame:
         """The quarantined records that no replay has taken."""
@@ -29,13 +29,10 @@ class QuarantineReplay:
     def run(self) -> DataFrame:
         """Replay what can be repaired, and return the records that this run released.
 
-        Records are first released as a numbered batch and then loaded under its name. A run begins by
-        loading the previous batch again, which adds nothing unless that run was stopped in between.
+        Records are first released as a numbered batch and then loaded under its name.
         """
-        earlier = self.released.load_ids()
-        if earlier:
-            self._load(earlier[-1])
-        load_id = f"replay-{len(earlier) + 1:08d}"
+        self.finish_stopped_run()
+        load_id = f"replay-{len(self.released.all_load_ids()) + 1:08d}"
         self.released.append(self.still_quarantined().where(F.col("reason") == BAD_CLIENT_TIME), load_id)
 
         data, is_event = F.col("data"), F.col("record_type") == EVENT_RECORD
@@ -47,6 +44,11 @@ class QuarantineReplay:
             data["client_event_time"].alias("sent_client_time"),
         )
 
+    def finish_stopped_run(self) -> None:
+        """Load the latest released batch again, which adds nothing unless its run was stopped."""
+        for load_id in self.released.load_ids("replay-*")[-1:]:
+            self._load(load_id)
+
     def _load(self, load_id: str) -> DataFrame:
         repaired = decode_records(self.released.read([load_id])).withColumns(
             {"client_event_time": F.col("server_event_time"), "verdict": F.col("record_type")}

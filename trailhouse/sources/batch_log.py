@@ -13,6 +13,8 @@ from trailhouse.sources.files import Location
 from trailhouse.sources.frames import as_schema, empty_frame
 from trailhouse.sources.loads import checked_load_id
 
+_PURGE = "purge."
+
 
 class BatchLog:
     """One folder per batch, written under a hidden name and renamed when it is complete.
@@ -56,3 +58,36 @@ class BatchLog:
         if not paths:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
+class PurgeableLog(BatchLog):
+    """A small log whose whole content can be replaced, for rows that must go. It is not to be read as a stream."""
+
+    def load_ids(self, pattern: str = "*") -> list[str]:
+        replaced = self._replaced()
+        return [name for name in super().load_ids(pattern) if name not in replaced]
+
+    def all_load_ids(self) -> list[str]:
+        """The sorted ids of all batches that were ever appended."""
+        return sorted(name for name in self._replaced().union(super().load_ids()) if not name.startswith(_PURGE))
+
+    def has_load(self, load_id: str) -> bool:
+        return super().has_load(load_id) or load_id in self._replaced()
+
+    def read(self, load_ids: Sequence[str] | None = None) -> DataFrame:
+        return super().read(self.load_ids() if load_ids is None else load_ids)
+
+    def purge(self, rows: DataFrame) -> None:
+        """Publish ``rows`` as one batch that stands for all others. Their load ids are still recognised."""
+        earlier = sorted(self._replaced().union(super().load_ids()))
+        name = f"{_PURGE}{len(earlier):010d}"
+        (self.location / "_replaced" / name).write_json(earlier)
+        self.append(rows, name)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of batches that a purge has replaced."""
+        return [(self.location / name).path for name in sorted(self._replaced().intersection(super().load_ids()))]
+
+    def _replaced(self) -> set[str]:
+        purges = super().load_ids(f"{_PURGE}*")
+        return set((self.location / "_replaced" / purges[-1]).read_json() if purges else ())

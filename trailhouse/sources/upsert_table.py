@@ -51,10 +51,15 @@ class UpsertTable:
         """Whether nothing has been upserted yet."""
         return self._current() == (0, [])
 
+    def load_ids(self, pattern: str = "*") -> set[str]:
+        """The ids of the finished upserts that match a glob pattern."""
+        labelled = f"{'[0-9]' * len(_label(0))}-{pattern}"
+        names = (*self._changes.load_ids(labelled), *self._purged_changes.names(labelled))
+        return {name.partition("-")[2] for name in names}
+
     def has_load(self, load_id: str) -> bool:
         """Whether an upsert of this id has finished."""
-        pattern = f"{'?' * len(_label(0))}-{checked_load_id(load_id)}"
-        return bool(self._changes.load_ids(pattern) or self._purged_changes.names(pattern))
+        return bool(self.load_ids(checked_load_id(load_id)))
 
     def upsert(self, changes: DataFrame, load_id: str) -> None:
         """Insert or replace rows, one per key, and remove those whose optional ``is_deleted`` is true.

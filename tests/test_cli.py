@@ -96,6 +96,15 @@ def test_erasure_and_expiry_fail_while_folders_of_an_earlier_run_remain(spark, r
         run("expire", warehouse.path, "--keep-days", 1)
 
 
+def test_a_period_of_a_report_is_replaced_by_running_it_again(spark, run, warehouse):
+    rows = events_frame(spark, [event(at(hours=hour)) for hour in (0, 6, 11.9, 12)])
+    report = ("schedule", warehouse.import_history(rows).path, "totals", "select count(*) n from events", iso(at()))
+    run(*report, "--hours", 6, "--periods", 2)
+    warehouse.import_history(rows, load_id="again")
+    run(*report, "--hours", 6)
+    assert rows_of(warehouse.sql("select * from totals")) == [(at(), 2), (at(hours=6), 2)]
+
+
 def test_a_mistyped_warehouse_is_an_error(run, tmp_path):
     with pytest.raises(FileNotFoundError):
         run("compact", tmp_path / "nowhere")

@@ -15,6 +15,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse import schemas
+from trailhouse.plans.access.scheduled import run_report
 from trailhouse.plans.ingest.capture import Capture
 from trailhouse.plans.ingest.collect import SHARDS, Collector
 from trailhouse.plans.ingest.columns import preview_new_columns
@@ -158,6 +159,16 @@ def sql(
     _deliver(Warehouse.open(spark, warehouse, database).sql(query, *period), output)
 
 
+@job
+def schedule(
+    spark: SparkSession, warehouse: str, table: str, query: str, start: str, hours: int = 168, periods: int = 1
+) -> None:
+    """Run a SQL query for consecutive periods from an ISO instant on, and keep the results as a table for SQL."""
+    length = timedelta(hours=hours)
+    starts = [datetime.fromisoformat(start) + number * length for number in range(periods)]
+    run_report(Warehouse.open(spark, warehouse), table, query, starts, length)
+
+
 @job
 def scan(spark: SparkSession, warehouse: str, start: str, end: str, output: str = "") -> None:
     """Read the events from one ISO instant, inclusive, to another, exclusive."""

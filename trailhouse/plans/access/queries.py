@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trailhouse import schemas
 from trailhouse.functions.expressions import quoted
 from trailhouse.functions.times import midnight, utc_day
+from trailhouse.plans.access.scheduled import periods_with_rows, run_report
 from trailhouse.sources import datasets
 from trailhouse.sources.event_table import EventTable
 from trailhouse.sources.warehouse import Warehouse
@@ -39,6 +40,15 @@ FROM counts
 GROUP BY host
 """
 
+# Events and users per event type, and how many of those users signed in.
+EVENT_TYPE_SQL = """
+SELECT event_type, sum(events) AS events, count(user_id) AS users, count(new_user_id) AS signed_in_users
+FROM (SELECT event_type, user_id, count(*) AS events FROM events GROUP BY event_type, user_id)
+LEFT JOIN (SELECT DISTINCT new_user_id FROM identifies) ON user_id = new_user_id
+GROUP BY event_type
+"""
+A_MONDAY_MORNING = datetime(2025, 1, 6, 6, tzinfo=UTC)
+
 
 def scan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event, read by SQL from a table whose earlier files lack the later property columns."""
@@ -68,6 +78,19 @@ def sql_query(spark: SparkSession, data_dir: str, query: str = HOST_TRAFFIC_SQL)
     return stored_warehouse(spark, data_dir).sql(query)
 
 
+def scheduled_sql_report(
+    spark: SparkSession,
+    data_dir: str,
+    query: str = EVENT_TYPE_SQL,
+    origin: datetime = A_MONDAY_MORNING,
+    length: timedelta = timedelta(weeks=1),
+) -> DataFrame:
+    """The report table of a query that ran for every period with events; by default, event types per week."""
+    warehouse = stored_warehouse(spark, data_dir)
+    run_report(warehouse, "report", query, periods_with_rows(warehouse.events.read(), origin, length), length)
+    return warehouse.sql("SELECT * FROM report")
+
+
 def stored_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse that holds both stored tables of the dataset."""
     return Warehouse.new(spark).import_history(

@@ -15,14 +15,18 @@ from trailhouse.plans.maintenance import queries
 from trailhouse.plans.maintenance.compaction import compact, files_by_day
 from trailhouse.plans.maintenance.duplicates import COPIES, first_copies
 from trailhouse.plans.maintenance.erasure import erase_users
+from trailhouse.plans.maintenance.history import PropertyHistory
 from trailhouse.plans.maintenance.profiles import UserProfiles
 from trailhouse.plans.maintenance.replay import QuarantineReplay
 from trailhouse.plans.maintenance.retention import RetentionPolicy, apply_retention
+from trailhouse.plans.maintenance.retyping import TypedEvents
 from trailhouse.plans.maintenance.rollup import DailyRollup
 from trailhouse.plans.maintenance.side_tables import SideTables
+from trailhouse.plans.maintenance.spellings import merge_spellings
 from trailhouse.sources import datasets
 from trailhouse.sources.day_table import DayTable
 from trailhouse.sources.files import Location
+from trailhouse.sources.warehouse import Warehouse
 
 
 def day(number):
@@ -207,3 +211,43 @@ def test_the_rollup_follows_loads_and_rewrites(spark, warehouse):
     assert (rollup.refresh(), rollup.refresh()) == ({day(0), day(1)}, set())
     assert rows_of(rollup.read()) == [(day(1), "Pageview", 3, 2), (day(2), "Pageview", 1, 1)]
     assert files_of_day(warehouse, 2) == unchanged
+
+
+def test_retyping_keeps_misfits_as_text_and_a_second_run_changes_nothing(spark, warehouse):
+    odd = [("007", "0." + "1" * 19), (str(2**63), "1.5" + "0" * 30), ("", "1" * 21)]
+    rows = [event(user_id="usual", n="1", d="2.5")] * 3 + [event(n=n, d=d) for n, d in odd]
+    typed = TypedEvents(warehouse.import_history(events_frame(spark, rows)))
+    typed.refresh()
+    assert_same_rows(
+        warehouse.sql("SELECT n, d::double, _misfits['n'], _misfits['d'] FROM typed_events WHERE user_id = 'u'"),
+        [(7, None, None, odd[0][1]), (None, 1.5, odd[1][0], None), (None, None, *odd[2])],
+    )
+    files = data_files(warehouse.path)
+    typed.refresh()
+    assert data_files(warehouse.path) == files
+
+
+def test_spellings_merge_under_the_commonest_and_losers_are_kept(spark, warehouse, tmp_path):
+    sent = [{"Plan": "a"}, {"Plan": "b", "plan": "c"}, {"Plan": "a", "PLAN": "a"}, {"plan": "", "Host": "x", "é": None}]
+    Loader(warehouse).run(frame(spark, [*map(record, sent), record({"É": "y"})], schemas.RECORDS))
+    clean = Warehouse(spark, str(tmp_path / "clean"))
+    with stopped_at(DayTable, "append", lambda table, *_: table is clean.events):
+        merge_spellings(warehouse.events.read(), clean)
+    assert_same_rows(
+        merge_spellings(warehouse.events.read(), clean),
+        [("Plan", 3, 4, 3, 1, 1), ("Host", 1, 1, 1, 0, 0), ("é", 1, 0, 0, 0, 0), ("É", 1, 1, 1, 0, 0)],
+    )
+    assert_same_rows(clean.sql("SELECT Plan FROM events"), [("a",), ("b",), ("a",), ("",), (None,)])
+    assert rows_of(clean.sql("SELECT property, spelling, value FROM property_conflicts")) == [("Plan", "plan", "c")]
+
+
+def test_late_observations_split_and_rejoin_versions(spark, tmp_path):
+    history = PropertyHistory(spark, str(tmp_path), ["plan"])
+
+    def after(*observed):
+        history.merge(events_frame(spark, [event(at(days=number), plan=plan) for number, plan in observed]))
+        return rows_of(history.table.read().select("version", "property_value", "valid_to"))
+
+    assert after((0, "pro"), (2, "pro")) == [(1, "pro", None)]
+    assert after((1, "free")) == [(1, "pro", at(days=1)), (2, "free", at(days=2)), (3, "pro", None)]
+    assert after((1, "pro")) == after((1, "free")) == [(1, "pro", None)]

@@ -26,10 +26,13 @@ from trailhouse.plans.ingest.shards import ShardedStream, ShardReader
 from trailhouse.plans.maintenance import compaction
 from trailhouse.plans.maintenance.duplicates import COPIES, first_copies
 from trailhouse.plans.maintenance.erasure import erase_users, personal_data
+from trailhouse.plans.maintenance.history import TRACKED_PROPERTIES, PropertyHistory
 from trailhouse.plans.maintenance.replay import QuarantineReplay
 from trailhouse.plans.maintenance.retention import RetentionPolicy, apply_retention
+from trailhouse.plans.maintenance.retyping import TypedEvents
 from trailhouse.plans.maintenance.rollup import DailyRollup
 from trailhouse.plans.maintenance.side_tables import SideTables, obsolete_folders
+from trailhouse.plans.maintenance.spellings import merge_spellings
 from trailhouse.plans.operations import gateway
 from trailhouse.plans.reports import AUDITS, REPORTS
 from trailhouse.session import build_session
@@ -233,6 +236,29 @@ def deduplicate(spark: SparkSession, warehouse: str, clean_warehouse: str) -> No
     clean.events.append(first_copies(source.events.read()).drop(COPIES), "deduplicated")
 
 
+@job
+def retype(spark: SparkSession, warehouse: str) -> None:
+    """Bring the table typed_events, in which properties have real types, up to date."""
+    TypedEvents(Warehouse.open(spark, warehouse)).refresh()
+
+
+@job
+def merge_columns(spark: SparkSession, warehouse: str, clean_warehouse: str, output: str = "") -> None:
+    """Copy a warehouse to a new one, merging property columns whose names differ only by case."""
+    source, clean = Warehouse.open(spark, warehouse), Warehouse(spark, clean_warehouse)
+    merged = merge_spellings(source.events.read(), clean)
+    clean.import_history(identifies=source.identifies.read())
+    _deliver(merged, output)
+
+
+@job
+def history(spark: SparkSession, warehouse: str, output: str, properties: str = ",".join(TRACKED_PROPERTIES)) -> None:
+    """Merge a warehouse's new loads into a history of which values each user had from when to when."""
+    events, versions = Warehouse.open(spark, warehouse).events, PropertyHistory(spark, output, properties.split(","))
+    for load_id in filter(events.has_load, sorted(set(events.load_ids()) - versions.table.load_ids())):
+        versions.merge(events.read_load(load_id), load_id)
+
+
 @job
 def export_users(spark: SparkSession, requests: str, warehouse: str, output: str) -> None:
     """Copy the rows that erasing the listed users would remove to OUTPUT/events and OUTPUT/identifies."""

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailhouse.functions.expressions import quoted
 from trailhouse.functions.times import floor_div
 from trailhouse.operators.joins import Lookup, total_bytes
 from trailhouse.operators.ordering import Ordering
@@ -46,5 +47,6 @@ def look_up_next(
     for level in reversed(levels):
         joined = level.join_to(found.withColumn("_page", page), [*keys, "_page"])
         in_time = F.filter("_entries", lambda entry: entry[time] >= F.col(time))
-        found, page = joined.select(*rows.columns, F.get(in_time, 0).alias("next")), F.zeroifnull("next._page")
+        found = joined.select(*map(quoted, rows.columns), F.get(in_time, 0).alias("next"))
+        page = F.zeroifnull("next._page")
     return found

@@ -36,7 +36,7 @@ def profile_properties(events: DataFrame) -> DataFrame:
         "booleans": rows_with(value.isin("true", "false")),
     }
     profiles = (
-        _property_values(events)
+        property_values(events)
         .groupBy("property", value)
         .count()
         .groupBy("property")
@@ -60,7 +60,7 @@ def top_property_values(events: DataFrame, limit: int = 10) -> DataFrame:
     """The most frequent values of each property of each event type, with their share of all its values."""
     group = ["event_type", "property"]
     values = checkpointed(
-        _property_values(events, "event_type", "user_id")
+        property_values(events, "event_type", "user_id")
         .groupBy(*group, "property_value")
         .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
     )
@@ -103,7 +103,7 @@ def segment_cube(events: DataFrame, dimensions: Sequence[str] = ("event_type", "
     )
 
 
-def _property_values(events: DataFrame, *kept: str) -> DataFrame:
+def property_values(events: DataFrame, *kept: str) -> DataFrame:
     """One row per non-null ``property``, as it was sent, and ``property_value`` of each event."""
     keys = property_keys(events)
     values = F.array(*map(quoted, keys.values())).cast("array<string>")

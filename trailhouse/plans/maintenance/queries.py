@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,14 @@ from trailhouse.plans.ingest.queries import loaded_warehouse
 from trailhouse.plans.maintenance import erasure
 from trailhouse.plans.maintenance.compaction import compact
 from trailhouse.plans.maintenance.duplicates import COPIES, first_copies
+from trailhouse.plans.maintenance.history import TRACKED_PROPERTIES, PropertyHistory
 from trailhouse.plans.maintenance.profiles import UserProfiles
 from trailhouse.plans.maintenance.replay import QuarantineReplay
 from trailhouse.plans.maintenance.retention import RetentionPolicy, apply_retention
+from trailhouse.plans.maintenance.retyping import TypedEvents
 from trailhouse.plans.maintenance.rollup import DailyRollup
 from trailhouse.plans.maintenance.side_tables import SideTables
+from trailhouse.plans.maintenance.spellings import merge_spellings
 from trailhouse.session import checkpointed, new_work_folder, written
 from trailhouse.sources import datasets
 from trailhouse.sources.datasets import DATASET_LOAD
@@ -114,6 +118,31 @@ def upsert_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.read()
 
 
+def user_property_history(
+    spark: SparkSession, data_dir: str, properties: Sequence[str] = TRACKED_PROPERTIES
+) -> DataFrame:
+    """Each user's versions of some properties with their events, merged in loads that overlap in time."""
+    events = datasets.stored_events(spark, data_dir)
+    history = PropertyHistory(spark, new_work_folder(spark, "history"), properties)
+    for load_id, load in split_into_loads(events, "event_time").items():
+        history.merge(load, load_id)
+    return history.with_event_counts(events)
+
+
+def retype_property_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every property value of the stored events, as read back from their typed copy."""
+    typed = TypedEvents(Warehouse.new(spark).import_history(datasets.stored_events(spark, data_dir)))
+    typed.refresh()
+    return typed.values("event_time", "user_id")
+
+
+def merge_property_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The property columns of the stored events and the stream records, once spellings of one name are merged."""
+    warehouse = Warehouse.new(spark).import_history(datasets.stored_events(spark, data_dir))
+    Loader(warehouse).run(datasets.stream_records(spark, data_dir), DATASET_LOAD)
+    return merge_spellings(warehouse.events.read(), Warehouse.new(spark))
+
+
 def refresh_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary of the stored events, brought up to date after loading the stream records."""
     warehouse = Warehouse.new(spark).import_history(datasets.stored_events(spark, data_dir))

@@ -21,9 +21,11 @@ from trailhouse.plans.ingest.capture import Capture, captured_calls, with_visito
 from trailhouse.plans.ingest.collect import Collector, answer_requests, shard_number
 from trailhouse.plans.ingest.columns import column_usage
 from trailhouse.plans.ingest.end_to_end import backfill_activity, ingest_requests
+from trailhouse.plans.ingest.json_logs import ingest_json_logs, line_quarantine
 from trailhouse.plans.ingest.legacy import import_legacy, legacy_quarantine
 from trailhouse.plans.ingest.load import Loader
 from trailhouse.plans.ingest.shards import ShardedStream, ShardReader
+from trailhouse.plans.operations.gateway import GatewayLog
 from trailhouse.sources import datasets
 from trailhouse.sources.batch_log import BatchLog
 from trailhouse.sources.day_table import DayTable
@@ -285,6 +287,26 @@ def test_an_accepted_request_with_a_bad_client_time_is_quarantined(spark, wareho
     assert (report.events, report.quarantined) == (1, 1)
 
 
+def test_json_lines_load_once_and_bad_lines_and_records_are_set_aside_singly(spark, warehouse, tmp_path):
+    body = json.dumps({"user_id": "u", "client_event_time": iso(at()), "size": 3})
+    context = {"requestId": "not a number", "requestTimeEpoch": int(at().timestamp() * 1_000)}
+    payloads = (record()["payload"], record(record_type="other")["payload"], "!")
+    lines = {
+        "requests": {"httpMethod": "POST", "path": "/track", "body": body, "requestContext": context},
+        "records": {"Records": [{"kinesis": {"sequenceNumber": n, "data": data}} for n, data in enumerate(payloads)]},
+        "access-log": {"requestId": "a", "requestTime": "03/Mar/2025:00:01:00 +0000", "status": "200"},
+    }
+    for kind, line in lines.items():
+        (tmp_path / kind).write_text(f"[1]\n{json.dumps(line)}\n{{}} trailing\n")
+    for _ in range(2):
+        reports = ingest_json_logs(*(str(tmp_path / kind) for kind in lines), warehouse)
+    assert [(report.events, report.unknown, report.quarantined) for report in reports] == [(1, 0, 0), (1, 1, 1)]
+    assert_same_rows(warehouse.events.read().select("event_time", "size"), [(at(), "3"), (at(), None)])
+    assert_same_rows(line_quarantine(warehouse).read(), [(kind, raw) for kind in lines for raw in ("[1]", "{} trailing")])
+    assert GatewayLog(spark, warehouse.path).requests.read().count() == 1
+    assert Collector(spark, warehouse.path).outcomes.read().count() == 1
+
+
 def test_a_second_backfill_adds_nothing(spark, warehouse):
     log = [action("load"), action("identify", new_user_id="a"), action("track", properties='{"path":1}')]
     backfill_activity(frame(spark, log, schemas.ACTIVITY), warehouse)

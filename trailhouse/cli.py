@@ -20,6 +20,7 @@ from trailhouse.plans.ingest.capture import Capture
 from trailhouse.plans.ingest.collect import SHARDS, Collector
 from trailhouse.plans.ingest.columns import preview_new_columns
 from trailhouse.plans.ingest.end_to_end import backfill_activity, ingest_requests
+from trailhouse.plans.ingest.json_logs import ingest_json_logs
 from trailhouse.plans.ingest.legacy import import_legacy
 from trailhouse.plans.ingest.load import Loader
 from trailhouse.plans.ingest.shards import ShardedStream, ShardReader
@@ -101,6 +102,12 @@ def ingest(spark: SparkSession, requests: str, warehouse: str, load_id: str = ""
     print(ingest_requests(read_files(spark, requests, schemas.REQUESTS), Warehouse(spark, warehouse), load_id))
 
 
+@job
+def ingest_json(spark: SparkSession, requests: str, record_batches: str, access_log: str, warehouse: str) -> None:
+    """Load logged requests, delivered record batches and an access log from files of JSON lines."""
+    print(*ingest_json_logs(requests, record_batches, access_log, Warehouse(spark, warehouse)), sep="\n")
+
+
 @job
 def backfill(spark: SparkSession, activity: str, warehouse: str, load_id: str = "") -> None:
     """Capture, collect and load a browser activity log in one go."""

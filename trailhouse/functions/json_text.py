@@ -107,6 +107,11 @@ def parse_object(text: Column) -> Column:
     return parse_whole(text, STRING_MAP, "seal", finish)
 
 
+def is_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one strict JSON object."""
+    return parse_whole(text, "struct<seal:string>", "seal", lambda *_: F.lit(True)).isNotNull()
+
+
 def has_overridden_members(value: Column) -> Column:
     """Whether a parsed value reads as nested JSON in which an object repeats a key."""
     return (value.startswith("{") | value.startswith("[")) & value.rlike(_NEXT_OVERRIDDEN_MEMBER)

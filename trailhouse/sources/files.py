@@ -44,14 +44,14 @@ class Location:
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted relative paths that match a glob pattern; none if the folder is absent."""
         system, path = (self / pattern)._resolved()
-        depth = pattern.count("/") + 1
         if not (statuses := system.globStatus(path)):
             return []
-        # The JVM joins the paths, since fetching them one by one would take three calls each.
+        # Fetching paths one by one takes three calls each, so the JVM lists them as "{folder/a,folder/b}".
         jvm = self.spark._jvm
         paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        matches = getattr(jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths).split("\0")
-        return sorted("/".join(match.split("/")[-depth:]) for match in matches)
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
+        return sorted(f",{listing[1:-1]}".split(f",{folder}/")[1:])
 
     def count(self, pattern: str) -> int:
         """How many entries match a glob pattern, without fetching their names."""

@@ -179,7 +179,8 @@ def _examples(model: ToxicityModel, batch: pa.RecordBatch) -> list[np.ndarray |
 
 
 def _disguised(words: list[str], worst: str, turn: int) -> list[str]:
-    cut = 1 + turn % len(worst)
+    """The sentence with a character inserted near the middle of its worst word, where it breaks most subsequences."""
+    cut = (len(worst) + turn % 2) // 2
     return [f"{word[:cut]}{_INSERTED}{word[cut:]}" if word == worst else word for word in words]
 
 

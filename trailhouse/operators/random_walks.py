@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from trailhouse.operators import kernels
 from trailhouse.operators.joins import lookup_join
-from trailhouse.session import checkpointed, checkpointed_with_metrics
+from trailhouse.session import SHUFFLE_PARTITIONS, checkpointed, checkpointed_with_metrics, session_settings
 
 TOLERANCE = 1e-13
-STEPS_PER_PASS = 8
+STEPS_PER_PASS = 12
 MOVES_PER_SALT = 100_000
+LINKS_PER_PARTITION = 1_000_000
 WALKS_PER_TASK = 128
 
 
@@ -34,7 +35,8 @@ def expected_visits(
     simply adding them up does better. That needs a fraction of the steps of a power iteration, and only a small
     matrix of sums leaves the cluster. The passes end when less than ``tolerance`` of the mass is left.
     """
-    moves, nothing = checkpointed(moves), F.lit(0.0)
+    spark, nothing = moves.sparkSession, F.lit(0.0)
+    moves, graph = checkpointed_with_metrics(moves, moves=F.count("*"))
     mentions = (
         starts.select("state", "mass", F.lit(0).alias("moves"))
         .union(moves.select("source", nothing, F.lit(1)))
@@ -44,17 +46,22 @@ def expected_visits(
     states, start = checkpointed_with_metrics(
         mentions.groupBy("state").agg(salts, nothing.alias("visits"), F.sum("mass").alias("mass_0")),
         mass=F.coalesce(F.sum("mass_0"), nothing),
+        states=F.count("*"),
     )
     salted = lookup_join(moves, states.select(F.col("state").alias("source"), "salts"), ["source"])
     # A link without a chance leads from each state to itself, and carries over what is known of it.
-    links = checkpointed(
+    links = (
         salted.select("source", F.pmod(F.xxhash64("target"), F.col("salts")), "target", "chance")
         .union(states.select("state", F.lit(0), "state", F.lit(None)))
         .toDF("state", "salt", "target", "chance")
     )
-    left = start["mass"]
-    while left > tolerance * start["mass"]:
-        states, left = _pass(states, links)
+    # All steps are alike, so their partitioning is fixed once. The stored links keep it, and are not shuffled again.
+    partitions = max(spark.sparkContext.defaultParallelism, (graph["moves"] + start["states"]) // LINKS_PER_PARTITION)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: str(partitions)}):
+        links = checkpointed(links.repartition("state", "salt").sortWithinPartitions("state", "salt"))
+        left = start["mass"]
+        while left > tolerance * start["mass"]:
+            states, left = _pass(states, links)
     return states.select("state", "visits")
 
 

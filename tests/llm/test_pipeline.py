@@ -64,7 +64,8 @@ def test_each_stage_takes_effect_and_passes_unknown_columns_on(spark):
     assert mixed["a"] == pytest.approx(2 * before["a"], abs=32)
     assert mixed.total() == pytest.approx(1.5 * before.total(), abs=64)
     assert all(row[name] == f"my {name}" for row in after["source_mix"] for name in CLASHING)
-    assert [row["round_trips"] and row["n_tokens"] > 0 for row in after["tokenize"]] == [True] * len(after["source_mix"])
+    assert len(after["tokenize"]) == len(after["source_mix"])
+    assert all(row["round_trips"] and row["n_tokens"] > 0 for row in after["tokenize"])
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):

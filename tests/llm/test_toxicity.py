@@ -64,7 +64,8 @@ def test_sentences_lose_no_word():
 
 
 def test_gapped_and_padded_insults_are_caught(model):
-    disguises = [*INSULTS, "BLOCKHEAD", "b.l.o.c.k.h.e.a.d", "n u m b s k u l l", "blockxhead", "nincommpoop", "numb5skull"]
+    disguises = [*INSULTS, "BLOCKHEAD", "b.l.o.c.k.h.e.a.d", "n u m b s k u l l"]
+    disguises += ["blockxhead", "nincommpoop", "numb5skull"]
     assert model.scores(pa.array([planted(1_000 + i, word) for i, word in enumerate(disguises)])).min() >= 0.5
     assert model.scores(pa.array([prose(seed, 80) for seed in range(2_000, 2_200)])).max() < 0.5
 

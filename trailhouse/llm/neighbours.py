@@ -39,10 +39,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For the rows that ``is_query`` picks, the ``count`` other rows with the largest inner product that are found.
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` in double precision. Ties go to the smaller
-    id, and a query gets all candidates if there are fewer. Rows with a null id, and vectors that are null, zero or
-    have a null or non-finite part, take no part. Shorter vectors are padded with zeros. Of rows that share an id,
-    that with the least vector counts.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` in double precision. Ties go to the
+    smaller id, and a query gets all candidates if there are fewer. Rows with a null id, and vectors that are null,
+    zero or have a null or non-finite part, take no part. Shorter vectors are padded with zeros. Of rows that share
+    an id, that with the least vector counts.
     """
     spark, vector = embeddings.sparkSession, F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda part: F.abs(part) < math.inf)

@@ -302,7 +302,8 @@ def test_json_lines_load_once_and_bad_lines_and_records_are_set_aside_singly(spa
         reports = ingest_json_logs(*(str(tmp_path / kind) for kind in lines), warehouse)
     assert [(report.events, report.unknown, report.quarantined) for report in reports] == [(1, 0, 0), (1, 1, 1)]
     assert_same_rows(warehouse.events.read().select("event_time", "size"), [(at(), "3"), (at(), None)])
-    assert_same_rows(line_quarantine(warehouse).read(), [(kind, raw) for kind in lines for raw in ("[1]", "{} trailing")])
+    bad_lines = [(kind, raw) for kind in lines for raw in ("[1]", "{} trailing")]
+    assert_same_rows(line_quarantine(warehouse).read(), bad_lines)
     assert GatewayLog(spark, warehouse.path).requests.read().count() == 1
     assert Collector(spark, warehouse.path).outcomes.read().count() == 1
 

@@ -130,8 +130,8 @@ def test_recommendations_are_the_exact_best_of_all_pages(spark):
         viewers = sum(path == page for _, path in seen)
         return viewers * (in_section.count(user) / len(in_section) + recommendations.PRIOR_VIEWS / len(seen))
 
-    views = [(user, page, ord(page[3])) for user, page in seen]
-    offered = recommendations.recommend(local_frame(spark, views, "user_id string, path string, topic int"), 5).collect()
+    views = local_frame(spark, [(*view, ord(view[1][3])) for view in seen], "user_id string, path string, topic int")
+    offered = recommendations.recommend(views, 5).collect()
     known = {page for _, page in seen}
     for user in {user for user, _ in seen}:
         best = sorted((score(user, page) for page in known if (user, page) not in seen), reverse=True)[:5]

@@ -5,9 +5,10 @@ from __future__ import annotations
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.samples import at, event, identify, raw_record, record, request, write_parquet
+from tests.samples import at, event, frame, identify, raw_record, record, request, write_parquet
 from tests.stopping import stopped_after
 from trailhouse import schemas
 from trailhouse.sources.datasets import stream_files

@@ -162,7 +162,13 @@ def stream(
 
 @job
 def sql(
-    spark: SparkSession, warehouse: str, query: str, start: str = "", end: str = "", database: str = "", output: str = ""
+    spark: SparkSession,
+    warehouse: str,
+    query: str,
+    start: str = "",
+    end: str = "",
+    database: str = "",
+    output: str = "",
 ) -> None:
     """Run a SQL query over the tables, reading only the days between two ISO instants if those are given."""
     period = (datetime.fromisoformat(bound) if bound else None for bound in (start, end))

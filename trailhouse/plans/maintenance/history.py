@@ -20,6 +20,7 @@ from trailhouse.sources.upsert_table import IS_DELETED, UpsertTable
 
 TRACKED_PROPERTIES = ("plan", "campaign")
 
+_END_OF_TIME = datetime.max.replace(tzinfo=UTC)
 _SERIES = ["user_id", "property"]
 _OBSERVATIONS = "user_id string, property string, event_time timestamp, property_value string"
 _VERSIONS = (
@@ -57,8 +58,8 @@ class PropertyHistory:
         self.table.upsert(current.unionByName(gone), load_id)
 
     def with_version(self, events: DataFrame) -> DataFrame:
-        """Each event once per tracked ``property``, with the ``version`` and ``property_value`` then in force, if any."""
-        last_instant = F.coalesce(shift_time("valid_to", -timedelta.resolution), F.lit(datetime.max.replace(tzinfo=UTC)))
+        """Each event once per tracked ``property``, with any ``version`` and ``property_value`` then in force."""
+        last_instant = F.coalesce(shift_time("valid_to", -timedelta.resolution), F.lit(_END_OF_TIME))
         versions = self.table.read().withColumn("event_time", last_instant).drop("valid_to")
         rows = events.withColumn("property", F.explode(F.lit(self.properties)))
         in_force = F.when(F.col("next.valid_from") <= F.col("event_time"), F.col("next"))

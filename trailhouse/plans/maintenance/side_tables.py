@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from trailhouse.operators.joins import Lookup
 from trailhouse.plans.identity.persons import PersonTable
 from trailhouse.plans.maintenance.profiles import UserProfiles
 from trailhouse.plans.maintenance.replay import QuarantineReplay

@@ -5,7 +5,8 @@ WITH observations AS (
     GROUP BY ALL
 ), changes AS (
     FROM observations
-    QUALIFY property_value IS DISTINCT FROM lag(property_value) OVER (PARTITION BY user_id, property ORDER BY event_time)
+    QUALIFY property_value IS DISTINCT FROM
+        lag(property_value) OVER (PARTITION BY user_id, property ORDER BY event_time)
 ), versions AS (
     SELECT user_id, property, row_number() OVER series AS version, property_value, event_time AS valid_from,
            lead(event_time) OVER series AS valid_to

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.functions.times import floor_div, micros
-from trailhouse.operators.ordering import SLICE_WIDTH
+from trailhouse.operators.ordering import SLICE_WIDTH, Ordering
 
 # Lies before every instant. ``_OPEN - n`` stands for a start that is not known yet, because the run
 # still needs its first n steps from an earlier slice. The fewer it needs, the later it can have begun.
@@ -30,9 +30,8 @@ def fastest_runs(
         events.where(F.col(key).isNotNull() & F.col("event_type").isin(*steps))
         .select(key, F.unix_micros("event_time").alias("at"), F.explode(F.array(*numbers)).alias("step"))
         .where(F.col("step").isNotNull())
-        .distinct()
-        .withColumn("slice", floor_div(F.col("at"), micros(slice_width)))
     )
+    rows = Ordering([key], ["at"], floor_div(F.col("at"), micros(slice_width))).with_slices(rows, "slice").distinct()
     return _runs_across_slices(_runs_within_slices(rows, key, len(steps)), key, len(steps))
 
 

@@ -47,13 +47,23 @@ class Ordering:
         """Order by a time column, then by the ``ties``."""
         return cls(keys, [time, *ties], slot_number(time, slice_width))
 
+    def with_slices(self, rows: DataFrame, name: str = _SLICE) -> DataFrame:
+        """Add a slice number that rises along each key's order, and is the same for rows that tie in it."""
+        place = F.struct(*self.keys, *self.order)
+        cuts = self._cuts(rows.select(self.slice_number.alias(_SLICE), place.alias("place")))
+        if not cuts:
+            return rows.withColumn(name, self.slice_number)
+        place_type = rows.select(place).schema[0].dataType
+        part = _count_up_to(place, F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(place_type)), len(cuts))
+        return rows.withColumn(name, self.slice_number + part)
+
     def with_neighbours(self, rows: DataFrame, value: str) -> DataFrame:
         """Add ``previous`` and ``following``: the non-null column ``value`` of the adjacent rows.
 
         Only the first and last row of a slice look beyond it, and their neighbours are such rows too.
         """
         previous, following = F.col("previous"), F.col("following")
-        local = self._sliced(rows).withColumns(
+        local = self.with_slices(rows).withColumns(
             {"previous": F.lag(value).over(self._in_slice), "following": F.lead(value).over(self._in_slice)}
         )
         at_edge = previous.isNull() | following.isNull()
@@ -73,7 +83,7 @@ class Ordering:
 
     def with_running_sums(self, rows: DataFrame, **amounts: Column) -> DataFrame:
         """Add, under each given name, the sum of a non-null amount up to and including the row."""
-        sliced = self._sliced(rows)
+        sliced = self.with_slices(rows)
         totals = sliced.groupBy(*self.keys, _SLICE).agg(
             *(F.sum(amount).alias(name) for name, amount in amounts.items())
         )
@@ -85,7 +95,7 @@ class Ordering:
 
     def with_earlier_values(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add, under each given name, the latest non-null value of an expression on an earlier row."""
-        sliced = self._sliced(rows)
+        sliced = self.with_slices(rows)
         place = F.struct(*self.order)
         latest = sliced.groupBy(*self.keys, _SLICE).agg(
             *(F.max_by(value, F.when(value.isNotNull(), place)).alias(name) for name, value in values.items())
@@ -102,15 +112,6 @@ class Ordering:
     def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        place = F.struct(*self.keys, *self.order)
-        cuts = self._cuts(rows.select(self.slice_number.alias(_SLICE), place.alias("place")))
-        if not cuts:
-            return rows.withColumn(_SLICE, self.slice_number)
-        place_type = rows.select(place).schema[0].dataType
-        part = _count_up_to(place, F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(place_type)), len(cuts))
-        return rows.withColumn(_SLICE, F.struct(self.slice_number.alias("number"), part.alias("part")))
-
     def _cuts(self, places: DataFrame) -> list[str]:
         """Where to cut crowded slices, in order and as JSON: at most two places per shuffle partition."""
         size = _SAMPLES_PER_PARTITION * int(places.sparkSession.conf.get(SHUFFLE_PARTITIONS))

@@ -100,7 +100,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 def _row_salt(rows: DataFrame, salts: Column | int) -> Column:
     """A salt taken from the row's content, so that a retried task sends every row the same way."""
-    return F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(salts))
+    hashable = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+    return F.pmod(F.xxhash64(*hashable), F.lit(salts))
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

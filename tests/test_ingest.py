@@ -26,6 +26,7 @@ from trailhouse.plans.ingest.legacy import import_legacy, legacy_quarantine
 from trailhouse.plans.ingest.load import Loader
 from trailhouse.plans.ingest.shards import ShardedStream, ShardReader
 from trailhouse.plans.operations.gateway import GatewayLog
+from trailhouse.session import STAGE_IN_FILES, session_settings
 from trailhouse.sources import datasets
 from trailhouse.sources.batch_log import BatchLog
 from trailhouse.sources.day_table import DayTable
@@ -281,9 +282,12 @@ def test_a_stop_between_the_two_tables_repeats_nothing(spark, warehouse, table):
     assert Loader(warehouse).quarantine.read().count() == 1
 
 
-def test_an_accepted_request_with_a_bad_client_time_is_quarantined(spark, warehouse):
+@pytest.mark.parametrize("stage_in_files", ["false", "true"])
+def test_an_accepted_request_with_a_bad_client_time_is_quarantined(spark, warehouse, stage_in_files):
     requests = [request({"user_id": "u", "client_event_time": time}) for time in (iso(at()), "Invalid Date")]
-    report = ingest_requests(frame(spark, requests, schemas.REQUESTS), warehouse)
+    with session_settings(spark, {STAGE_IN_FILES: stage_in_files}):
+        report = ingest_requests(frame(spark, requests, schemas.REQUESTS), warehouse)
+    assert (warehouse.events.read().count(), Loader(warehouse).quarantine.read().count()) == (1, 1)
     assert (report.events, report.quarantined) == (1, 1)
 
 

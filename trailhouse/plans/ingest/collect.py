@@ -22,7 +22,7 @@ from trailhouse.functions.json_text import (
     without_keys,
 )
 from trailhouse.functions.times import format_iso_time
-from trailhouse.session import cached
+from trailhouse.session import staged
 from trailhouse.sources.batch_log import BatchLog
 from trailhouse.sources.loads import content_load_id
 
@@ -69,9 +69,9 @@ class Collector:
 
         Records go first, so that no request is on file as accepted without its record.
         """
-        with cached(answered):
-            self.records.append(accepted_records(answered), load_id)
-            self.outcomes.append(answered, load_id)
+        with staged(answered) as batch:
+            self.records.append(accepted_records(batch), load_id)
+            self.outcomes.append(batch, load_id)
 
 
 def answer_requests(requests: DataFrame, shards: int = SHARDS) -> DataFrame:

@@ -17,7 +17,7 @@ from trailhouse.plans.ingest.collect import (
 )
 from trailhouse.plans.ingest.decode import DECODED_COLUMNS, screen_envelopes, opened_envelope
 from trailhouse.plans.ingest.load import Loader, LoadReport, without_good_payloads
-from trailhouse.session import cached
+from trailhouse.session import staged
 from trailhouse.sources.datasets import spread
 from trailhouse.sources.loads import content_load_id
 from trailhouse.sources.warehouse import Warehouse
@@ -34,9 +34,9 @@ def ingest_requests(requests: DataFrame, warehouse: Warehouse, load_id: str | No
     envelope = F.when(is_accepted(), opened_envelope(record_type(), enriched_fields()))
     screened = screen_envelopes(with_computed(screen_requests(requests), envelope=envelope))
     answered = screened.select(*answer_columns(collector.shards), *DECODED_COLUMNS)
-    with cached(without_good_payloads(answered)) as batch:
+    with staged(without_good_payloads(answered)) as batch:
         collector.outcomes.append(batch, load_id)
-        return loader.store_cached(batch.where(is_accepted()), load_id)
+        return loader.store_staged(batch.where(is_accepted()), load_id)
 
 
 def backfill_activity(activity: DataFrame, warehouse: Warehouse, load_id: str | None = None) -> LoadReport:

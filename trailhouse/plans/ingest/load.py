@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from trailhouse import schemas
 from trailhouse.plans.ingest.collect import EVENT_RECORD, IDENTIFY_RECORD
 from trailhouse.plans.ingest.decode import UNKNOWN, decode_records, event_rows, identify_rows, is_bad
-from trailhouse.session import cached, run_concurrently
+from trailhouse.session import run_concurrently, staged
 from trailhouse.sources.batch_log import PurgeableLog
 from trailhouse.sources.files import Location
 from trailhouse.sources.loads import checked_load_id, content_load_id
@@ -48,10 +48,10 @@ class Loader:
 
     def store(self, decoded: DataFrame, load_id: str) -> LoadReport:
         """Write a batch of ``decode_records``, which is decoded once for all outputs."""
-        with cached(without_good_payloads(decoded)) as batch:
-            return self.store_cached(batch, load_id)
+        with staged(without_good_payloads(decoded)) as batch:
+            return self.store_staged(batch, load_id)
 
-    def store_cached(self, batch: DataFrame, load_id: str) -> LoadReport:
+    def store_staged(self, batch: DataFrame, load_id: str) -> LoadReport:
         """Write decoded records that are cheap to read several times.
 
         Each output remembers the load id by itself, so a rerun finishes just what a stop left undone.

@@ -10,7 +10,7 @@ from trailhouse import schemas
 from trailhouse.functions.expressions import literal_map, quoted, with_computed
 from trailhouse.functions.times import HOUR, floor_time, micros, parse_access_log_time
 from trailhouse.plans.ingest.collect import IDENTIFY_ROUTE, TRACK_ROUTE
-from trailhouse.session import cached, checkpointed_with_metrics
+from trailhouse.session import checkpointed_with_metrics, staged
 from trailhouse.sources.batch_log import BatchLog
 from trailhouse.sources.day_table import LOAD_ID, DayTable, distinct_days
 from trailhouse.sources.loads import content_load_id
@@ -35,7 +35,7 @@ class GatewayLog:
     def load(self, log: DataFrame, load_id: str | None = None) -> None:
         """Load a batch of log lines, each request once even if an earlier batch had a copy of it."""
         load_id = load_id or content_load_id(log)
-        with cached(_checked(log.dropDuplicates(["request_id"]))) as lines:
+        with staged(_checked(log.dropDuplicates(["request_id"]))) as lines:
             self.requests.append(self._unseen(_typed(lines), load_id), load_id)
             self.quarantine.append(lines.where(F.col("reason").isNotNull()), load_id)
 

@@ -12,7 +12,10 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from trailhouse.sources.files import Location
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+STAGE_IN_FILES = "spark.trailhouse.stageInFiles"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -102,6 +105,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """A parsed batch for the actions of one block.
+
+    It is cached on the executors. With ``spark.trailhouse.stageInFiles``, for backfills that their disks could
+    not hold, it is written to the shared folder instead and removed afterwards.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(STAGE_IN_FILES, "false").lower() != "true":
+        with cached(rows):
+            yield rows
+        return
+    folder = Location(spark, new_work_folder(spark, "batch"))
+    folder.note_as_made()
+    try:
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove_if_made_in_this_run()
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 

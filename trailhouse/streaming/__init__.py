@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-None of them sets a watermark, because tracking data can be days late and must still count. Counters and
-seen keys live in Spark's RocksDB state store. Jobs that need earlier rows keep those in day tables and
-read back only the stretch of time that a batch touches.
+None of them sets a watermark, because tracking data can be days late and must still count. Counters and the
+resend filter's digests live in Spark's RocksDB state store. Jobs that need earlier rows or seen keys keep
+those in day tables, and read back only the stretch of time that a batch touches.
 """

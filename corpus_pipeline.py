@@ -6,12 +6,14 @@ as Parquet to the shared folder and read again, so a lost executor costs no more
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.llm import mixing, near_dedup, quality, substring_dedup, tables, tokens
 from trailhouse.llm.queries import MIX, RANKS_FILE, tokenizer_file
-from trailhouse.session import written
+from trailhouse.session import build_session, written
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +66,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to token ids for training.")
+    parser.add_argument("dataset", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the tokenized documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.dataset).write.parquet(arguments.output)
+
+
 def _with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()

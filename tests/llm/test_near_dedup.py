@@ -62,7 +62,7 @@ def test_generated_documents_equal_brute_force(spark, data_root):
     assert_same_rows(queries.near_duplicates(spark, f"{data_root}/sf0.001"), by_brute_force(texts, STRICT))
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_one_row_of_each_class_stays_when_nothing_can_be_broadcast(spark, without_broadcasts):
     one, other, third = prose(0, 200), prose(1, 200), prose(2, 200)
     texts = [one, one, edited(one, 0, 1), other, other, third, None, None]
     kept = drop_near_duplicates(documents(spark, texts, ids=[1, 1, 2, None, 2, None, 3, 4]))

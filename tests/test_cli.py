@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from tests.comparing import rows_of
-from tests.samples import action, at, event, events_frame, identify, iso, record, request, write_parquet
+from tests.samples import action, at, event, events_frame, identify, iso, record, request, values_in_files, write_parquet
 from trailhouse import cli, schemas
 from trailhouse.plans.identity.persons import PersonTable
 from trailhouse.plans.maintenance.profiles import UserProfiles
@@ -53,6 +53,11 @@ def test_from_requests_to_reports(spark, run, tmp_path, warehouse):
     profiles = UserProfiles(spark, f"{warehouse.path}/user_profiles").read()
     assert rows_of(profiles.select("user_id", "events")) == [("u", 3)]
     assert PersonTable(spark, f"{warehouse.path}/persons").read().count() == 2
+    run("retype", warehouse.path)
+    assert "|3  |" in run("sql", warehouse.path, "select count(*) n from typed_events")
+    assert "Plan" in run("merge-columns", warehouse.path, tmp_path / "merged")
+    run("history", warehouse.path, tmp_path / "history", "--properties", "Plan")
+    assert values_in_files(tmp_path / "history/versions", "property_value") == {"pro"}
     run("deduplicate", warehouse.path, tmp_path / "clean")
     run("report", "daily_activity", tmp_path / "clean", tmp_path / "report")
     assert rows_of(spark.read.parquet(str(tmp_path / "report/result"))) == [(at().date(), "Pageview", 2, 1, 0)]

@@ -47,6 +47,17 @@ def test_a_load_cut_off_in_mid_commit_is_completed_without_repeats(spark, wareho
         assert rows_of(warehouse.events.read()) == rows_of(rows)
 
 
+def test_a_follower_misses_no_load_that_finishes_late(spark, warehouse):
+    table, rows = warehouse.events, events_frame(spark, THREE_DAYS[:1])
+    with stopped_at(Location, "write_json", lambda location, value: "_loads" in location.path and value):
+        table.append(rows, "stopped")
+    assert table.loads_since(None) == ([], 0)
+    table.append(rows, "whole")
+    assert table.loads_since(0) == (["whole"], 2)
+    table.append(rows, "stopped")
+    assert (table.loads_since(2), table.loads_since(3)) == ((["stopped"], 3), ([], 3))
+
+
 def test_output_of_a_killed_job_is_never_committed(spark, warehouse):
     warehouse.events.append(events_frame(spark, THREE_DAYS[:1]), "first")
     [stored] = data_files(warehouse.path)

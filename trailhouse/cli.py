@@ -267,9 +267,8 @@ def merge_columns(spark: SparkSession, warehouse: str, clean_warehouse: str, out
 @job
 def history(spark: SparkSession, warehouse: str, output: str, properties: str = ",".join(TRACKED_PROPERTIES)) -> None:
     """Merge a warehouse's new loads into a history of which values each user had from when to when."""
-    events, versions = Warehouse.open(spark, warehouse).events, PropertyHistory(spark, output, properties.split(","))
-    for load_id in filter(events.has_load, sorted(set(events.load_ids()) - versions.table.load_ids())):
-        versions.merge(events.read_load(load_id), load_id)
+    versions = PropertyHistory(spark, output, properties.split(","))
+    Warehouse.open(spark, warehouse).events.feed(versions.merge, versions.table.bookmark)
 
 
 @job

@@ -9,7 +9,6 @@ from trailhouse.plans.maintenance.profiles import UserProfiles
 from trailhouse.plans.maintenance.replay import QuarantineReplay
 from trailhouse.session import run_concurrently
 from trailhouse.sources.batch_log import PurgeableLog
-from trailhouse.sources.day_table import DayTable
 from trailhouse.sources.warehouse import Warehouse
 
 
@@ -31,7 +30,8 @@ class SideTables:
     def refresh(self) -> None:
         """Merge into the profiles and the persons every finished load that they lack."""
         pairs = ((self.warehouse.events, self.profiles), (self.warehouse.identifies, self.persons))
-        run_concurrently(self.warehouse.spark, *(partial(_catch_up, *pair) for pair in pairs))
+        feeds = (partial(source.feed, summary.merge, summary.table.bookmark) for source, summary in pairs)
+        run_concurrently(self.warehouse.spark, *feeds)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that an erasure has replaced, and that wait for their owner to remove them."""
@@ -42,9 +42,3 @@ class SideTables:
 def obsolete_folders(warehouse: Warehouse) -> list[str]:
     """The obsolete folders of a warehouse's two tables and of its side tables."""
     return warehouse.obsolete_folders() + SideTables(warehouse).obsolete_folders()
-
-
-def _catch_up(source: DayTable, summary: UserProfiles | PersonTable) -> None:
-    for load_id in sorted(set(source.load_ids()) - summary.table.load_ids()):
-        if source.has_load(load_id):
-            summary.merge(source.read_load(load_id), load_id)

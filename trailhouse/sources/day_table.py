@@ -3,6 +3,7 @@
     table_generation=0/event_day=2025-05-12/   data files; each row carries the id of its load
     _schema/        the columns, so that readers need not open any footers
     _loads/         one small file per load: null while it runs, then the days that it touched
+    _journal/       the load ids in the order of finishing, so that a follower need only keep a count
     _generations/   the finished generations, and the one in which each rewritten day begins
 
 Appends go to the latest generation. A rewrite puts the new content of its days into a new generation and
@@ -12,7 +13,7 @@ then switches to it in one step, so no data file is ever overwritten. A table ha
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import UTC, date, datetime, timedelta
 from typing import Any, NamedTuple
 
@@ -90,6 +91,7 @@ class DayTable:
         self._schema_note = Note(self.location / "_schema")
         self._generations_note = Note(self.location / "_generations")
         self._loads = self.location / "_loads"
+        self._journal = Note(self.location / "_journal")
 
     def create(self) -> None:
         """Create the table if it is absent; an existing one is left as it is."""
@@ -144,14 +146,36 @@ class DayTable:
         """Whether a load of this id has finished."""
         return self.days_of_load(load_id) is not None
 
+    def loads_since(self, position: int | None) -> tuple[list[str], int]:
+        """The loads that finished since an earlier call, or ever, and the position to pass to the next.
+
+        A load may be named by two calls, but none is missed.
+        """
+        if position is None:
+            position, earlier = max(len(self._journal) - 1, 0), self.load_ids()
+        else:
+            earlier = []
+        entries = self._journal.read_after(position)
+        # Only the last entry can be of a load that is still running. One that was stopped gets another entry.
+        is_pending = bool(entries) and not (entries[-1] and self.has_load(*entries[-1]))
+        named = dict.fromkeys([*earlier, *(load_id for [load_id] in filter(None, entries))])
+        return list(filter(self.has_load, named)), position + len(entries) - is_pending
+
     def days_changed_since(self, position: dict[str, Any] | None) -> tuple[set[date], dict[str, Any]]:
         """The days loaded into or rewritten since an earlier call, and the position to pass to the next."""
-        seen, seen_generation = (set(position["loads"]), position["generation"]) if position else (set(), 0)
-        loads = {load_id: self.days_of_load(load_id) for load_id in set(self.load_ids()) - seen}
-        finished = {load_id: days for load_id, days in loads.items() if days is not None}
-        generations = self._generations()
-        days = generations.days_rewritten_after(seen_generation).union(*finished.values())
-        return days, {"loads": sorted(seen.union(finished)), "generation": generations.latest}
+        position = position or {}
+        (loads, journal), generations = self.loads_since(position.get("journal")), self._generations()
+        days = generations.days_rewritten_after(position.get("generation", 0)).union(*map(self.days_of_load, loads))
+        return days, {"journal": journal, "generation": generations.latest}
+
+    def feed(self, merge: Callable[[DataFrame, str], None], bookmark: Note) -> None:
+        """Hand each load that finished since the bookmark, with its id, to a function that ignores known ids."""
+        [position] = bookmark.read() or [None]
+        loads, reached = self.loads_since(position)
+        for load_id in loads:
+            merge(self.read_load(load_id), load_id)
+        if reached != position:
+            bookmark.write([reached])
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all, without the layout columns."""
@@ -207,6 +231,7 @@ class DayTable:
         else:
             marker.write_json(None)
         days.update(self._write(by_day(rows), self._generations().latest, sort))
+        self._journal.write([load_id])
         marker.write_json(sorted(day.isoformat() for day in days))
 
     def with_layout(self, rows: DataFrame, load_id: str) -> DataFrame:

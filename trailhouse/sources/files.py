@@ -119,16 +119,23 @@ class Note:
     def __init__(self, folder: Location) -> None:
         self._folder = folder
 
+    def __len__(self) -> int:
+        return self._folder.count("*.json")
+
     def read(self) -> Any:
         """The latest whole value, or None."""
-        for number in range(self._folder.count("*.json"), 0, -1):
+        for number in range(len(self), 0, -1):
             if (value := self._file(number).read_json()) is not None:
                 return value
         return None
 
+    def read_after(self, count: int) -> list[Any]:
+        """All values but the first ``count``, in order, with None for those that are not whole."""
+        return [self._file(number + 1).read_json() for number in range(count, len(self))]
+
     def write(self, value: Any) -> None:
         """Save a list or object as the latest value."""
-        self._file(self._folder.count("*.json") + 1).write_json(value)
+        self._file(len(self) + 1).write_json(value)
 
     def _file(self, number: int) -> Location:
         return self._folder / f"{number:08d}.json"

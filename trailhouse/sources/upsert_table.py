@@ -25,7 +25,7 @@ class UpsertTable:
 
     Every ``changes_per_snapshot`` upserts are folded into the next snapshot, laid out in ranges of
     ``cluster_by``. Nothing is overwritten, so a stop at any point leaves the table as after its last
-    whole upsert.
+    whole upsert. The ``bookmark`` is for the job that feeds it, to note how far it has read its source.
     """
 
     def __init__(
@@ -44,6 +44,7 @@ class UpsertTable:
         bookkeeping = [StructField(IS_DELETED, BooleanType()), StructField(_VERSION, IntegerType())]
         self._changes = BatchLog(spark, f"{path}/changes", StructType([*self.schema, *bookkeeping]))
         self._snapshots = BatchLog(spark, f"{path}/snapshots", self.schema)
+        self.bookmark = Note(Location(spark, f"{path}/bookmark"))
         self._purged_changes = Location(spark, f"{path}/purged/changes")
         self._purged_before = Note(Location(spark, f"{path}/purged/snapshot"))
 
@@ -51,15 +52,10 @@ class UpsertTable:
         """Whether nothing has been upserted yet."""
         return self._current() == (0, [])
 
-    def load_ids(self, pattern: str = "*") -> set[str]:
-        """The ids of the finished upserts that match a glob pattern."""
-        labelled = f"{'[0-9]' * len(_label(0))}-{pattern}"
-        names = (*self._changes.load_ids(labelled), *self._purged_changes.names(labelled))
-        return {name.partition("-")[2] for name in names}
-
     def has_load(self, load_id: str) -> bool:
         """Whether an upsert of this id has finished."""
-        return bool(self.load_ids(checked_load_id(load_id)))
+        pattern = f"{'?' * len(_label(0))}-{checked_load_id(load_id)}"
+        return bool(self._changes.load_ids(pattern) or self._purged_changes.names(pattern))
 
     def upsert(self, changes: DataFrame, load_id: str) -> None:
         """Insert or replace rows, one per key, and remove those whose optional ``is_deleted`` is true.

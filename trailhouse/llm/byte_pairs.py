@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from functools import cached_property
 from pathlib import Path
 
@@ -82,25 +83,33 @@ class BytePairCoder:
         return list_array(ids[ids != _NO_TOKEN], offsets_of(ids != _NO_TOKEN)[offsets])
 
     def _merge_by_heap(self, text: bytes) -> list[int]:
-        end_of = dict(zip(range(len(text)), range(1, len(text) + 1)))
-        start_of = {end: start for start, end in end_of.items()}
-        heap: list[tuple[int, int, int]] = []
-
-        def offer(start: int | None) -> None:
-            end = end_of.get(end_of.get(start))
-            if end is not None and (rank := self._ranks.get(text[start:end])) is not None:
-                heapq.heappush(heap, (rank, start, end))
-
-        for start in range(len(text)):
+        """Parts form a list that is linked by their starts. A queued pair is stale once its start has another rank."""
+        size, heap = len(text), []
+        following, previous = array("q", range(1, size + 2)), array("q", range(-1, size))
+        rank_at = array("q", [_NO_TOKEN]) * size
+
+        def offer(start: int) -> None:
+            end = following[following[start]]
+            rank_at[start] = self._ranks.get(text[start:end], _NO_TOKEN) if end <= size else _NO_TOKEN
+            if rank_at[start] != _NO_TOKEN:
+                heapq.heappush(heap, rank_at[start] * size + start)
+
+        for start in range(size):
             offer(start)
         while heap:
-            _, start, end = heapq.heappop(heap)
-            if end_of.get(middle := end_of.get(start)) == end:
-                del end_of[middle], start_of[middle]
-                end_of[start], start_of[end] = end, start
+            rank, start = divmod(heapq.heappop(heap), size)
+            if rank_at[start] == rank:
+                middle = following[start]
+                rank_at[middle], following[start] = _NO_TOKEN, following[middle]
+                previous[following[start]] = start
                 offer(start)
-                offer(start_of.get(start))
-        return [self._ranks[text[start:end]] for start, end in end_of.items()]
+                if start:
+                    offer(previous[start])
+        ids, start = [], 0
+        while start < size:
+            ids.append(self._ranks[text[start : following[start]]])
+            start = following[start]
+        return ids
 
     @cached_property
     def _cached_merge(self) -> StringCache:

@@ -103,7 +103,8 @@ def _seated_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity, blo
         .select("key", "n_shingles", "group")
         .distinct()
     )
-    groups = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
+    blocks = _blocks_for(F.count("*"), F.sum("n_shingles"), block_shingles)
+    groups = members.groupBy("group").agg(blocks.alias("blocks"))
     seats = lookup_join(members, groups, ["group"]).groupBy("key")
     wanted = seats.agg(F.collect_list(F.struct("group", "blocks")).alias("seats")).join(nodes["key", "node"], "key")
     chosen = lookup_join(texts, wanted, ["key"], "inner").dropDuplicates(["node"])
@@ -112,12 +113,9 @@ def _seated_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity, blo
     return written(sets, "candidate-sets").select("node", "shingles", F.inline("seats"))
 
 
-def _tiles_across_blocks(
-    crowd: DataFrame, classes: DataFrame, similarity: Similarity, block_shingles: int
-) -> DataFrame:
-    """The blocks in which the outsiders of each cut group meet all of its members."""
-    size, percent = F.col("n_shingles"), similarity.min_percent
-    sets = crowd.select("node", "shingles").dropDuplicates(["node"])
+def _linkable_members(crowd: DataFrame, sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The members that share enough shingles with anyone, with their ``label`` and the largest set in ``reach``."""
+    size = F.col("n_shingles")
     sole_holders = (
         sets.select(F.xxhash64("node").alias("rank"), F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
@@ -128,17 +126,27 @@ def _tiles_across_blocks(
     shareable = size - F.coalesce("count", F.lit(0))
     linkable = sized.join(sole_holders.groupBy("rank").count(), "rank", "left").where(100 * shareable >= percent * size)
     largest_partner = shareable * (100 + percent) / percent - size
-    members = checkpointed(_with_label(linkable.select("group", "node", size, largest_partner.alias("reach")), classes))
+    return checkpointed(_with_label(linkable.select("group", "node", size, largest_partner.alias("reach")), classes))
+
 
-    per_class = members.groupBy("group", "label").agg(F.sum(size).alias("total"), F.min(size).alias("least"))
+def _tiles_across_blocks(
+    crowd: DataFrame, classes: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
+    """The blocks in which the outsiders of each cut group meet all of its members."""
+    size, sets = F.col("n_shingles"), crowd.select("node", "shingles").dropDuplicates(["node"])
+    members = _linkable_members(crowd, sets, classes, similarity.min_percent)
+    per_class = members.groupBy("group", "label").agg(
+        F.count("*").alias("nodes"), F.sum(size).alias("total"), F.min(size).alias("least")
+    )
     groups = per_class.groupBy("group").agg(
         F.max(F.struct("total", "label")).label.alias("main"),
         F.min("least").alias("least"),
-        F.ceil(F.sum("total") / block_shingles).alias("blocks"),
+        _blocks_for(F.sum("nodes"), F.sum("total"), block_shingles).alias("blocks"),
     )
     is_outsider = (F.col("label") != F.col("main")) & (F.col("reach") >= F.col("least"))
     members = lookup_join(members, groups, ["group"]).withColumn("is_outsider", is_outsider)
-    outside = members.where("is_outsider").groupBy("group").agg(F.ceil(F.sum(size) / block_shingles).alias("rows"))
+    rows = _blocks_for(F.count("*"), F.sum(size), block_shingles)
+    outside = members.where("is_outsider").groupBy("group").agg(rows.alias("rows"))
     members = lookup_join(members, outside, ["group"], "inner")
 
     # Tiles form a grid: a member is in every tile of its column, and an outsider also in every tile of its row.
@@ -167,5 +175,10 @@ def _with_label(nodes: DataFrame, classes: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("component", "node")).drop("component")
 
 
+def _blocks_for(nodes: Column, shingles: Column, block_shingles: int) -> Column:
+    """A set that is larger than a block still needs only one."""
+    return F.least(nodes, F.ceil(shingles / block_shingles))
+
+
 def _block(count: str) -> Column:
     return F.pmod(F.xxhash64("group", "node"), F.col(count))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, records_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_in
 from trailhouse.llm.columns import in_fold
+from trailhouse.llm.lattice import SubwordModel
 from trailhouse.llm.likelihood import score_documents
 
 
@@ -31,6 +32,13 @@ def plain_forward(word: str, scores: dict[bytes, float]) -> float:
     return forward[-1]
 
 
+def test_unigram_scores_are_taken_as_log_probabilities():
+    chances = {"▁ab": 0.1, "▁a": 0.2, "▁": 0.1, "a": 0.2, "b": 0.3, "ab": 0.1, "rare": 1e-12}
+    model = SubwordModel.from_scores({piece: math.log(chance) for piece, chance in chances.items()})
+    by_hand = 0.1 + 0.2 * 0.3 + 0.1 * 0.1 + 0.1 * 0.2 * 0.3
+    assert np.exp(model.log_likelihoods(pa.array(["ab"]))) == pytest.approx([by_hand])
+
+
 def test_the_lattice_sums_over_every_segmentation(subword_model):
     words, frequencies = ["a", "nation", "héé", "😀", "aaaaaa"], np.array([1, 2, 3, 4, 5])
     numbers = {piece: number for number, piece in enumerate(subword_model.pieces)}

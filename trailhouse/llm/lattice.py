@@ -8,7 +8,7 @@ side by side.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -36,21 +36,26 @@ class SubwordModel:
 
     @classmethod
     def from_file(cls, path: str) -> SubwordModel:
-        """The pieces and scores of a SentencePiece model, with every single byte added so that any word can be spelt.
+        """The ordinary pieces of a SentencePiece model, weighted by their scores."""
+        source = sentencepiece.SentencePieceProcessor(model_file=path)
+        is_special = (source.is_control, source.is_unknown, source.is_byte, source.is_unused)
+        ids = (i for i in range(source.get_piece_size()) if not any(test(i) for test in is_special))
+        return cls.from_scores({source.id_to_piece(i): source.get_score(i) for i in ids})
+
+    @classmethod
+    def from_scores(cls, vocabulary: Mapping[str, float]) -> SubwordModel:
+        """Scored pieces, with the end and every single byte added as rarest, so that any text can be spelt.
 
         A unigram model's scores are log probabilities and are taken as they are. A BPE model's are negated
         ranks, all whole numbers, and become probabilities by Zipf's law.
         """
-        source = sentencepiece.SentencePieceProcessor(model_file=path)
-        is_special = (source.is_control, source.is_unknown, source.is_byte, source.is_unused)
-        ids = [i for i in range(source.get_piece_size()) if not any(test(i) for test in is_special)]
-        scores = np.array([source.get_score(i) for i in ids])
+        scores = np.array(list(vocabulary.values()))
         ranks = np.argsort(np.argsort(-scores, kind="stable")) + 1
         weights = 1 / ranks if np.array_equal(scores, scores.round()) else np.exp(scores)
 
         merged = defaultdict(float, {piece: weights.min() for piece in (END, *(bytes([b]) for b in range(256)))})
-        for i, weight in zip(ids, weights):
-            merged[source.id_to_piece(i).replace(_WORD_MARK, " ").encode()] += weight
+        for piece, weight in zip(vocabulary, weights):
+            merged[piece.replace(_WORD_MARK, " ").encode()] += weight
         totals = np.array(list(merged.values()))
         return cls(list(merged), np.log(totals / totals.sum()))
 

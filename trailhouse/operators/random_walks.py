@@ -21,7 +21,7 @@ from trailhouse.session import SHUFFLE_PARTITIONS, checkpointed, checkpointed_wi
 TOLERANCE = 1e-13
 STEPS_PER_PASS = 12
 MOVES_PER_SALT = 100_000
-LINKS_PER_PARTITION = 1_000_000
+LINKS_PER_PARTITION = 250_000
 WALKS_PER_TASK = 128
 
 
@@ -47,6 +47,7 @@ def expected_visits(
         mentions.groupBy("state").agg(salts, nothing.alias("visits"), F.sum("mass").alias("mass_0")),
         mass=F.coalesce(F.sum("mass_0"), nothing),
         states=F.count("*"),
+        hubs=F.count_if(F.col("salts") > 1),
     )
     salted = lookup_join(moves, states.select(F.col("state").alias("source"), "salts"), ["source"])
     # A link without a chance leads from each state to itself, and carries over what is known of it.
@@ -56,12 +57,13 @@ def expected_visits(
         .toDF("state", "salt", "target", "chance")
     )
     # All steps are alike, so their partitioning is fixed once. The stored links keep it, and are not shuffled again.
-    partitions = max(spark.sparkContext.defaultParallelism, (graph["moves"] + start["states"]) // LINKS_PER_PARTITION)
+    partitions = 2 + (graph["moves"] + start["states"]) // LINKS_PER_PARTITION
+    keys = ["state", "salt"] if start["hubs"] else ["state"]
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: str(partitions)}):
-        links = checkpointed(links.repartition("state", "salt").sortWithinPartitions("state", "salt"))
+        links = checkpointed(links.repartition(*keys).sortWithinPartitions(*keys))
         left = start["mass"]
         while left > tolerance * start["mass"]:
-            states, left = _pass(states, links)
+            states, left = _pass(states, links, keys)
     return states.select("state", "visits")
 
 
@@ -80,14 +82,16 @@ def own_visits(moves: DataFrame, origins: DataFrame, goal: str, walks_per_task:
     return walks.cogroup(graph).applyInArrow(solve, "state string, to_self double, to_goal double")
 
 
-def _pass(states: DataFrame, links: DataFrame) -> tuple[DataFrame, float]:
+def _pass(states: DataFrame, links: DataFrame, keys: list[str]) -> tuple[DataFrame, float]:
     """The states after some steps, and the mass that is still unaccounted for."""
     names = [f"mass_{step}" for step in range(STEPS_PER_PASS + 1)]
+    every_salt = F.sequence(F.lit(0), F.col("salts") - 1)
+    own = {name: F.max(F.when(F.isnull("chance"), F.col(name))).alias(name) for name in ("salts", "visits", *names)}
     for last, following in zip(names, names[1:]):
-        carried = (F.max(F.when(F.isnull("chance"), F.col(name))).alias(name) for name in states.columns[1:])
+        carried = [own[name] for name in states.columns[1:]]
         arriving = F.coalesce(F.sum(F.col(last) * F.col("chance")), F.lit(0.0)).alias(following)
-        salted = states.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-        joined = links.join(salted.hint("merge"), ["state", "salt"])
+        sent = states.withColumn("salt", F.explode(every_salt)) if "salt" in keys else states
+        joined = links.join(sent.hint("merge"), keys)
         states = joined.groupBy(F.col("target").alias("state")).agg(*carried, arriving)
 
     states, masses = checkpointed(states), [F.col(name) for name in names]

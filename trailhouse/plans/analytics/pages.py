@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trailhouse.functions.times import SECOND, micros, micros_between
 from trailhouse.operators.joins import with_group_totals
 from trailhouse.operators.ordering import Ordering
-from trailhouse.operators.random_walks import TOLERANCE, expected_visits
+from trailhouse.operators.random_walks import expected_visits
 from trailhouse.operators.ranking import top_rows
 from trailhouse.operators.visits import VISIT_GAP
 from trailhouse.schemas import PAGEVIEW
@@ -85,7 +85,7 @@ def page_transitions(events: DataFrame) -> DataFrame:
     return with_totals.withColumn("share", F.col("moves") / F.col("total")).drop("total")
 
 
-def page_importance(events: DataFrame, damping: float = 0.85, tolerance: float = TOLERANCE) -> DataFrame:
+def page_importance(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The PageRank of each page in the graph of observed moves, and how many pages lead to it.
 
     Every jump starts the walker afresh on a uniformly chosen page. The long-run shares are therefore

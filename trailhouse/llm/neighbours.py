@@ -29,7 +29,7 @@ class IndexSettings:
 
     sample_rows: int = 2_048
     shard_rows: int = 16_384
-    block_queries: int = 512
+    block_queries: int = 2_048
     slack: float = 1.5
     seed: int = 0
 
@@ -44,7 +44,7 @@ def nearest_neighbours(
     zero or have a null or non-finite part, take no part. Shorter vectors are padded with zeros. Of rows that share
     an id, that with the least vector counts.
     """
-    spark, vector = embeddings.sparkSession, F.col("embedding").cast("array<double>")
+    spark, vector = embeddings.sparkSession, F.col("embedding")
     is_finite = F.forall(vector, lambda part: F.abs(part) < math.inf)
     usable = embeddings.where(F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda part: part != 0))
     rows, sizes = checkpointed_with_metrics(

@@ -24,6 +24,12 @@ MOVES_PER_SALT = 100_000
 LINKS_PER_PARTITION = 250_000
 WALKS_PER_TASK = 128
 
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def expected_visits(
     moves: DataFrame, starts: DataFrame, tolerance: float = TOLERANCE, moves_per_salt: int = MOVES_PER_SALT
@@ -59,7 +65,7 @@ def expected_visits(
     # All steps are alike, so their partitioning is fixed once. The stored links keep it, and are not shuffled again.
     partitions = 2 + (graph["moves"] + start["states"]) // LINKS_PER_PARTITION
     keys = ["state", "salt"] if start["hubs"] else ["state"]
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: str(partitions)}):
+    with session_settings(spark, {**_LOOP_SETTINGS, SHUFFLE_PARTITIONS: str(partitions)}):
         links = checkpointed(links.repartition(*keys).sortWithinPartitions(*keys))
         left = start["mass"]
         while left > tolerance * start["mass"]:
@@ -86,13 +92,16 @@ def _pass(states: DataFrame, links: DataFrame, keys: list[str]) -> tuple[DataFra
     """The states after some steps, and the mass that is still unaccounted for."""
     names = [f"mass_{step}" for step in range(STEPS_PER_PASS + 1)]
     every_salt = F.sequence(F.lit(0), F.col("salts") - 1)
-    own = {name: F.max(F.when(F.isnull("chance"), F.col(name))).alias(name) for name in ("salts", "visits", *names)}
-    for last, following in zip(names, names[1:]):
-        carried = [own[name] for name in states.columns[1:]]
-        arriving = F.coalesce(F.sum(F.col(last) * F.col("chance")), F.lit(0.0)).alias(following)
+    own = [F.max(F.when(F.isnull("chance"), F.col(name))) for name in ("salts", "visits", *names)]
+    arriving = F.coalesce(F.sum(F.col(names[-1]) * F.col("chance")), F.lit(0.0))
+    # The masses rotate through columns that start as zeros, so that all steps share one piece of generated code.
+    rotated = zip([*own[:2], *own[3:], own[2] + arriving], ("salts", "visits", *names))
+    step = [value.alias(name) for value, name in rotated]
+    states = states.withColumns({**dict.fromkeys(names[:-1], F.lit(0.0)), names[-1]: F.col(names[0])})
+    for _ in range(STEPS_PER_PASS):
         sent = states.withColumn("salt", F.explode(every_salt)) if "salt" in keys else states
         joined = links.join(sent.hint("merge"), keys)
-        states = joined.groupBy(F.col("target").alias("state")).agg(*carried, arriving)
+        states = joined.groupBy(F.col("target").alias("state")).agg(*step)
 
     states, masses = checkpointed(states), [F.col(name) for name in names]
     drops = F.array(*(one - other for one, other in zip(masses, masses[1:])), masses[0]).alias("drops")

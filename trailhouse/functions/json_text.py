@@ -27,6 +27,7 @@ _STRICT = {
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _READS_AS_NON_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*)\z)'
 _STRING_MARK = "s"
+_NUMBER_MARK = "<#"
 
 # Patterns that begin with \G go on where the last match ended, so they never lose track of what is in a string.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -61,25 +62,25 @@ def parse_whole(
     Numbers with a fraction or an exponent pass the parser as strings between two copies of the seal.
     ``finish`` gets the parsed object, and a function that turns them back in any of its values.
     """
+    seal, quote = F.xxhash64(text).cast("string"), F.lit('"')
+    opening, closing = F.concat(F.lit(_NUMBER_MARK), seal, F.lit("<")), F.concat(F.lit(">"), seal, F.lit(">"))
+    guarded = F.regexp_replace(text, _NEXT_FRACTION, F.concat(F.lit('$1"'), opening, F.lit("$2"), closing, quote))
+    sealed = F.concat(F.lit('{"items":['), guarded, F.lit(f',{{"{string_key}":"'), seal, F.lit('"}]}'))
 
-    def parse(seal: Column) -> Column:
-        opening, closing = F.concat(F.lit("<"), seal, F.lit("<")), F.concat(F.lit(">"), seal, F.lit(">"))
-        quote = F.lit('"')
-        guarded = F.regexp_replace(text, _NEXT_FRACTION, F.concat(F.lit('$1"'), opening, F.lit("$2"), closing, quote))
-        sealed = F.concat(F.lit('{"items":['), guarded, F.lit(f',{{"{string_key}":"'), seal, F.lit('"}]}'))
+    def with_numbers(value: Column) -> Column:
+        return reduce(F.replace, (F.concat(quote, opening), F.concat(closing, quote), opening, closing), value)
 
-        def with_numbers(value: Column) -> Column:
-            guards = (F.concat(quote, opening), F.concat(closing, quote), opening, closing)
-            return F.when(value.contains(seal), reduce(F.replace, guards, value)).otherwise(value)
+    def unsealed(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_whole = parsed["fault"].isNull() & (F.size(items) == 2) & (F.get(items, 1)[string_key] == seal)
+        return F.when(is_whole, finish(F.get(items, 0), with_numbers))
 
-        def unsealed(parsed: Column) -> Column:
-            items = parsed["items"]
-            is_whole = parsed["fault"].isNull() & (F.size(items) == 2) & (F.get(items, 1)[string_key] == seal)
-            return F.when(is_whole, finish(F.get(items, 0), with_numbers))
+    return let(F.from_json(sealed, f"items array<{object_type}>, fault string", _STRICT), unsealed)
 
-        return let(F.from_json(sealed, f"items array<{object_type}>, fault string", _STRICT), unsealed)
 
-    return let(F.xxhash64(text).cast("string"), parse)
+def has_guarded_numbers(value: Column) -> Column:
+    """Whether a value from ``parse_whole`` may hold numbers that have to be turned back."""
+    return value.contains(_NUMBER_MARK)
 
 
 def keep_last_values(fields: Column) -> Column:
@@ -99,10 +100,10 @@ def parse_object(text: Column) -> Column:
     def finish(fields: Column, with_numbers: Callable[[Column], Column]) -> Column:
         def final(key: Column, value: Column) -> Column:
             is_untidy = has_overridden_members(value) & ~F.array_contains(string_keys(text), key)
-            return F.when(is_untidy, F.regexp_replace(value, _NEXT_OVERRIDDEN_MEMBER, "$1")).otherwise(value)
+            tidy = F.when(is_untidy, F.regexp_replace(value, _NEXT_OVERRIDDEN_MEMBER, "$1")).otherwise(value)
+            return F.when(has_guarded_numbers(value) | value.contains("{"), with_numbers(tidy)).otherwise(value)
 
-        exact = F.transform_values(keep_last_values(fields), lambda _, value: with_numbers(value))
-        return F.transform_values(exact, final)
+        return F.transform_values(keep_last_values(fields), final)
 
     return parse_whole(text, STRING_MAP, "seal", finish)
 

@@ -113,6 +113,14 @@ def screen_requests(requests: DataFrame) -> DataFrame:
 
     An identify is keyed by the previous id, so that it follows the events sent under that id.
     """
+    fields, reason, key = _screening()
+    screened = with_computed(with_computed(requests, fields=fields), reason=reason)
+    return screened.withColumn("partition_key", F.when(is_accepted(), key))
+
+
+@cache
+def _screening() -> tuple[Column, Column, Column]:
+    """The expressions for a request's fields, reason and key."""
     body, fields = F.col("body"), F.col("fields")
     key_field = F.when(F.col("route") == TRACK_ROUTE, "user_id").otherwise("prev_user_id")
     key = fields[key_field]
@@ -123,9 +131,7 @@ def screen_requests(requests: DataFrame) -> DataFrame:
         .when(~was_string(body, key_field, key) | (key == ""), "bad_key")
         .otherwise(ACCEPTED)
     )
-    parsed = with_computed(requests, fields=F.when(routing_verdict().isNull(), parse_object(body)))
-    screened = with_computed(parsed, reason=F.coalesce(routing_verdict(), body_verdict))
-    return screened.withColumn("partition_key", F.when(is_accepted(), key))
+    return F.when(routing_verdict().isNull(), parse_object(body)), F.coalesce(routing_verdict(), body_verdict), key
 
 
 @cache

@@ -16,6 +16,7 @@ from trailhouse.functions.expressions import let, literal_map, with_computed
 from trailhouse.functions.json_text import (
     STRING_MAP,
     decode_base64,
+    has_guarded_numbers,
     has_overridden_members,
     keep_last_values,
     parse_object,
@@ -124,7 +125,10 @@ def _envelope() -> Column:
     def well_formed(parsed: Column, with_numbers: Callable[[Column], Column]) -> Column:
         is_untidy = F.exists(F.map_values(parsed["data"]), has_overridden_members).eqNullSafe(True)
         is_usual = parsed["type"].isin(EVENT_RECORD, IDENTIFY_RECORD) & parsed["data"].isNotNull() & ~is_untidy
-        data = F.transform_values(keep_last_values(parsed["data"]), lambda _, value: with_numbers(value))
+        data = F.transform_values(
+            keep_last_values(parsed["data"]),
+            lambda _, value: F.when(has_guarded_numbers(value), with_numbers(value)).otherwise(value),
+        )
         return F.when(is_usual, opened_envelope(parsed["type"], data))
 
     def taken_apart(members: Column) -> Column:

@@ -21,7 +21,7 @@ from trailhouse.streaming.jobs import drain
 PARTS = 3
 
 _FILES = "file=*/*.parquet"
-_ROWS_PER_FILE = 2_000
+_ROWS_PER_FILE = 1_000
 _NUMBERS_PER_SLICE = 1_000_000
 
 

@@ -47,3 +47,19 @@ def test_ties_between_rules_and_no_join_in_the_plan(spark):
     expected = [("a.test/", "allow"), ("b.test", "block"), ("b.test", "block"), (None, "block")]
     assert_same_rows(judged.select("rule", "verdict"), expected)
     assert "Join" not in judged._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_list_too_long_for_one_cascade_gives_the_same_verdicts(spark):
+    verdicts = {(f"h{n}.test", "/"): "allow" if n % 3 else "block" for n in range(0, 60, 2)}
+    verdicts |= {("test", f"/pp{n}"): "block" if n % 2 else "allow" for n in range(30)}
+    listed = [(*key, verdict) for key, verdict in verdicts.items()]
+    addresses = [(f"h{n % 60}.test", f"/pp{n % 41}" if n % 7 else "/") for n in range(300)]
+
+    def by_brute_force(host: str, path: str) -> tuple[str, str, str | None, str]:
+        fitting = [rule for rule in verdicts if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
+        return host, path, best and "".join(best), verdicts.get(best, "allow")
+
+    pages = local_frame(spark, [(f"http://{host}{path}",) for host, path in addresses], "url string")
+    judged = judge_urls(pages, local_frame(spark, listed, "host string, path string, verdict string"), max_bytes=512)
+    assert_same_rows(judged.drop("url"), [by_brute_force(*address) for address in addresses])

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from trailhouse.session import checkpointed_with_metrics
 
 MAX_CASCADE_BYTES = 64 * 2**20
+# Enough for a universe that is 2 to the 64 times the list.
+AMPLE_BYTES_PER_KEY = 16
 
 _WORD_BITS = 64
 

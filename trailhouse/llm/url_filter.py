@@ -3,17 +3,21 @@
 A rule's key is its host followed by its path. A URL has one candidate key for each of its parent domains
 and each path length that occurs in a rule, and the candidates of all URLs are the universe over which the
 cascade is exact. Pages are then judged where they lie, so a host with a third of the crawl costs no more
-than any other. Only built-in functions are used.
+than any other. A list too long for one cascade is dealt into several, which are applied one after the other.
+Only built-in functions are used.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions.expressions import let
-from trailhouse.llm.bloom_cascade import MAX_CASCADE_BYTES, BloomCascade
+from trailhouse.llm.bloom_cascade import AMPLE_BYTES_PER_KEY, MAX_CASCADE_BYTES, BloomCascade
 from trailhouse.llm.columns import or_empty
+from trailhouse.session import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -33,12 +37,15 @@ def judge_urls(
     and all subdomains if the URL's path starts with its own. The longest rule wins, then the one with the
     longer host, and of two rules for one key the one that blocks. Rules without a host are ignored, and
     a null path is empty. A URL that no rule fits has a null rule and the verdict ``unlisted``.
+
+    ``max_bytes`` bounds a cascade. It decides how many passes a list takes, and changes no result.
     """
     rules = rules.where(F.col("host") != "").select(
         _lower_case(F.col("host")).alias("host"), or_empty("path").alias("path"), "verdict"
     )
-    depths, lengths = rules.agg(F.collect_set(F.size(_labels())), F.collect_set(F.length("path"))).first()
-    candidates = _candidate_keys(depths, lengths)
+    shapes = F.collect_set(F.size(_labels())), F.collect_set(F.length("path"))
+    count, depths, lengths = rules.agg(F.count("*"), *shapes).first()
+    candidates, parts = _candidate_keys(depths, lengths), max(1, math.ceil(count * AMPLE_BYTES_PER_KEY / max_bytes))
     parsed = pages.withColumns(
         {
             "host": _lower_case(F.regexp_extract(or_empty("url"), _HOST_AND_PATH, 1)),
@@ -47,15 +54,33 @@ def judge_urls(
     )
 
     keys = rules.select(F.concat("host", "path").alias("key"), "verdict")
-    listed = BloomCascade.build(keys, parsed.select(F.explode(candidates).alias("key")), max_bytes)
+
+    def best_of(part: int) -> Column:
+        def is_due(key: Column) -> Column:
+            return F.pmod(F.xxhash64(key), F.lit(parts)) == part
+
+        return _best_rule(parsed, F.filter(candidates, is_due), keys.where(is_due(F.col("key"))), max_bytes)
+
+    judged = parsed.withColumn("rule", best_of(0))
+    for part in range(1, parts):
+        judged = checkpointed(judged).withColumn("rule", F.greatest("rule", best_of(part)))
+    return judged.withColumns({"verdict": F.coalesce("rule.verdict", F.lit(unlisted)), "rule": F.col("rule.key")})
+
+
+def _best_rule(pages: DataFrame, candidates: Column, keys: DataFrame, max_bytes: int) -> Column:
+    """The ``key`` and ``verdict`` of a page's best listed candidate, in a struct that is greater for a better rule."""
+    listed = BloomCascade.build(keys, pages.select(F.explode(candidates).alias("key")), max_bytes)
     blocking = BloomCascade.build(keys.where(F.col("verdict") == BLOCK), keys, max_bytes)
 
-    def longer(best: Column, key: Column) -> Column:
-        return F.when(F.length(best) > F.length(key), best).otherwise(key)
+    def ranked(key: Column) -> Column:
+        return F.struct(
+            F.length(key).alias("length"),
+            F.length(F.substring_index(key, "/", 1)).alias("host_length"),
+            key.alias("key"),
+            F.when(blocking.contains(key), BLOCK).otherwise(ALLOW).alias("verdict"),
+        )
 
-    rule = F.aggregate(F.filter(candidates, lambda key: listed.contains(key)), F.lit(None).cast("string"), longer)
-    verdict = F.when(F.isnull("rule"), unlisted).when(blocking.contains(F.col("rule")), BLOCK).otherwise(ALLOW)
-    return parsed.withColumn("rule", rule).withColumn("verdict", verdict)
+    return F.array_max(F.transform(F.filter(candidates, lambda key: listed.contains(key)), ranked))
 
 
 def _candidate_keys(depths: list[int], lengths: list[int]) -> Column:

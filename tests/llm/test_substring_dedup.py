@@ -5,13 +5,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows, records_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
-from trailhouse.llm import tables
+from trailhouse.llm import substring_dedup, tables
 from trailhouse.llm.substring_dedup import remove_repeated_passages, without_repeated_passages
 from trailhouse.llm.suffixes import longest_previous_factors, previous_smaller
 
@@ -101,3 +102,21 @@ def test_one_of_repeated_rows_keeps_the_text_and_null_ids_come_last(spark):
     text = prose(0, 50)
     cut = remove_repeated_passages(documents(spark, [text] * 3, ids=[None, 7, 7]))
     assert_same_rows(cut.select("doc_id", "kept"), [(None, b""), (7, b""), (7, text.encode())])
+
+
+def test_copies_from_very_many_shards_stream_past_the_earliest():
+    shards = np.arange(100_000)
+    ids = np.random.default_rng(0).permutation(len(shards))
+    excerpts = pa.table(
+        {
+            "bucket": np.zeros_like(shards),
+            "doc_id": ids,
+            "start": shards << 32,
+            "length": np.full(len(shards), 8, np.int32),
+            "excerpt": [b"a footer", b"a header"] * (len(shards) // 2),
+        }
+    )
+    pieces = list(substring_dedup._find_repeats(iter(excerpts.to_batches(3_000)), depth=8))
+    earliest = {2 * ids[0::2].argmin(), 2 * ids[1::2].argmin() + 1}
+    assert {shard for piece in pieces for shard in piece["shard"].to_pylist()} == set(shards) - earliest
+    assert max(map(len, pieces)) < len(shards) / 4

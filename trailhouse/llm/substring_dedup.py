@@ -12,7 +12,8 @@ al., "Memory Efficient Minimum Substring Partitioning", 2013), which never separ
 
 Hashes only decide where a suffix goes; matches are decided on the bytes. A frequent passage fills no
 partition: a shard sends only the first of its equal excerpts, and the suffixes of a crowded minimizer are
-dealt out one by one. The texts are shuffled once, and all steps read that same shuffle.
+dealt out one by one. Their copies, one per shard at most, stream past the earliest and are never held
+together. The texts are shuffled once, and all steps read that same shuffle.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ SHARD_BYTES = 4 * 2**20
 CROWDED_RUNS = 8_192
 
 _SUFFIXES_PER_SORT = 2**14
+_CORPUS_ORDER = [("doc_id", "ascending"), ("start", "ascending")]
 _OFFSET_BITS = 32
 _LAST_ID = np.iinfo(np.int64).max
 _COUNTS = "minimizer long, shard long, runs long"
@@ -173,7 +175,7 @@ def _cut_excerpts(rows: pa.Table, repeated: pa.Table, *, depth: int) -> pa.Table
 
 def _find_repeats(batches: Iterator[pa.RecordBatch], *, depth: int) -> Iterator[pa.RecordBatch]:
     """The spans to remove, from excerpts that are sorted by bucket."""
-    for excerpts in _whole_buckets(batches, depth):
+    for excerpts in _pieces(batches, depth):
         copies = excerpts.filter(excerpts["excerpt"].is_null())
         repeats = _repeating_suffixes(excerpts.drop_null(), depth)
         copy_starts = copies["start"].to_numpy()
@@ -217,7 +219,7 @@ def _repeating_suffixes(excerpts: pa.Table, depth: int) -> np.ndarray:
     """The addresses of the suffixes whose longest previous factor reaches the depth."""
     if not len(excerpts):
         return np.zeros(0, np.int64)
-    excerpts = excerpts.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    excerpts = excerpts.sort_by(_CORPUS_ORDER)
     data, offsets = flat_bytes(excerpts["excerpt"].combine_chunks())
     counts = np.diff(offsets) - depth + 1
     factors = longest_previous_factors(data, ranges(offsets[:-1], counts), depth)
@@ -229,8 +231,12 @@ def _is_first(values: pa.Array) -> np.ndarray:
     return np.diff(np.maximum.accumulate(values.dictionary_encode().indices.to_numpy()), prepend=-1) > 0
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Table]:
-    """Sorted excerpts in pieces that are small enough to sort within the CPU's cache, and that split no bucket."""
+def _pieces(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Table]:
+    """Sorted excerpts in pieces that are small enough to sort within the CPU's cache.
+
+    Only a bucket that is full of copies is split. The earliest copy of each excerpt then goes on into the next
+    piece, where it makes every match that the others could have made.
+    """
     waiting = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
@@ -240,5 +246,9 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa
         cuts = firsts[run_starts(suffixes_before // _SUFFIXES_PER_SORT)]
         yield from (rows[begin:end] for begin, end in zip(cuts[:-1], cuts[1:]))
         waiting = rows[cuts[-1] :]
-    if waiting is not None:
+        if len(waiting) > _SUFFIXES_PER_SORT:
+            yield waiting
+            unfinished = rows[firsts[-1] :].drop_null().sort_by(_CORPUS_ORDER)
+            waiting = unfinished.filter(_is_first(unfinished["excerpt"].combine_chunks()))
+    if waiting:
         yield waiting

@@ -13,7 +13,8 @@ from tests.comparing import assert_same_rows, records_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_in
 from trailhouse.llm.columns import in_fold
 from trailhouse.llm.lattice import SubwordModel
-from trailhouse.llm.likelihood import score_documents
+from trailhouse.llm.likelihood import most_frequent, score_documents
+from trailhouse.sources.frames import local_frame
 
 
 def segmentations(data: bytes, pieces: dict[bytes, int]):
@@ -93,3 +94,9 @@ def test_adapting_helps_unseen_text_of_the_same_kind_and_learns_nothing_from_it(
     plain, adapted, without = scores([unseen, foreign], 0), scores([unseen, foreign], 2), scores([unseen], 2)
     assert adapted[20] > 0.7 * plain[20] and adapted[21] < plain[21]
     assert adapted[20] == pytest.approx(without[20], rel=1e-9)
+
+
+@pytest.mark.parametrize(("slots", "expected"), [(1, 1), (3, 2), (4, 3), (1_000, 3)])
+def test_a_long_frequent_word_is_looked_up_without_a_join_if_it_fits(spark, slots, expected):
+    counts = [("the", 900), ("x" * 100, 800), ("rare", 2), ("y" * 100_000, 50)]
+    assert_same_rows(most_frequent(local_frame(spark, counts, "word string, count long"), slots), counts[:expected])

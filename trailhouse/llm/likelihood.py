@@ -30,7 +30,7 @@ from trailhouse.session import written
 FREQUENT_WORDS = 2**18
 PRIOR_PIECES = 10_000.0
 
-_MAX_FREQUENT_WORD_BYTES = 64
+_BYTES_PER_SLOT = 64
 _PENDING_COUNT_BYTES = 16 * 2**20
 _END_WORD = ""
 _SUMMARY = "n_words long, n_frequent long, frequent_logs double, log_likelihood double, rare array<string>"
@@ -61,8 +61,7 @@ def score_documents(
     total, distinct, ends = counts.agg(F.sum("count"), F.count("*"), end_count).fillna(0).first()
     words = counts.where(F.col("word") != _END_WORD)
     model = adapted(model, words, ends, adaptation_steps)
-    short = words.where(F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)
-    scorer = spark.sparkContext.broadcast(_Scorer(model, _most_frequent(short, frequent_words).toArrow()))
+    scorer = spark.sparkContext.broadcast(_Scorer(model, most_frequent(words, frequent_words).toArrow()))
 
     summed = with_batch_columns(texts, F.col("text"), lambda batch: scorer.value(batch), _SUMMARY, ["key", "held_out"])
     summaries = written(summed, "document-summaries")
@@ -104,14 +103,17 @@ def adapted(prior: SubwordModel, words: DataFrame, ends: int, steps: int) -> Sub
     return model
 
 
-def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
-    """The words above the lowest count that at most ``limit`` of them exceed.
+def most_frequent(words: DataFrame, limit: int) -> DataFrame:
+    """The words with the highest ``count`` per slot that fit into ``limit`` slots of 64 bytes.
 
-    A histogram finds that count. n tokens have fewer than the root of 2n different counts.
+    A long word takes several slots, so an address in every footer is among them and their size is still bounded.
+    A histogram finds the cut. n tokens have fewer than the root of 2n different counts.
     """
-    histogram = words.groupBy(F.col("count").alias("frequency")).count().orderBy(F.desc("frequency")).limit(limit + 1)
-    frequencies, sizes = (column.to_numpy() for column in histogram.toArrow().columns)
-    return words.where(F.col("count") > int(frequencies[np.cumsum(sizes) > limit].max(initial=0)))
+    slots = F.floor(F.octet_length("word") / _BYTES_PER_SLOT) + 1
+    density = F.floor(F.col("count") / slots)
+    histogram = words.groupBy(density.alias("density")).agg(F.sum(slots)).orderBy(F.desc("density")).limit(limit + 1)
+    densities, sizes = (column.to_numpy() for column in histogram.toArrow().columns)
+    return words.where(density > int(densities[np.cumsum(sizes) > limit].max(initial=0)))
 
 
 def _rare_word_sums(summaries: DataFrame, words: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from trailhouse.operators.joins import lookup_join, with_group_totals
 from trailhouse.operators.medians import exact_medians
 from trailhouse.operators.ordering import Ordering, join_next
 from trailhouse.operators.random_walks import expected_visits, own_visits
-from trailhouse.operators.sequences import essential_rows, frequent_sequences
+from trailhouse.operators.sequences import essential_rows, frequent_sequences, shortened_histories
 from trailhouse.session import session_settings
 from trailhouse.sources.frames import local_frame
 
@@ -166,6 +166,12 @@ def test_an_endless_history_shrinks_to_a_few_rows(spark):
     assert essential_rows(rows, ["key"], 4).count() == 12
 
 
+def test_shortening_a_burst_in_slices_equals_shortening_it_whole(spark):
+    item = F.when(F.col("id") % 4_999 == 7, 3).otherwise(F.pmod(F.xxhash64("id"), F.lit(3)))
+    rows = spark.range(20_000).select(F.lit("kiosk"), F.floor(F.col("id") / 2), item).toDF("key", "at", "item")
+    assert_same_rows(shortened_histories(rows, 4), rows_of(essential_rows(rows.distinct(), ["key"], 4)))
+
+
 @pytest.mark.parametrize("links_per_piece", [25, 10**6])
 def test_connected_components(spark, links_per_piece):
     random = Random(0)

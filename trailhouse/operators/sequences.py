@@ -10,9 +10,9 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailhouse.functions.times import slot_number
+from trailhouse.functions.times import floor_div, micros
 from trailhouse.operators.joins import Lookup, lookup_join
-from trailhouse.operators.ordering import SLICE_WIDTH
+from trailhouse.operators.ordering import SLICE_WIDTH, Ordering
 from trailhouse.session import checkpointed, checkpointed_with_metrics
 
 # Histories of up to this many rows are mined as they are.
@@ -37,12 +37,7 @@ def frequent_sequences(
     may be null. PrefixSpan wants each history as one array, so long ones are first shortened, without
     changing which patterns they contain, to a length that depends only on the number of frequent items.
     """
-    rows = rows.select(
-        F.col(key).alias("key"),
-        F.col(item).alias("item"),
-        F.unix_micros(time).alias("at"),
-        slot_number(time, SLICE_WIDTH).alias("slice"),
-    )
+    rows = rows.select(F.col(key).alias("key"), F.col(item).alias("item"), F.unix_micros(time).alias("at"))
     usage = checkpointed(rows.groupBy("key", "item").count())
     lengths, counted = checkpointed_with_metrics(
         usage.groupBy("key").agg(F.sum("count").alias("rows")), keys=F.count("*")
@@ -53,9 +48,7 @@ def frequent_sequences(
     rows = lookup_join(rows, frequent, ["item"], "left_semi")
 
     long_histories = Lookup.of(lengths.where(F.col("rows") > short_history).select("key"))
-    shortened = long_histories.join_to(rows, ["key"], "left_semi").distinct()
-    for group in (["key", "slice"], ["key"]):
-        shortened = essential_rows(shortened, group, max_length)
+    shortened = shortened_histories(long_histories.join_to(rows, ["key"], "left_semi"), max_length)
     bounded = long_histories.join_to(rows, ["key"], "left_anti").unionByName(shortened)
     moments = bounded.repartition("key").groupBy("key", "at").agg(F.collect_set("item").alias("items"))
     in_order = F.sort_array(F.collect_list(F.struct("at", "items")))["items"]
@@ -73,6 +66,13 @@ def frequent_sequences(
     )
 
 
+def shortened_histories(rows: DataFrame, max_length: int) -> DataFrame:
+    """The essential rows of each ``key``. They are found slice by slice first, so that even a burst fills no task."""
+    in_order = Ordering(["key"], ["at"], floor_div(F.col("at"), micros(SLICE_WIDTH)))
+    per_slice = essential_rows(in_order.with_slices(rows, "slice").distinct(), ["key", "slice"], max_length)
+    return essential_rows(per_slice.drop("slice"), ["key"], max_length)
+
+
 def essential_rows(rows: DataFrame, group: Sequence[str], max_length: int) -> DataFrame:
     """The rows, with ``item`` and ``at``, that the earliest match of some pattern uses within its group.
 

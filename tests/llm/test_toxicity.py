@@ -63,6 +63,18 @@ def test_sentences_lose_no_word():
     assert sentences.owners.tolist() == [0, 0, 0, 3, 4, 4]
 
 
+def test_repeated_words_and_sentences_count_once():
+    sentences = Sentences.of(pa.array(["aa bb aa. bb aa. bb", "", "aa bb. " + "cc " * 50])).without_repeats()
+    found = sentences.word_lists(np.arange(len(sentences.starts))).to_pylist()
+    assert found == [["aa", "bb"], ["bb"], ["aa", "bb"], ["cc"]]
+    assert sentences.owners.tolist() == [0, 0, 2, 2]
+
+
+def test_repeating_a_word_that_resembles_an_insult_does_not_make_it_one(model):
+    once, often = model.scores(pa.array([f"{prose(7, 40)}\nblockade", f"{prose(7, 40)}\n{'blockade ' * 200}"]))
+    assert often == pytest.approx(once) and once < 0.5
+
+
 def test_gapped_and_padded_insults_are_caught(model):
     disguises = [*INSULTS, "BLOCKHEAD", "b.l.o.c.k.h.e.a.d", "n u m b s k u l l"]
     disguises += ["blockxhead", "nincommpoop", "numb5skull"]

@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trailhouse.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges, run_starts
+from trailhouse.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges, run_starts, scrambled
 
 SUBSEQUENCE_LENGTH = 4
 MAX_GAPS = 2
@@ -75,6 +75,15 @@ class Sentences:
         codes = distinct.indices.to_numpy()[ranges(offsets_of(part_counts)[tokens], counts)]
         return cls(distinct.dictionary, codes, starts, owners.repeat(counts)[starts])
 
+    def without_repeats(self) -> Sentences:
+        """Each word once per sentence and each sentence once per text, so that repetition adds up to nothing."""
+        numbers = np.arange(len(self.starts)).repeat(self.lengths)
+        is_new_word = ~pd.Index(numbers * len(self.words) + self.codes).duplicated()
+        contents = np.add.reduceat(scrambled(self.codes.astype(np.uint64) + 1) * is_new_word, self.starts)
+        is_new = ~pd.Index(scrambled(contents) + self.owners.astype(np.uint64)).duplicated()
+        stays = is_new_word & is_new[numbers]
+        return Sentences(self.words, self.codes[stays], offsets_of(stays)[self.starts[is_new]], self.owners[is_new])
+
     @property
     def lengths(self) -> np.ndarray:
         """Per sentence: its number of words."""

@@ -7,8 +7,8 @@ Each pass labels sentences in Spark and fits the machine to one per document. To
 shown with a character inserted into their worst word, which widens the margin around insults.
 
 The Nyström landmarks are the words most typical of toxic documents, and the clean words that the model
-confuses with them. A document's score is a logistic function of its highest margins and of how many
-sentences had the chance to set them. Scoring reads every sentence where it lies, without a shuffle.
+confuses with them. A document's score is a logistic function of its highest margins, of how many sentences
+had the chance to set them, and of their mean. Scoring reads every sentence where it lies, without a shuffle.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ TOP_MARGINS = 2
 
 _EXAMPLES = "is_toxic boolean, words array<string>, worst string, worst_value double"
 _INSERTED = "_"
+_NEGLIGIBLE_RISE = 0.02
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class ToxicityModel:
     landmarks: list[str] = field(default_factory=list)
     coefficients: np.ndarray = field(default_factory=lambda: np.zeros(0))
     bias: float = -1.0
-    summary_weights: np.ndarray = field(default_factory=lambda: np.append(np.ones(TOP_MARGINS), 0))
+    summary_weights: np.ndarray = field(default_factory=lambda: np.append(np.ones(TOP_MARGINS), [0, 0]))
     intercept: float = 0.0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -63,13 +64,15 @@ class ToxicityModel:
         return svm.sigmoid(self.summaries(texts) @ self.summary_weights + self.intercept)
 
     def summaries(self, texts: pa.Array) -> np.ndarray:
-        """Each text's highest margins within -1 and 1, with -1 for a missing sentence, and its log length."""
-        sentences = Sentences.of(texts)
-        margins = sentences.sums(self.word_values(sentences.words).to_numpy()) + self.bias
+        """Each text's highest margins within -1 and 1, and the logs of its length and of their mean rise above -1."""
+        sentences = Sentences.of(texts).without_repeats()
+        margins = (sentences.sums(self.word_values(sentences.words).to_numpy()) + self.bias).clip(-1, 1)
         chosen, places = _best_per_text(sentences, margins, TOP_MARGINS)
         top = np.full((len(texts), TOP_MARGINS), -1.0)
-        top[sentences.owners[chosen], places] = margins[chosen].clip(-1, 1)
-        return np.column_stack([top, np.log1p(np.bincount(sentences.owners, minlength=len(texts)))])
+        top[sentences.owners[chosen], places] = margins[chosen]
+        lengths = np.bincount(sentences.owners, minlength=len(texts)) + 1
+        rises = np.bincount(sentences.owners, margins + 1, len(texts)) / lengths
+        return np.column_stack([top, np.log(lengths), np.log(rises + _NEGLIGIBLE_RISE)])
 
     @cached_property
     def word_values(self) -> StringCache:
@@ -114,7 +117,8 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1 in place of ``text``, and ``predicted``: 1 from a score of 0.5 on, else 0.
 
-    Nothing but the text is looked at. A null or empty text is scored as one without a toxic sentence.
+    Nothing but the text is looked at. A null or empty text is scored as one without a toxic sentence. A word that
+    its sentence repeats counts once, and so does a sentence that its text repeats.
     """
     shared = docs.sparkSession.sparkContext.broadcast(replace(model))
     text, keep = F.make_valid_utf8(or_empty("text")), docs.drop("text").columns
@@ -165,7 +169,7 @@ def _interpolating(words: list[str], values: np.ndarray) -> np.ndarray:
 
 def _examples(model: ToxicityModel, batch: pa.RecordBatch) -> list[np.ndarray | pa.Array]:
     """One labelled sentence per document: its worst, or if a toxic one has several that seem toxic, any of those."""
-    sentences = Sentences.of(batch["text"])
+    sentences = Sentences.of(batch["text"]).without_repeats()
     values = model.word_values(sentences.words).to_numpy()
     sums, is_toxic = sentences.sums(values), batch["is_toxic"].to_numpy(zero_copy_only=False)[sentences.owners]
     # Always taking the worst would teach the model nothing but the insults that it knows best already.
@@ -194,7 +198,7 @@ def _fitted(words: list[str], toxic: list[list[str]], clean: list[list[str]], co
 
 def _calibrated(model: ToxicityModel, sample: DataFrame, toxic_odds: float) -> ToxicityModel:
     """Fit scores to the sample, and shift them from its odds of a toxic document to those of all labels."""
-    schema = ", ".join(["is_toxic boolean", *(f"figure_{place} double" for place in range(TOP_MARGINS + 1))])
+    schema = ", ".join(["is_toxic boolean", *(f"figure_{n} double" for n in range(len(model.summary_weights)))])
     found = map_batches(sample, lambda batch: [batch["is_toxic"], *model.summaries(batch["text"]).T], schema)
     is_toxic, *figures = (column.to_numpy() for column in found.toArrow().columns)
     weights, intercept = svm.fit_logistic(np.column_stack(figures), is_toxic, cost=1.0)

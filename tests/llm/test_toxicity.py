@@ -51,11 +51,26 @@ def test_the_kernel_equals_its_definition_and_nystroem_features_reproduce_it():
     np.testing.assert_allclose(features @ features.T, kernel, atol=1e-3)
 
 
+def test_pooling_weights_the_words_that_resemble_a_landmark():
+    landmarks, words = ["blockhead", "numbskull"], ["blockheads", "blockheaded", "numbskulls", "table", "a"]
+    amounts, variances = np.array([1.0, -2, 3, 4, 5]), np.array([2, 3, 4, 5, 6])
+    kernel = np.array([[plain_kernel(word, landmark) for landmark in landmarks] for word in words])
+    kernel[kernel < string_kernel.MIN_RESEMBLANCE] = 0
+    pooled = Landmarks(pa.array(landmarks)).pooled(pa.array(words), amounts, variances)
+    np.testing.assert_allclose(pooled, [amounts @ kernel, variances @ kernel**2])
+
+
 def test_the_machine_finds_the_widest_margin():
     weights, bias = svm.fit_svm(np.array([[1.0], [3.0], [9.0], [-5.0]]), np.array([False, True, True, False]), 1e6)
     assert (weights[0], bias) == pytest.approx((1, -2), abs=1e-3)
 
 
+def test_calibration_leaves_out_a_figure_that_points_the_wrong_way():
+    figures = np.random.default_rng(0).normal(size=(500, 2))
+    weights, _ = svm.fit_rising_logistic(figures, figures[:, 0] > figures[:, 1], 1.0)
+    assert weights[0] > 1 and weights[1] == 0
+
+
 def test_sentences_lose_no_word():
     sentences = Sentences.of(pa.array(["One, T.w.o! x y\ng a p s end", "", "?!", "é" * 50, "ab " * 30]))
     found = sentences.word_lists(np.arange(len(sentences.starts))).to_pylist()

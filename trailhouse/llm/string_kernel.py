@@ -24,6 +24,7 @@ MAX_GAPS = 2
 GAP_DECAY = 0.8
 # The normalised kernel is raised to this power, so that words which merely share a syllable count for little.
 SHARPNESS = 2
+MIN_RESEMBLANCE = 0.1
 
 MAX_SENTENCE_WORDS = 24
 MAX_WORD_CHARACTERS = 48
@@ -136,6 +137,16 @@ class Landmarks:
             sums[chosen] = values @ coefficients
         return sums
 
+    def pooled(self, words: pa.Array, amounts: np.ndarray, variances: np.ndarray) -> np.ndarray:
+        """Per landmark: the sum of the amounts of the words that resemble it, weighted by kernel, and its variance."""
+        sums = np.zeros((2, len(self.words)))
+        for chosen, values in self._kernel_blocks(words):
+            rows, landmarks = np.nonzero(values >= MIN_RESEMBLANCE)
+            weights = values[rows, landmarks]
+            sums[0] += np.bincount(landmarks, weights * amounts[chosen[rows]], len(self.words))
+            sums[1] += np.bincount(landmarks, weights**2 * variances[chosen[rows]], len(self.words))
+        return sums
+
     def _kernel_blocks(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for chosen, rows, keys, weights in _subsequences(words):
             slots = self._keys.get_indexer(keys)

@@ -32,14 +32,19 @@ def fit_svm(features: np.ndarray, is_positive: np.ndarray, cost: float) -> tuple
     return _minimise(features, is_positive, squared_hinge, cost)
 
 
-def fit_logistic(features: np.ndarray, is_positive: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """The weights and bias of a logistic regression, regularised like ``fit_svm``."""
+def fit_rising_logistic(features: np.ndarray, is_positive: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
+    """A logistic regression, regularised like ``fit_svm``, less the features that would get a negative weight."""
 
     def logistic(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         miss = sigmoid(-margins)
         return np.logaddexp(0, -margins), -miss, miss * (1 - miss)
 
-    return _minimise(features, is_positive, logistic, cost)
+    is_used = np.ones(features.shape[1], bool)
+    while True:
+        weights, bias = _minimise(features * is_used, is_positive, logistic, cost)
+        if not (weights < 0).any():
+            return weights, bias
+        is_used[weights.argmin()] = False
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -28,13 +28,14 @@ from trailhouse.llm.columns import or_empty
 from trailhouse.llm.string_kernel import Landmarks, Sentences
 from trailhouse.llm.tasks import map_batches, with_batch_columns
 from trailhouse.operators.joins import lookup_join
-from trailhouse.session import checkpointed_with_metrics, written
+from trailhouse.session import checkpointed, checkpointed_with_metrics, written
 
 TOP_MARGINS = 2
 
 _EXAMPLES = "is_toxic boolean, words array<string>, worst string, worst_value double"
 _INSERTED = "_"
 _NEGLIGIBLE_RISE = 0.02
+_PRIOR_DOCUMENTS = 5
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,7 @@ class Training:
     """``documents_per_class`` bounds the sample of labelled documents, and with it all that is fitted in one place."""
 
     documents_per_class: int = 3_000
+    candidate_words: int = 2_000
     toxic_landmarks: int = 320
     clean_landmarks_per_pass: int = 48
     passes: int = 3
@@ -64,7 +66,7 @@ class ToxicityModel:
         return svm.sigmoid(self.summaries(texts) @ self.summary_weights + self.intercept)
 
     def summaries(self, texts: pa.Array) -> np.ndarray:
-        """Each text's highest margins within -1 and 1, and the logs of its length and of their mean rise above -1."""
+        """Each text's highest margins within -1 and 1, and the logs of its brevity and of their mean rise above -1."""
         sentences = Sentences.of(texts).without_repeats()
         margins = (sentences.sums(self.word_values(sentences.words).to_numpy()) + self.bias).clip(-1, 1)
         chosen, places = _best_per_text(sentences, margins, TOP_MARGINS)
@@ -72,7 +74,7 @@ class ToxicityModel:
         top[sentences.owners[chosen], places] = margins[chosen]
         lengths = np.bincount(sentences.owners, minlength=len(texts)) + 1
         rises = np.bincount(sentences.owners, margins + 1, len(texts)) / lengths
-        return np.column_stack([top, np.log(lengths), np.log(rises + _NEGLIGIBLE_RISE)])
+        return np.column_stack([top, -np.log(lengths), np.log(rises + _NEGLIGIBLE_RISE)])
 
     @cached_property
     def word_values(self) -> StringCache:
@@ -96,7 +98,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         clean=F.count_if(~F.col("is_toxic")),
     )
     sample = _sample(docs, judged, training)
-    landmarks, evidence = _typical_words(sample, training.toxic_landmarks)
+    landmarks, evidence = _typical_words(_word_excesses(sample), training)
     if not landmarks:
         return ToxicityModel()
 
@@ -139,8 +141,8 @@ def _sample(docs: DataFrame, judged: DataFrame, training: Training) -> DataFrame
     return written(texts.drop("doc_id"), "labelled-sample")
 
 
-def _typical_words(sample: DataFrame, limit: int) -> tuple[list[str], np.ndarray]:
-    """The words that toxic documents hold most surely more often than others do, and by how many deviations."""
+def _word_excesses(sample: DataFrame) -> DataFrame:
+    """Per ``word``: the ``documents`` that hold it, and the ``excess`` of toxic ones among them over chance."""
 
     def count(batch: pa.RecordBatch) -> list[np.ndarray | pa.Array]:
         sentences = Sentences.of(batch["text"])
@@ -152,12 +154,34 @@ def _typical_words(sample: DataFrame, limit: int) -> tuple[list[str], np.ndarray
 
     toxic, documents = F.col("toxic"), F.col("documents")
     counts = map_batches(sample, count, "word string, toxic long, documents long").groupBy("word")
-    counts = counts.agg(F.sum(toxic).alias("toxic"), F.sum(documents).alias("documents"))
+    counts = checkpointed(counts.agg(F.sum(toxic).alias("toxic"), F.sum(documents).alias("documents")))
     share = counts.agg(F.sum(toxic) / F.sum(documents)).scalar()
-    ranked = counts.select("word", ((toxic - share * documents) / F.sqrt(documents + 5)).alias("evidence"))
-    usable = ranked.where((F.col("evidence") > 0) & (F.length("word") > 1))
-    best = usable.orderBy(F.desc("evidence"), "word").limit(limit).toArrow()
-    return best["word"].to_pylist(), best["evidence"].to_numpy()
+    return counts.where(F.length("word") > 1).select("word", (toxic - share * documents).alias("excess"), documents)
+
+
+def _typical_words(excesses: DataFrame, training: Training) -> tuple[list[str], np.ndarray]:
+    """The words that toxic documents hold most surely more often than others do, and by how many deviations.
+
+    Candidates are picked by their own counts, and then ranked by those of all words that resemble them. So the
+    inflections of an insult vouch for each other, even if each was seen only once.
+    """
+    deviations = F.col("excess") / F.sqrt(F.col("documents") + _PRIOR_DOCUMENTS)
+    ranked = excesses.where(F.col("excess") > 0).orderBy(deviations.desc(), F.xxhash64("word"))
+    words = ranked.limit(training.candidate_words).toArrow()["word"].combine_chunks()
+    if not len(words):
+        return [], np.zeros(0)
+
+    def pool(batch: pa.RecordBatch) -> list[np.ndarray]:
+        sums = Landmarks(words).pooled(batch["word"], batch["excess"].to_numpy(), batch["documents"].to_numpy())
+        return [np.arange(len(words)), *sums]
+
+    pooled = map_batches(excesses, pool, "candidate long, excess double, documents double").groupBy("candidate")
+    pooled = pooled.agg(F.sum("excess").alias("excess"), F.sum("documents").alias("documents"))
+    evidence = pooled.select(deviations, "candidate").toArrow().sort_by("candidate")[0].to_numpy()
+    # Rounding keeps the order of ties independent of the order in which tasks added up.
+    best = np.argsort(-evidence.round(9), kind="stable")[: training.toxic_landmarks]
+    best = best[evidence[best] > 0]
+    return words.take(best).to_pylist(), evidence[best]
 
 
 def _interpolating(words: list[str], values: np.ndarray) -> np.ndarray:
@@ -197,11 +221,14 @@ def _fitted(words: list[str], toxic: list[list[str]], clean: list[list[str]], co
 
 
 def _calibrated(model: ToxicityModel, sample: DataFrame, toxic_odds: float) -> ToxicityModel:
-    """Fit scores to the sample, and shift them from its odds of a toxic document to those of all labels."""
+    """Fit scores to the sample, and shift them from its odds of a toxic document to those of all labels.
+
+    No figure gets a negative weight, so a text far longer than those of the sample is not suspect for its length.
+    """
     schema = ", ".join(["is_toxic boolean", *(f"figure_{n} double" for n in range(len(model.summary_weights)))])
     found = map_batches(sample, lambda batch: [batch["is_toxic"], *model.summaries(batch["text"]).T], schema)
     is_toxic, *figures = (column.to_numpy() for column in found.toArrow().columns)
-    weights, intercept = svm.fit_logistic(np.column_stack(figures), is_toxic, cost=1.0)
+    weights, intercept = svm.fit_rising_logistic(np.column_stack(figures), is_toxic, cost=1.0)
     shift = np.log(toxic_odds * (~is_toxic).sum() / is_toxic.sum())
     return replace(model, summary_weights=weights, intercept=intercept + shift)
 

@@ -16,6 +16,7 @@ from trailhouse.session import new_work_folder, run_concurrently, session_settin
 from trailhouse.sources.day_table import EVENT_DAY, GENERATION, LAYOUT_COLUMNS, DayTable
 from trailhouse.sources.event_table import EventTable
 from trailhouse.sources.files import Location
+from trailhouse.sources.time_bounds import period_read
 
 EVENTS = "events"
 IDENTIFIES = "identifies"
@@ -108,16 +109,26 @@ class Warehouse:
     def sql(self, query: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """Run a SQL query in which ``events``, ``identifies`` and any derived tables are this deployment's.
 
-        With ``start``, inclusive, or ``end``, exclusive, the two hold only the rows of that period, and no other
-        day is read. The same names with ``_by_day`` have ``event_day``, for a query to prune by itself.
+        Days that the query's own filters on ``event_time`` rule out are not read; one that is relative to the
+        present counts from this call. With ``start``, inclusive, or ``end``, exclusive, the two tables hold only the
+        rows of that period. The same names with ``_by_day`` have ``event_day`` as well.
 
         The names are bound for this query alone, so tables or views of the same name in the session are
         neither read nor replaced. Statements that would change anything do not parse.
         """
+        filters = dict.fromkeys(self.publish(), "true")
+        filters |= {name: table.in_period(start, end) for name, table in self.tables.items()}
+        as_written = self._bound(query, filters)
+        for name, table in self.tables.items():
+            if table.time_column in query.lower():
+                filters[name] += f" AND {table.in_period(*period_read(as_written, name + _BY_DAY, table.time_column))}"
+        return self._bound(query, filters)
+
+    def _bound(self, query: str, filters: dict[str, str]) -> DataFrame:
+        """The query, with each name standing for the rows of that table which pass its filter."""
         bindings = []
-        for name in self.publish():
-            period = self.tables[name].in_period(start, end) if name in self.tables else "true"
-            bindings.append(f"{name}{_BY_DAY} AS (SELECT * FROM `{self.database}`.{name}{_BY_DAY} WHERE {period})")
+        for name, wanted in filters.items():
+            bindings.append(f"{name}{_BY_DAY} AS (SELECT * FROM `{self.database}`.{name}{_BY_DAY} WHERE {wanted})")
             bindings.append(f"`{name}` AS ({_WITHOUT_LAYOUT} {name}{_BY_DAY})")
         return self.spark.sql(f"WITH {', '.join(bindings)} (\n{query.strip().rstrip(';')}\n)")
 

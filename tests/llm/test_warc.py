@@ -4,11 +4,12 @@ import gzip
 import hashlib
 import json
 import random
+import zlib
 
 import pytest
 
-from tests.comparing import assert_same_rows
-from trailhouse.llm import archives, warc
+from tests.comparing import assert_meets_spec, assert_same_rows
+from trailhouse.llm import archives, queries, warc
 from trailhouse.sources.frames import local_frame
 
 PAGES = "page_id long, url string, html string"
@@ -54,7 +55,38 @@ def test_a_damaged_archive_is_refused_and_leaves_no_result(tmp_path, stream):
     (tmp_path / "in.gz").write_bytes(gzip.compress(stream))
     with pytest.raises(ValueError):
         archives.normalise_file(f"file:{tmp_path}/in.gz", f"file:{tmp_path}/out.warc.gz", level=1)
-    assert not list(tmp_path.glob("out*"))
+    assert [file.name for file in tmp_path.iterdir()] == ["in.gz"]
+
+
+def test_salvage_keeps_exactly_the_whole_records_wherever_a_file_is_cut(tmp_path):
+    records = [record("resource", random.Random(seed).randbytes(40)) for seed in range(3)]
+    compressed = gzip.compress(b"".join(records))
+    for size in range(2, len(compressed)):
+        (tmp_path / "in.gz").write_bytes(compressed[:size])
+        readable = len(zlib.decompressobj(wbits=31).decompress(compressed[:size]))
+        whole = (readable + len(archives.RECORD_END)) // len(records[0])
+        assert archives.normalise_file(f"file:{tmp_path}/in.gz", f"file:{tmp_path}/{size}.gz", 1, salvage=True) == whole
+        assert gzip.decompress((tmp_path / f"{size}.gz").read_bytes()) == b"".join(records[:whole])
+
+
+def test_a_resumed_run_skips_finished_archives_and_lists_those_cut_off(spark, tmp_path):
+    source, target, compressed = tmp_path / "in", tmp_path / "out", gzip.compress(b"".join(RECORDS), 1)
+    source.mkdir()
+    (source / "first.warc.gz").write_bytes(compressed)
+    warc.normalise(spark, str(source), str(target))
+    assert warc.cut_off_files(spark, str(target)).isEmpty()
+
+    finished_at = (target / "first.warc.gz").stat().st_mtime_ns
+    (source / "second.warc.gz").write_bytes(compressed[: len(compressed) // 2])
+    assert warc.normalise(spark, str(source), str(target), resume=True, salvage=True) == 2
+    assert (target / "first.warc.gz").stat().st_mtime_ns == finished_at
+    assert_same_rows(warc.cut_off_files(spark, str(target)), [("second.warc.gz", 2)])
+    assert warc.read_records(warc.read_index(spark, str(target)), str(target)).count() == len(RECORDS) + 2
+
+
+def test_generated_pages_equal_the_sql(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    assert_meets_spec(queries.archive_round_trip(spark, data_dir), "archive_round_trip", data_dir)
 
 
 def test_pages_round_trip_and_copies_become_revisits(spark, tmp_path):

@@ -10,7 +10,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import groupby
+from itertools import chain, groupby
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 INDEX_SUFFIX = ".idx"
+CUT_SUFFIX = ".cut"
 RECORD_END = b"\r\n\r\n"
 
 # The columns of the index, and the header fields that they hold.
@@ -28,33 +29,39 @@ INDEXED_FIELDS = {
     "refers_to": "warc-refers-to",
 }
 
+_RECORD_START = b"WARC/"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _CHUNK_BYTES = 2**20
 
 
-def normalise_file(source: str, target: str, level: int) -> int:
-    """Inflate ``source`` once, write each record as a gzip member of ``target``, and index it. Returns the count."""
-    system, path = _resolved(source)
-    count = 0
-    # The index is the last to get its name, so an archive that has one is whole.
-    with (
-        system.open_input_stream(path, compression=None, buffer_size=_CHUNK_BYTES) as compressed,
-        io.BufferedReader(gzip.GzipFile(fileobj=compressed), _CHUNK_BYTES) as stream,
-        _written_whole(target + INDEX_SUFFIX) as index,
-        _written_whole(target) as archive,
-    ):
-        while head := _read_head(stream):
-            fields, offset = header_fields(head), archive.tell()
-            member = zlib.compressobj(level, wbits=_GZIP_WINDOW)
-            archive.write(member.compress(head))
-            for chunk in _read_block(stream, fields):
-                archive.write(member.compress(chunk))
-            archive.write(member.compress(RECORD_END) + member.flush())
-            entry = {column: fields.get(name) for column, name in INDEXED_FIELDS.items()}
-            place = {"file": posixpath.basename(target), "offset": offset, "length": archive.tell() - offset}
-            index.write(json.dumps(entry | place).encode() + b"\n")
-            count += 1
-    return count
+class CutOffError(ValueError):
+    """A file ends in the middle of a record or of its compressed stream, after so many whole records."""
+
+    def __init__(self, source: str, whole_records: int) -> None:
+        super().__init__(f"{source} is cut off after {whole_records} records.")
+        self.whole_records = whole_records
+
+
+def normalise_file(source: str, target: str, level: int, salvage: bool = False) -> int:
+    """Inflate ``source`` once, write each record as a gzip member of ``target``, and index it. Returns the count.
+
+    With ``salvage``, a file that is cut off gives its whole records and a note that says so. Half a member cannot
+    be taken back from a stream, so such a file is inflated a second time.
+    """
+    try:
+        return _rewrite(source, target, level)
+    except CutOffError as cut:
+        if not salvage:
+            raise
+        with _written_whole(target + CUT_SUFFIX) as note:
+            note.write(json.dumps({"file": posixpath.basename(target), "whole_records": cut.whole_records}).encode())
+        return _rewrite(source, target, level, cut.whole_records)
+
+
+def is_normalised(target: str) -> bool:
+    """Whether an archive is whole. Its index is the last of its files to get its name."""
+    system, path = _resolved(target + INDEX_SUFFIX)
+    return system.get_file_info(path).is_file
 
 
 def read_members(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -82,17 +89,42 @@ def header_fields(head: bytes) -> dict[str, str]:
     return {name.lower(): value.strip(" \t") for name, _, value in parts}
 
 
+def _rewrite(source: str, target: str, level: int, records: int | None = None) -> int:
+    system, path = _resolved(source)
+    count = 0
+    with (
+        system.open_input_stream(path, compression=None, buffer_size=_CHUNK_BYTES) as compressed,
+        gzip.GzipFile(fileobj=compressed) as stream,
+        _written_whole(target + INDEX_SUFFIX) as index,
+        _written_whole(target) as archive,
+    ):
+        try:
+            while count != records and (head := _read_head(stream)):
+                fields, offset = header_fields(head), archive.tell()
+                member = zlib.compressobj(level, wbits=_GZIP_WINDOW)
+                for chunk in chain([head], _read_block(stream, fields), [RECORD_END]):
+                    archive.write(member.compress(chunk))
+                archive.write(member.flush())
+                entry = {column: fields.get(name) for column, name in INDEXED_FIELDS.items()}
+                place = {"file": posixpath.basename(target), "offset": offset, "length": archive.tell() - offset}
+                index.write(json.dumps(entry | place).encode() + b"\n")
+                count += 1
+        except EOFError as end:
+            raise CutOffError(source, count) from end
+    return count
+
+
 def _read_head(stream: BinaryIO) -> bytes:
     """The next record's lines up to and with the empty one, or nothing at the end of the stream."""
     while (line := stream.readline(_CHUNK_BYTES)) in (b"\r\n", b"\n"):
         continue
-    if line and not line.startswith(b"WARC/"):
+    if not _RECORD_START.startswith(line[: len(_RECORD_START)]):
         raise ValueError(f"Expected a WARC record, found {line[:40]!r}.")
     lines = [line]
     while lines[0] and lines[-1] not in (b"\r\n", b"\n"):
         lines.append(stream.readline())
         if not lines[-1]:
-            raise ValueError("The archive ends within a record's header.")
+            raise EOFError("The archive ends within a record's header.")
     return b"".join(lines)
 
 
@@ -102,7 +134,7 @@ def _read_block(stream: BinaryIO, fields: dict[str, str]) -> Iterator[bytes]:
     left = int(fields["content-length"])
     while left:
         if not (chunk := stream.read(min(left, _CHUNK_BYTES))):
-            raise ValueError("The archive ends within a record's block.")
+            raise EOFError("The archive ends within a record's block.")
         left -= len(chunk)
         yield chunk
 
@@ -112,8 +144,13 @@ def _written_whole(uri: str) -> Iterator[Any]:
     """A stream to a hidden file that gets its name once it is complete, so a lost task leaves no half of it."""
     system, path = _resolved(uri)
     draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
-    with system.open_output_stream(draft, compression=None, buffer_size=_CHUNK_BYTES) as stream:
-        yield stream
+    stream = system.open_output_stream(draft, compression=None, buffer_size=_CHUNK_BYTES)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        system.delete_file(draft)
+        raise
     system.move(draft, path)
 
 

@@ -62,22 +62,33 @@ def write_pages(
     records.write.options(**options).text(folder, compression="gzip", lineSep=_BLANK_LINE)
 
 
-def normalise(spark: SparkSession, source: str, target: str, level: int = 3) -> int:
+def normalise(
+    spark: SparkSession, source: str, target: str, level: int = 3, *, resume: bool = False, salvage: bool = False
+) -> int:
     """Rewrite each ``*.gz`` file in ``source`` as a seekable, indexed archive in the new folder ``target``.
 
-    Returns the number of records. They are copied byte for byte, whatever their type and however the gzip members
-    of the source cut them. A file that is cut off or holds anything but records fails the job.
+    Returns the number of records written. They are copied byte for byte, whatever their type and however the gzip
+    members of the source cut them. With ``resume`` the folder may exist, and its finished archives are skipped.
+
+    A file that is cut off or holds anything but records fails the job. With ``salvage``, one that is merely cut
+    off gives its whole records, and ``cut_off_files`` lists it.
     """
     folder = Location(spark, target)
-    if folder.exists():
+    if folder.exists() and not resume:
         raise FileExistsError(target)
     folder.make_folder()
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source)
-    rewrite = partial(_normalise_files, folder=folder.qualified(), level=level)
+    rewrite = partial(_normalise_files, folder=folder.qualified(), level=level, resume=resume, salvage=salvage)
     counts = map_batches(files.select("_metadata.file_path"), rewrite, "records long")
     return counts.agg(F.sum("records")).first()[0] or 0
 
 
+def cut_off_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``file`` of a folder whose source was cut off, and the number of ``whole_records`` that were saved."""
+    notes = spark.read.schema("file string, whole_records long")
+    return notes.options(pathGlobFilter=f"*{archives.CUT_SUFFIX}", mode="FAILFAST").json(folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's id, type, target and the record that it refers to, with its ``file``, ``offset`` and ``length``."""
     return spark.read.schema(_INDEX).options(pathGlobFilter=f"*{archives.INDEX_SUFFIX}", mode="FAILFAST").json(folder)
@@ -155,10 +166,12 @@ def _record_id(page_id: str) -> Column:
     return F.regexp_replace(digits, "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-a$4-$5>")
 
 
-def _normalise_files(files: pa.RecordBatch, folder: str, level: int) -> list[pa.Array]:
-    def target(source: str) -> str:
+def _normalise_files(files: pa.RecordBatch, folder: str, level: int, resume: bool, salvage: bool) -> list[pa.Array]:
+    def records_written(source: str) -> int:
         name = source.rpartition("/")[2]
-        return f"{folder}/{name}" if name.endswith(".warc.gz") else f"{folder}/{name}.warc.gz"
+        target = f"{folder}/{name}" if name.endswith(".warc.gz") else f"{folder}/{name}.warc.gz"
+        if resume and archives.is_normalised(target):
+            return 0
+        return archives.normalise_file(source, target, level, salvage)
 
-    sources = map(unquote, files["file_path"].to_pylist())
-    return [pa.array([archives.normalise_file(source, target(source), level) for source in sources], pa.int64())]
+    return [pa.array([records_written(unquote(uri)) for uri in files["file_path"].to_pylist()], pa.int64())]

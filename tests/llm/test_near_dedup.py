@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_meets_spec, assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_in
 from trailhouse.llm import queries, tables
 from trailhouse.llm.minhash import Similarity, circulant_signature
@@ -67,3 +67,8 @@ def test_one_row_of_each_class_stays_when_nothing_can_be_broadcast(spark, withou
     texts = [one, one, edited(one, 0, 1), other, other, third, None, None]
     kept = drop_near_duplicates(documents(spark, texts, ids=[1, 1, 2, None, 2, None, 3, 4]))
     assert_same_rows(kept.select("doc_id", "text"), [(1, one), (2, other), (None, third), (3, None), (4, None)])
+
+
+def test_generated_documents_equal_the_sql(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    assert_meets_spec(queries.near_duplicates(spark, data_dir), "near_duplicates", data_dir)

@@ -119,10 +119,13 @@ class Warehouse:
         filters = dict.fromkeys(self.publish(), "true")
         filters |= {name: table.in_period(start, end) for name, table in self.tables.items()}
         as_written = self._bound(query, filters)
-        for name, table in self.tables.items():
-            if table.time_column in query.lower():
-                filters[name] += f" AND {table.in_period(*period_read(as_written, name + _BY_DAY, table.time_column))}"
-        return self._bound(query, filters)
+        narrowed = {
+            name: f"{filters[name]} AND {table.in_period(*period)}"
+            for name, table in self.tables.items()
+            if table.time_column in query.lower()
+            and any(period := period_read(as_written, name + _BY_DAY, table.time_column))
+        }
+        return self._bound(query, filters | narrowed) if narrowed else as_written
 
     def _bound(self, query: str, filters: dict[str, str]) -> DataFrame:
         """The query, with each name standing for the rows of that table which pass its filter."""

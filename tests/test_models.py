@@ -246,3 +246,21 @@ def test_a_pair_is_found_with_strangers_between_them_and_nobody_to_learn_from(sp
     nobody = frame(spark, [], schemas.IDENTIFIES)
     result = devices.match_unlinked_devices(events_frame(spark, owned + strangers), nobody, str(tmp_path))
     assert rows_of(result.where("proposed_person_id = 'mine0'").select("user_id")) == [("mine0",), ("mine9",)]
+
+
+@pytest.mark.parametrize("signed_in", [("a", "b", "m1", "z"), ()])
+def test_the_likest_device_is_chosen_among_strangers_who_share_all_its_blocks(spark, tmp_path, monkeypatch, signed_in):
+    # All have one address, agent, favourite time and favourite section. Only their lesser habits differ.
+    lesser_hours = {"a": 5, "b": 8, "m1": 14, "m2": 14, "y": 17, "z": 20}
+    shared = {"ip_address": "office", "user_agent": "Fox/1", "path": "/"}
+    events = [event(at(hours=h), user_id=user, **shared) for user, last in lesser_hours.items() for h in (1, 2, last)]
+    links = [identify(user, f"{user}-account") for user in signed_in]
+    for person in range(12 if signed_in else 0):
+        users, hours = [f"{person}-phone", f"{person}-laptop"], (1, 2, 5 + 3 * (person % 3))
+        elsewhere = shared | {"ip_address": f"branch{person // 3}"}
+        events += [event(at(hours=hour), user_id=user, **elsewhere) for user in users for hour in hours]
+        links += [identify(user, f"account{person}") for user in users]
+    identifies = frame(spark, links, schemas.IDENTIFIES)
+    monkeypatch.setattr(devices, "DEVICES_PER_TILE", 2, raising=False)
+    result = devices.match_unlinked_devices(events_frame(spark, events), identifies, str(tmp_path))
+    assert rows_of(result.where("user_id = 'm2'").select("matched_user_id", "proposed_person_id")) == [("m1", "m1")]

@@ -1,15 +1,19 @@
 """Proposals for which ids that never signed in belong to the same person.
 
-A device is an id that no identify leads to. The devices at an address form a block, and those among them that
-share an agent, a favourite site section or a favourite time of day form smaller ones. Each device is scored
-against the pooled profile of all others in each of its blocks, and if it fits, joins the one that stands for
-them: a device whose person is known, if there is one. So every device takes part, in whatever order they
-came, and the work grows with the sightings, even at an office or a mobile carrier. Devices that did sign
-in are scored in the same way, and teach the model which matches hold.
+A device is an id that no identify leads to. Each is scored against every device with which it shares an address,
+on the evidence of those two, and if the best fits, joins it. The devices at an address that share an agent, a
+favourite site section or a favourite time of day form blocks; the smaller a common block, the more it tells.
+Devices that did sign in are scored in the same way, and teach the model which matches hold.
+
+The work grows with the square of an address's crowd, so the pairs of an office or a mobile carrier are dealt over
+tasks in tiles of bounded size.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +21,20 @@ from trailhouse.functions.expressions import non_empty
 from trailhouse.functions.times import DAY, micros, slot_number
 from trailhouse.functions.web import browser_name, declares_bot, device_kind
 from trailhouse.operators.components import connected_components
-from trailhouse.operators.joins import lookup_join, with_group_totals
+from trailhouse.operators.joins import Lookup, lookup_join, with_group_totals
 from trailhouse.operators.ranking import top_rows
 from trailhouse.plans.identity.links import id_changes
 from trailhouse.plans.identity.persons import resolve_persons
 from trailhouse.plans.models.classifier import Classifier, report_quality, score_quality
-from trailhouse.session import checkpointed
+from trailhouse.session import SHUFFLE_PARTITIONS, checkpointed
 
 # Habits are histograms: of the time of day, and of hashed site sections.
 DAY_PARTS = 8
 SECTION_BUCKETS = 16
 
+# A tile pairs about this many devices of an address with as many others.
+DEVICES_PER_TILE = 256
+
 # One in this many known persons is kept from training, to measure the model on.
 HOLDOUT_ONE_IN = 5
 
@@ -47,6 +54,8 @@ SURE_MATCH = {
 
 _HABITS = {"hours": DAY_PARTS, "sections": SECTION_BUCKETS}
 _LOOKS = ("agent", "browser", "kind")
+_TRAITS = ("agent", "hour", "section", "hour_and_section")
+_PAIR = ["user_id", "matched_user_id"]
 
 
 def match_unlinked_devices(events: DataFrame, identifies: DataFrame, output: str, min_score: float = 0.5) -> DataFrame:
@@ -61,9 +70,10 @@ def match_unlinked_devices(events: DataFrame, identifies: DataFrame, output: str
         "user_id", "event_time", "ip_address", "user_agent", "host", "path"
     )
     seats = _seats(_sightings(browsing, known_ids), browsing)
-    comparisons = checkpointed(_compared(seats))
-    model = _learn(comparisons.where(F.col("same_person").isNotNull()), output)
-    scored = model.score(comparisons.where(F.col("person_id").isNull()), "match_score").select(
+    addresses = Lookup.of(_pairs_at_several_addresses(seats))
+    known, unlinked = seats.where(F.isnotnull("person_id")), seats.where(F.isnull("person_id"))
+    model = _learn(_compared(known, known, addresses), output)
+    scored = model.score(_compared(unlinked, seats, addresses), "match_score").select(
         "user_id",
         "matched_user_id",
         "match_score",
@@ -109,55 +119,59 @@ def _sightings(events: DataFrame, known_ids: DataFrame) -> DataFrame:
 
 
 def _seats(sightings: DataFrame, events: DataFrame) -> DataFrame:
-    """Each sighting with the device's habits, once per ``trait`` that defines a block at its address."""
+    """Each sighting with the device's habits and traits, and how many devices at the address have each trait."""
     habits = _habits(lookup_join(events, sightings.select("user_id").distinct(), ["user_id"], "left_semi"))
-    hour, section = (F.array_position(name, F.array_max(name)) for name in _HABITS)
-    traits = F.array(
-        F.lit("any"),
-        F.concat(F.lit("agent "), "agent"),
-        F.format_string("hour %d", hour),
-        F.format_string("section %d", section),
-        F.format_string("hour %d, section %d", hour, section),
-    )
-    return lookup_join(sightings, habits, ["user_id"], "inner").withColumn("trait", F.explode(F.array_compact(traits)))
-
-
-def _compared(seats: DataFrame) -> DataFrame:
-    """Each device against the others of each of its blocks, with ``same_person`` where that is known."""
-    device, others = F.struct(F.isnull("person_id").alias("is_unknown"), "user_id", "person_id"), F.col("size") - 1
-    blocks = seats.groupBy("ip_address", "trait").agg(
-        F.count("*").alias("size"),
-        F.min(device).alias("first"),
-        F.max(F.when(F.isnotnull("person_id"), device)).alias("last_known"),
-        F.max(device).alias("last"),
-        F.sum("first_day").alias("all_first_days"),
-        *(F.array(*(F.sum(F.col(name)[i]) for i in range(n))).alias(f"all_{name}") for name, n in _HABITS.items()),
-        *((F.min(name) == F.max(name)).alias(f"same_{name}") for name in _LOOKS),
-    )
-    stand_ins = map(F.col, ("first", "last_known", "last"))
-    partner = F.coalesce(*(F.when(other.user_id != F.col("user_id"), other) for other in stand_ins))
-    met = lookup_join(seats, blocks.where(others > 0), ["ip_address", "trait"], "inner").withColumns(
-        {"matched_user_id": partner.user_id, "matched_person_id": partner.person_id}
-    )
-    pair = ["user_id", "matched_user_id"]
-    addresses = met.groupBy(*pair).agg(F.count_distinct("ip_address").alias("shared_addresses"))
-
-    def of_the_others(name: str) -> Column:
-        return F.zip_with(f"all_{name}", name, lambda total, own: (total - own) / others)
-
-    days_apart = F.abs(F.col("first_day") - (F.col("all_first_days") - F.col("first_day")) / others)
+    hour, section = (F.array_position(name, F.array_max(name)).cast("string") for name in _HABITS)
+    favourites = {"hour": hour, "section": section, "hour_and_section": F.concat_ws(" ", hour, section)}
+    seats, seat = lookup_join(sightings, habits.withColumns(favourites), ["user_id"]), ["user_id", "ip_address"]
+    traits = seats.unpivot(seat, list(_TRAITS), "trait", "value").withColumn("devices", F.lit(1))
+    blocks = with_group_totals(traits, ["ip_address", "trait", "value"], size="devices")
+    sizes = (F.max(F.when(F.col("trait") == name, F.col("size"))).alias(f"with_{name}") for name in _TRAITS)
+    return checkpointed(seats.join(blocks.groupBy(*seat).agg(*sizes), seat))
+
+
+def _pairs(seats: DataFrame, others: DataFrame) -> DataFrame:
+    """Each seat beside each of the ``others`` at its address, whose columns begin with ``matched_``."""
+    tile, bands = ["ip_address", "_row", "_column"], F.ceil(F.col("crowd") / DEVICES_PER_TILE)
+    own, every = F.pmod(F.xxhash64("user_id"), bands), F.explode(F.sequence(F.lit(0), bands - 1))
+    matched = (F.col(name).alias(f"matched_{name}") for name in others.columns)
+    rows = seats.select("*", own.alias("_row"), every.alias("_column"))
+    columns = others.select("ip_address", *matched, every.alias("_row"), own.alias("_column"))
+    # Few rows make many pairs. Left alone, Spark would go by the rows and give all tiles to one task.
+    tasks = int(seats.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    met = rows.repartition(tasks, *tile).join(columns.repartition(tasks, *tile).hint("merge"), tile)
+    return met.where(F.col("user_id") != F.col("matched_user_id"))
+
+
+def _pairs_at_several_addresses(seats: DataFrame) -> DataFrame:
+    """The number of ``shared_addresses`` of each pair that has more than one."""
+    places = seats.select("user_id", "ip_address", "crowd", F.lit(1).alias("seats"))
+    roaming = checkpointed(with_group_totals(places, ["user_id"], addresses="seats").where(F.col("addresses") > 1))
+    counts = _pairs(roaming, roaming).groupBy(*_PAIR).agg(F.count("*").alias("shared_addresses"))
+    return counts.where(F.col("shared_addresses") > 1)
+
+
+def _compared(seats: DataFrame, others: DataFrame, addresses: Lookup) -> DataFrame:
+    """Each seat against each of the ``others`` at its address, with ``same_person`` where that is known."""
+
+    def same(name: str) -> Column:
+        return F.col(name) == F.col(f"matched_{name}")
+
+    met = addresses.join_to(_pairs(seats, others), _PAIR).fillna({"shared_addresses": 1})
+    smallest_block = F.least("crowd", *(F.when(same(name), F.col(f"with_{name}")) for name in _TRAITS))
+    days_apart = F.abs(F.col("first_day") - F.col("matched_first_day"))
     features = {
         "address_privacy": 1 / (F.col("crowd") - 1),
-        "block_privacy": 1 / others,
+        "block_privacy": 1 / (smallest_block - 1),
         "log_shared_addresses": F.log("shared_addresses"),
-        **{f"same_{name}": F.col(f"same_{name}") for name in _LOOKS},
-        **{f"similar_{name}": _overlap(F.col(name), of_the_others(name)) for name in _HABITS},
+        **{f"same_{name}": same(name) for name in _LOOKS},
+        **{f"similar_{name}": _overlap(F.col(name), F.col(f"matched_{name}"), n) for name, n in _HABITS.items()},
         "nearness_in_time": 1 / (1 + days_apart / 7),
     }
-    return lookup_join(met, addresses, pair).select(
-        *(*pair, "person_id", "crowd", "shared_addresses"),
+    return met.select(
+        *(*_PAIR, "person_id", "crowd", "shared_addresses"),
         F.coalesce("matched_person_id", "matched_user_id").alias("anchor"),
-        (F.col("person_id") == F.col("matched_person_id")).alias("same_person"),
+        same("person_id").alias("same_person"),
         *(F.coalesce(features[name].cast("double"), F.lit(0.0)).alias(name) for name in SURE_MATCH),
     )
 
@@ -182,7 +196,6 @@ def _habits(events: DataFrame) -> DataFrame:
     return habits.withColumns({"browser": browser_name(F.col("agent")), "kind": device_kind(F.col("agent"))})
 
 
-def _overlap(one: Column, other: Column) -> Column:
+def _overlap(one: Column, other: Column, buckets: int) -> Column:
     """The share that two histograms have in common, from 0 to 1."""
-    in_common = F.zip_with(one, other, lambda a, b: F.least(a, b))
-    return F.aggregate(in_common, F.lit(0.0), lambda total, part: total + part)
+    return reduce(add, (F.least(one[bucket], other[bucket]) for bucket in range(buckets)))

@@ -97,6 +97,31 @@ def test_gapped_and_padded_insults_are_caught(model):
     assert model.scores(pa.array([prose(seed, 80) for seed in range(2_000, 2_200)])).max() < 0.5
 
 
+@pytest.mark.parametrize("blank", [" ", " - ", "\n"])
+def test_an_insult_split_anywhere_by_a_blank_is_caught(model, blank):
+    # Split forms such as "block head", made up for the test.
+    splits = [f"{word[:cut]}{blank}{word[cut:]}" for word in INSULTS for cut in range(1, len(word))]
+    assert model.scores(pa.array([planted(1_000, split) for split in splits])).min() >= 0.5
+
+
+def test_a_split_insult_scores_as_the_whole_one_but_not_across_texts(model):
+    whole, split = model.scores(pa.array([planted(7, "blockhead"), planted(7, "block head")]))
+    assert split == pytest.approx(whole)
+    halves = ["block", "head", ""]
+    np.testing.assert_allclose(model.scores(pa.array(halves)), [model.scores(pa.array([half]))[0] for half in halves])
+
+
+@pytest.mark.parametrize("floor", [-0.5, 0.1, 1.0])
+def test_the_ceiling_rules_out_no_word_above_the_floor(floor):
+    draw = random.Random(0)
+    words = pa.array(sorted({"".join(draw.choices("abcdé", k=draw.randint(1, 12))) for _ in range(2_000)}))
+    landmarks = Landmarks(words[::40])
+    coefficients = np.random.default_rng(0).normal(size=len(landmarks.words))
+    values = landmarks.expansion(words, coefficients)
+    expected = np.where(values > floor, values, -np.inf)
+    np.testing.assert_allclose(landmarks.expansion_above(words, coefficients, floor), expected)
+
+
 def test_odd_texts_are_clean_and_the_end_of_a_long_one_counts(spark, model):
     texts = [*ODD_TEXTS, prose(0, 30_000), prose(0, 30_000) + "blockhead. Numbskull"]
     scored = toxicity.score_documents(documents(spark, texts), model).orderBy("doc_id").collect()

@@ -7,7 +7,7 @@ nothing and are left out. The kernel of two sentences is the sum of that of all
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import combinations
@@ -32,6 +32,7 @@ MIN_SPACED_LETTERS = 4
 
 _WORDS_PER_STEP = 256
 _SENTENCES_PER_STEP = 2_048
+_BUCKET_BITS = 18
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -76,6 +77,29 @@ class Sentences:
         codes = distinct.indices.to_numpy()[ranges(offsets_of(part_counts)[tokens], counts)]
         return cls(distinct.dictionary, codes, starts, owners.repeat(counts)[starts])
 
+    def rejoined(self, word_values: np.ndarray, join_values: Callable[[pa.Array], np.ndarray]) -> Sentences:
+        """Two adjacent words of a text as one, wherever their join is worth more than either and than both.
+
+        Of two joins that overlap, the better is made. A join across a sentence's end belongs to that sentence.
+        """
+        numbers = np.arange(len(self.starts)).repeat(self.lengths)
+        places = np.flatnonzero(np.diff(self.owners[numbers]) == 0)
+        pairs, distinct = pd.factorize(self.codes[places].astype(np.int64) << 32 | self.codes[places + 1])
+        lefts, rights = distinct >> 32, distinct & 0xFFFFFFFF
+        joins = pc.binary_join_element_wise(self.words.take(lefts), self.words.take(rights), "")
+        values, left, right = join_values(joins), word_values[lefts], word_values[rights]
+        worth = np.full(len(self.codes), -np.inf)
+        worth[places] = np.where(values > np.maximum.reduce([left, right, left + right]), values, -np.inf)[pairs]
+        is_made = (worth[places] > worth[places - 1]) & (worth[places] >= worth[places + 1])
+
+        used, made = np.unique(pairs[is_made], return_inverse=True)
+        words = pa.concat_arrays([self.words, joins.take(used)]).dictionary_encode()
+        codes = self.codes.copy()
+        codes[places[is_made]] = words.indices.to_numpy()[len(self.words) + made]
+        codes, numbers = (np.delete(of_words, places[is_made] + 1) for of_words in (codes, numbers))
+        starts = run_starts(numbers)
+        return Sentences(words.dictionary, codes, starts, self.owners[numbers[starts]])
+
     def without_repeats(self) -> Sentences:
         """Each word once per sentence and each sentence once per text, so that repetition adds up to nothing."""
         numbers = np.arange(len(self.starts)).repeat(self.lengths)
@@ -137,6 +161,27 @@ class Landmarks:
             sums[chosen] = values @ coefficients
         return sums
 
+    def expansion_above(self, words: pa.Array, coefficients: np.ndarray, floor: float) -> np.ndarray:
+        """``expansion`` where it exceeds ``floor``, and minus infinity elsewhere.
+
+        By Minkowski's inequality, a sum over a word's subsequences bounds its expansion from above. That sum is
+        cheap, and only words that it cannot rule out are compared with the landmarks.
+        """
+        pulls = coefficients.clip(0)[self._holders] * self._weights**SHARPNESS
+        reach = np.zeros(2**_BUCKET_BITS, np.float32)
+        buckets = self._keys.to_numpy() >> (30 - _BUCKET_BITS)
+        np.maximum.at(reach, buckets, np.add.reduceat(pulls, self._starts) ** (1 / SHARPNESS))
+        ceilings = np.zeros(len(words))
+        for chosen, hashes, gaps in _hashed(words):
+            # Equal subsequences can only make a word's norm greater than this one.
+            weights = GAP_DECAY**gaps / np.linalg.norm(GAP_DECAY**gaps)
+            ceilings[chosen] = weights.astype(np.float32) @ reach.take(hashes >> (32 - _BUCKET_BITS))
+        # The slack covers rounding in single precision.
+        possible = np.flatnonzero((1.001 * ceilings) ** SHARPNESS > floor)
+        values = np.full(len(words), -np.inf)
+        values[possible] = self.expansion(words.take(possible), coefficients)
+        return np.where(values > floor, values, -np.inf)
+
     def pooled(self, words: pa.Array, amounts: np.ndarray, variances: np.ndarray) -> np.ndarray:
         """Per landmark: the sum of the amounts of the words that resemble it, weighted by kernel, and its variance."""
         sums = np.zeros((2, len(self.words)))
@@ -162,6 +207,20 @@ class Landmarks:
 
 def _subsequences(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For blocks of equally long words: their numbers, and their unit feature vectors as rows, keys and weights."""
+    for chosen, hashes, gaps in _hashed(words):
+        # The gaps ride in the two lowest bits, so one sort brings a word's equal subsequences together.
+        packed = np.sort(np.ascontiguousarray(hashes.T) & ~np.uint32(3) | gaps, axis=1).ravel()
+        keys = packed >> 2
+        is_first = np.append(True, keys[1:] != keys[:-1])
+        is_first[:: len(gaps)] = True
+        firsts = np.flatnonzero(is_first)
+        weights = np.bincount(np.cumsum(is_first) - 1, (GAP_DECAY ** np.arange(4)).take(packed & 3))
+        rows = firsts // len(gaps)
+        yield chosen, rows, keys[firsts], weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+
+
+def _hashed(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For blocks of equally long words: their numbers, a column of subsequence hashes each, and the rows' gaps."""
     marked = pc.binary_join_element_wise("^", words, "$", "")
     points = np.frombuffer(flat_bytes(marked)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
     lengths = pc.utf8_length(marked).to_numpy()
@@ -170,19 +229,12 @@ def _subsequences(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.
         places, gaps = _patterns(length)
         equally_long = np.flatnonzero(lengths == length)
         for chosen in np.split(equally_long, range(_WORDS_PER_STEP, len(equally_long), _WORDS_PER_STEP)):
-            characters = points[starts[chosen, None] + np.arange(length)]
-            hashes = np.zeros((len(chosen), len(gaps)), np.uint32)
-            for place in places:
-                hashes = (hashes + characters.take(place, axis=1)) * _MULTIPLIER
-            # The gaps ride in the two lowest bits, so one sort brings a word's equal subsequences together.
-            packed = np.sort(hashes & ~np.uint32(3) | gaps, axis=1).ravel()
-            keys = packed >> 2
-            is_first = np.append(True, keys[1:] != keys[:-1])
-            is_first[:: len(gaps)] = True
-            firsts = np.flatnonzero(is_first)
-            weights = np.bincount(np.cumsum(is_first) - 1, (GAP_DECAY ** np.arange(4)).take(packed & 3))
-            rows = firsts // len(gaps)
-            yield chosen, rows, keys[firsts], weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+            characters = points[starts[chosen] + np.arange(length)[:, None]]
+            hashes = np.zeros((len(gaps), len(chosen)), np.uint32)
+            for place in places[::-1]:
+                characters *= _MULTIPLIER
+                hashes += characters.take(place, axis=0)
+            yield chosen, hashes, gaps
 
 
 @cache

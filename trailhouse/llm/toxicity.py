@@ -4,7 +4,8 @@ Labels are given per document, and sentences inherit them as in multiple-instanc
 "Support Vector Machines for Multiple-Instance Learning", 2002): every sentence of a clean document is clean,
 and a toxic document's sentences are toxic if the model so far finds them so, its worst one in any case.
 Each pass labels sentences in Spark and fits the machine to one per document. Toxic sentences are also
-shown with a character inserted into their worst word, which widens the margin around insults.
+shown with a character inserted into their worst word, which widens the margin around insults. In scoring, two
+adjacent words are read as one if their join alone makes a sentence toxic, so a blank does not hide an insult.
 
 The Nyström landmarks are the words most typical of toxic documents, and the clean words that the model
 confuses with them. A document's score is a logistic function of its highest margins, of how many sentences
@@ -14,7 +15,7 @@ had the chance to set them, and of their mean. Scoring reads every sentence wher
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,7 @@ class ToxicityModel:
 
     def summaries(self, texts: pa.Array) -> np.ndarray:
         """Each text's highest margins within -1 and 1, and the logs of its brevity and of their mean rise above -1."""
-        sentences = Sentences.of(texts).without_repeats()
+        sentences = self._rejoined(Sentences.of(texts)).without_repeats()
         margins = (sentences.sums(self.word_values(sentences.words).to_numpy()) + self.bias).clip(-1, 1)
         chosen, places = _best_per_text(sentences, margins, TOP_MARGINS)
         top = np.full((len(texts), TOP_MARGINS), -1.0)
@@ -81,8 +82,17 @@ class ToxicityModel:
         """What each word adds to the margin of its sentence."""
         if not self.landmarks:
             return StringCache(lambda words: pa.array(np.zeros(len(words))))
-        landmarks = Landmarks(pa.array(self.landmarks))
-        return StringCache(lambda words: pa.array(landmarks.expansion(words, self.coefficients)))
+        return StringCache(lambda words: pa.array(self._index.expansion(words, self.coefficients)))
+
+    @cached_property
+    def _index(self) -> Landmarks:
+        return Landmarks(pa.array(self.landmarks))
+
+    def _rejoined(self, sentences: Sentences) -> Sentences:
+        if not self.landmarks:
+            return sentences
+        toxic_values = partial(self._index.expansion_above, coefficients=self.coefficients, floor=-self.bias)
+        return sentences.rejoined(self.word_values(sentences.words).to_numpy(), toxic_values)
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:

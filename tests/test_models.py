@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import at, event, events_frame, frame, identify
 from trailhouse import schemas
+from trailhouse.operators import kernels
 from trailhouse.plans.models import bots, churn, conversion, devices, forecast, recommendations, segments
-from trailhouse.plans.models.classifier import Classifier
+from trailhouse.plans.models.classifier import Classifier, fit_weights
 from trailhouse.sources import datasets
 from trailhouse.sources.frames import local_frame
 
@@ -264,3 +265,56 @@ def test_the_likest_device_is_chosen_among_strangers_who_share_all_its_blocks(sp
     monkeypatch.setattr(devices, "DEVICES_PER_TILE", 2, raising=False)
     result = devices.match_unlinked_devices(events_frame(spark, events), identifies, str(tmp_path))
     assert rows_of(result.where("user_id = 'm2'").select("matched_user_id", "proposed_person_id")) == [("m1", "m1")]
+
+
+def office_traffic(spark, size):
+    """Devices in pairs, each pair with a home and all in some of three offices. Half of the pairs have signed in."""
+    random, events = Random(size), []
+    for device in range(size):
+        agent = random.choice(["Fox/1", "Fox/2", "Fox/1 Mobile", "Owl/1", None])
+        for address in (f"home{device // 2}", *random.sample(["east", "west", "north"], random.randint(1, 3))):
+            time = at(days=random.randrange(30), hours=device // 2 % 24, seconds=random.randrange(20_000))
+            path = f"/p/{random.randrange(4)}/x"
+            events.append(event(time, user_id=f"d{device}", ip_address=address, user_agent=agent, path=path))
+    links = [identify(f"d{device}", f"account{device // 2}") for device in range(size // 2)]
+    return events, frame(spark, links, schemas.IDENTIFIES)
+
+
+def test_a_crowd_is_matched_without_storing_its_pairs_however_it_is_tiled(spark, tmp_path, monkeypatch):
+    events, identifies = office_traffic(spark, 200)
+    stored_rows, checkpoint = [], type(identifies).checkpoint
+
+    def counted(rows):
+        stored_rows.append((kept := checkpoint(rows)).count())
+        return kept
+
+    def matches(folder):
+        return sorted(devices.match_unlinked_devices(events_frame(spark, events), identifies, str(folder)).collect())
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(identifies), "checkpoint", counted)
+        whole = matches(tmp_path / "whole")
+    assert len(whole) == 100
+    assert max(stored_rows) <= len(events)
+
+    addresses = pd.DataFrame(events).groupby("user_id").ip_address.agg(set)
+    assert all(row.shared_addresses == len(addresses[row.user_id] & addresses[row.matched_user_id]) for row in whole)
+    monkeypatch.setattr(devices, "DEVICES_PER_TILE", 50)
+    monkeypatch.setattr(devices, "SMALL_CROWD", 200)
+    assert [tuple(row) for row in matches(tmp_path / "tiled")] == [pytest.approx(tuple(row)) for row in whole]
+
+
+def test_sums_teach_the_same_model_as_the_examples_themselves(spark):
+    random, names, prior = np.random.default_rng(0), ["a", "b"], {"a": 1.0}
+    features = random.random((2, 400))
+    outcomes = random.random(400) < features[0] ** 4
+    rows = list(zip(*features.tolist(), outcomes.tolist(), strict=True))
+    examples = spark.createDataFrame(rows, "a double, b double, label boolean")
+
+    def sums_under(weights):
+        sums = kernels.logistic_sums(features, outcomes, weights)
+        return spark.createDataFrame(list(enumerate(sums.ravel().tolist())), "cell long, total double")
+
+    from_sums = Classifier.of_weights(names, fit_weights(sums_under, names, prior))
+    scored = from_sums.score(Classifier.fit(examples, names, "label", prior).score(examples, "expected"), "found")
+    assert scored.agg(F.max(F.abs(F.col("found") - F.col("expected")))).first()[0] < 1e-9

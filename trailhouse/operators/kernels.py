@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -86,5 +86,34 @@ def visits_to_self_and_goal(origins: pa.Table, moves: pa.Table, *, goal: str, st
     return pa.table({"state": origins["state"], "to_self": found[0], "to_goal": found[1]})
 
 
+def log_odds(features: Sequence[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """What a logistic model makes of arrays of features. Its last weight is the intercept."""
+    total = np.zeros(features[0].shape)
+    for feature, weight in zip(features, weights[:-1], strict=True):
+        total += weight * feature
+    return total + weights[-1]
+
+
+def probability(odds: np.ndarray) -> np.ndarray:
+    """The probabilities of some log odds, never quite 0 or 1."""
+    return (1 / (1 + np.exp(-odds.clip(-40, 40)))).clip(1e-16, 1 - 1e-16)
+
+
+def logistic_sums(features: Sequence[np.ndarray], outcomes: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
+    """All that a step of reweighted least squares needs of some examples; the first step has no ``weights`` yet.
+
+    These are the weighted sums of the products among the features, the working response and 1, in that order.
+    """
+    if weights is None:
+        response, variance = np.where(outcomes, np.log(3), -np.log(3)), 1.0
+    else:
+        expected = probability(odds := log_odds(features, weights))
+        variance = expected * (1 - expected)
+        response = odds + (outcomes - expected) / variance
+    terms = np.vstack([*features, response, np.ones(len(outcomes))])
+    terms *= np.sqrt(variance)
+    return terms @ terms.T
+
+
 def _positions(values: pa.ChunkedArray, within: pa.Array) -> np.ndarray:
     return pc.index_in(values, within).to_numpy().astype(np.int64)

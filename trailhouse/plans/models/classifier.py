@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailhouse.operators import kernels
 from trailhouse.session import cached
 from trailhouse.sources.files import Location
 
@@ -20,6 +22,7 @@ logger = logging.getLogger(__name__)
 
 REGULARIZATION = 0.003
 MAX_ITERATIONS = 12
+TOLERANCE = 1e-3
 
 
 class Classifier:
@@ -49,12 +52,20 @@ class Classifier:
             predictionCol="_score",
             regParam=REGULARIZATION,
             maxIter=MAX_ITERATIONS,
-            tol=1e-3,
+            tol=TOLERANCE,
         )
         training = assembler.transform(examples.select(*columns).union(blanks)).select(label, "_features")
         with cached(training):
             return cls(PipelineModel([assembler, regression.fit(training)]))
 
+    @classmethod
+    def of_weights(cls, features: Sequence[str], weights: np.ndarray) -> Classifier:
+        """The model that ``fit_weights`` has found."""
+        *slopes, intercept = weights.tolist()
+        terms = " + ".join(f"{slope!r}D * {name}" for name, slope in zip(features, slopes, strict=True))
+        statement = f"SELECT *, 1 / (1 + exp(-({terms} + {intercept!r}D))) AS _score FROM __THIS__"
+        return cls(PipelineModel([SQLTransformer(statement=statement)]))
+
     @classmethod
     def load(cls, path: str) -> Classifier:
         """A model that was saved earlier."""
@@ -69,15 +80,47 @@ class Classifier:
         return self._model.transform(rows).withColumnRenamed("_score", name).drop("_features")
 
 
-def score_quality(scored: DataFrame, label: str, score: str) -> dict[str, Any]:
-    """How well scores rank (area under the ROC curve, None with one outcome only) and how they average."""
-    outcome = F.col(label).cast("double")
-    quality = scored.agg(
-        F.count("*").alias("rows"), F.avg(outcome).alias("positive_share"), F.avg(score).alias("mean_score")
+def fit_weights(
+    sums_under: Callable[[np.ndarray | None], DataFrame], features: Sequence[str], prior: Mapping[str, float]
+) -> np.ndarray:
+    """The weights that ``Classifier.fit`` learns, intercept last, for examples that are too many to keep as rows.
+
+    ``sums_under`` gives the ``kernels.logistic_sums`` of each piece of the examples, as a ``total`` per ``cell``.
+    """
+    size, weights = len(features), None
+    blanks = [np.array([0.0, prior.get(name, 0.0)]) for name in features]
+    for _ in range(MAX_ITERATIONS + 1):
+        sums = kernels.logistic_sums(blanks, np.array([False, True]), weights)
+        for cell, total in sums_under(weights).groupBy("cell").agg(F.sum("total")).collect():
+            sums.flat[cell] += total
+        means = sums[-1] / sums[-1, -1]
+        covariance = sums / sums[-1, -1] - np.outer(means, means)
+        variance = covariance.diagonal()
+        # The first step is regularised on standardised values, the later ones on the values as they are.
+        scale = variance[:size] / np.sqrt(variance[size]) if weights is None else np.ones(size)
+        system = covariance[:size, :size] + np.diag(REGULARIZATION * scale)
+        slopes = np.linalg.lstsq(system, covariance[:size, size], rcond=None)[0] * (variance[:size] > 0)
+        earlier, weights = weights, np.append(slopes, means[size] - slopes @ means[:size])
+        if earlier is not None and np.abs(weights - earlier).max() < TOLERANCE:
+            break
+    return weights
+
+
+def score_quality(scored: DataFrame, label: str, score: str, count: str | None = None) -> dict[str, Any]:
+    """How well scores rank (area under the ROC curve, None with one outcome only) and how they average.
+
+    ``count`` names a column that says how many examples each row stands for.
+    """
+    rows = scored.select(F.col(label).cast("double"), score, (F.col(count) if count else F.lit(1)).alias("_count"))
+    examples = F.sum("_count")
+    quality = rows.agg(
+        F.coalesce(examples, F.lit(0)).alias("rows"),
+        (F.sum(F.col(label) * F.col("_count")) / examples).alias("positive_share"),
+        (F.sum(F.col(score) * F.col("_count")) / examples).alias("mean_score"),
     ).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, weightCol="_count")
     has_both = quality["rows"] and 0 < quality["positive_share"] < 1
-    return {**quality.asDict(), "auc": evaluator.evaluate(scored.select(outcome, score)) if has_both else None}
+    return {**quality.asDict(), "auc": evaluator.evaluate(rows) if has_both else None}
 
 
 def report_quality(spark: SparkSession, folder: str, quality: dict[str, Any]) -> None:

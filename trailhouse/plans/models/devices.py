@@ -5,35 +5,42 @@ on the evidence of those two, and if the best fits, joins it. The devices at an
 favourite site section or a favourite time of day form blocks; the smaller a common block, the more it tells.
 Devices that did sign in are scored in the same way, and teach the model which matches hold.
 
-The work grows with the square of an address's crowd, so the pairs of an office or a mobile carrier are dealt over
-tasks in tiles of bounded size.
+The comparisons grow with the square of an address's crowd, so the pairs of an office or a mobile carrier never
+become rows. Spark deals the devices into tiles of bounded size, and a task compares a tile's devices as arrays. It
+passes on only each device's best match, or the sums from which the model learns.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
+from collections.abc import Callable
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.functions.expressions import non_empty
 from trailhouse.functions.times import DAY, micros, slot_number
 from trailhouse.functions.web import browser_name, declares_bot, device_kind
 from trailhouse.operators.components import connected_components
-from trailhouse.operators.joins import Lookup, lookup_join, with_group_totals
+from trailhouse.operators.joins import lookup_join, with_group_totals
 from trailhouse.operators.ranking import top_rows
 from trailhouse.plans.identity.links import id_changes
 from trailhouse.plans.identity.persons import resolve_persons
-from trailhouse.plans.models.classifier import Classifier, report_quality, score_quality
-from trailhouse.session import SHUFFLE_PARTITIONS, checkpointed
+from trailhouse.plans.models.classifier import Classifier, fit_weights, report_quality, score_quality
+from trailhouse.plans.models.device_tiles import TRAITS, best_matches, score_levels, training_sums
+from trailhouse.session import SHUFFLE_PARTITIONS, cached, checkpointed
 
 # Habits are histograms: of the time of day, and of hashed site sections.
 DAY_PARTS = 8
 SECTION_BUCKETS = 16
 
-# A tile pairs about this many devices of an address with as many others.
-DEVICES_PER_TILE = 256
+# A tile pairs about this many devices with as many others: a part of one address, or many small addresses.
+DEVICES_PER_TILE = 4096
+
+# Up to this crowd, an address has few enough pairs to list those that also meet elsewhere.
+SMALL_CROWD = 32
 
 # One in this many known persons is kept from training, to measure the model on.
 HOLDOUT_ONE_IN = 5
@@ -53,9 +60,13 @@ SURE_MATCH = {
 }
 
 _HABITS = {"hours": DAY_PARTS, "sections": SECTION_BUCKETS}
-_LOOKS = ("agent", "browser", "kind")
-_TRAITS = ("agent", "hour", "section", "hour_and_section")
+_SEAT = ["user_id", "ip_address"]
 _PAIR = ["user_id", "matched_user_id"]
+_TILE = ["_addresses", "_row", "_column"]
+_MATCHES = (
+    "user_id string, crowd long, matched_user_id string, matched_person_id string, shared_addresses long, "
+    + ", ".join(f"{name} double" for name in SURE_MATCH)
+)
 
 
 def match_unlinked_devices(events: DataFrame, identifies: DataFrame, output: str, min_score: float = 0.5) -> DataFrame:
@@ -69,18 +80,17 @@ def match_unlinked_devices(events: DataFrame, identifies: DataFrame, output: str
     browsing = events.where(F.col("user_id") != "").select(
         "user_id", "event_time", "ip_address", "user_agent", "host", "path"
     )
-    seats = _seats(_sightings(browsing, known_ids), browsing)
-    addresses = Lookup.of(_pairs_at_several_addresses(seats))
+    seats = _with_other_addresses(_seats(_sightings(browsing, known_ids), browsing))
     known, unlinked = seats.where(F.isnotnull("person_id")), seats.where(F.isnull("person_id"))
-    model = _learn(_compared(known, known, addresses), output)
-    scored = model.score(_compared(unlinked, seats, addresses), "match_score").select(
+    model, weights = _learn(known, output)
+    scored = model.score(_compared(_tiles(unlinked, seats), best_matches, weights, _MATCHES), "match_score").select(
         "user_id",
         "matched_user_id",
         "match_score",
         "shared_addresses",
         F.col("crowd").alias("devices_at_address"),
         F.col("same_agent").cast("boolean"),
-        "anchor",
+        F.coalesce("matched_person_id", "matched_user_id").alias("anchor"),
     )
     best = checkpointed(top_rows(scored, ["user_id"], [F.desc("match_score"), F.asc("matched_user_id")], 1, "place"))
     is_match = F.col("match_score") > min_score
@@ -89,13 +99,23 @@ def match_unlinked_devices(events: DataFrame, identifies: DataFrame, output: str
     return best.drop("anchor", "place").join(proposals, "user_id", "left")
 
 
-def _learn(known_pairs: DataFrame, output: str) -> Classifier:
+def _learn(known: DataFrame, output: str) -> tuple[Classifier, np.ndarray]:
+    """The model and its weights, from all pairs of known devices at an address."""
     is_held_out = F.pmod(F.xxhash64("person_id"), F.lit(HOLDOUT_ONE_IN)) == 0
-    model = Classifier.fit(known_pairs.where(~is_held_out), list(SURE_MATCH), "same_person", SURE_MATCH)
+    with cached(_tiles(known.where(~is_held_out), known)) as tiles:
+        weights = fit_weights(
+            lambda so_far: _compared(tiles, training_sums, so_far, "cell long, total double"), [*SURE_MATCH], SURE_MATCH
+        )
+    model = Classifier.of_weights(list(SURE_MATCH), weights)
     model.save(f"{output}/model")
-    held_out = model.score(known_pairs.where(is_held_out), "match_score")
-    report_quality(known_pairs.sparkSession, output, score_quality(held_out, "same_person", "match_score"))
-    return model
+    layout = "same_person boolean, level long, pairs long, total double"
+    held_out = checkpointed(
+        _compared(_tiles(known.where(is_held_out), known), score_levels, weights, layout)
+        .groupBy("same_person", "level")
+        .agg(F.sum("pairs").alias("pairs"), (F.sum("total") / F.sum("pairs")).alias("match_score"))
+    )
+    report_quality(known.sparkSession, output, score_quality(held_out, "same_person", "match_score", "pairs"))
+    return model, weights
 
 
 def _known_ids(identifies: DataFrame) -> DataFrame:
@@ -123,57 +143,67 @@ def _seats(sightings: DataFrame, events: DataFrame) -> DataFrame:
     habits = _habits(lookup_join(events, sightings.select("user_id").distinct(), ["user_id"], "left_semi"))
     hour, section = (F.array_position(name, F.array_max(name)).cast("string") for name in _HABITS)
     favourites = {"hour": hour, "section": section, "hour_and_section": F.concat_ws(" ", hour, section)}
-    seats, seat = lookup_join(sightings, habits.withColumns(favourites), ["user_id"]), ["user_id", "ip_address"]
-    traits = seats.unpivot(seat, list(_TRAITS), "trait", "value").withColumn("devices", F.lit(1))
+    seats = lookup_join(sightings, habits.withColumns(favourites), ["user_id"])
+    traits = seats.unpivot(_SEAT, list(TRAITS), "trait", "value").withColumn("devices", F.lit(1))
     blocks = with_group_totals(traits, ["ip_address", "trait", "value"], size="devices")
-    sizes = (F.max(F.when(F.col("trait") == name, F.col("size"))).alias(f"with_{name}") for name in _TRAITS)
-    return checkpointed(seats.join(blocks.groupBy(*seat).agg(*sizes), seat))
+    sizes = (F.max(F.when(F.col("trait") == name, F.col("size"))).alias(f"with_{name}") for name in TRAITS)
+    return checkpointed(seats.join(blocks.groupBy(*_SEAT).agg(*sizes), _SEAT))
+
 
+def _with_other_addresses(seats: DataFrame) -> DataFrame:
+    """Add what tells a tile how many addresses two of its devices share.
 
-def _pairs(seats: DataFrame, others: DataFrame) -> DataFrame:
-    """Each seat beside each of the ``others`` at its address, whose columns begin with ``matched_``."""
-    tile, bands = ["ip_address", "_row", "_column"], F.ceil(F.col("crowd") / DEVICES_PER_TILE)
+    ``companions`` lists the number for those who share a small address and at least one more. All others can only
+    have met again at large addresses, which each device lists as ``other_crowds``.
+    """
+    places = seats.select(*_SEAT, "crowd", F.lit(1).alias("seats"))
+    roaming = checkpointed(with_group_totals(places, ["user_id"], addresses="seats").where(F.col("addresses") > 1))
+    is_small = F.col("crowd") <= SMALL_CROWD
+    at_large = roaming.where(~is_small).select(*_SEAT)
+    visited = F.collect_list("ip_address").over(Window.partitionBy("user_id"))
+    crowds = at_large.withColumn("other_crowds", F.array_except(visited, F.array("ip_address")))
+    companions = _companions(roaming.where(is_small).select(*_SEAT, "addresses"), at_large)
+    return checkpointed(seats.join(crowds, _SEAT, "left").join(companions, _SEAT, "left"))
+
+
+def _companions(at_small: DataFrame, at_large: DataFrame) -> DataFrame:
+    """Per seat, the devices there with which it has several ``shared_addresses``, one of them small."""
+    partners = at_small.toDF("matched_user_id", "ip_address", "matched_addresses")
+    # A pair is followed from its device with fewer addresses, since a placeholder id is seen almost everywhere.
+    has_fewer = F.struct("addresses", "user_id") < F.struct("matched_addresses", "matched_user_id")
+    met = at_small.join(partners, "ip_address").where(has_fewer).select(*_PAIR, "ip_address")
+    matched_seat = ["matched_user_id", "ip_address"]
+    visits = met.select(*_PAIR).distinct().join(at_large, "user_id")
+    meetings = met.unionByName(visits.join(at_large.toDF(*matched_seat), matched_seat, "left_semi"))
+    both_ways = (
+        F.struct(F.col(one).alias("user_id"), F.col(other).alias("matched_user_id"))
+        for one, other in (_PAIR, reversed(_PAIR))
+    )
+    return (
+        meetings.withColumn("shared_addresses", F.count("*").over(Window.partitionBy(*_PAIR)))
+        .where(F.col("shared_addresses") > 1)
+        .select(F.inline(F.array(*both_ways)), "ip_address", "shared_addresses")
+        .groupBy(*_SEAT)
+        .agg(F.collect_list(F.struct("matched_user_id", "shared_addresses")).alias("companions"))
+    )
+
+
+def _tiles(seats: DataFrame, others: DataFrame) -> DataFrame:
+    """Copies of both sides, so that each seat is in exactly one tile with each of the ``others`` at its address."""
+    bands, address = F.ceil(F.col("crowd") / DEVICES_PER_TILE), F.xxhash64("ip_address")
+    bundles = max(1, ceil(others.count() / DEVICES_PER_TILE))
+    addresses = F.when(bands > 1, address).otherwise(F.pmod(address, F.lit(bundles))).alias("_addresses")
     own, every = F.pmod(F.xxhash64("user_id"), bands), F.explode(F.sequence(F.lit(0), bands - 1))
-    matched = (F.col(name).alias(f"matched_{name}") for name in others.columns)
-    rows = seats.select("*", own.alias("_row"), every.alias("_column"))
-    columns = others.select("ip_address", *matched, every.alias("_row"), own.alias("_column"))
+    rows = seats.select("*", F.lit(False).alias("is_other"), addresses, own.alias("_row"), every.alias("_column"))
+    columns = others.select("*", F.lit(True).alias("is_other"), addresses, every.alias("_row"), own.alias("_column"))
     # Few rows make many pairs. Left alone, Spark would go by the rows and give all tiles to one task.
-    tasks = int(seats.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    met = rows.repartition(tasks, *tile).join(columns.repartition(tasks, *tile).hint("merge"), tile)
-    return met.where(F.col("user_id") != F.col("matched_user_id"))
+    return rows.unionByName(columns).repartition(int(seats.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *_TILE)
 
 
-def _pairs_at_several_addresses(seats: DataFrame) -> DataFrame:
-    """The number of ``shared_addresses`` of each pair that has more than one."""
-    places = seats.select("user_id", "ip_address", "crowd", F.lit(1).alias("seats"))
-    roaming = checkpointed(with_group_totals(places, ["user_id"], addresses="seats").where(F.col("addresses") > 1))
-    counts = _pairs(roaming, roaming).groupBy(*_PAIR).agg(F.count("*").alias("shared_addresses"))
-    return counts.where(F.col("shared_addresses") > 1)
-
-
-def _compared(seats: DataFrame, others: DataFrame, addresses: Lookup) -> DataFrame:
-    """Each seat against each of the ``others`` at its address, with ``same_person`` where that is known."""
-
-    def same(name: str) -> Column:
-        return F.col(name) == F.col(f"matched_{name}")
-
-    met = addresses.join_to(_pairs(seats, others), _PAIR).fillna({"shared_addresses": 1})
-    smallest_block = F.least("crowd", *(F.when(same(name), F.col(f"with_{name}")) for name in _TRAITS))
-    days_apart = F.abs(F.col("first_day") - F.col("matched_first_day"))
-    features = {
-        "address_privacy": 1 / (F.col("crowd") - 1),
-        "block_privacy": 1 / (smallest_block - 1),
-        "log_shared_addresses": F.log("shared_addresses"),
-        **{f"same_{name}": same(name) for name in _LOOKS},
-        **{f"similar_{name}": _overlap(F.col(name), F.col(f"matched_{name}"), n) for name, n in _HABITS.items()},
-        "nearness_in_time": 1 / (1 + days_apart / 7),
-    }
-    return met.select(
-        *(*_PAIR, "person_id", "crowd", "shared_addresses"),
-        F.coalesce("matched_person_id", "matched_user_id").alias("anchor"),
-        same("person_id").alias("same_person"),
-        *(F.coalesce(features[name].cast("double"), F.lit(0.0)).alias(name) for name in SURE_MATCH),
-    )
+def _compared(tiles: DataFrame, step: Callable[..., pa.Table], weights: np.ndarray | None, schema: str) -> DataFrame:
+    """What a step of ``device_tiles`` makes of each tile."""
+    features = list(SURE_MATCH)
+    return tiles.groupBy(*_TILE).applyInArrow(lambda tile: step(tile, features, weights), schema)
 
 
 def _habits(events: DataFrame) -> DataFrame:
@@ -194,8 +224,3 @@ def _habits(events: DataFrame) -> DataFrame:
         histogram("_section", SECTION_BUCKETS).alias("sections"),
     )
     return habits.withColumns({"browser": browser_name(F.col("agent")), "kind": device_kind(F.col("agent"))})
-
-
-def _overlap(one: Column, other: Column, buckets: int) -> Column:
-    """The share that two histograms have in common, from 0 to 1."""
-    return reduce(add, (F.least(one[bucket], other[bucket]) for bucket in range(buckets)))

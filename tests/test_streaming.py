@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from trailhouse.sources.datasets import stream_files
 from trailhouse.sources.warehouse import Warehouse
 from trailhouse.streaming import queries
 from trailhouse.streaming.catalog import LIVE_JOBS
-from trailhouse.streaming.ingest import RecordRelay
+from trailhouse.streaming.ingest import LoaderStream, RecordRelay
 from trailhouse.streaming.jobs import StreamJob
 from trailhouse.streaming.replay import Replay, replay
 
@@ -65,6 +66,18 @@ def test_the_loader_widens_the_table_between_batches(spark, feed):
     assert warehouse.identifies.read().count() == 1
 
 
+def test_a_later_batch_builds_expressions_only_for_its_new_keys(spark, warehouse, monkeypatch):
+    loader = LoaderStream(warehouse).loader
+    loader.run(frame(spark, [record({"seen_before": "a"})], schemas.RECORDS), "first")
+    builders = {name: Mock(wraps=getattr(F, name)) for name in ("try_element_at", "map_filter", "count_if")}
+    for name, builder in builders.items():
+        monkeypatch.setattr(F, name, builder)
+    loader.run(frame(spark, [record({"seen_before": "b", "unseen": "c"})], schemas.RECORDS), "second")
+    assert [builder.call_count for builder in builders.values()] == [1, 0, 0]
+    stored = warehouse.events.read().select(warehouse.events.props())
+    assert rows_of(stored) == [("seen_before=a",), ("seen_before=b|unseen=c",)]
+
+
 def test_batches_are_bounded_and_start_at_the_oldest_record(spark, tmp_path):
     for number in range(3):
         write_parquet(tmp_path / f"in/{number}.parquet", [record(time=at(days=number))], schemas.RECORDS)

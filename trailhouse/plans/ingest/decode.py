@@ -67,6 +67,7 @@ def screen_envelopes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("verdict", verdict).drop("envelope")
 
 
+@cache
 def is_bad() -> Column:
     """Whether a decoded record belongs in quarantine."""
     return ~F.col("verdict").isin(EVENT_RECORD, IDENTIFY_RECORD, UNKNOWN)
@@ -74,18 +75,17 @@ def is_bad() -> Column:
 
 def event_records(decoded: DataFrame) -> DataFrame:
     """The decoded records that load as events."""
-    return decoded.where(F.col("verdict") == EVENT_RECORD)
+    return decoded.where(_has_verdict(EVENT_RECORD))
 
 
 def event_rows(decoded: DataFrame) -> DataFrame:
     """The base columns of each event, and its other keys as the map ``properties``."""
-    properties = without_keys(F.col("data"), schemas.EVENTS.names)
-    return event_records(decoded).select(*table_columns(schemas.EVENTS.names), properties.alias("properties"))
+    return event_records(decoded).select(*_event_columns())
 
 
 def identify_rows(decoded: DataFrame) -> DataFrame:
     """The row of each identify. Keys that the table has no column for are dropped."""
-    return decoded.where(F.col("verdict") == IDENTIFY_RECORD).select(*table_columns(schemas.IDENTIFIES.names))
+    return decoded.where(_has_verdict(IDENTIFY_RECORD)).select(*_identify_columns())
 
 
 def data_text(payload: Column) -> Column:
@@ -109,6 +109,23 @@ def table_columns(names: Sequence[str]) -> list[Column]:
     return [times.get(name, F.col("data")[name]).alias(name) for name in names]
 
 
+# Building an expression takes many calls to the JVM, which a stream would repeat in every batch.
+@cache
+def _has_verdict(verdict: str) -> Column:
+    return F.col("verdict") == verdict
+
+
+@cache
+def _event_columns() -> tuple[Column, ...]:
+    properties = without_keys(F.col("data"), schemas.EVENTS.names)
+    return *table_columns(schemas.EVENTS.names), properties.alias("properties")
+
+
+@cache
+def _identify_columns() -> tuple[Column, ...]:
+    return tuple(table_columns(schemas.IDENTIFIES.names))
+
+
 @cache
 def _sent_time(key: str) -> Column:
     return parse_iso_time(F.col("data")[key])

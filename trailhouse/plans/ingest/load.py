@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict, dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,10 +104,16 @@ def unknown_record_types(records: DataFrame) -> DataFrame:
 
 def _take_stock(decoded: DataFrame, load_id: str) -> tuple[LoadReport, list[str]]:
     """The counts of a batch and the property keys of its events, in one pass. Each record counts under a null key."""
+    each_key, *counts = _stock_columns()
+    keyed = decoded.select("verdict", each_key)
+    by_key = {key: figures for key, *figures in keyed.groupBy("key").agg(*counts).collect()}
+    return LoadReport(load_id, *by_key.pop(None, (0, 0, 0, 0))), list(by_key)
+
+
+@cache
+def _stock_columns() -> tuple[Column, ...]:
     verdict = F.col("verdict")
     keys = F.when(verdict == EVENT_RECORD, F.array_except(F.map_keys("data"), F.lit(schemas.EVENTS.names)))
     no_key = F.array(F.lit(None).cast("string"))
-    keyed = decoded.select(verdict, F.explode(F.coalesce(F.concat(keys, no_key), no_key)).alias("key"))
     counts = [F.count_if(verdict == name) for name in (EVENT_RECORD, IDENTIFY_RECORD, UNKNOWN)]
-    by_key = {key: figures for key, *figures in keyed.groupBy("key").agg(*counts, F.count_if(is_bad())).collect()}
-    return LoadReport(load_id, *by_key.pop(None, (0, 0, 0, 0))), list(by_key)
+    return F.explode(F.coalesce(F.concat(keys, no_key), no_key)).alias("key"), *counts, F.count_if(is_bad())

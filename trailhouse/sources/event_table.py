@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Collection
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +58,7 @@ class EventTable(DayTable):
         if keys is None:
             keys = [key for [key] in events.select(F.explode(F.map_keys("properties"))).distinct().collect()]
         columns = self.widen(keys)
-        values = {columns[key]: F.try_element_at("properties", F.lit(key)) for key in sorted(keys)}
-        return events.select(*schemas.EVENTS.names, *values.values()).toDF(*schemas.EVENTS.names, *values)
+        return events.select(*schemas.EVENTS.names, *(_property(key, columns[key]) for key in sorted(keys)))
 
     def props(self, leave_out: Collection[str] = ()) -> Column:
         """A stored row's non-null properties as ``key=value|key=value``, in code point order of key."""
@@ -70,6 +70,12 @@ class EventTable(DayTable):
         return rows.select(*schemas.EVENTS.names, self.props().alias("props"))
 
 
+@lru_cache(maxsize=4096)
+def _property(key: str, name: str) -> Column:
+    """A key's value under its column name. A stream needs the same expressions batch after batch."""
+    return F.try_element_at("properties", F.lit(key)).alias(name)
+
+
 def _free_name(key: str, taken: Collection[str]) -> str:
     """The key itself if it can be a column name, else the key with a suffix hashed from it.
 

@@ -16,6 +16,7 @@ from trailhouse.sources.datasets import stream_files
 from trailhouse.sources.warehouse import Warehouse
 from trailhouse.streaming import queries
 from trailhouse.streaming.catalog import LIVE_JOBS
+from trailhouse.streaming.counters import PropertyCatalog
 from trailhouse.streaming.ingest import LoaderStream, RecordRelay
 from trailhouse.streaming.jobs import StreamJob
 from trailhouse.streaming.replay import Replay, replay
@@ -97,6 +98,22 @@ def test_a_table_is_replayed_in_rising_ranges_of_bounded_size_across_a_restart(s
     assert [number for batch in batches for number in batch] == [number**2 for number in range(1, 10_001)]
 
 
+def test_a_longer_backlog_takes_the_catalog_no_more_batches(spark, tmp_path, monkeypatch):
+    one = frame(spark, [record({"seats": 2})], schemas.RECORDS).drop("sequence_number")
+    backlog = spark.range(31_000).toDF("sequence_number").crossJoin(one)
+    backlog.write.parquet(str(tmp_path / "stream_records.parquet"))
+    batches, apply = [], PropertyCatalog.apply
+
+    def noted(job, batch, load_id):
+        batches.append(load_id)
+        apply(job, batch, load_id)
+
+    monkeypatch.setattr(PropertyCatalog, "apply", noted)
+    catalog = queries.stream_property_catalog(spark, str(tmp_path))
+    assert rows_of(catalog.select("property", "events", "typed_values")) == [("seats", 31_000, 31_000)]
+    assert len(batches) == 3
+
+
 def test_a_copy_is_dropped_after_a_restart(feed):
     resends = feed("resend_filter")
     resends.deliver([raw_record("same"), raw_record("same"), raw_record("")])

@@ -122,7 +122,7 @@ def _requests(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.dealt(datasets.api_requests(spark, data_dir))
 
 
-def _records(spark: SparkSession, data_dir: str, records_per_batch: int = RECORDS_PER_BATCH) -> Replay:
+def _records(spark: SparkSession, data_dir: str, records_per_batch: int | None = None) -> Replay:
     records = datasets.read_files(spark, f"{data_dir}/stream_records.parquet", schemas.RECORDS)
     return Replay.in_order(records, "sequence_number", records_per_batch)
 

@@ -21,7 +21,8 @@ from trailhouse.streaming.jobs import drain
 PARTS = 3
 
 _FILES = "file=*/*.parquet"
-_ROWS_PER_FILE = 1_000
+_MIN_ROWS_PER_FILE = 1_000
+_MAX_ROWS_PER_FILE = 100_000
 _NUMBERS_PER_SLICE = 1_000_000
 
 
@@ -53,14 +54,22 @@ class Replay:
         return cls(rows.withColumns({"part": part, "file": F.lit(0)}))
 
     @classmethod
-    def in_order(cls, rows: DataFrame, number: str, rows_per_batch: int) -> Replay:
-        """Parts that follow a unique, rising ``number``: of at most ``rows_per_batch`` rows, and a few at least."""
-        size = max(1, min(rows_per_batch, ceil(rows.count() / PARTS)))
-        files = ceil(size / _ROWS_PER_FILE)
+    def in_order(cls, rows: DataFrame, number: str, rows_per_batch: int | None = None) -> Replay:
+        """A few parts that follow a unique, rising ``number``, or as many more as ``rows_per_batch`` calls for.
+
+        Every batch has a fixed cost, so a job that does not hold its batch is best left without a bound. Each part is
+        divided into files of bounded size, enough to occupy all cores.
+        """
+        size = max(1, ceil(rows.count() / PARTS))
+        if rows_per_batch is not None:
+            size = max(1, min(rows_per_batch, size))
+        per_core = ceil(size / rows.sparkSession.sparkContext.defaultParallelism)
+        rows_per_file = min(max(per_core, _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
+        files = ceil(size / rows_per_file)
         by_number = Ordering([], [number], floor_div(F.col(number), _NUMBERS_PER_SLICE))
         places = by_number.with_running_sums(rows.select(number), place=F.lit(1))
         before = F.col("place") - 1
-        layout = {"part": floor_div(before, size), "file": floor_div(before % size, _ROWS_PER_FILE)}
+        layout = {"part": floor_div(before, size), "file": floor_div(before % size, rows_per_file)}
         placed = lookup_join(rows, places.withColumns(layout).drop("place"), [number])
         return cls(placed.repartition(*layout).sortWithinPartitions(*layout, number), files)
 

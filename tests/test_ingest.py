@@ -336,3 +336,20 @@ def test_the_schema_grows_by_the_discovered_keys(spark, awkward_dir):
     _, discovered = run_sql(spec_sql("discover_columns"), awkward_dir)
     assert {row.property for row in columns if row.is_new} == {row[0] for row in discovered}
     assert len({row.column_name.lower() for row in columns}) == len(columns)
+
+
+def test_a_large_export_is_parsed_in_tasks_of_bounded_size(spark, warehouse, tmp_path, monkeypatch):
+    size, path = 100 * spark.sparkContext.defaultParallelism, str(tmp_path / "export")
+    columns = ("id event_id", "timestamp_seconds(id) ts", "id user_id", "'view' event_type", "'{}' props")
+    spark.range(size, numPartitions=1).selectExpr(*columns).write.parquet(path)
+    task_rows, append = [], warehouse.events.append_payloads
+
+    def measured(events, load_id):
+        task_rows.extend(rows for _, rows in events.groupBy(F.spark_partition_id()).count().collect())
+        append(events, load_id)
+
+    monkeypatch.setattr(datasets, "ROWS_PER_TASK", 25, raising=False)
+    monkeypatch.setattr(warehouse.events, "append_payloads", measured)
+    import_legacy(spark.read.parquet(path), warehouse)
+    assert max(task_rows) <= 50
+    assert warehouse.events.read().count() == size

@@ -18,7 +18,7 @@ from trailhouse.plans.ingest.collect import (
 from trailhouse.plans.ingest.decode import DECODED_COLUMNS, screen_envelopes, opened_envelope
 from trailhouse.plans.ingest.load import Loader, LoadReport, without_good_payloads
 from trailhouse.session import staged
-from trailhouse.sources.datasets import spread
+from trailhouse.sources.datasets import spread_table
 from trailhouse.sources.loads import content_load_id
 from trailhouse.sources.warehouse import Warehouse
 
@@ -43,4 +43,4 @@ def backfill_activity(activity: DataFrame, warehouse: Warehouse, load_id: str |
     """Capture, collect and load a browser activity log. The browser's time stands in for the server's."""
     capture = Capture(warehouse.spark, warehouse.path)
     load_id = capture.run(activity, load_id)
-    return ingest_requests(spread(capture.calls.read([load_id])), warehouse, load_id)
+    return ingest_requests(spread_table(capture.calls.read([load_id])), warehouse, load_id)

@@ -11,6 +11,7 @@ from trailhouse.functions.json_text import STRING_MAP, parse_object, string_map,
 from trailhouse.functions.times import MILLISECOND, floor_time
 from trailhouse.session import run_concurrently, staged
 from trailhouse.sources.batch_log import BatchLog
+from trailhouse.sources.datasets import spread_table
 from trailhouse.sources.loads import content_load_id
 from trailhouse.sources.warehouse import Warehouse
 
@@ -34,7 +35,7 @@ def import_legacy(export: DataFrame, warehouse: Warehouse, load_id: str | None =
     warehouse.events.widen([LEGACY_ID])
     reason = F.when(F.col("ts").isNull(), "no_time").when(F.col("user_id").isNull(), "no_user")
     refused = export.where(reason.isNotNull()).select(reason.alias("reason"), F.to_json(F.struct("*")).alias("raw"))
-    with staged(_as_events(export.where(reason.isNull()))) as events:
+    with staged(_as_events(spread_table(export).where(reason.isNull()))) as events:
         run_concurrently(
             warehouse.spark,
             lambda: warehouse.events.append_payloads(events, load_id),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,6 +14,7 @@ DATASET_LOAD = "dataset"
 
 BYTES_PER_BATCH = 2**30
 RECORDS_PER_BATCH = 9_999
+ROWS_PER_TASK = 100_000
 
 
 def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -19,13 +22,21 @@ def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, before its rows are parsed.
+def spread(rows: DataFrame, min_tasks: int = 1) -> DataFrame:
+    """Deal out a scan that has far fewer splits than there are cores, or than ``min_tasks``, before it is parsed.
+
+    Compressed JSON is many times more work than its size suggests. A scan with enough splits is left as it is.
+    """
+    tasks = max(min_tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if 2 * rows.rdd.getNumPartitions() <= tasks else rows
+
+
+def spread_table(rows: DataFrame) -> DataFrame:
+    """Like ``spread``, with a task per ``ROWS_PER_TASK`` rows of a table that is cheap to count.
 
-    Compressed JSON is many times more work than its size suggests. A large input is left as it is.
+    Spark sizes splits by compressed bytes, so one split can hold millions of rows, and gigabytes once parsed.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return spread(rows, ceil(rows.count() / ROWS_PER_TASK))
 
 
 def stream_files(
@@ -51,12 +62,12 @@ def browser_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged HTTP requests: the input of the collector."""
-    return spread(read_files(spark, f"{data_dir}/api_requests.parquet", schemas.REQUESTS))
+    return spread_table(read_files(spark, f"{data_dir}/api_requests.parquet", schemas.REQUESTS))
 
 
 def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records waiting on the stream: the input of the loader."""
-    return spread(read_files(spark, f"{data_dir}/stream_records.parquet", schemas.RECORDS))
+    return spread_table(read_files(spark, f"{data_dir}/stream_records.parquet", schemas.RECORDS))
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +92,4 @@ def erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Another tracker's export, with ``event_id``, ``ts``, ``user_id``, ``event_type`` and ``props``."""
-    return spread(spark.read.parquet(f"{data_dir}/events.parquet"))
+    return spark.read.parquet(f"{data_dir}/events.parquet")

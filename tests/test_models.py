@@ -301,6 +301,7 @@ def test_a_crowd_is_matched_without_storing_its_pairs_however_it_is_tiled(spark,
     assert all(row.shared_addresses == len(addresses[row.user_id] & addresses[row.matched_user_id]) for row in whole)
     monkeypatch.setattr(devices, "DEVICES_PER_TILE", 50)
     monkeypatch.setattr(devices, "SMALL_CROWD", 200)
+    monkeypatch.setattr(devices, "PAIRS_AS_ROWS", 0)
     assert [tuple(row) for row in matches(tmp_path / "tiled")] == [pytest.approx(tuple(row)) for row in whole]
 
 

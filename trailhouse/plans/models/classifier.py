@@ -71,6 +71,11 @@ class Classifier:
         """A model that was saved earlier."""
         return cls(PipelineModel.load(path))
 
+    def weights(self) -> np.ndarray:
+        """The weights that ``fit`` has learnt, intercept last."""
+        regression = self._model.stages[-1]
+        return np.append(regression.coefficients.toArray(), regression.intercept)
+
     def save(self, path: str) -> None:
         """Save the model to a folder that does not exist yet."""
         self._model.save(path)

@@ -51,6 +51,15 @@ def best_matches(tile: pa.Table, features: Sequence[str], weights: np.ndarray) -
     )
 
 
+def examples(tile: pa.Table, features: Sequence[str], _weights: None) -> pa.Table:
+    """The features of every pair in the tile, and whether it is of the ``same_person``."""
+    found = [np.empty((len(features) + 1, 0))]
+    for strip in _strips(_in_order(tile), features):
+        found.append([values[strip.is_pair] for values in (strip.same_person, *strip.features)])
+    outcomes, *evidence = np.hstack(found)
+    return pa.table({"same_person": outcomes > 0, **dict(zip(features, evidence, strict=True))})
+
+
 def training_sums(tile: pa.Table, features: Sequence[str], weights: np.ndarray | None) -> pa.Table:
     """The ``kernels.logistic_sums`` over all pairs of the tile, as a ``total`` per ``cell``."""
     sums = np.zeros((len(features) + 2) ** 2)

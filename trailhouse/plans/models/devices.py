@@ -5,14 +5,15 @@ on the evidence of those two, and if the best fits, joins it. The devices at an
 favourite site section or a favourite time of day form blocks; the smaller a common block, the more it tells.
 Devices that did sign in are scored in the same way, and teach the model which matches hold.
 
-The comparisons grow with the square of an address's crowd, so the pairs of an office or a mobile carrier never
-become rows. Spark deals the devices into tiles of bounded size, and a task compares a tile's devices as arrays. It
-passes on only each device's best match, or the sums from which the model learns.
+The comparisons grow with the square of an address's crowd, so the pairs of an office or a mobile carrier are too
+many for rows. Spark deals the devices into tiles of bounded size, and a task compares a tile's devices as arrays.
+It passes on only each device's best match, or the sums from which the model learns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -29,7 +30,7 @@ from trailhouse.operators.ranking import top_rows
 from trailhouse.plans.identity.links import id_changes
 from trailhouse.plans.identity.persons import resolve_persons
 from trailhouse.plans.models.classifier import Classifier, fit_weights, report_quality, score_quality
-from trailhouse.plans.models.device_tiles import TRAITS, best_matches, score_levels, training_sums
+from trailhouse.plans.models.device_tiles import TRAITS, best_matches, examples, score_levels, training_sums
 from trailhouse.session import SHUFFLE_PARTITIONS, cached, checkpointed
 
 # Habits are histograms: of the time of day, and of hashed site sections.
@@ -42,6 +43,9 @@ DEVICES_PER_TILE = 4096
 # Up to this crowd, an address has few enough pairs to list those that also meet elsewhere.
 SMALL_CROWD = 32
 
+# Up to this many pairs of known devices are learnt from as rows; more are summed up in their tiles.
+PAIRS_AS_ROWS = 20_000
+
 # One in this many known persons is kept from training, to measure the model on.
 HOLDOUT_ONE_IN = 5
 
@@ -63,9 +67,9 @@ _HABITS = {"hours": DAY_PARTS, "sections": SECTION_BUCKETS}
 _SEAT = ["user_id", "ip_address"]
 _PAIR = ["user_id", "matched_user_id"]
 _TILE = ["_addresses", "_row", "_column"]
+_FEATURES = ", ".join(f"{name} double" for name in SURE_MATCH)
 _MATCHES = (
-    "user_id string, crowd long, matched_user_id string, matched_person_id string, shared_addresses long, "
-    + ", ".join(f"{name} double" for name in SURE_MATCH)
+    f"user_id string, crowd long, matched_user_id string, matched_person_id string, shared_addresses long, {_FEATURES}"
 )
 
 
@@ -102,19 +106,26 @@ def match_unlinked_devices(events: DataFrame, identifies: DataFrame, output: str
 def _learn(known: DataFrame, output: str) -> tuple[Classifier, np.ndarray]:
     """The model and its weights, from all pairs of known devices at an address."""
     is_held_out = F.pmod(F.xxhash64("person_id"), F.lit(HOLDOUT_ONE_IN)) == 0
+    features, at_address = list(SURE_MATCH), F.col("count")
+    [pairs] = known.groupBy("ip_address").count().agg(F.sum(at_address * (at_address - 1))).first()
     with cached(_tiles(known.where(~is_held_out), known)) as tiles:
-        weights = fit_weights(
-            lambda so_far: _compared(tiles, training_sums, so_far, "cell long, total double"), [*SURE_MATCH], SURE_MATCH
-        )
-    model = Classifier.of_weights(list(SURE_MATCH), weights)
+        if (pairs or 0) <= PAIRS_AS_ROWS:
+            rows = _compared(tiles, examples, None, f"same_person boolean, {_FEATURES}")
+            model = Classifier.fit(rows, features, "same_person", SURE_MATCH)
+            weights = model.weights()
+        else:
+            sums_under = partial(_compared, tiles, training_sums, schema="cell long, total double")
+            weights = fit_weights(sums_under, features, SURE_MATCH)
+            model = Classifier.of_weights(features, weights)
     model.save(f"{output}/model")
     layout = "same_person boolean, level long, pairs long, total double"
-    held_out = checkpointed(
+    held_out = (
         _compared(_tiles(known.where(is_held_out), known), score_levels, weights, layout)
         .groupBy("same_person", "level")
         .agg(F.sum("pairs").alias("pairs"), (F.sum("total") / F.sum("pairs")).alias("match_score"))
     )
-    report_quality(known.sparkSession, output, score_quality(held_out, "same_person", "match_score", "pairs"))
+    with cached(held_out):
+        report_quality(known.sparkSession, output, score_quality(held_out, "same_person", "match_score", "pairs"))
     return model, weights
 
 
